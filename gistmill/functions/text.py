@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import let
 
-ASCII_WORD = r"[a-z0-9_]+"
+# In Java's patterns, \w means the ASCII letters, the digits and the underscore.
+ASCII_WORD = r"\w+"
 UNICODE_WORD = r"[\p{L}\p{M}\p{Nd}_]+"
 
 

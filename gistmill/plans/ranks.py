@@ -12,7 +12,7 @@ from gistmill.operators.graphs import both_directions, rank_graphs
 from gistmill.operators.keywords import keywords
 from gistmill.operators.sentence_tables import ordered_values, rank_feed
 from gistmill.operators.similarity import cosine_pairs
-from gistmill.operators.textrank import document_graphs, ranked_sentences, summarize
+from gistmill.operators.textrank import MIN_NODES, document_graphs, ranked_sentences, summarize
 from gistmill.operators.tfidf import sentence_weights, with_unit_weights
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
 from gistmill.sources.corpus import Corpus
@@ -54,7 +54,7 @@ def threshold_ranks(spark: SparkSession, data_dir: str, min_similarity: float =
         .where(is_self | (settled("similarity") >= min_similarity))
         .select("doc_id", "src", "dst", (~is_self).cast("double").alias("weight"))
     )
-    ranked = rank_graphs(both_directions(materialize(links)))
+    ranked = rank_graphs(both_directions(materialize(links))).where(F.col("n_nodes") >= MIN_NODES)
     return ranked.select("doc_id", F.col("node").alias("sent_pos"), F.col("out_weight").cast("int").alias("degree"), "rank")
 
 

@@ -22,8 +22,10 @@ _RECORD_SCHEMA = "first string, second string, third string, malformed string"
 _RECORD_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
 # A field may open with a quoted stretch, which runs to the end of the file if it is never closed.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"?)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_CUT_OFF_RECORD = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -127,7 +129,8 @@ def _parse_texts(texts: DataFrame) -> DataFrame:
 
 
 def _parse(record: Column) -> Column:
-    return F.from_csv(record, _RECORD_SCHEMA, _RECORD_OPTIONS)
+    closed = F.regexp_replace(record, _CUT_OFF_RECORD, '$0"')
+    return F.from_csv(closed, _RECORD_SCHEMA, _RECORD_OPTIONS)
 
 
 def _values(parsed: Column) -> list[Column]:
