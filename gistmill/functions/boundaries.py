@@ -13,8 +13,8 @@ from gistmill.functions.text import lowercase
 
 # Stretches without blanks, chained over every gap that does not follow an end mark. Possessive quantifiers keep
 # Java's matcher from recursing, so a sentence may be of any length.
-_PLAIN_SENTENCE = r"[^ \t\r\n]++(?:(?<![.!?])[ \t]++[^ \t\r\n]++)*+"
-_TRIMMED_LINE = r"[^ \t\r\n]++(?:[ \t]++[^ \t\r\n]++)*+"
+_PLAIN_SENTENCE = r"[^ \t\r\n]+(?:(?<![.!?])[ \t]++[^ \t\r\n]+)*+"
+_TRIMMED_LINE = r"[^ \t\r\n](?:[^\r\n]*[^ \t\r\n])?"
 
 
 def plain_sentences(text: Column | str) -> Column:
@@ -79,13 +79,13 @@ def grammar_sentences(text: Column | str) -> Column:
     def any_of(words: list[str]) -> str:
         return f"(?i:{_alternatives(words)})"
 
+    not_number_word = not_after(any_of(NUMBER_ABBREVIATIONS))
     item_label = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})"
-    not_item_number = rf"(?<!(?:^{_SPACE}{{0,8}}|[.!?:;]{_SPACE}{{1,4}}){item_label}\.)"
+    not_item_number = rf"(?<!(?:^{_SPACE}{{0,8}}|[.!?:;]{not_number_word}{_SPACE}{{1,4}}){item_label}\.)"
     end_mark = rf"[.!?…](?![.!?…]){not_after(any_of(LEADING_ABBREVIATIONS))}{not_item_number}"
     not_initial = not_after(r"(?:\p{Lu}\.){0,4}\p{Lu}")
     not_abbreviation = not_after(rf"{any_of(FREE_ABBREVIATIONS)}|(?:\p{{L}}\.){{1,4}}\p{{L}}")
     not_ellipsis = r"(?<!\.\.|…|\. \.)"
-    not_number_word = not_after(any_of(NUMBER_ABBREVIATIONS))
 
     continuations = [
         rf"{not_initial}{_CLOSERS}(?={_SPACE}++{_OPENERS}[\p{{Lu}}\p{{Lo}}]){_SPACE}++",
@@ -99,7 +99,7 @@ def grammar_sentences(text: Column | str) -> Column:
         rf"[:;](?={_SPACE}++\(?{item_label}[.)]{_SPACE})",
         rf"{_SPACE}(?=[•▪‣])",
     ]
-    stays_open = r"[^\r\n“”]{0,200}+”|[^\r\n«»]{0,200}+»|(?!\w{1,2}\))[^\r\n()]{0,200}+\)"
+    stays_open = r"[^\r\n“”]{0,200}+”|[^\r\n«»]{0,200}+»|[^\r\n()]{0,200}+(?<![ \t]\w{1,2})\)"
     stays_open_straight = r"[^\r\n\"]{1,200}+(?<=[.!?,])\"(?!\w)"
     boundary = rf"(?m)(?:{'|'.join(endings)})(?!{stays_open}|{stays_open_straight})"
     return trimmed_lines(F.regexp_replace(text, boundary, "$0\n"))

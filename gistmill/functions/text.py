@@ -37,24 +37,25 @@ def ngrams(words: Column, n: int) -> Column:
 class Analyzer:
     """Decides what the terms of a text are: its tokens, less the stop words.
 
-    ``context`` names the columns that ``is_term`` reads beside the token. Operators carry them along.
+    ``context`` names the columns that the decision reads beside the token. Operators carry them along.
     """
 
     context: tuple[str, ...] = ()
 
     def __init__(self, stop_words: Iterable[str], pattern: str = ASCII_WORD):
-        self.stop_words = sorted(set(stop_words))
         self.pattern = pattern
+        # As SQL text the list reaches the JVM in one call, where ``isin`` would make several calls per word.
+        self._listed = ", ".join(map(_sql_string, sorted({"", *stop_words})))
 
     def tokens(self, text: Column | str) -> Column:
         return tokens(text, self.pattern)
 
-    def is_term(self, token: Column) -> Column:
-        return ~token.isin(self.stop_words)
+    def is_term(self, column: str) -> Column:
+        return F.expr(self._condition(column))
 
     def without_stop_words(self, words: Column | str) -> Column:
         """Keeps order and repeats, which ``array_except`` would not."""
-        return F.filter(words, lambda word: self.is_term(word))
+        return F.call_function("filter", words, F.expr(f"token -> {self._condition('token')}"))
 
     def terms(self, text: Column | str) -> Column:
         return self.without_stop_words(self.tokens(text))
@@ -63,6 +64,9 @@ class Analyzer:
         """Each term once; a null text has none."""
         return F.array_distinct(self.terms(F.coalesce(text, F.lit(""))))
 
+    def _condition(self, token: str) -> str:
+        return f"{token} NOT IN ({self._listed})"
+
 
 class MultilingualAnalyzer(Analyzer):
     """Reads words in any script, and applies the stop list of the language named in each row."""
@@ -72,5 +76,9 @@ class MultilingualAnalyzer(Analyzer):
         super().__init__(tagged, UNICODE_WORD)
         self.context = (language_column,)
 
-    def is_term(self, token: Column) -> Column:
-        return super().is_term(F.concat_ws(" ", token, *self.context))
+    def _condition(self, token: str) -> str:
+        return super()._condition(f"concat_ws(' ', {token}, `{self.context[0]}`)")
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

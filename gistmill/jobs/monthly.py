@@ -11,7 +11,7 @@ from gistmill.operators.evaluation import with_recall
 from gistmill.operators.textrank import summarize
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
 from gistmill.sources.tables import AppendTable, no_rows
-from gistmill.workspace import glob
+from gistmill.workspace import glob, verbatim
 
 UNKNOWN_MONTH = "unknown"
 
@@ -66,7 +66,7 @@ class MonthlySummaries:
         """``doc_id, month, summary, recall`` of all finished months."""
         schema = StructType.fromDDL("doc_id bigint, month string, summary string, recall double, attempt string")
         wanted = tuple(f"/attempt={attempt}/month={month}" for month, attempt in self.finished().items())
-        folders = [path for path in glob(self.spark, f"{self.table_folder}/*/*") if path.endswith(wanted)]
+        folders = [verbatim(path) for path in glob(self.spark, self.table_folder, "*/*") if path.endswith(wanted)]
         reader = self.spark.read.schema(schema).option("basePath", self.table_folder)
         rows = reader.parquet(*folders) if folders else no_rows(self.spark, schema)
         return rows.select("doc_id", "month", "summary", "recall")

@@ -7,7 +7,6 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions.text import Analyzer
 from gistmill.operators.skew import look_up, with_group_totals
 from gistmill.workspace import materialize
 
@@ -15,10 +14,10 @@ from gistmill.workspace import materialize
 HASHED_TERMS = 2**14
 
 
-def assign_topics(documents: DataFrame, analyzer: Analyzer, n_topics: int, seed: int = 0) -> DataFrame:
-    """``doc_id, topic``, by spherical k-means on TF-IDF vectors. Every document must have a term."""
+def assign_topics(documents: DataFrame, n_topics: int, seed: int = 0) -> DataFrame:
+    """``doc_id, topic``, by spherical k-means on the TF-IDF vectors of the non-empty arrays ``terms``."""
     hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_TERMS)
-    counts = materialize(hasher.transform(documents.select("doc_id", analyzer.terms("text").alias("terms"))).drop("terms"))
+    counts = materialize(hasher.transform(documents).select("doc_id", "counts"))
     if counts.isEmpty():
         return counts.select("doc_id", F.lit(0).alias("topic"))
     # Our smoothing rather than MLlib's, whose weights can all be 0, which leaves a vector without a direction.

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import LongType
 
 from gistmill.functions.batches import batch_function
-from gistmill.operators.graphs import EdgeBatch, both_directions, pack_edges
+from gistmill.functions.edge_graph import EdgeBatch, node_list
+from gistmill.operators.graphs import both_directions, pack_edges
 from gistmill.operators.skew import HotKeys, look_up, with_group_totals
 from gistmill.settings import DOC_KEY
 from gistmill.workspace import store
@@ -21,7 +22,7 @@ def connected_groups(edges: DataFrame, min_weight: float, keys: Sequence[str] =
     Gives ``keys, node, group_id, group_size``, where ``group_id`` is the smallest id in the group.
     """
 
-    def link(src: str, dst: str):
+    def link(src: str, dst: str) -> Column:
         return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
 
     # A weak edge links nothing, but still makes its ends nodes.
@@ -41,9 +42,8 @@ def connected_groups(edges: DataFrame, min_weight: float, keys: Sequence[str] =
 
 def _groups_within_tasks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     id_type = links.schema["src"].dataType
-    member = StructType().add("node", id_type).add("group_id", id_type).add("group_size", LongType())
-    members = batch_function(_smallest_connected, ArrayType(member))("src", "dst")
-    return pack_edges(links, keys).withColumn("members", members).select(*keys, F.inline("members"))
+    members = batch_function(_smallest_connected, node_list(id_type, group_id=id_type, group_size=LongType()))
+    return pack_edges(links, keys).withColumn("members", members("src", "dst")).select(*keys, F.inline("members"))
 
 
 def _smallest_connected(sources: pa.Array, targets: pa.Array) -> pa.Array:

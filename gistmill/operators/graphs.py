@@ -7,18 +7,18 @@ A graph within the group row limit is packed into one row and ranked there, afte
 ranked by joins.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import DoubleType
 
-from gistmill.functions.batches import batch_function, flat, lengths, nest, owners, ratio, sum_by
+from gistmill.functions.batches import batch_function, flat, sum_by
+from gistmill.functions.edge_graph import WeightedEdgeBatch, node_list
 from gistmill.functions.ranking import settled
-from gistmill.operators.propagation import Links, propagate, propagate_until_settled
+from gistmill.operators.propagation import ROUNDING_ERROR, Links, propagate, propagate_until_settled
 from gistmill.operators.skew import HotKeys, with_group_totals, with_running_count
 from gistmill.settings import DEFAULT_SETTINGS, DOC_KEY, RankSettings
 from gistmill.workspace import materialize
@@ -48,11 +48,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def out_weights(edges: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """One row per ``node``, with the ``out_weight`` of all edges that leave it; 0 for a mere target."""
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), "weight"),
-        F.struct(F.col("dst").alias("node"), F.lit(0.0).alias("weight")),
-    )
-    return edges.select(*keys, F.inline(ends)).groupBy(*keys, "node").agg(F.sum("weight").alias("out_weight"))
+    return _ends(edges, keys).agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("out_weight"))
 
 
 def graph_nodes(edges: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
@@ -77,16 +73,23 @@ def rank_graphs(
     """Rank graphs of any size: ``keys, node, n_nodes, out_weight, rank, rank_pos``.
 
     ``rank_pos`` counts from 1 by falling rank, ties to the smaller id. The edges are read more than once.
+
+    An optional column ``copies`` lets the ``src`` of a row stand for that many identical nodes. Its rank is then
+    the sum of theirs.
     """
+    if "copies" not in edges.columns:
+        edges = edges.withColumn("copies", F.lit(1))
 
     def by_joins(large: DataFrame) -> DataFrame:
-        nodes = materialize(graph_nodes(large, keys))
+        nodes = _ends(large, keys, "copies").agg(F.sum("weight").alias("out_weight"), F.max("copies").alias("copies"))
+        nodes = with_group_totals(nodes.fillna({"out_weight": 0, "copies": 1}), keys, ["node"], total=F.sum("copies"))
+        nodes = materialize(nodes.withColumn("value", F.col("copies") / F.col("total")))
         links = Links(_transitions_by_joins(large, keys), keys)
-        ranks = propagate(_start_ranks(nodes, keys), [links], settings, settings.updates)
+        ranks = propagate(nodes, [links], settings, settings.updates, reset_weight=F.col("copies"))
         placed = with_running_count(ranks, keys, [settled("value").desc(), "node"], "rank_pos", "n_nodes")
         return placed.join(nodes.select(*keys, "node", "out_weight"), [*keys, "node"]).withColumnRenamed("value", "rank")
 
-    return HotKeys(edges, keys).route(edges, lambda small: rank_packed(pack_edges(small, keys), settings), by_joins)
+    return HotKeys(edges, keys).route(edges, lambda small: rank_packed(pack_edges(small, keys), settings, keys), by_joins)
 
 
 def converged_ranks(
@@ -101,17 +104,17 @@ def converged_ranks(
     if max_change <= 0:
         raise ValueError("Ranks only settle with a positive tolerance and reset probability.")
 
-    def settle(batch: EdgeBatch, update: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        ranks = np.ones(len(batch.ids))
-        moving = np.ones(len(batch.sizes), dtype=bool)
+    def settled_ranks(sources: pa.Array, targets: pa.Array, weights: pa.Array) -> pa.Array:
+        batch = WeightedEdgeBatch(sources, targets, weights)
+        ranks, moving = np.ones(len(batch.ids)), np.ones(len(batch.sizes), dtype=bool)
         while moving.any():
-            before, ranks = ranks, np.where(moving[batch.graph], update(ranks), ranks)
-            moving = sum_by(batch.graph, np.abs(ranks - before) > max_change) > 0
-        return ranks
+            before, ranks = ranks, np.where(moving[batch.graph], settings.updated_rank(batch.inflow(ranks)), ranks)
+            moving = sum_by(batch.graph, np.abs(ranks - before) > np.maximum(max_change, ranks * ROUNDING_ERROR)) > 0
+        return batch.per_node(rank=ranks)
 
     def within_tasks(small: DataFrame) -> DataFrame:
-        ranked = _with_ranked_nodes(pack_edges(small, keys), settings, settle)
-        return ranked.select(*keys, F.inline("nodes")).drop("out_weight")
+        nodes = batch_function(settled_ranks, node_list(small.schema["src"].dataType, rank=DoubleType()))
+        return pack_edges(small, keys).withColumn("nodes", nodes("src", "dst", "weight")).select(*keys, F.inline("nodes"))
 
     def by_joins(large: DataFrame) -> DataFrame:
         start = materialize(out_weights(large, keys).select(*keys, "node", F.lit(1.0).alias("value")))
@@ -126,58 +129,33 @@ def pack_edges(edges: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     return edges.groupBy(*keys).agg(*[F.collect_list(name).alias(name) for name in edges.columns if name not in keys])
 
 
-def rank_packed(graphs: DataFrame, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
+def rank_packed(graphs: DataFrame, settings: RankSettings = DEFAULT_SETTINGS, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """``rank_graphs`` for the result of ``pack_edges``."""
 
-    def iterate(batch: EdgeBatch, update: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        ranks = 1 / batch.sizes[batch.graph]
+    def node_ranks(sources: pa.Array, targets: pa.Array, weights: pa.Array, *source_copies: pa.Array) -> pa.Array:
+        batch = WeightedEdgeBatch(sources, targets, weights)
+        copies = np.ones(len(batch.ids))
+        if source_copies:
+            copies[batch.src] = flat(*source_copies)
+        ranks = copies / sum_by(batch.graph, copies)[batch.graph]
         for _ in range(settings.updates):
-            ranks = update(ranks)
-        return ranks
+            ranks = settings.updated_rank(batch.inflow(ranks), copies)
+        return batch.per_node(out_weight=batch.out_weight, rank=ranks)
 
-    keys = [name for name in graphs.columns if name not in ("src", "dst", "weight")]
-    ranked = _with_ranked_nodes(graphs, settings, iterate).withColumn("n_nodes", F.size("nodes").cast("bigint"))
+    result_type = node_list(graphs.schema["src"].dataType.elementType, out_weight=DoubleType(), rank=DoubleType())
+    arrays = [name for name in ("src", "dst", "weight", "copies") if name in graphs.columns]
+    ranked = graphs.withColumn("nodes", batch_function(node_ranks, result_type)(*arrays))
+    ranked = ranked.withColumn("n_nodes", F.size("nodes").cast("bigint"))
     in_order = F.sort_array(F.transform("nodes", lambda node: F.struct(-settled(node["rank"]), node.alias("ranked"))))
     placed = ranked.select(*keys, "n_nodes", F.posexplode(in_order["ranked"]).alias("place", "ranked"))
     return placed.select(*keys, "n_nodes", "ranked.*", (F.col("place") + 1).cast("bigint").alias("rank_pos"))
 
 
-class EdgeBatch:
-    """The packed graphs of an Arrow batch side by side, with their nodes numbered by graph and then by id."""
-
-    def __init__(self, sources: pa.ListArray, targets: pa.ListArray):
-        ends = pa.concat_arrays([sources.flatten(), targets.flatten()]).dictionary_encode()
-        by_id = pc.sort_indices(ends.dictionary).to_numpy()
-        codes = np.tile(owners(lengths(sources)), 2) * len(by_id) + np.argsort(by_id)[ends.indices.to_numpy()]
-        nodes, numbers = np.unique(codes, return_inverse=True)
-        self.src, self.dst = np.split(numbers, 2)
-        self.graph, places = np.divmod(nodes, len(by_id))
-        self.ids = ends.dictionary.take(by_id[places])
-        self.sizes = np.bincount(self.graph, minlength=len(sources))
-
-    def per_node(self, **fields: np.ndarray | pa.Array) -> pa.ListArray:
-        """An array of structs for each graph: every node's id, and its entry of each of ``fields``."""
-        return nest(pa.StructArray.from_arrays([self.ids, *fields.values()], ["node", *fields]), self.sizes)
-
-
-def _with_ranked_nodes(graphs: DataFrame, settings: RankSettings, run_updates: Callable[..., np.ndarray]) -> DataFrame:
-    def node_ranks(sources: pa.Array, targets: pa.Array, weights: pa.Array) -> pa.Array:
-        batch, weight = EdgeBatch(sources, targets), flat(weights)
-        out_weight = sum_by(batch.src, weight, len(batch.ids))
-        share = ratio(weight, out_weight[batch.src])
-
-        def update(ranks: np.ndarray) -> np.ndarray:
-            return settings.updated_rank(sum_by(batch.dst, ranks[batch.src] * share, len(ranks)))
-
-        return batch.per_node(out_weight=out_weight, rank=run_updates(batch, update))
-
-    id_type = graphs.schema["src"].dataType.elementType
-    node_type = StructType().add("node", id_type).add("out_weight", DoubleType()).add("rank", DoubleType())
-    return graphs.withColumn("nodes", batch_function(node_ranks, ArrayType(node_type))("src", "dst", "weight"))
-
-
-def _start_ranks(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return nodes.select(*keys, "node", F.col("start_rank").alias("value"))
+def _ends(edges: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
+    """Both ends of every edge, grouped by ``node``. The edge's ``weight`` and ``columns`` are null at its target."""
+    ends = edges.select("*", F.posexplode(F.array("src", "dst")).alias("side", "node"))
+    at_source = {name: F.when(F.col("side") == 0, F.col(name)) for name in ("weight", *columns)}
+    return ends.withColumns(at_source).groupBy(*keys, "node")
 
 
 def _distinct_pairs(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ Node tables here have the columns ``keys, node, value``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.operators.skew import SALT, HotKeys
@@ -15,6 +15,9 @@ from gistmill.workspace import materialize
 # The updates between two checkpoints form one plan, in which the links are shuffled once and then read repeatedly.
 UPDATES_PER_CHECKPOINT = 6
 
+# No rank can be asked to settle more finely than this share of itself.
+ROUNDING_ERROR = 1e-12
+
 
 class Links:
     """A stored table of ``keys, src, dst, weight``, with the links of hub nodes salted across tasks."""
@@ -37,16 +40,22 @@ def node_sums(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "node").agg(F.sum("value").alias("value"))
 
 
-def propagate(ranks: DataFrame, hops: Sequence[Links], settings: RankSettings, updates: int) -> DataFrame:
-    """Update a stored table of ranks ``updates`` times. In each update, rank travels along all ``hops`` in turn."""
+def propagate(
+    ranks: DataFrame, hops: Sequence[Links], settings: RankSettings, updates: int, reset_weight: Column | None = None
+) -> DataFrame:
+    """Update a stored table of ranks ``updates`` times. In each update, rank travels along all ``hops`` in turn.
+
+    ``reset_weight``, an expression over ``ranks``, says how many resets each node gets; by default one.
+    """
     *passing, arriving = hops
     keys = arriving.keys
-    no_inflow = ranks.select(*keys, "node", F.lit(0.0).alias("value"))
+    reset_weight = F.lit(1.0) if reset_weight is None else reset_weight
+    every_node = ranks.select(*keys, "node", F.lit(0.0).alias("value"), reset_weight.alias("reset_weight"))
     for update in range(1, updates + 1):
         for links in passing:
             ranks = node_sums(links.carry(ranks), keys)
-        inflow = node_sums(arriving.carry(ranks).unionByName(no_inflow), keys)
-        ranks = inflow.withColumn("value", settings.updated_rank(F.col("value")))
+        arrivals = arriving.carry(ranks).unionByName(every_node, allowMissingColumns=True).groupBy(*keys, "node")
+        ranks = arrivals.agg(settings.updated_rank(F.sum("value"), F.max("reset_weight")).alias("value"))
         if update % UPDATES_PER_CHECKPOINT == 0 or update == updates:
             ranks = materialize(ranks)
     return ranks
@@ -58,7 +67,6 @@ def propagate_until_settled(ranks: DataFrame, links: Links, settings: RankSettin
         before = propagate(ranks, [links], settings, 2 * UPDATES_PER_CHECKPOINT)
         ranks = propagate(before, [links], settings, 1)
         both = ranks.join(before.withColumnRenamed("value", "before"), [*links.keys, "node"])
-        # A rank in the billions cannot settle more finely than its rounding error.
-        allowed = F.greatest(F.lit(max_change), F.col("value") * 1e-12)
+        allowed = F.greatest(F.lit(max_change), F.col("value") * ROUNDING_ERROR)
         if both.where(F.abs(F.col("value") - F.col("before")) > allowed).isEmpty():
             return ranks

@@ -19,51 +19,50 @@ TILE_SIDE = 256
 
 
 def cosine_pairs(
-    unit_weights: DataFrame, keys: Sequence[str] = DOC_KEY, node: str = "sent_pos", with_self: bool = False
+    unit_weights: DataFrame, keys: Sequence[str] = DOC_KEY, node: str = "sent_pos", with_zeros: bool = False
 ) -> DataFrame:
     """``keys, src, dst, similarity`` for every two sentences that share a term, once, with ``src < dst``.
 
-    The input has ``keys``, ``node``, ``n_sentences``, ``word`` and ``weight``. ``with_self`` also pairs each
-    sentence with itself.
+    The input has ``keys``, ``node``, ``n_sentences``, ``word``, ``df`` and ``weight``. ``with_zeros`` adds the pairs
+    that share no term, which gives the upper triangle of each document's full matrix.
     """
-    meetings = _meetings(unit_weights, keys, node, ["weight"], with_self)
+    cells = unit_weights.where(F.col("df") > 1)
+    if with_zeros:
+        # An empty word of weight 0 in every sentence makes all pairs meet, and changes no sum.
+        is_first = F.col("word") == F.min("word").over(Window.partitionBy(*keys, node))
+        words = F.array_compact(F.array(F.when(F.col("df") > 1, F.col("word")), F.when(is_first, "")))
+        cells = unit_weights.withColumn("words", words).withColumn("word", F.explode("words"))
+        cells = cells.withColumn("weight", F.when(F.col("word") == "", 0.0).otherwise(F.col("weight")))
     dot = F.sum(F.col("a.weight") * F.col("b.weight"))
-    return meetings.groupBy(*keys, "tile", "src", "dst").agg(F.least(dot, F.lit(1.0)).alias("similarity")).drop("tile")
+    pairs = _meetings(cells, keys, node, "weight").groupBy(*keys, "tile", "src", "dst")
+    return pairs.agg(F.least(dot, F.lit(1.0)).alias("similarity")).drop("tile")
 
 
-def all_cosine_pairs(unit_weights: DataFrame, keys: Sequence[str] = DOC_KEY, node: str = "sent_pos") -> DataFrame:
-    """``cosine_pairs`` with the zeros: the upper triangle of each document's full matrix."""
-    # An empty word of weight 0 in every sentence makes all pairs meet, and changes no sum.
-    is_first = F.col("word") == F.min("word").over(Window.partitionBy(*keys, node))
-    cell, filler = F.struct("word", "weight"), F.struct(F.lit("").alias("word"), F.lit(0.0).alias("weight"))
-    padded = unit_weights.withColumn("cells", F.when(is_first, F.array(cell, filler)).otherwise(F.array(cell)))
-    return cosine_pairs(padded.select(*keys, node, "n_sentences", F.inline("cells")), keys, node)
-
-
-def strong_pairs(
-    unit_weights: DataFrame, threshold: float, keys: Sequence[str] = DOC_KEY, node: str = "sent_pos"
-) -> DataFrame:
+def strong_pairs(weights: DataFrame, threshold: float, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """All ``cosine_pairs`` of at least ``threshold``, found without scoring the weak ones (Bayardo et al., 2007).
 
-    Take each sentence's terms from rare to common, and call the length of its vector from a term onwards that
+    Take each sentence's terms from rare to common, and call the length of its unit vector from a term onwards that
     term's reach. Two sentences are at most as similar as the product of their reaches at the first term that they
-    share. Common terms, which cause most meetings, have little reach and drop out. The input also needs ``df``.
+    share. Common terms, which cause most meetings, have little reach and drop out. The input is ``sentence_weights``.
     """
-    bound = threshold - 1e-6
+    node, bound = "sent_pos", threshold - 1e-6
     common_first = Window.partitionBy(*keys, node).orderBy(F.desc("df"), "word")
-    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(common_first.rowsBetween(Window.unboundedPreceding, 0)))
+    squares = F.sum(F.col("tf_idf") * F.col("tf_idf"))
+    length = F.sqrt(squares.over(common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    reach = F.sqrt(squares.over(common_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))) / length
     vectors = materialize(
-        unit_weights.where(F.col("df") > 1)
-        .withColumn("reach", reach)
-        .groupBy(*keys, node, "n_sentences")
+        weights.withColumns({"weight": F.col("tf_idf") / length, "reach": reach})
+        .where(F.col("df") > 1)
+        .groupBy(*keys, node)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("vector"),
+            F.max("n_sentences").alias("n_sentences"),
+            F.map_from_arrays(F.collect_list("word"), F.collect_list("weight")).alias("vector"),
             F.collect_list(F.when(F.col("reach") >= bound, F.struct("word", "reach"))).alias("rare"),
         )
         .where(F.size("rare") > 0)
     )
     candidates = (
-        _meetings(vectors.select(*keys, node, "n_sentences", F.inline("rare")), keys, node, ["reach"])
+        _meetings(vectors.select(*keys, node, "n_sentences", F.inline("rare")), keys, node, "reach")
         .where(F.col("a.reach") * F.col("b.reach") >= bound)
         .select(*keys, "tile", "src", "dst")
         .distinct()
@@ -87,23 +86,20 @@ def with_tiles(rows: DataFrame, member: str, group_size: str) -> DataFrame:
     )
 
 
-def _meetings(
-    cells: DataFrame, keys: Sequence[str], node: str, values: Sequence[str], with_self: bool = False
-) -> DataFrame:
-    """One row per term and pair of sentences holding it: ``keys, tile, src, dst`` and their ``values`` as ``a, b``.
+def _meetings(cells: DataFrame, keys: Sequence[str], node: str, value: str) -> DataFrame:
+    """One row per term and pair of sentences holding it: ``keys, tile, src, dst``, and ``a, b`` with their ``value``.
 
     All meetings of two sentences happen in one tile, so they can be summed without a further shuffle.
     """
     tiled = (
         with_tiles(cells, node, "n_sentences")
-        .select(*keys, "tile", "word", F.struct(F.col(node).alias("node"), "block", "partner", *values).alias("holder"))
+        .select(*keys, "tile", "word", F.struct(F.col(node).alias("node"), "block", "partner", value).alias("holder"))
         .repartition(task_count(cells.sparkSession), *keys, "tile")
     )
     postings = tiled.groupBy(*keys, "tile", "word").agg(F.collect_list("holder").alias("holders"))
-    in_order = F.col("a.node") <= F.col("b.node") if with_self else F.col("a.node") < F.col("b.node")
     return (
         postings.withColumn("a", F.explode("holders"))
         .withColumn("b", F.explode("holders"))
-        .where(in_order & (F.col("a.partner") == F.col("b.block")))
+        .where((F.col("a.node") < F.col("b.node")) & (F.col("a.partner") == F.col("b.block")))
         .select(*keys, "tile", F.col("a.node").alias("src"), F.col("b.node").alias("dst"), "a", "b")
     )

@@ -16,6 +16,7 @@ GROUP_ROW_LIMIT = "spark.gistmill.groupRowLimit"
 BROADCAST_BYTE_LIMIT = "spark.gistmill.broadcastByteLimit"
 DEFAULT_LIMITS = {GROUP_ROW_LIMIT: 500_000, BROADCAST_BYTE_LIMIT: 64 * 1024 * 1024}
 
+MAX_LISTED_KEYS = 100_000
 SALT = "_salt"
 
 
@@ -42,13 +43,10 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.repartition(*keys).select(*keys, F.inline("packed"))
 
 
-def _stored_bytes(stored: DataFrame) -> int:
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(stored.columns)
-    return stored.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    return n_bytes <= configured_limit(spark, BROADCAST_BYTE_LIMIT)
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal a freshly read table to all cores if it has fewer files than cores; a larger one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(task_count(rows.sparkSession)) if len(rows.inputFiles()) < cores else rows
 
 
 class HotKeys:
@@ -60,12 +58,15 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column | None = None):
         spark = rows.sparkSession
         pieces = F.ceil(F.sum(F.lit(1) if size is None else size) / configured_limit(spark, GROUP_ROW_LIMIT))
-        found = materialize(rows.groupBy(*keys).agg(pieces.alias("_pieces")).where(F.col("_pieces") > 1))
-        n_bytes = _stored_bytes(found)
+        found = rows.groupBy(*keys).agg(pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+        listed = found.limit(MAX_LISTED_KEYS + 1).toArrow()
         self.keys = list(keys)
-        self.any = n_bytes > 0
-        # A list too long to broadcast is joined by shuffle, where adaptive execution splits the hot partitions.
-        self._found = F.broadcast(found) if _fits_broadcast(spark, n_bytes) else found
+        self.any = listed.num_rows > 0
+        if listed.num_rows > MAX_LISTED_KEYS or listed.nbytes > configured_limit(spark, BROADCAST_BYTE_LIMIT):
+            # Too long a list is joined by shuffle, where adaptive execution splits the hot partitions.
+            self._found = materialize(found)
+        elif self.any:
+            self._found = F.broadcast(spark.createDataFrame(listed, found.schema))
 
     def route(
         self, rows: DataFrame, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
@@ -106,7 +107,8 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key: by broadcast if it measures small, else by salted shuffle."""
     table = materialize(table)
-    if _fits_broadcast(rows.sparkSession, _stored_bytes(table)):
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns)
+    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= configured_limit(rows.sparkSession, BROADCAST_BYTE_LIMIT):
         return rows.join(F.broadcast(table), list(keys), how)
     return HotKeys(rows, keys).join(rows, table, spread_by, how)
 

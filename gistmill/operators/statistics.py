@@ -1,15 +1,15 @@
-"""Order statistics and resampling per group. No step gathers a group, so one group may hold most of the rows."""
+"""Order statistics and resampling per group. No step gathers a large group, so one may hold most of the rows."""
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from gistmill.functions.batches import batch_function, nest
-from gistmill.operators.skew import look_up, with_group_totals, with_running_count
+from gistmill.operators.skew import HotKeys, look_up, with_group_totals, with_running_count
 
 RESAMPLING_BLOCK = 2000
 
@@ -18,21 +18,38 @@ _EXACT = "decimal(28, 15)"
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``keys, median``: the exact median of each group's non-null values."""
-    places = _value_places(rows, keys, value)
-    lower, upper = F.floor((F.col("n_values") + 1) / 2), F.ceil((F.col("n_values") + 1) / 2)
-    middle = places.where((F.col("last_place") >= lower) & (F.col("last_place") - F.col("n_equal") < upper))
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    """``keys, median``: the exact median of each group that has a non-null value."""
+
+    def within_tasks(small: DataFrame) -> DataFrame:
+        return small.groupBy(*keys).agg(F.median(value).alias("median"))
+
+    def by_ranges(large: DataFrame) -> DataFrame:
+        lower, upper = F.floor((F.col("n_values") + 1) / 2), F.ceil((F.col("n_values") + 1) / 2)
+        is_middle = (F.col("last_place") >= lower) & (F.col("last_place") - F.col("n_equal") < upper)
+        return _value_places(large, keys, value).where(is_middle).groupBy(*keys).agg(F.avg(value).alias("median"))
+
+    present = rows.where(F.col(value).isNotNull())
+    return HotKeys(present, keys).route(present, within_tasks, by_ranges)
 
 
 def with_mean_ranks(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], **values: str) -> DataFrame:
-    """For each ``name=column``, add the value's rank in its group; equal values share their mean rank."""
-    ranked = rows
-    for name, value in values.items():
-        mean_rank = F.col("last_place") - (F.col("n_equal") - 1) / 2
-        ranks = _value_places(rows, keys, value).select(*keys, value, mean_rank.alias(name))
-        ranked = look_up(ranked, ranks, [*keys, value], row_key, "left")
-    return ranked
+    """For each ``name=column``, add the rank of its non-null value in the group; equal values share their mean rank."""
+    mean_rank = F.col("last_place") - (F.col("n_equal") - 1) / 2
+
+    def within_tasks(small: DataFrame) -> DataFrame:
+        for name, value in values.items():
+            by_value = Window.partitionBy(*keys).orderBy(value)
+            small = small.withColumn(name, (F.rank().over(by_value) + F.count("*").over(by_value)) / 2)
+        return small
+
+    def by_ranges(large: DataFrame) -> DataFrame:
+        ranked = large
+        for name, value in values.items():
+            ranks = _value_places(large, keys, value).select(*keys, value, mean_rank.alias(name))
+            ranked = look_up(ranked, ranks, [*keys, value], row_key)
+        return ranked
+
+    return HotKeys(rows, keys).route(rows, within_tasks, by_ranges)
 
 
 def correlation(x: str, y: str) -> Column:

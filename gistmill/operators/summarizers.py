@@ -1,5 +1,6 @@
 """Other ways to choose a summary. Like ``textrank.summarize``, each keeps the input columns and adds ``summary``."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,7 +19,7 @@ from gistmill.operators.documents import sentence_rows, split_documents, with_se
 from gistmill.operators.sentence_tables import assembled_summary, long_documents, rank_sentences
 from gistmill.operators.skew import colocate
 from gistmill.operators.textrank import MIN_NODES, document_graphs, with_graphs, with_summaries
-from gistmill.operators.tfidf import corpus_weights, sentence_frequencies, sentence_weights
+from gistmill.operators.tfidf import corpus_weights, same_word, sentence_frequencies, sentence_weights
 from gistmill.settings import DEFAULT_SETTINGS, DOC_KEY, RankSettings
 from gistmill.workspace import store
 
@@ -53,11 +54,10 @@ def summarize_with_corpus_idf(
 def summarize_by_centroid(documents: DataFrame, analyzer: Analyzer, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """Choose the sentences with the highest cosine to the sum of all sentences; ``best_score`` is the highest."""
     split = split_documents(documents, keys)
-    same_word = Window.partitionBy(*keys).orderBy("word").rangeBetween(Window.currentRow, Window.currentRow)
     weight = F.col("tf_idf")
     nodes = (
         sentence_weights(split, analyzer, keys)
-        .withColumn("centroid", F.sum(weight).over(same_word))
+        .withColumn("centroid", F.sum(weight).over(same_word(keys)))
         .groupBy(*keys, "sent_pos")
         .agg(F.sum(weight * F.col("centroid")).alias("dot"), F.sum(weight * weight).alias("squared_length"))
     )
@@ -90,16 +90,19 @@ def summarize_repeatedly(
     """
     if max_sentences < 3:
         raise ValueError("A summary of three sentences keeps all three, so it cannot be boiled down further.")
-    remaining, finished = split_documents(documents.select(*keys, "text"), keys), []
-    while True:
-        graphs = with_graphs(remaining, sentence_weights(remaining, analyzer, keys), keys)
+
+    def shortened(split: DataFrame) -> DataFrame:
+        graphs = with_graphs(split, sentence_weights(split, analyzer, keys), keys)
         summaries = with_summaries(graphs, sentence_graph.ranks("graph", settings))
-        kept = store(summaries.select(*keys, pick(F.col("sentences"), F.col("chosen")).alias("sentences")))
-        is_short = F.size("sentences") <= max_sentences
-        finished.append(kept.where(is_short).withColumn("n_rounds", F.lit(len(finished) + 1)))
-        if kept.where(~is_short).isEmpty():
-            break
-        remaining = colocate(kept.where(~is_short), keys)
+        return store(summaries.select(*keys, pick(F.col("sentences"), F.col("chosen")).alias("sentences")))
+
+    is_short = F.size("sentences") <= max_sentences
+    passes = [shortened(split_documents(documents.select(*keys, "text"), keys))]
+    longest = passes[0].agg(F.max(F.size("sentences"))).first()[0] or 0
+    while longest > max_sentences:
+        passes.append(shortened(colocate(passes[-1].where(~is_short), keys)))
+        longest = math.ceil(longest / 2) + 1
+    finished = [kept.where(is_short).withColumn("n_rounds", F.lit(number)) for number, kept in enumerate(passes, 1)]
     summary = F.array_join("sentences", SEPARATOR).alias("summary")
     return reduce(DataFrame.union, finished).select(*keys, "n_rounds", summary)
 

@@ -22,15 +22,6 @@ from gistmill.settings import DEFAULT_SETTINGS, DOC_KEY, RankSettings
 MIN_NODES = 2
 
 
-def summarizable(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The documents that ``summarize`` would return, found without ranking them."""
-
-    def is_node(sentence: Column) -> Column:
-        return F.exists(analyzer.tokens(sentence), lambda token: analyzer.is_term(token))
-
-    return documents.where(F.size(F.filter(plain_sentences("text"), is_node)) >= MIN_NODES)
-
-
 def pack_weights(weights: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """One row per document with a term: ``keys``, ``n_nodes`` and its weights as the sparse matrix ``graph``."""
     numbered = weights.withColumn("term_no", F.dense_rank().over(Window.partitionBy(*keys).orderBy("word")) - 1)

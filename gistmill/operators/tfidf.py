@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import array_sum
@@ -17,7 +17,7 @@ from gistmill.workspace import materialize
 def term_occurrences(rows: DataFrame, analyzer: Analyzer, text: str = "sentence") -> DataFrame:
     """Replace the column ``text`` by ``word``, with one row for each occurrence of a term."""
     words = rows.withColumn("word", F.explode(analyzer.tokens(text)))
-    return words.where(analyzer.is_term(F.col("word"))).drop(text, *analyzer.context)
+    return words.where(analyzer.is_term("word")).drop(text, *analyzer.context)
 
 
 def term_frequencies(rows: DataFrame, analyzer: Analyzer, text: str = "sentence") -> DataFrame:
@@ -32,10 +32,14 @@ def with_tfidf(frequencies: DataFrame, n_texts: str = "n_sentences") -> DataFram
     return frequencies.withColumn("idf", idf).withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
 
+def same_word(keys: Sequence[str]) -> WindowSpec:
+    """The rows of one document and word. As a range rather than a partition, it shares a pass with numbering words."""
+    return Window.partitionBy(*keys).orderBy("word").rangeBetween(Window.currentRow, Window.currentRow)
+
+
 def term_weights(frequencies: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """Weight each sentence's terms by their rarity among the sentences of the same document."""
-    same_word = Window.partitionBy(*keys).orderBy("word").rangeBetween(Window.currentRow, Window.currentRow)
-    return with_tfidf(frequencies.withColumn("df", F.count("*").over(same_word)))
+    return with_tfidf(frequencies.withColumn("df", F.count("*").over(same_word(keys))))
 
 
 def sentence_frequencies(documents: DataFrame, analyzer: Analyzer, keys: Sequence[str] = DOC_KEY) -> DataFrame:

@@ -70,7 +70,7 @@ def approx_strong_edges(spark: SparkSession, data_dir: str, min_similarity: floa
     """The strongly similar sentence pairs of each document, found without its full matrix."""
     corpus = Corpus(spark, data_dir)
     weights = sentence_weights(split_documents(corpus.documents()), corpus.analyzer)
-    return strong_pairs(with_unit_weights(weights, ["doc_id", "sent_pos"]), min_similarity)
+    return strong_pairs(weights, min_similarity)
 
 
 def approx_related_articles(spark: SparkSession, data_dir: str, count: int = 3, min_similarity: float = 0.3) -> DataFrame:

@@ -6,7 +6,7 @@ from gistmill.jobs.csv_folder import summarize_folder, with_record_ids
 from gistmill.operators.evaluation import with_recall
 from gistmill.operators.graphs import both_directions
 from gistmill.operators.sentence_tables import distinct_sentences, long_documents, unit_weights
-from gistmill.operators.similarity import all_cosine_pairs
+from gistmill.operators.similarity import cosine_pairs
 from gistmill.operators.textrank import summarize
 from gistmill.sources import article_csv, edge_csv, text_records
 from gistmill.sources.corpus import Corpus
@@ -65,7 +65,7 @@ def export_similarity_matrices(spark: SparkSession, data_dir: str, output: str |
     corpus, output = Corpus(spark, data_dir), output or scratch_folder(spark, "matrices")
     feed = corpus.table("live_sentences")
     weights = unit_weights(distinct_sentences(feed), corpus.analyzer, long=long_documents(feed))
-    matrices = both_directions(all_cosine_pairs(weights, node="sent_id"))
+    matrices = both_directions(cosine_pairs(weights, node="sent_id", with_zeros=True))
     edge_csv.write_edge_lists(matrices.withColumnsRenamed({"src": "sent_id_1", "dst": "sent_id_2"}), output)
     return edge_csv.read_edge_lists(spark, output)
 

@@ -12,10 +12,10 @@ from gistmill.learning.word_vectors import learn_word_vectors, summarize_by_mean
 from gistmill.operators.evaluation import HIGHEST_RATING, LOWEST_RATING, distinct_pairs, editor_verdicts, mean_ratings
 from gistmill.operators.sentence_tables import rank_feed
 from gistmill.operators.skew import first_per_group
-from gistmill.operators.textrank import summarizable, summarize
+from gistmill.operators.textrank import summarize
 from gistmill.operators.tfidf import document_weights
 from gistmill.sources.corpus import Corpus
-from gistmill.workspace import materialize, scratch_folder
+from gistmill.workspace import materialize, scratch_folder, store
 
 # Ids divisible by this are kept out of training, so that accuracy can be measured on them.
 HOLDOUT_DIVISOR = 5
@@ -63,11 +63,11 @@ def learn_topic_digests(spark: SparkSession, data_dir: str, n_topics: int = 12)
     """Each article's topic and closeness to it. The closest article of a topic carries its summary as ``digest``."""
     corpus = Corpus(spark, data_dir)
     articles = corpus.articles()
-    topics = assign_topics(summarizable(articles, corpus.analyzer), corpus.analyzer, n_topics)
-    closeness = topic_closeness(document_weights(articles, corpus.analyzer), topics)
+    summaries = store(summarize(articles, corpus.analyzer).select("doc_id", "summary", corpus.analyzer.terms("text").alias("terms")))
+    closeness = topic_closeness(document_weights(articles, corpus.analyzer), assign_topics(summaries, n_topics))
     typical = first_per_group(closeness, ["topic"], [settled("closeness").desc(), "doc_id"], 1)
-    digests = summarize(articles.join(F.broadcast(typical.select("doc_id")), "doc_id"), corpus.analyzer)
-    return closeness.join(digests.select("doc_id", F.col("summary").alias("digest")), "doc_id", "left")
+    digests = summaries.join(typical, "doc_id", "left_semi").select("doc_id", F.col("summary").alias("digest"))
+    return closeness.join(digests, "doc_id", "left")
 
 
 def summarize_by_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from gistmill.operators.evaluation import editor_verdicts, score_against, with_r
 from gistmill.operators.sentence_tables import rank_feed
 from gistmill.operators.skew import first_per_group
 from gistmill.operators.summarizers import with_greedy_cover
-from gistmill.operators.textrank import MIN_NODES, summarize
+from gistmill.operators.textrank import MIN_NODES, document_graphs, summarize, with_summaries
 from gistmill.settings import RankSettings
 from gistmill.sources.corpus import Corpus
 from gistmill.workspace import materialize
@@ -43,8 +43,11 @@ def lead_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_update_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary after a single rank update, and how it differs from the fully iterated one."""
-    quick_ranks = sentence_graph.ranks("graph", RankSettings(iterations=0))
-    summaries = _summaries(Corpus(spark, data_dir)).withColumn("quick_ranks", quick_ranks)
+    corpus = Corpus(spark, data_dir)
+    ranked = document_graphs(corpus.articles("headline"), corpus.analyzer).withColumns(
+        {"ranks": sentence_graph.ranks("graph"), "quick_ranks": sentence_graph.ranks("graph", RankSettings(0))}
+    )
+    summaries = with_summaries(ranked, F.col("ranks"))
     return _beside_rival(summaries, top_positions(best_first(F.col("quick_ranks")), F.size("chosen"))).select(
         "doc_id",
         F.col("rival_summary").alias("quick_summary"),

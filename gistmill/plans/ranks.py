@@ -5,18 +5,15 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import array_sum
 from gistmill.functions.latent import theme_scores
-from gistmill.functions.ranking import best_first, settled, summary_size, top_positions
+from gistmill.functions.ranking import best_first, summary_size, top_positions
 from gistmill.functions.sentence_graph import rank_history
-from gistmill.operators.documents import split_documents, with_sentence_ids
-from gistmill.operators.graphs import both_directions, rank_graphs
+from gistmill.operators import lexrank
+from gistmill.operators.documents import with_sentence_ids
 from gistmill.operators.keywords import keywords
 from gistmill.operators.sentence_tables import ordered_values, rank_feed
-from gistmill.operators.similarity import cosine_pairs
-from gistmill.operators.textrank import MIN_NODES, document_graphs, ranked_sentences, summarize
-from gistmill.operators.tfidf import sentence_weights, with_unit_weights
+from gistmill.operators.textrank import document_graphs, ranked_sentences, summarize
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
 from gistmill.sources.corpus import Corpus
-from gistmill.workspace import materialize
 
 
 def sentence_ranks(spark: SparkSession, data_dir: str, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -45,17 +42,9 @@ def choose_given_sentences(spark: SparkSession, data_dir: str, settings: RankSet
 
 
 def threshold_ranks(spark: SparkSession, data_dir: str, min_similarity: float = 0.1) -> DataFrame:
-    """Rank sentences on the unweighted graph of their stronger links, as LexRank does (Erkan and Radev, 2004)."""
+    """Rank sentences on the unweighted graph of their stronger links, with each one's number of neighbours."""
     corpus = Corpus(spark, data_dir)
-    weights = sentence_weights(split_documents(corpus.articles()), corpus.analyzer)
-    is_self = F.col("src") == F.col("dst")
-    links = (
-        cosine_pairs(with_unit_weights(weights, ["doc_id", "sent_pos"]), with_self=True)
-        .where(is_self | (settled("similarity") >= min_similarity))
-        .select("doc_id", "src", "dst", (~is_self).cast("double").alias("weight"))
-    )
-    ranked = rank_graphs(both_directions(materialize(links))).where(F.col("n_nodes") >= MIN_NODES)
-    return ranked.select("doc_id", F.col("node").alias("sent_pos"), F.col("out_weight").cast("int").alias("degree"), "rank")
+    return lexrank.threshold_ranks(corpus.articles(), corpus.analyzer, min_similarity)
 
 
 def keyword_ranks(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -16,6 +16,7 @@ from gistmill.operators.documents import (
     with_sentences,
 )
 from gistmill.operators.sentence_tables import distinct_sentences, nest_sentences
+from gistmill.operators.skew import spread_out
 from gistmill.operators.textrank import MIN_NODES
 from gistmill.sources.corpus import Corpus
 
@@ -78,7 +79,7 @@ def article_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     term_counts = F.transform("sentences", lambda sentence: F.size(corpus.analyzer.terms(sentence)))
     counted = (
-        with_sentences(corpus.articles())
+        with_sentences(spread_out(corpus.articles()))
         .select("doc_id", term_counts.alias("term_counts"))
         .select(
             "doc_id",
@@ -94,4 +95,4 @@ def article_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sentences(articles: DataFrame, splitter: Splitter = plain_sentences) -> DataFrame:
-    return sentence_rows(with_sentences(articles, splitter)).drop("n_sentences")
+    return sentence_rows(with_sentences(spread_out(articles), splitter)).drop("n_sentences")

@@ -12,7 +12,7 @@ from gistmill.sources.corpus import Corpus
 from gistmill.streaming.articles import CsvSummaries, CurrentSummaries, StorySummaries
 from gistmill.streaming.job import StreamJob
 from gistmill.streaming.monitors import DailyRecall, SystemScores
-from gistmill.streaming.references import FreshSummaries, ReferenceScores
+from gistmill.streaming.references import ReferenceScores
 from gistmill.streaming.replay import replay_table, replay_uploads
 from gistmill.streaming.sessions import SessionSummaries
 from gistmill.workspace import scratch_folder
@@ -58,20 +58,12 @@ def stream_story_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reference_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match fresh summaries with the human-written ones submitted within three days of publication, and score them."""
     corpus = Corpus(spark, data_dir)
-    summaries, scores = _new_job(FreshSummaries, corpus), _new_job(ReferenceScores, corpus)
-    article_feed = replay_table(corpus.articles("published_at"), "doc_id")
-    for articles, pairs in zip(article_feed, replay_table(corpus.table("summary_pairs"), "received_at")):
-        summaries.catch_up(articles)
-        scores.catch_up(summaries.result(), pairs)
-    return scores.result()
+    articles = replay_table(corpus.articles("published_at"), "doc_id")
+    return _run(ReferenceScores, corpus, articles, replay_table(corpus.table("summary_pairs"), "received_at"))
 
 
-def _new_job(job_type: type[StreamJob], corpus: Corpus) -> StreamJob:
-    return job_type(corpus.spark, scratch_folder(corpus.spark, "stream"), corpus.analyzer)
-
-
-def _run(job_type: type[StreamJob], corpus: Corpus, feed: Iterable[DataFrame]) -> DataFrame:
-    job = _new_job(job_type, corpus)
-    for stream in feed:
-        job.catch_up(stream)
+def _run(job_type: type[StreamJob], corpus: Corpus, *feeds: Iterable[DataFrame]) -> DataFrame:
+    job = job_type(corpus.spark, scratch_folder(corpus.spark, "stream"), corpus.analyzer)
+    for streams in zip(*feeds):
+        job.catch_up(*streams)
     return job.result()

@@ -8,7 +8,14 @@ TUNING = {
     # A byte of text costs far more work than a byte of a typical table, so small shuffles stay spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Term weights leave their window sorted by document, and are packed without being sorted again.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # Queries, passes and micro-batches run the same stages; these let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Iterative jobs and long-running streams would otherwise pile up checkpoints until the application ends.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gistmill.operators.skew import first_per_group
-from gistmill.workspace import glob
+from gistmill.workspace import glob, verbatim
 
 STEP = "_step"
 DELETED = "_deleted"
 
+# With no more steps than this, looking for some to skip costs more than it saves.
+FEW_STEPS = 8
+
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder, and return the stored table."""
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(verbatim(folder))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -50,9 +53,21 @@ class AppendTable:
 
     def history(self) -> DataFrame:
         """All stored rows, each with the number of the step that wrote it."""
-        folders = [folder for _, _, folder in self._parts()]
+        folders = [verbatim(folder) for _, _, folder in self._parts()]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
+    def history_of(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The ``history`` of the keys that occur in ``wanted``.
+
+        A pass over the key column finds the earliest step that holds one; Parquet's statistics then skip the bulky
+        columns of all older steps. Where keys are active for a limited time, that is most of the table.
+        """
+        keys = wanted.select(key).distinct()
+        rows = self.history().join(keys, key, "left_semi")
+        if self.last_step() < FEW_STEPS:
+            return rows
+        return rows.where(F.col(STEP) >= F.lit(rows.agg(F.min(STEP)).first()[0]))
+
     def read(self) -> DataFrame:
         return self._current().drop(STEP)
 
@@ -66,7 +81,7 @@ class AppendTable:
 
     def _parts(self) -> list[tuple[int, str, str]]:
         parts = []
-        for marker in sorted(glob(self.spark, f"{self.folder}/step-*/_SUCCESS")):
+        for marker in sorted(glob(self.spark, self.folder, "step-*/_SUCCESS")):
             folder = posixpath.dirname(marker)
             _, step, kind, _ = posixpath.basename(folder).split("-")
             parts = [*([] if kind == "snapshot" else parts), (int(step), kind, folder)]

@@ -12,7 +12,6 @@ from gistmill.operators.textrank import summarize
 from gistmill.sources.article_csv import RECORD_KEY, accepted_records, rejected_records
 from gistmill.sources.tables import AppendTable, KeyedTable
 from gistmill.streaming.job import StreamJob
-from gistmill.workspace import materialize
 
 
 class CsvSummaries(StreamJob):
@@ -67,7 +66,7 @@ class StorySummaries(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.articles.append(step, batch)
-        touched = materialize(self.articles.read().join(batch.select("story_id").distinct(), "story_id", "left_semi"))
+        touched = self.articles.history_of(batch, "story_id")
         # A story only ever gains sentences, so it never loses its summary.
         self.summaries.merge(step, summarize_stories(touched, self.analyzer, settings=self.settings))
 

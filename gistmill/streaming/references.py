@@ -1,4 +1,4 @@
-"""Two chained streams that score fresh summaries against the human-written ones that follow them."""
+"""Scores a stream of fresh summaries against the stream of human-written ones that follow them."""
 
 from functools import cached_property
 
@@ -7,61 +7,61 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.scores import text_similarity
 from gistmill.operators.evaluation import distinct_pairs
+from gistmill.operators.skew import HotKeys
 from gistmill.operators.textrank import summarize
-from gistmill.sources.tables import AppendTable
+from gistmill.sources.tables import STEP, AppendTable
 from gistmill.streaming.job import StreamJob
 
 
-class FreshSummaries(StreamJob):
-    """Summarizes a stream of articles into a folder that further jobs read as a stream.
-
-    A batch that is repeated after a failure is written again, so readers must allow for repeated rows.
-    """
-
-    schema = "doc_id bigint, published_at timestamp_ntz, summary string"
-
-    def prepare(self, articles: DataFrame) -> DataFrame:
-        return articles.select("doc_id", "published_at", "text")
-
-    def apply(self, batch: DataFrame, step: int) -> None:
-        summaries = summarize(batch, self.analyzer, self.settings).select("doc_id", "published_at", "summary")
-        summaries.write.mode("append").parquet(f"{self.folder}/summaries")
-
-    def result(self) -> DataFrame:
-        """A stream of the summaries. The pattern lets it start before the first one is written."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/summaries*")
-
-
 class ReferenceScores(StreamJob):
-    """Joins a stream of summaries to a stream of summary pairs submitted ``within`` a time after publication.
+    """Summarizes a stream of articles, and matches them with the pairs submitted ``within`` a time of publication.
 
     Each pair is scored once: our summary and the submitted one against the human-written one. Either side may come
-    first and may be any amount late, so the join has no watermark and its state grows with the inputs; use the
-    RocksDB state store for long runs.
+    first and may be any amount late, so nothing could ever leave the state of a stream-to-stream join. Both sides
+    are kept in Parquet instead, and each batch is joined to what the other side has so far.
     """
 
     within = "72 HOURS"
-    # The pairs of one article are divided among this many state partitions, each with a copy of the summary.
-    salts = 4
+
+    @cached_property
+    def summaries(self) -> AppendTable:
+        schema = "doc_id bigint, published_at timestamp_ntz, summary string"
+        return AppendTable(self.spark, f"{self.folder}/summaries", schema)
+
+    @cached_property
+    def pairs(self) -> AppendTable:
+        schema = "pair_id bigint, doc_id bigint, submitted_at timestamp_ntz, predicted_summary string, true_summary string"
+        return AppendTable(self.spark, f"{self.folder}/pairs", schema)
 
     @cached_property
     def matches(self) -> AppendTable:
         schema = "pair_id bigint, doc_id bigint, own_similarity double, submitted_similarity double"
         return AppendTable(self.spark, f"{self.folder}/matches", schema)
 
-    def prepare(self, summaries: DataFrame, pairs: DataFrame) -> DataFrame:
-        copies = summaries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        salted = pairs.withColumn("salt", F.pmod(F.hash("pair_id"), F.lit(self.salts)))
-        deadline = F.col("published_at") + F.expr(f"INTERVAL {self.within}")
-        in_time = salted.join(copies, ["doc_id", "salt"]).where(F.col("submitted_at").between(F.col("published_at"), deadline))
-        return distinct_pairs(in_time.select("pair_id", "doc_id", "summary", "predicted_summary", "true_summary"))
+    def prepare(self, articles: DataFrame, pairs: DataFrame) -> DataFrame:
+        dated = articles.select("doc_id", "published_at", "text").dropna()
+        return dated.unionByName(distinct_pairs(pairs.dropna(subset=["doc_id"])), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, step: int) -> None:
+        is_pair, is_new = F.col("pair_id").isNotNull(), F.col(STEP) == step
+        articles = batch.where(~is_pair).select("doc_id", "published_at", "text")
+        self.summaries.append(step, summarize(articles, self.analyzer, self.settings))
+        self.pairs.append(step, batch.where(is_pair))
+
+        summaries = self.summaries.history_of(batch, "doc_id").withColumn("new_summary", is_new).drop(STEP)
+        pairs = self.pairs.history_of(batch, "doc_id").withColumn("new_pair", is_new).drop(STEP)
+        deadline = F.col("published_at") + F.expr(f"INTERVAL {self.within}")
+        matched = (
+            HotKeys(pairs, ["doc_id"], size=F.octet_length("true_summary"))
+            .join(pairs, summaries, spread_by=["pair_id"])
+            .where(F.col("submitted_at").between(F.col("published_at"), deadline))
+            .where(F.col("new_pair") | F.col("new_summary"))
+        )
         similarities = {
             "own_similarity": text_similarity("summary", "true_summary", self.analyzer),
             "submitted_similarity": text_similarity("predicted_summary", "true_summary", self.analyzer),
         }
-        self.matches.append(step, batch.withColumns(similarities))
+        self.matches.append(step, matched.withColumns(similarities))
 
     def result(self) -> DataFrame:
         return self.matches.read()

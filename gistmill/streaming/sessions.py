@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.text import lowercase
@@ -38,7 +38,7 @@ class SessionSummaries(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.sentences.append(step, batch)
-        touched = self.sentences.history().join(batch.select("doc_id").distinct(), "doc_id", "left_semi")
+        touched = self.sentences.history_of(batch, "doc_id")
         known = materialize(
             touched.groupBy(*touched.drop(STEP).columns, F.window("posted_at", self.gap)["start"].alias("slot"))
             .agg((F.min(STEP) == step).alias("is_new"))
@@ -70,7 +70,7 @@ class SessionSummaries(StreamJob):
         )
         in_time = Window.partitionBy("doc_id").orderBy("slot")
 
-        def opening(first: str, last: str):
+        def opening(first: str, last: str) -> Column:
             previous = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
             return F.when(previous.isNull() | (F.col(first) > previous + F.expr(f"INTERVAL {self.gap}")), F.col(first))
 

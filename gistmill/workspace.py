@@ -1,5 +1,6 @@
 """Shared storage for intermediate results, so that a job survives the loss of any executor."""
 
+import re
 import tempfile
 import uuid
 
@@ -52,12 +53,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The full URIs of the files and folders that match ``pattern``."""
-    file_system, path = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full URIs of the files and folders in ``folder`` that match ``pattern``."""
+    file_system, path = _locate(spark, f"{verbatim(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def verbatim(location: str) -> str:
+    """The pattern that matches just ``location``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

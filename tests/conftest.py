@@ -3,10 +3,10 @@ import os
 import pytest
 
 from gistmill.functions.text import Analyzer
-from gistmill.operators.skew import BROADCAST_BYTE_LIMIT, GROUP_ROW_LIMIT
 from gistmill.session import build_session
 from tests import odd_corpus
 from tests.brute_force import Model
+from tests.support import STOP_WORDS
 
 
 def pytest_addoption(parser):
@@ -26,18 +26,10 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
-def sample_dir():
-    """Tables large enough to learn from and to measure estimates on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def corpus_dir(request, tmp_path_factory):
     """The smallest sample tables, together with the hand-made odd rows."""
-    if chosen := request.config.getoption("--corpus"):
-        return chosen
-    return odd_corpus.write(tmp_path_factory.mktemp("corpus"), os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _corpus(request, tmp_path_factory, "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -45,9 +37,15 @@ def model(corpus_dir):
     return Model(corpus_dir)
 
 
+@pytest.fixture(scope="session")
+def sample(request, tmp_path_factory):
+    """A corpus large enough to learn from and to measure estimates on, again with the odd rows."""
+    return Model(_corpus(request, tmp_path_factory, "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def analyzer():
-    return Analyzer(["a", "and", "as", "in", "is", "it", "of", "on", "the", "what"])
+    return Analyzer(STOP_WORDS)
 
 
 @pytest.fixture
@@ -68,7 +66,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def tight_limits(configure):
-    """Limits so low that the larger groups of the test corpus count as hot, and few tables may be broadcast."""
-    configure({GROUP_ROW_LIMIT: 100, BROADCAST_BYTE_LIMIT: 200})
+def _corpus(request, tmp_path_factory, scale):
+    if chosen := request.config.getoption("--corpus"):
+        return chosen
+    return odd_corpus.write(tmp_path_factory.mktemp("corpus"), os.path.join(os.environ["TEST_DATA_DIR"], scale))

@@ -27,11 +27,16 @@ STATEMENTS = {
 }
 
 
-def assert_matches_sql(spark, folder, name):
+def expected_by_sql(folder, name):
+    """The column names and rows of a query's statement."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        expected = database.sql(STATEMENTS[name])
-        actual = QUERIES[name](spark, folder)
-        assert actual.columns == expected.columns
-        assert_same_rows(actual, expected.fetchall())
+        result = database.sql(STATEMENTS[name])
+        return result.columns, result.fetchall()
+
+
+def assert_matches_sql(spark, folder, name):
+    actual, (columns, rows) = QUERIES[name](spark, folder), expected_by_sql(folder, name)
+    assert actual.columns == columns
+    assert_same_rows(actual, rows)

@@ -1,9 +1,20 @@
-"""Comparing results."""
+"""Building small inputs and comparing results."""
 
 import math
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 
+STOP_WORDS = {"a", "and", "as", "in", "is", "it", "of", "on", "the", "what"}
+
+
+def articles(spark, *texts):
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+
+
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
 
 def read_table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -25,6 +36,18 @@ def assert_same_rows(actual, expected, tolerance=1e-8):
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_keeps_all_text(sentences, documents):
+    """Sentences are numbered without gaps, trimmed, and add up to their documents but for blanks and line breaks."""
+    found = defaultdict(list)
+    for doc_id, position, sentence in sorted(rows_of(sentences)):
+        assert position == len(found[doc_id])
+        assert sentence == sentence.strip(" \t") != ""
+        found[doc_id].append(sentence)
+    blanks = dict.fromkeys(map(ord, " \t\r\n"))
+    for row in documents:
+        assert "".join(found[row["doc_id"]]).translate(blanks) == (row["text"] or "").translate(blanks)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not _holds_float(value)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
