@@ -46,12 +46,15 @@ def leading_eigenpairs(
         wanted = values >= min_share * values[-1]
         return values[wanted], vectors[:, wanted]
 
+    def product(vector: np.ndarray) -> np.ndarray:
+        return sum_by(rows, weights * sum_by(columns, weights * vector[rows])[columns])
+
     # Subspace iteration. The block grows until it reaches well below the cut, which makes convergence quick.
     random = np.random.default_rng(0)
     block = random.standard_normal((shape[0], 32))
     while True:
         basis = np.linalg.qr(block).Q
-        block = np.array([sum_by(rows, weights * sum_by(columns, weights * q[rows])[columns]) for q in basis.T.copy()]).T
+        block = np.column_stack([product(vector) for vector in np.ascontiguousarray(basis.T)])
         values, rotation = np.linalg.eigh(basis.T @ block)
         cut = min_share * values[-1]
         wanted, watched = values >= cut, values >= 0.8 * cut

@@ -58,8 +58,8 @@ class MonthlySummaries:
             scored = with_recall(summarize(dated.where(F.col("month").isin(months)), analyzer, settings))
             writer = scored.select("doc_id", "month", "summary", "recall").write.partitionBy("month")
             writer.parquet(f"{self.table_folder}/attempt={attempt}")
-            entries = self.spark.range(1).select(F.explode(F.lit(months)).alias("month"), F.lit(attempt).alias("attempt"))
-            self.ledger.append(self.ledger.last_step() + 1, entries)
+            entries = self.spark.range(1).select(F.explode(F.lit(months)).alias("month"))
+            self.ledger.append(self.ledger.last_step() + 1, entries.withColumn("attempt", F.lit(attempt)))
         return pending
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ stop is followed by a small letter, a number or a name far more often than full
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.boundaries import trimmed_lines
@@ -15,6 +15,7 @@ from gistmill.functions.text import lowercase
 from gistmill.operators.documents import sentence_rows, with_sentences
 from gistmill.operators.sentence_tables import ordered_values
 from gistmill.operators.skew import colocate, look_up
+from gistmill.settings import DOC_KEY
 from gistmill.workspace import materialize
 
 MIN_SIGHTINGS = 3
@@ -24,7 +25,11 @@ MIN_LIFT = 4
 MIN_Z_SCORE = 6
 
 _WORD = r"\p{L}++(?:\.\p{L}(?!\p{L}))*+"
-_POSSIBLE_END = r"(?=[ \t ]|\p{Lu}\p{Ll})(?<=[.!?][\"”’)]{0,3})"
+# A word, with the blank before it if it stands within a sentence, and with the full stop after it.
+_SIGHTING = rf"(?:(?<=[\p{{L}},]) )?{_WORD}\.?"
+_POSSIBLE_END = r"(?=\h|\p{Lu}\p{Ll})(?<=[.!?][\"”’)]{0,3})"
+_WORD_BEFORE_FINAL_STOP = rf"(?<![\p{{L}}\d])({_WORD})\.\z"
+_OPENING_WORD = r"\A[\h\"“‘(]*+(\p{L}++|\d)"
 
 
 class BoundaryModel(NamedTuple):
@@ -39,34 +44,17 @@ class BoundaryModel(NamedTuple):
 
 def learn_boundaries(documents: DataFrame) -> BoundaryModel:
     """Learn starters and abbreviations from the ``text`` of documents."""
-    texts = colocate(documents.select("doc_id", "text"), ["doc_id"])
-    # A sighting keeps the blank before it if it stands within a sentence, and the full stop after it.
-    sightings = texts.select(F.explode(F.regexp_extract_all("text", F.lit(rf"(?:(?<=[\p{{L}},]) )?{_WORD}\.?"), 0)).alias("form"))
-    form, count = F.col("form"), F.col("count")
-    words = materialize(
-        sightings.groupBy("form")
-        .count()
-        .groupBy(lowercase(F.btrim(form, F.lit(" ."))).alias("word"))
-        .agg(
-            F.sum(F.when(form.rlike(r"^ \p{Ll}"), count).when(form.startswith(" "), -count)).alias("small_lead"),
-            (F.sum(F.when(form.endswith("."), count)) / F.sum(count)).alias("share_with_stop"),
-            F.sum(count).alias("n_sightings"),
-        )
-    )
+    texts = colocate(documents.select("doc_id", "text"), DOC_KEY)
+    words = materialize(_word_habits(texts))
     starters = words.where(F.col("small_lead") > 0).select("word")
-
     stops = materialize(_pieces(texts, starters).where(F.col("word") != "").groupBy("word", "follower").count())
-    overall = dict(stops.groupBy("follower").agg(F.sum(count)).collect())
-    usual = F.lit(None).cast("double")
-    for follower, n_stops in overall.items():
-        usual = F.when(F.col("follower") == follower, n_stops / sum(overall.values())).otherwise(usual)
-    per_word = stops.groupBy("word").agg(F.sum(count).alias("n_stops"))
-    expected = usual * F.col("n_stops")
-    attracts = (count >= MIN_SIGHTINGS) & (count >= MIN_LIFT * expected) & (count - expected >= MIN_Z_SCORE * F.sqrt(expected))
+
+    count, expected = F.col("count"), _usual_share(stops) * F.col("n_stops")
+    attracts = count >= F.greatest(F.lit(MIN_SIGHTINGS), MIN_LIFT * expected, expected + MIN_Z_SCORE * F.sqrt(expected))
     needs_stop = (F.col("n_sightings") >= MIN_SIGHTINGS) & (F.col("share_with_stop") >= MIN_SHARE_WITH_STOP)
     abbreviations = (
         stops.where((F.col("follower") != "starter") & (F.length("word") <= MAX_ABBREVIATION_LENGTH))
-        .join(per_word, "word")
+        .join(stops.groupBy("word").agg(F.sum(count).alias("n_stops")), "word")
         .join(words, "word")
         .where(attracts | needs_stop)
     )
@@ -78,27 +66,49 @@ def split_with_model(documents: DataFrame, model: BoundaryModel) -> DataFrame:
 
     Sentences end at line breaks and at every end mark that the model does not explain as an abbreviation.
     """
-    pieces = _pieces(colocate(documents.select("doc_id", "text"), ["doc_id"]), model.starters)
-    judged = look_up(pieces, model.abbreviations.withColumn("goes_on", F.lit(True)), ["word", "follower"], ["doc_id"], "left")
-    marked = judged.withColumn("piece", F.when(F.col("goes_on"), F.col("piece")).otherwise(F.concat("piece", F.lit("\n"))))
-    texts = marked.groupBy("doc_id").agg(F.array_join(ordered_values("piece", ["piece_no"]), "").alias("text"))
+    pieces = _pieces(colocate(documents.select("doc_id", "text"), DOC_KEY), model.starters)
+    exceptions = model.abbreviations.withColumn("ending", F.lit(""))
+    texts = (
+        look_up(pieces, exceptions, ["word", "follower"], DOC_KEY, "left")
+        .withColumn("piece", F.concat("piece", F.coalesce("ending", F.lit("\n"))))
+        .groupBy("doc_id")
+        .agg(F.array_join(ordered_values("piece", ["piece_no"]), "").alias("text"))
+    )
     return sentence_rows(with_sentences(texts, trimmed_lines)).drop("n_sentences")
 
 
+def _word_habits(texts: DataFrame) -> DataFrame:
+    """Per word: how much more often it is small than capitalized within a sentence, and how often a stop follows."""
+    form, count = F.col("form"), F.col("count")
+    return (
+        texts.select(F.explode(F.regexp_extract_all("text", F.lit(_SIGHTING), 0)).alias("form"))
+        .groupBy("form")
+        .count()
+        .groupBy(lowercase(F.btrim(form, F.lit(" ."))).alias("word"))
+        .agg(
+            F.sum(F.when(form.rlike(r"^ \p{Ll}"), count).when(form.startswith(" "), -count)).alias("small_lead"),
+            (F.sum(F.when(form.endswith("."), count)) / F.sum(count)).alias("share_with_stop"),
+            F.sum(count).alias("n_sightings"),
+        )
+    )
+
+
+def _usual_share(stops: DataFrame) -> Column:
+    """The share of all full stops that have a row's kind of ``follower``, of which there are five."""
+    totals = dict(stops.groupBy("follower").agg(F.sum("count")).collect())
+    shares = [F.when(F.col("follower") == kind, total / sum(totals.values())) for kind, total in totals.items()]
+    return F.coalesce(*shares, F.lit(0.0))
+
+
 def _pieces(texts: DataFrame, starters: DataFrame) -> DataFrame:
-    """The texts cut at every possible end, with the ``word`` before a closing full stop and the kind of ``follower``."""
+    """The texts cut at every possible end, with the ``word`` before a final full stop and the kind of ``follower``."""
+    last_word = F.regexp_extract(F.substring_index("piece", " ", -1), _WORD_BEFORE_FINAL_STOP, 1)
     pieces = (
         texts.select("doc_id", F.split("text", _POSSIBLE_END).alias("piece"))
         .withColumn("next", F.slice("piece", 2, F.size("piece")))
         .select("doc_id", F.posexplode(F.arrays_zip("piece", "next")).alias("piece_no", "pair"))
-        .select(
-            "doc_id",
-            "piece_no",
-            "pair.piece",
-            lowercase(F.regexp_extract(F.substring_index("pair.piece", " ", -1), rf"(?<![\p{{L}}\d])({_WORD})\.\z", 1)).alias("word"),
-            F.regexp_extract("pair.next", r"\A[ \t \"“‘(]*+(\p{L}++|\d)", 1).alias("next_form"),
-        )
-        .withColumn("next_word", lowercase("next_form"))
+        .select("doc_id", "piece_no", "pair.piece", F.regexp_extract("pair.next", _OPENING_WORD, 1).alias("next_form"))
+        .withColumns({"word": lowercase(last_word), "next_word": lowercase("next_form")})
     )
     known = starters.select(F.col("word").alias("next_word"), F.lit(True).alias("is_starter"))
     form = F.col("next_form")
@@ -109,5 +119,5 @@ def _pieces(texts: DataFrame, starters: DataFrame) -> DataFrame:
         .when(form.rlike(r"^\p{Lu}"), "name")
         .otherwise("other")
     )
-    classed = look_up(pieces, known, ["next_word"], ["doc_id"], "left")
+    classed = look_up(pieces, known, ["next_word"], DOC_KEY, "left")
     return classed.select("doc_id", "piece_no", "piece", "word", follower.alias("follower"))

@@ -10,7 +10,7 @@ from gistmill.functions.scores import words_or_none
 from gistmill.functions.text import Analyzer
 from gistmill.operators.evaluation import HIGHEST_RATING, LOWEST_RATING, with_pair_similarity
 
-FEATURES = ("cosine", "root_cosine", "comparable", "word_precision", "word_recall", "variety", "log_words", "length_gap")
+FEATURES = ("cosine", "root_cosine", "comparable", "precision", "recall", "variety", "log_words", "length_gap")
 
 
 def with_features(pairs: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -21,17 +21,18 @@ def with_features(pairs: DataFrame, analyzer: Analyzer) -> DataFrame:
         "cosine": F.col("similarity"),
         "root_cosine": F.sqrt("similarity"),
         "comparable": F.col("similarity").isNotNull(),
-        "word_precision": F.try_divide(n_shared, n_distinct),
-        "word_recall": F.try_divide(n_shared, F.size(F.array_distinct("true_words"))),
+        "precision": F.try_divide(n_shared, n_distinct),
+        "recall": F.try_divide(n_shared, F.size(F.array_distinct("true_words"))),
         "variety": F.try_divide(n_distinct, n_predicted),
         "log_words": F.log1p(n_predicted),
         "length_gap": F.abs(F.log1p(n_predicted) - F.log1p(n_true)),
     }
     return (
         with_pair_similarity(pairs, analyzer)
-        .withColumns({"predicted_words": words_or_none("predicted_summary"), "true_words": words_or_none("true_summary")})
+        .withColumn("predicted_words", words_or_none("predicted_summary"))
+        .withColumn("true_words", words_or_none("true_summary"))
         .withColumn("n_shared", F.size(F.array_intersect("predicted_words", "true_words")))
-        .select(*pairs.columns, *[F.coalesce(features[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES])
+        .select(*pairs.columns, *[F.zeroifnull(features[name].cast("double")).alias(name) for name in FEATURES])
     )
 
 

@@ -23,16 +23,18 @@ def assign_topics(documents: DataFrame, n_topics: int, seed: int = 0) -> DataFra
     # Our smoothing rather than MLlib's, whose weights can all be 0, which leaves a vector without a direction.
     frequencies = IDF(inputCol="counts").fit(counts)
     idf = frequencies.idf.toArray() + np.log((frequencies.numDocs + 2) / (frequencies.numDocs + 1))
-    vectors = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="features").transform(counts)
-    clustering = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed, predictionCol="topic")
-    return clustering.fit(vectors).transform(vectors).select("doc_id", "topic")
+    weighting = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="features")
+    vectors = weighting.transform(counts)
+    clustering = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed)
+    return clustering.fit(vectors).transform(vectors).select("doc_id", F.col("prediction").alias("topic"))
 
 
 def topic_closeness(weights: DataFrame, topics: DataFrame) -> DataFrame:
     """``doc_id, topic, closeness``: the cosine between a document's unit ``weights`` and the sum of its topic's."""
     cells = weights.select("doc_id", "word", "weight").join(topics, "doc_id")
     with_sums = with_group_totals(cells, ["topic", "word"], ["doc_id"], topic_weight=F.sum("weight"))
-    dots = materialize(with_sums.groupBy("doc_id", "topic").agg(F.sum(F.col("weight") * F.col("topic_weight")).alias("dot")))
+    dot = F.sum(F.col("weight") * F.col("topic_weight"))
+    dots = materialize(with_sums.groupBy("doc_id", "topic").agg(dot.alias("dot")))
     # The products of a topic's documents with their sum add up to the sum's squared length.
     lengths = dots.groupBy("topic").agg(F.sqrt(F.sum("dot")).alias("length"))
     closeness = F.least(F.col("dot") / F.col("length"), F.lit(1.0))

@@ -27,12 +27,7 @@ def learn_word_vectors(
 
     Contexts are the terms at most ``window`` terms away in a sentence, if they are there ``min_count`` times or more.
     """
-    sentences = sentence_rows(split_documents(documents.select("doc_id", "text")))
-    src = F.col("src")
-    shifted = [F.arrays_zip(src, F.slice(src, distance + 1, F.size(src)).alias("dst")) for distance in range(1, window + 1)]
-    neighbours = sentences.select(analyzer.terms("sentence").alias("src")).select(F.inline(F.concat(*shifted)))
-    unordered = neighbours.where(src != F.col("dst")).groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    counts = both_directions(materialize(unordered.agg(F.count("*").alias("together"))))
+    counts = both_directions(materialize(_neighbour_counts(documents, analyzer, window)))
     totals = materialize(counts.groupBy("src").agg(F.sum("together").alias("total")))
     n_pairs = float(totals.agg(F.sum("total")).first()[0] or 0)
 
@@ -44,7 +39,7 @@ def learn_word_vectors(
     scored = frequent.withColumn("strength", information * F.log1p("together")).where(F.col("strength") > 0)
     strongest = first_per_group(scored, ["src"], [settled("strength").desc(), "dst"], dimensions)
     length = F.sqrt(F.sum(F.col("strength") ** 2).over(Window.partitionBy("src")))
-    return strongest.select(src.alias("word"), F.col("dst").alias("context"), (F.col("strength") / length).alias("strength"))
+    return strongest.select("src", "dst", F.col("strength") / length).toDF("word", "context", "strength")
 
 
 def summarize_by_meaning(
@@ -54,10 +49,24 @@ def summarize_by_meaning(
     split = split_documents(documents)
     meanings = vectors.groupBy("word").agg(F.collect_list(F.struct("context", "strength")).alias("meaning"))
     itself = F.array(F.struct(F.col("word").alias("context"), F.lit(1.0).alias("strength")))
+    senses = F.coalesce(F.concat(itself, "meaning"), itself)
     weights = (
         look_up(sentence_weights(split, analyzer), meanings, ["word"], ["doc_id"], "left")
-        .select("doc_id", "n_sentences", "sent_pos", "tf_idf", F.inline(F.coalesce(F.concat(itself, "meaning"), itself)))
+        .select("doc_id", "n_sentences", "sent_pos", "tf_idf", F.inline(senses))
         .groupBy("doc_id", "n_sentences", "sent_pos", F.col("context").alias("word"))
         .agg(F.sum(F.col("tf_idf") * F.col("strength")).alias("tf_idf"))
     )
     return with_summaries(with_graphs(split, weights), sentence_graph.ranks("graph", settings))
+
+
+def _neighbour_counts(documents: DataFrame, analyzer: Analyzer, window: int) -> DataFrame:
+    """``src, dst, together``: how often two different terms stand within ``window`` of each other, ``src < dst``."""
+    sentences = sentence_rows(split_documents(documents.select("doc_id", "text")))
+    later_terms = [F.slice("src", distance + 1, F.size("src")).alias("dst") for distance in range(1, window + 1)]
+    return (
+        sentences.select(analyzer.terms("sentence").alias("src"))
+        .select(F.inline(F.concat(*[F.arrays_zip("src", later) for later in later_terms])))
+        .where(F.col("src") != F.col("dst"))
+        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .agg(F.count("*").alias("together"))
+    )

@@ -85,11 +85,13 @@ def align_sentences(pairs: DataFrame, articles: DataFrame, analyzer: Analyzer) -
     )
     cited = articles.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id")
     # Of equal sentences only the first can win.
-    offered = sentence_rows(split_documents(cited)).groupBy("doc_id", "sentence").agg(F.min("sent_pos").alias("sent_pos"))
+    equal_sentences = sentence_rows(split_documents(cited)).groupBy("doc_id", "sentence")
+    offered = equal_sentences.agg(F.min("sent_pos").alias("sent_pos"))
 
     def counts(sentences: DataFrame, sentence_key: Sequence[str], side: str) -> DataFrame:
         squares = F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(*sentence_key))
-        return term_frequencies(sentences, analyzer).withColumn(f"{side}_squares", squares).withColumnRenamed("tf", side)
+        frequencies = term_frequencies(sentences, analyzer).withColumn(f"{side}_squares", squares)
+        return frequencies.withColumnRenamed("tf", side)
 
     def squared_length(side: str) -> Column:
         """In units of the idf of a shared term, which is smaller than that of a term in one sentence only."""

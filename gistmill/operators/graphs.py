@@ -77,19 +77,23 @@ def rank_graphs(
     An optional column ``copies`` lets the ``src`` of a row stand for that many identical nodes. Its rank is then
     the sum of theirs.
     """
-    if "copies" not in edges.columns:
-        edges = edges.withColumn("copies", F.lit(1))
+
+    def within_tasks(small: DataFrame) -> DataFrame:
+        return rank_packed(pack_edges(small, keys), settings, keys)
 
     def by_joins(large: DataFrame) -> DataFrame:
+        if "copies" not in large.columns:
+            large = large.withColumn("copies", F.lit(1))
         nodes = _ends(large, keys, "copies").agg(F.sum("weight").alias("out_weight"), F.max("copies").alias("copies"))
         nodes = with_group_totals(nodes.fillna({"out_weight": 0, "copies": 1}), keys, ["node"], total=F.sum("copies"))
         nodes = materialize(nodes.withColumn("value", F.col("copies") / F.col("total")))
         links = Links(_transitions_by_joins(large, keys), keys)
         ranks = propagate(nodes, [links], settings, settings.updates, reset_weight=F.col("copies"))
         placed = with_running_count(ranks, keys, [settled("value").desc(), "node"], "rank_pos", "n_nodes")
-        return placed.join(nodes.select(*keys, "node", "out_weight"), [*keys, "node"]).withColumnRenamed("value", "rank")
+        details = nodes.select(*keys, "node", "out_weight")
+        return placed.withColumnRenamed("value", "rank").join(details, [*keys, "node"])
 
-    return HotKeys(edges, keys).route(edges, lambda small: rank_packed(pack_edges(small, keys), settings, keys), by_joins)
+    return HotKeys(edges, keys).route(edges, within_tasks, by_joins)
 
 
 def converged_ranks(
@@ -114,7 +118,8 @@ def converged_ranks(
 
     def within_tasks(small: DataFrame) -> DataFrame:
         nodes = batch_function(settled_ranks, node_list(small.schema["src"].dataType, rank=DoubleType()))
-        return pack_edges(small, keys).withColumn("nodes", nodes("src", "dst", "weight")).select(*keys, F.inline("nodes"))
+        ranked = pack_edges(small, keys).withColumn("nodes", nodes("src", "dst", "weight"))
+        return ranked.select(*keys, F.inline("nodes"))
 
     def by_joins(large: DataFrame) -> DataFrame:
         start = materialize(out_weights(large, keys).select(*keys, "node", F.lit(1.0).alias("value")))
@@ -129,7 +134,9 @@ def pack_edges(edges: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     return edges.groupBy(*keys).agg(*[F.collect_list(name).alias(name) for name in edges.columns if name not in keys])
 
 
-def rank_packed(graphs: DataFrame, settings: RankSettings = DEFAULT_SETTINGS, keys: Sequence[str] = DOC_KEY) -> DataFrame:
+def rank_packed(
+    graphs: DataFrame, settings: RankSettings = DEFAULT_SETTINGS, keys: Sequence[str] = DOC_KEY
+) -> DataFrame:
     """``rank_graphs`` for the result of ``pack_edges``."""
 
     def node_ranks(sources: pa.Array, targets: pa.Array, weights: pa.Array, *source_copies: pa.Array) -> pa.Array:

@@ -25,17 +25,18 @@ MIN_RELATIVE_WEIGHT = 0.35
 
 
 def related_documents(documents: DataFrame, analyzer: Analyzer, count: int, min_similarity: float) -> DataFrame:
-    """``doc_id, related_id, similarity``: up to ``count`` neighbours of at least ``min_similarity``, with true cosines."""
+    """``doc_id, related_id, similarity``: up to ``count`` neighbours with a cosine of ``min_similarity`` or more."""
     vectors = materialize(_shared_term_vectors(documents, analyzer))
     # Copies are interchangeable: a few of them take part in the search, and the rest adopt the first one's result.
     searching = first_per_group(vectors, ["fingerprint"], ["doc_id"], count + 1, "copy_no")
-    found = _search(searching, count, min_similarity).groupBy("doc_id", "related_id").agg(F.max("similarity").alias("similarity"))
+    sightings = _search(searching, count, min_similarity)
+    found = sightings.groupBy("doc_id", "related_id").agg(F.max("similarity").alias("similarity"))
     best = first_per_group(found, ["doc_id"], [settled("similarity").desc(), "related_id"], count).drop("place")
 
     copies = searching.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    sources = look_up(vectors.select("doc_id", "fingerprint"), copies, ["fingerprint"], ["doc_id"]).select(
-        "doc_id", F.when(F.col("doc_id") > F.col("last_id"), F.col("first_id")).otherwise(F.col("doc_id")).alias("source")
-    )
+    members = look_up(vectors.select("doc_id", "fingerprint"), copies, ["fingerprint"], ["doc_id"])
+    source = F.when(F.col("doc_id") > F.col("last_id"), F.col("first_id")).otherwise(F.col("doc_id"))
+    sources = members.select("doc_id", source.alias("source"))
     return look_up(sources, best.withColumnRenamed("doc_id", "source"), ["source"], ["doc_id"]).drop("source")
 
 
@@ -43,12 +44,13 @@ def _shared_term_vectors(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Each document's weights, heaviest first, for the terms that some other document has too."""
     cell = F.struct("weight", F.xxhash64("word").alias("term"))
     rounded = F.transform("cells", lambda entry: F.struct(F.rint(entry["weight"] * 1e13), entry["term"]))
+    fingerprint = F.struct(F.xxhash64(rounded), F.xxhash64("cells.term"))
     return (
         document_weights(documents, analyzer)
         .where(F.col("df") > 1)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(cell), asc=False).alias("cells"))
-        .select("doc_id", "cells.term", "cells.weight", F.struct(F.xxhash64(rounded), F.xxhash64("cells.term")).alias("fingerprint"))
+        .select("doc_id", "cells.term", "cells.weight", fingerprint.alias("fingerprint"))
     )
 
 

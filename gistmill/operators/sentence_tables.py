@@ -49,7 +49,7 @@ def nest_sentences(sentences: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataF
     """One row per document, with the aligned arrays ``sentences`` and ``sent_ids`` in text order."""
     members = F.sort_array(F.collect_list(F.struct(*TEXT_ORDER, "sentence")))
     nested = sentences.groupBy(*keys).agg(members.alias("members"))
-    return nested.select(*keys, F.col("members.sentence").alias("sentences"), F.col("members.sent_id").alias("sent_ids"))
+    return nested.select(*keys, "members.sentence", "members.sent_id").toDF(*keys, "sentences", "sent_ids")
 
 
 def unit_weights(
@@ -70,8 +70,7 @@ def unit_weights(
         return _unit_weights_by_joins(counted, analyzer, keys, node)
 
     long = long or long_documents(sentences, keys)
-    weights = long.route(sentences.select(*keys, node, "sentence"), within_tasks, by_joins)
-    return weights.select(*keys, node, "n_sentences", "word", "df", "weight")
+    return long.route(sentences.select(*keys, node, "sentence"), within_tasks, by_joins)
 
 
 def rank_sentences(
@@ -152,7 +151,7 @@ def _rank_by_joins(
     sentences: DataFrame, analyzer: Analyzer, settings: RankSettings, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     numbered = materialize(with_running_count(sentences, keys, order, "node", "n_sentences"))
-    weights = materialize(_unit_weights_by_joins(numbered, analyzer, keys, "node").select(*keys, "node", "word", "df", "weight"))
+    weights = materialize(_unit_weights_by_joins(numbered, analyzer, keys, "node").drop("n_sentences"))
     nodes = weights.select(*keys, "node").distinct()
     sizes = nodes.groupBy(*keys).agg(F.count("*").alias("n_nodes"))
     start = look_up(nodes, sizes, keys, ["node"]).select(*keys, "node", (1 / F.col("n_nodes")).alias("value"))

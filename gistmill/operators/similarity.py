@@ -77,7 +77,7 @@ def strong_pairs(weights: DataFrame, threshold: float, keys: Sequence[str] = DOC
 
 
 def with_tiles(rows: DataFrame, member: str, group_size: str) -> DataFrame:
-    """Deal a group's members into blocks, and repeat each row for every ``tile``: its ``block`` and a ``partner`` block."""
+    """Deal a group's members into blocks, and repeat each row per ``tile`` of its ``block`` and a ``partner``."""
     n_blocks = F.ceil(F.col(group_size) / TILE_SIDE)
     return (
         rows.withColumn("block", F.pmod(F.xxhash64(member), n_blocks))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gistmill.workspace import materialize
+from gistmill.workspace import file_size, materialize
 
 GROUP_ROW_LIMIT = "spark.gistmill.groupRowLimit"
 BROADCAST_BYTE_LIMIT = "spark.gistmill.broadcastByteLimit"
@@ -19,6 +19,8 @@ DEFAULT_LIMITS = {GROUP_ROW_LIMIT: 500_000, BROADCAST_BYTE_LIMIT: 64 * 1024 * 10
 MAX_LISTED_KEYS = 100_000
 SALT = "_salt"
 
+_BYTES_PER_SPLIT = 128 * 1024 * 1024
+
 
 def configured_limit(spark: SparkSession, setting: str) -> int:
     """The value of one of this module's limits in the session."""
@@ -44,9 +46,11 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal a freshly read table to all cores if it has fewer files than cores; a larger one is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(task_count(rows.sparkSession)) if len(rows.inputFiles()) < cores else rows
+    """Deal a freshly read table to all cores if its files are too few and small to occupy them as they are."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(files) < cores and sum(file_size(spark, file) for file in files) < cores * _BYTES_PER_SPLIT
+    return rows.repartition(cores) if is_small else rows
 
 
 class HotKeys:

@@ -209,7 +209,8 @@ def with_greedy_cover(summaries: DataFrame, target: str, analyzer: Analyzer) ->
         def picked(best: Column) -> Column:
             cover = F.array_append(state["cover"], best["candidate"]["sent_pos"])
             uncovered = F.array_except(state["uncovered"], best["candidate"]["terms"])
-            return F.when(best["loss"] < 0, F.struct(cover.alias("cover"), uncovered.alias("uncovered"))).otherwise(state)
+            advanced = F.struct(cover.alias("cover"), uncovered.alias("uncovered"))
+            return F.when(best["loss"] < 0, advanced).otherwise(state)
 
         return let(F.array_min(F.transform(candidates, sortable)), picked)
 

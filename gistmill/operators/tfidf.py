@@ -67,9 +67,9 @@ def document_weights(documents: DataFrame, analyzer: Analyzer, keys: Sequence[st
 
 
 def with_unit_weights(weights: DataFrame, vector_keys: Sequence[str]) -> DataFrame:
-    """Add ``weight``: ``tf_idf``, scaled so that each vector has length 1 and dot products are cosines."""
+    """Replace ``tf``, ``idf`` and ``tf_idf`` by ``weight``, scaled so that dot products of vectors are cosines."""
     squared_length = F.sum(F.col("tf_idf") * F.col("tf_idf")).over(Window.partitionBy(*vector_keys))
-    return weights.withColumn("weight", F.col("tf_idf") / F.sqrt(squared_length))
+    return weights.withColumn("weight", F.col("tf_idf") / F.sqrt(squared_length)).drop("tf", "idf", "tf_idf")
 
 
 def sparse_vectors(weights: DataFrame, vector_keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and the folder of a corpus (see ``sources.corpus``), and returns a DataFrame.
+"""Ready-made queries. Each takes a session and the folder of a ``sources.corpus.Corpus``, and returns a DataFrame.
 
 Those that write take an optional ``output`` folder; without one they write to a new folder in shared storage.
 A module ``<name>_sql`` states the results of the module ``<name>`` in DuckDB's SQL, and the tests compare the two.

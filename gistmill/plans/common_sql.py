@@ -96,7 +96,8 @@ def ranks(
     history AS (
         SELECT 0 AS step, unnest([{resets}])::DOUBLE AS reset, doc_id, node, n_nodes, 1 / n_nodes AS rank FROM {nodes}
         UNION ALL
-        SELECT step + 1, reset, n.doc_id, n.node, n.n_nodes, reset * max({reset_weight}) + (1 - reset) * sum(rank * share)
+        SELECT step + 1, reset, n.doc_id, n.node, n.n_nodes,
+               reset * max({reset_weight}) + (1 - reset) * sum(rank * share)
         FROM history h
         JOIN shares s ON s.doc_id = h.doc_id AND s.src = h.node
         JOIN {nodes} n ON n.doc_id = s.doc_id AND n.node = s.dst

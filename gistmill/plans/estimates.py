@@ -57,7 +57,8 @@ def approx_similarity_quantiles(
 def approx_frequent_terms(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
     """The terms that make up about ``min_share`` or more of all summaries, counted in one pass in fixed memory."""
     corpus = Corpus(spark, data_dir)
-    terms = term_occurrences(summarize(corpus.articles(), corpus.analyzer).select("summary"), corpus.analyzer, "summary")
+    summaries = summarize(corpus.articles(), corpus.analyzer).select("summary")
+    terms = term_occurrences(summaries, corpus.analyzer, "summary")
     leaders = F.call_function("approx_top_k", F.col("word"), F.lit(int(1 / min_share) + 1), F.lit(_TRACKED_TERMS))
     return (
         terms.agg(leaders.alias("leaders"), F.count("*").alias("total_terms"))
@@ -73,7 +74,9 @@ def approx_strong_edges(spark: SparkSession, data_dir: str, min_similarity: floa
     return strong_pairs(weights, min_similarity)
 
 
-def approx_related_articles(spark: SparkSession, data_dir: str, count: int = 3, min_similarity: float = 0.3) -> DataFrame:
+def approx_related_articles(
+    spark: SparkSession, data_dir: str, count: int = 3, min_similarity: float = 0.3
+) -> DataFrame:
     """Up to ``count`` closely related articles for each article, to show beside its summary."""
     corpus = Corpus(spark, data_dir)
     return related_documents(corpus.articles(), corpus.analyzer, count, min_similarity)

@@ -14,7 +14,7 @@ WRITE_SCORE_LINES = statement(SCORED_ARTICLES, "SELECT doc_id, recall FROM score
 EXPORT_SIMILARITY_MATRICES = statement(
     LIVE_SENTENCES,
     GRAPH,
-    "named AS (SELECT n.doc_id, node, sent_id FROM nodes n JOIN sentences s ON (s.doc_id, sent_pos) = (n.doc_id, node))",
+    "named AS (SELECT doc_id, sent_pos AS node, sent_id FROM sentences SEMI JOIN terms USING (doc_id, sent_pos))",
     """
     SELECT a.doc_id, a.sent_id AS sent_id_1, b.sent_id AS sent_id_2, coalesce(weight, 0) AS similarity
     FROM named a JOIN named b ON a.doc_id = b.doc_id AND a.node <> b.node

@@ -1,7 +1,7 @@
 """Queries that learn a model from the corpus and apply it."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.functions.ranking import settled
@@ -29,7 +29,7 @@ def learn_sentence_picker(spark: SparkSession, data_dir: str, output: str | None
     corpus = Corpus(spark, data_dir)
     sentences = materialize(
         sentence_picker.with_features(rank_feed(corpus.table("live_sentences"), corpus.analyzer))
-        .select("sent_id", "doc_id", (F.col("doc_id") % HOLDOUT_DIVISOR == 0).alias("held_out"), *sentence_picker.FEATURES)
+        .select("sent_id", "doc_id", _held_out("doc_id"), *sentence_picker.FEATURES)
         .join(editor_verdicts(corpus.table("sentence_picks")), "sent_id", "left")
     )
     training = sentences.where(~F.col("held_out") & F.col("picked").isNotNull())
@@ -48,7 +48,7 @@ def learn_rating_predictor(spark: SparkSession, data_dir: str, output: str | Non
     corpus = Corpus(spark, data_dir)
     pairs = materialize(
         rating_predictor.with_features(distinct_pairs(corpus.table("summary_pairs")), corpus.analyzer)
-        .select("pair_id", "system_name", (F.col("pair_id") % HOLDOUT_DIVISOR == 0).alias("held_out"), *rating_predictor.FEATURES)
+        .select("pair_id", "system_name", _held_out("pair_id"), *rating_predictor.FEATURES)
         .join(mean_ratings(corpus.table("summary_ratings")), "pair_id", "left")
     )
     training = pairs.where(~F.col("held_out") & F.col("rating").isNotNull())
@@ -63,7 +63,8 @@ def learn_topic_digests(spark: SparkSession, data_dir: str, n_topics: int = 12)
     """Each article's topic and closeness to it. The closest article of a topic carries its summary as ``digest``."""
     corpus = Corpus(spark, data_dir)
     articles = corpus.articles()
-    summaries = store(summarize(articles, corpus.analyzer).select("doc_id", "summary", corpus.analyzer.terms("text").alias("terms")))
+    terms = corpus.analyzer.terms("text").alias("terms")
+    summaries = store(summarize(articles, corpus.analyzer).select("doc_id", "summary", terms))
     closeness = topic_closeness(document_weights(articles, corpus.analyzer), assign_topics(summaries, n_topics))
     typical = first_per_group(closeness, ["topic"], [settled("closeness").desc(), "doc_id"], 1)
     digests = summaries.join(typical, "doc_id", "left_semi").select("doc_id", F.col("summary").alias("digest"))
@@ -84,6 +85,10 @@ def learn_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_with_model(articles, learn_boundaries(articles))
 
 
+def _held_out(key: str) -> Column:
+    return (F.col(key) % HOLDOUT_DIVISOR == 0).alias("held_out")
+
+
 def _saved(spark: SparkSession, model: PipelineModel, folder: str | None) -> PipelineModel:
     folder = folder or scratch_folder(spark, "model")
     model.save(folder)

@@ -97,7 +97,8 @@ def worst_summaries_per_outlet(spark: SparkSession, data_dir: str, count: int =
 def review_sample(spark: SparkSession, data_dir: str, per_band: int = 20, seed: int = 0) -> DataFrame:
     """A random sample of summaries from each fifth of the recall scale. The same ``seed`` draws the same ones."""
     band = F.least(F.floor(N_BANDS * F.col("n_shared") / F.col("n_headline_tokens")), F.lit(N_BANDS - 1))
-    banded = materialize(_scorable(Corpus(spark, data_dir)).select("doc_id", band.cast("int").alias("band"), "recall", "summary"))
+    scored = _scorable(Corpus(spark, data_dir))
+    banded = materialize(scored.select("doc_id", band.cast("int").alias("band"), "recall", "summary"))
     drawn = first_per_group(banded, ["band"], [F.xxhash64("doc_id", F.lit(seed)), "doc_id"], per_band)
     sizes = banded.groupBy("band").agg(F.count("*").alias("band_size"))
     return drawn.join(sizes, "band").select("doc_id", "band", "band_size", "recall", "summary")

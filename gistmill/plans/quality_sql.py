@@ -14,7 +14,8 @@ from gistmill.plans.common_sql import (
 _COMPARED = f"""
     compared AS (
         SELECT doc_id, recall, rival.summary AS rival_summary, {recall("rival.summary")} AS rival_recall,
-               len(scored.positions) AS n_chosen, len(list_intersect(scored.positions, rival.positions))::INT AS n_common
+               len(scored.positions) AS n_chosen,
+               len(list_intersect(scored.positions, rival.positions))::INT AS n_common
         FROM scored JOIN rival USING (doc_id)
     )"""
 
@@ -43,7 +44,7 @@ SCORE_AGAINST_REFERENCES = statement(
 
 LEAD_BASELINE_COMPARISON = statement(
     SCORED_ARTICLES,
-    summaries_of("nodes QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY node) <= ceil(n_nodes / 2) + 1", "rival"),
+    summaries_of("nodes QUALIFY rank() OVER (PARTITION BY doc_id ORDER BY node) <= ceil(n_nodes / 2) + 1", "rival"),
     _COMPARED,
     """
     SELECT doc_id, recall, rival_recall AS lead_recall, n_common,

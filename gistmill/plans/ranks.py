@@ -56,8 +56,12 @@ def keyword_ranks(spark: SparkSession, data_dir: str, count: int = 5) -> DataFra
 def latent_sentence_scores(spark: SparkSession, data_dir: str, min_strength: float = 0.499999) -> DataFrame:
     """Score sentences by their weight in their article's main latent themes. Scores below 0.0001 are given as 0."""
     corpus = Corpus(spark, data_dir)
-    themes = document_graphs(corpus.articles(), corpus.analyzer).withColumn("themes", theme_scores("graph", min_strength))
-    scores = themes.select("doc_id", "themes.n_themes", F.posexplode("themes.scores").alias("sent_pos", "score")).dropna()
+    scores = (
+        document_graphs(corpus.articles(), corpus.analyzer)
+        .withColumn("themes", theme_scores("graph", min_strength))
+        .select("doc_id", "themes.n_themes", F.posexplode("themes.scores").alias("sent_pos", "score"))
+        .where(F.col("score").isNotNull())
+    )
     score = F.when(F.col("score") < 1e-4, 0.0).otherwise(F.col("score"))
     return scores.select("doc_id", "sent_pos", "n_themes", score.alias("score"))
 

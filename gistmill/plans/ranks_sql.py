@@ -15,7 +15,8 @@ SENTENCE_RANKS = statement(
 
 TOP_SENTENCES = f"SELECT doc_id, sent_pos, rank, rank_pos FROM ({SENTENCE_RANKS}) WHERE chosen"
 
-SELECTED_SENTENCES = f"SELECT doc_id, doc_id || ':' || sent_pos AS sent_id, sentence FROM ({SENTENCE_RANKS}) WHERE chosen"
+SELECTED_SENTENCES = f"""
+    SELECT doc_id, doc_id || ':' || sent_pos AS sent_id, sentence FROM ({SENTENCE_RANKS}) WHERE chosen"""
 
 CHOOSE_GIVEN_SENTENCES = statement(
     LIVE_SENTENCES,
@@ -32,13 +33,16 @@ THRESHOLD_RANKS = statement(
     ranks(edges="links"),
     """
     SELECT doc_id, node AS sent_pos, coalesce(degree, 0)::INT AS degree, rank
-    FROM ranked LEFT JOIN (SELECT doc_id, src AS node, count(*) AS degree FROM links GROUP BY ALL) USING (doc_id, node)""",
+    FROM ranked
+    LEFT JOIN (SELECT doc_id, src AS node, count(*) AS degree FROM links GROUP BY ALL) USING (doc_id, node)""",
 )
 
 KEYWORD_RANKS = statement(
     f"""
     terms AS (SELECT * FROM ({SENTENCE_TERMS})),
-    nodes AS (SELECT doc_id, word AS node, count(*) OVER (PARTITION BY doc_id) AS n_nodes FROM terms GROUP BY doc_id, word),
+    nodes AS (
+        SELECT doc_id, word AS node, count(*) OVER (PARTITION BY doc_id) AS n_nodes FROM terms GROUP BY doc_id, word
+    ),
     followers AS (SELECT *, lead(word) OVER (PARTITION BY doc_id, sent_pos ORDER BY term_pos) AS follower FROM terms),
     edges AS (
         SELECT DISTINCT doc_id, unnest([word, follower]) AS src, unnest([follower, word]) AS dst, 1::DOUBLE AS weight

@@ -27,10 +27,14 @@ def recall_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = with_recall(summarize(articles, corpus.analyzer))
     level = F.when(F.grouping("outlet") == 1, "total").when(F.grouping("month") == 1, "outlet").otherwise("month")
     pooled_recall = F.try_divide(F.sum("n_shared"), F.sum("n_headline_tokens"))
+    # A row that counts for nothing, so that an empty archive has a grand total too.
+    blank = spark.range(1).select()
     totals = (
         _inputs_and_scores(articles, scored, groups)
+        .unionByName(blank, allowMissingColumns=True)
         .rollup(*groups)
         .agg(level.alias("level"), *_coverage("n_articles"), pooled_recall.alias("pooled_recall"))
+        .where((F.col("n_articles") > 0) | (F.col("level") == "total"))
     )
     return totals.select("level", *totals.drop("level").columns)
 
@@ -40,7 +44,7 @@ def holdout_recall_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus, groups = Corpus(spark, data_dir), ["source", "lang"]
     documents = corpus.documents(*groups)
     split = split_documents(documents).withColumns(
-        {"headline": F.get("sentences", 0), "sentences": F.slice("sentences", 2, 2**31 - 2)}
+        {"headline": F.get("sentences", 0), "sentences": F.slice("sentences", 2, F.size("sentences"))}
     )
     graphs = with_graphs(split, sentence_weights(split, corpus.analyzer))
     scored = with_recall(with_summaries(graphs, sentence_graph.ranks("graph")))
@@ -119,7 +123,10 @@ def missed_headline_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameter_sweep(
-    spark: SparkSession, data_dir: str, iterations: Sequence[int] = (0, 3, 10), reset_percents: Sequence[int] = (5, 15, 50)
+    spark: SparkSession,
+    data_dir: str,
+    iterations: Sequence[int] = (0, 3, 10),
+    reset_percents: Sequence[int] = (5, 15, 50),
 ) -> DataFrame:
     """Mean headline recall for a grid of settings, and how many summaries each changes from the default ones.
 
@@ -128,7 +135,7 @@ def parameter_sweep(
     corpus = Corpus(spark, data_dir)
     grid = list(product(iterations, reset_percents))
     settings = [DEFAULT_SETTINGS, *[RankSettings(count, percent / 100) for count, percent in grid]]
-    labels = F.array(*[F.struct(F.lit(count).alias("iterations"), F.lit(percent).alias("reset_percent")) for count, percent in grid])
+    labels = F.lit([list(point) for point in grid])
 
     def outcome(label: Column, i: Column) -> Column:
         chosen = F.col("choices")[i + 1]
@@ -145,14 +152,21 @@ def parameter_sweep(
     every_label = spark.range(1).select(F.explode(labels).alias("label"))
     return (
         outcomes.unionByName(every_label, allowMissingColumns=True)
-        .groupBy("label.iterations", "label.reset_percent")
-        .agg(F.count("recall").alias("n_scored"), F.avg("recall").alias("mean_recall"), F.count_if("changed").alias("n_changed"))
+        .groupBy(F.col("label")[0].alias("iterations"), F.col("label")[1].alias("reset_percent"))
+        .agg(
+            F.count("recall").alias("n_scored"),
+            F.avg("recall").alias("mean_recall"),
+            F.count_if("changed").alias("n_changed"),
+        )
     )
 
 
 def _sentence_entry(position: Column, is_choice: bool, rank: Column, is_isolated: Column) -> Column:
     return F.struct(
-        position.alias("sent_pos"), F.lit(is_choice).alias("is_choice"), rank.alias("rank"), is_isolated.alias("is_isolated")
+        position.alias("sent_pos"),
+        F.lit(is_choice).alias("is_choice"),
+        rank.alias("rank"),
+        is_isolated.alias("is_isolated"),
     )
 
 

@@ -48,7 +48,8 @@ QUALITY_BY_LENGTH = statement(
     """
     SELECT pow(2, floor(log2(n_sentences)))::INT AS length_band, count(*) AS n_articles,
            sum(length(summary)) / sum(length(text)) AS kept_share,
-           avg(coalesce(total, 0) / len(positions) / (len(positions) - 1)) AS mean_redundancy, avg(recall) AS mean_recall
+           avg(coalesce(total, 0) / len(positions) / (len(positions) - 1)) AS mean_redundancy,
+           avg(recall) AS mean_recall
     FROM scored JOIN (SELECT DISTINCT doc_id, n_sentences FROM weights) USING (doc_id)
     LEFT JOIN repetition USING (doc_id) GROUP BY ALL""",
 )

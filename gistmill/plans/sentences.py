@@ -61,17 +61,21 @@ def sentence_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of every sentence, in order."""
-    return _sentences(Corpus(spark, data_dir).articles()).select("doc_id", "sent_pos", tokens("sentence").alias("words"))
+    sentences = _sentences(Corpus(spark, data_dir).articles())
+    return sentences.select("doc_id", "sent_pos", tokens("sentence").alias("words"))
 
 
 def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of every sentence, with and without stop words; order and repeats are kept."""
-    return tokenize(spark, data_dir).withColumn("filtered", Corpus(spark, data_dir).analyzer.without_stop_words("words"))
+    analyzer = Corpus(spark, data_dir).analyzer
+    return tokenize(spark, data_dir).withColumn("filtered", analyzer.without_stop_words("words"))
 
 
 def sentence_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index into the corpus: every occurrence of a term, with its article, sentence and place among the terms."""
-    return sentence_tokens(spark, data_dir).select("doc_id", "sent_pos", F.posexplode_outer("filtered").alias("term_pos", "word")).dropna()
+    corpus = Corpus(spark, data_dir)
+    occurrences = F.posexplode(corpus.analyzer.terms("sentence")).alias("term_pos", "word")
+    return _sentences(corpus.articles()).select("doc_id", "sent_pos", occurrences)
 
 
 def article_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ STREAM_REFERENCE_JOIN = statement(
 STREAM_LIVE_SESSION_SUMMARIES = statement(
     """
     pauses AS (
-        SELECT *, posted_at > lag(posted_at) OVER (PARTITION BY doc_id ORDER BY posted_at) + INTERVAL 30 MINUTES AS opens
+        SELECT *,
+               posted_at > lag(posted_at) OVER (PARTITION BY doc_id ORDER BY posted_at) + INTERVAL 30 MINUTES AS opens
         FROM (SELECT DISTINCT * FROM live_sentences WHERE sentence IS NOT NULL)
     ),
     bursts AS (
@@ -74,7 +75,7 @@ STREAM_LIVE_SESSION_SUMMARIES = statement(
     )""",
     SUMMARIES,
     """
-    SELECT report_id AS doc_id, session_no::INT AS session_no, count(*)::INT AS n_sentences, any_value(summary) AS summary
+    SELECT report_id AS doc_id, session_no::INT AS session_no, count(*)::INT AS n_sentences, max(summary) AS summary
     FROM sentences LEFT JOIN summaries USING (doc_id) GROUP BY report_id, session_no""",
 )
 

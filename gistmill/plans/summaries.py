@@ -1,5 +1,7 @@
 """Queries that summarize articles, documents and stories."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,9 +76,8 @@ def summarize_multilingual(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_news_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries fit for readers: split by the rules for news copy, in their own case, with no added punctuation."""
     corpus = Corpus(spark, data_dir)
-    summaries = summarize(
-        corpus.articles(), corpus.analyzer, splitter=lambda text: news_sentences(text, corpus.abbreviations), separator=" "
-    )
+    splitter = partial(news_sentences, abbreviations=corpus.abbreviations)
+    summaries = summarize(corpus.articles(), corpus.analyzer, splitter=splitter, separator=" ")
     return summaries.select("doc_id", F.size("sentences").alias("n_sentences"), "summary")
 
 

@@ -68,10 +68,11 @@ SUMMARIZE_TOWARD_TITLE = statement(
     terms_of("articles", "doc_id", "title", "title_terms"),
     """
     matches AS (
-        SELECT doc_id, sent_pos AS node, count(*) AS n_matches FROM terms JOIN title_terms USING (doc_id, word) GROUP BY ALL
+        SELECT doc_id, sent_pos AS node, count(*) AS n_matches
+        FROM terms JOIN title_terms USING (doc_id, word) GROUP BY ALL
     ),
     biased AS (
-        SELECT *, sum(n_matches) OVER (PARTITION BY doc_id) AS total, coalesce(n_nodes * coalesce(n_matches, 0) / total, 1) AS bias
+        SELECT *, coalesce(n_nodes * coalesce(n_matches, 0) / sum(n_matches) OVER (PARTITION BY doc_id), 1) AS bias
         FROM nodes LEFT JOIN matches USING (doc_id, node)
     )""",
     ranks(nodes="biased", reset_weight="bias"),

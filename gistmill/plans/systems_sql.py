@@ -87,10 +87,8 @@ SCORE_RATING_CORRELATION = statement(
         WHERE similarity IS NOT NULL AND score BETWEEN 1 AND 5 GROUP BY system_name, pair_id, similarity
     ),
     placed AS (
-        SELECT *,
-               rank() OVER (PARTITION BY system_name ORDER BY x) + count(*) OVER (PARTITION BY system_name, x) / 2 AS rx,
-               rank() OVER (PARTITION BY system_name ORDER BY y) + count(*) OVER (PARTITION BY system_name, y) / 2 AS ry
-        FROM rated
+        SELECT *, rank() OVER by_x + count(*) OVER by_x AS rx, rank() OVER by_y + count(*) OVER by_y AS ry
+        FROM rated WINDOW by_x AS (PARTITION BY system_name ORDER BY x), by_y AS (PARTITION BY system_name ORDER BY y)
     )""",
     """
     SELECT system_name, count(*) AS n_pairs,

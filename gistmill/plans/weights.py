@@ -28,7 +28,8 @@ def sentence_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed inverse sentence frequency of each term within each article."""
-    counts = _frequencies(Corpus(spark, data_dir)).groupBy("doc_id", "word", "n_sentences").agg(F.count("*").alias("df"))
+    frequencies = _frequencies(Corpus(spark, data_dir))
+    counts = frequencies.groupBy("doc_id", "word", "n_sentences").agg(F.count("*").alias("df"))
     return counts.withColumn("idf", smoothed_idf(F.col("n_sentences"), F.col("df")))
 
 

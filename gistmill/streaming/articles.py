@@ -19,7 +19,8 @@ class CsvSummaries(StreamJob):
 
     @cached_property
     def summaries(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/summaries", "file string, record_no int, summary string, recall double")
+        schema = "file string, record_no int, summary string, recall double"
+        return AppendTable(self.spark, f"{self.folder}/summaries", schema)
 
     @cached_property
     def rejected(self) -> AppendTable:

@@ -34,7 +34,8 @@ class DailyRecall(StreamJob):
         is_late = F.col("received_at") > F.col("changed_at") + F.expr(f"INTERVAL {self.late_after}")
         return (
             changes.where(F.col("change_type") != DELETE)
-            .select("change_id", "outlet", F.to_date("changed_at").alias("day"), is_late.alias("is_late"), "headline", "text")
+            .withColumns({"day": F.to_date("changed_at"), "is_late": is_late})
+            .select("change_id", "outlet", "day", "is_late", "headline", "text")
             .dropDuplicates(["change_id"])
         )
 
@@ -60,7 +61,7 @@ class DailyRecall(StreamJob):
 
 
 class SystemScores(StreamJob):
-    """Each system's mean similarity over a sliding week of a stream of summary pairs; a window starts every midnight."""
+    """Each system's mean similarity in a stream of summary pairs, over week-long windows that start every midnight."""
 
     output_mode = "update"
 

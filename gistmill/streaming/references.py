@@ -30,7 +30,9 @@ class ReferenceScores(StreamJob):
 
     @cached_property
     def pairs(self) -> AppendTable:
-        schema = "pair_id bigint, doc_id bigint, submitted_at timestamp_ntz, predicted_summary string, true_summary string"
+        schema = (
+            "pair_id bigint, doc_id bigint, submitted_at timestamp_ntz, predicted_summary string, true_summary string"
+        )
         return AppendTable(self.spark, f"{self.folder}/pairs", schema)
 
     @cached_property

@@ -18,7 +18,8 @@ def in_deliveries(rows: DataFrame, arrival: str, count: int = DELIVERIES) -> lis
     clock = (clock.cast("timestamp") if dict(rows.dtypes)[arrival].startswith("timestamp") else clock).cast("double")
     shares = [part / count for part in range(1, count + 1)]
     cuts = rows.agg(F.percentile_approx(clock, shares, 100)).first()[0] or [0.0] * count
-    return [rows.where((clock > low) & (clock <= high)) for low, high in pairwise([-float("inf"), *cuts[:-1], float("inf")])]
+    bounds = [-float("inf"), *cuts[:-1], float("inf")]
+    return [rows.where((clock > low) & (clock <= high)) for low, high in pairwise(bounds)]
 
 
 def replay_table(rows: DataFrame, arrival: str, count: int = DELIVERIES) -> Iterator[DataFrame]:

@@ -46,7 +46,8 @@ class SessionSummaries(StreamJob):
         slots = materialize(self._slots(known))
         changed = look_up(known, slots.where("changed").select(*SESSION_KEY, "slot"), ["doc_id", "slot"], ["sent_id"])
         ranked = rank_sentences(changed, self.analyzer, self.settings, SESSION_KEY, long=long_documents(known))
-        summaries = ranked.groupBy(*SESSION_KEY, "n_sentences").agg(lowercase(assembled_summary(F.col("chosen"))).alias("summary"))
+        summary = lowercase(assembled_summary(F.col("chosen")))
+        summaries = ranked.groupBy(*SESSION_KEY, "n_sentences").agg(summary.alias("summary"))
         replaced = slots.where(F.col("former_start") > F.col("session_start"))
         self.sessions.merge(step, summaries, replaced.withColumn("session_start", F.col("former_start")))
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in one of the files that ``DataFrame.inputFiles`` lists."""
+    file_system, path = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full URIs of the files and folders in ``folder`` that match ``pattern``."""
     file_system, path = _locate(spark, f"{verbatim(folder)}/{pattern}")

@@ -63,7 +63,7 @@ def subsequence_length(left, right):
 
 def parse_csv(content):
     """The kind of header, and each later record as (headline, title, text), or None if it is rejected."""
-    text = content.removeprefix("﻿").replace("\r\n", "\n")
+    text = content.removeprefix("\ufeff").replace("\r\n", "\n")
     records = [record for record in csv.reader(io.StringIO(text, newline="\n")) if record]
     if not records:
         return "none", []

@@ -22,7 +22,7 @@ TEXTS = [
     "Oil fell. Cats sleep.",
     "Oil fell. " * 4,
     "no punctuation at all just water and more water",
-    '"Quoted start." OIL ROSE!\tWater fell?\r\nHarvest came.\rMarket price 3.5 rose.Then it fell. Dr. Abo left.',
+    '"Quoted start." OIL ROSE!\tWater fell?\r\nHarvest came.\rMarket price 3.5 rose.Then it fell.\xa0Dr. Abo left.',
     "Größe zählt für die Stadt. Die Größe der Stadt wächst. Über die Stadt fliegt ein Zeppelin.",
     "Нефть упала. Нефть выросла. Кошки спят. 油价下跌。 Oil 🙂 fell. Oil rose.",
     "  Padded oil.   \n\n\t Padded water.  \n under_score 007 x. don't stop oil. ",
@@ -42,11 +42,11 @@ TICK = timedelta(microseconds=1)
 
 CSV_FILES = [
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n",
     "headline,title,text",
-    f'﻿TEXT,Headline,title\r\n"{OIL}",Oil fell,\r\n\r\n"{OIL}",Oil fell,""\n',
-    '\nlead,name,body\none\n \n""\ntwo,fields\n,,\n,,\n1,2,3,4\n,,,\n#a\\, b ,"say ""hi"",\r\n\r\nOil fell. Oil rose\\"',
+    f'\ufeffTEXT,Headline,title\r\n"{OIL}",Oil fell,\r\n\r\n"{OIL}",Oil fell,""\n',
+    '\nlead,name,body\none\n \n""\n1,2\n,,\n,,\n1,2,3,4\n,,,\n#a\\, b ,"say ""hi"",\r\n\r\nOil fell. Oil rose\\"',
     'headline,title\n"Oil","x","Oil fell. Oil rose. And cut off ""here\n',
     '"title","text","headline"\nnull,NA,\\N\n"""",""""""," "\nx,y,"',
     "text,text,title\na,b,Oil fell. Cats sleep.\r\n",
@@ -61,7 +61,7 @@ def articles():
         (FIRST_ID + i, headline, title, text, lang, outlet, [FIRST_ID + i // 4, None][i % 7 == 6], times[i % 5])
         for i, (text, headline, title, lang, outlet) in enumerate(columns)
     ]
-    return [*rows, (-(2**63), "Oil", "Oil", OIL, "en", "daily", -1, NOON), (2**63 - 1, None, None, OIL, None, None, -1, None)]
+    return rows + [(doc_id, "Oil", None, OIL, "en", "daily", -1, NOON) for doc_id in (-(2**63), 2**63 - 1)]
 
 
 def article_changes():
@@ -107,8 +107,8 @@ def summary_ratings():
 
 def live_sentences():
     half_hour = timedelta(minutes=30)
-    sentences = ["Oil fell. Oil rose.", " Oil FELL ", "", None, "it is", "Cats sleep", "Oil fell. Oil rose.", "oil\ncats"]
-    rows = [(str(9_999_996 + i), FIRST_ID, i // 3, text, NOON + i * half_hour, NOON) for i, text in enumerate(sentences)]
+    sentences = ["Oil fell. It rose.", " Oil FELL ", "", None, "it is", "Cats sleep", "Oil fell. It rose.", "oil\ncats"]
+    rows = [(str(10**7 - 4 + i), FIRST_ID, i // 3, sentences[i], NOON + i * half_hour, NOON) for i in range(8)]
     # The middle sentence arrives last and joins two sessions; the final one just misses them.
     times = [(0 * half_hour, -60), (2 * half_hour, -60), (half_hour, 60), (3 * half_hour + TICK, 0)]
     ids = ["007", " 7,", 'a"b\nc', ""]
@@ -118,7 +118,8 @@ def live_sentences():
     ]
     rows += [("only", FIRST_ID + 2, 0, "Oil", NOON, NOON), ("null", FIRST_ID + 3, 0, None, NOON, NOON)]
     rows += [(f"blank{i}", FIRST_ID + 4, i, "it is", NOON, NOON) for i in range(110)]
-    rows += [(f"s{i}", FIRST_ID + 5, i, f"Oil {i % 9} w{i % 31}" if i % 50 else f"lone{i}", NOON, NOON) for i in range(270)]
+    long_report = [f"Oil {i % 9} w{i % 31}" if i % 50 else f"lone{i}" for i in range(270)]
+    rows += [(f"s{i}", FIRST_ID + 5, i, text, NOON, NOON) for i, text in enumerate(long_report)]
     return rows + rows[:2]
 
 
@@ -135,7 +136,8 @@ def sentence_edges():
     rows += [(FIRST_ID, None, "x", 0.9), (FIRST_ID + 1, "1", None, 0.9), (FIRST_ID + 1, None, None, None)]
     rows += [(FIRST_ID + 2, "1", "1", 1.0), (FIRST_ID + 3, "1", "2", 0.0), (FIRST_ID + 3, "2", "1", 0.0)]
     rows += [(FIRST_ID + 4, str(i), str(i + 1), 0.1 if i == 200 else 0.4) for i in range(260)]
-    return rows + [(FIRST_ID + 5, *ends, 0.25 + i % 2) for i in range(130) for ends in (("hub", str(i)), (str(i), "hub"))]
+    rows += [(FIRST_ID + 5, *ends, 0.25 + i % 2) for i in range(130) for ends in (("hub", str(i)), (str(i), "hub"))]
+    return rows
 
 
 def odd_rows():

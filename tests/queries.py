@@ -10,7 +10,9 @@ from gistmill import plans
 from gistmill.sources.corpus import SCHEMAS
 from tests.support import assert_same_rows
 
-_MODULES = {name: importlib.import_module(f"{plans.__name__}.{name}") for _, name, _ in pkgutil.iter_modules(plans.__path__)}
+_MODULES = {
+    name: importlib.import_module(f"{plans.__name__}.{name}") for _, name, _ in pkgutil.iter_modules(plans.__path__)
+}
 
 QUERIES = {
     name: function

@@ -59,7 +59,8 @@ def _holds_float(value):
 
 def _close(got, wanted, tolerance):
     if isinstance(wanted, list | tuple):
-        return got is not None and len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        same_length = got is not None and len(got) == len(wanted)
+        return same_length and all(_close(*pair, tolerance) for pair in zip(got, wanted))
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-11)
     return got == wanted

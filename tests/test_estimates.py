@@ -81,7 +81,7 @@ def test_score_intervals(spark, sample, configure):
         if system[pair_id] is not None and similarity is not None:
             scores[system[pair_id]].append(similarity)
     found = sorted(rows_of(system_score_intervals(spark, sample.folder)))
-    assert_same_rows([row[:3] for row in found], [(name, len(own), np.mean(own).item()) for name, own in scores.items()])
+    assert_same_rows([row[:3] for row in found], [(name, len(own), np.mean(own)) for name, own in scores.items()])
     for name, count, _, low, high in found:
         means = np.random.default_rng(1).choice(scores[name], (20_000, count)).mean(axis=1)
         bounds = np.percentile(means, [1, 5, 95, 99])

@@ -14,7 +14,8 @@ from tests.support import assert_keeps_all_text
 
 def evaluate(spark, expression, *rows):
     """The value of an expression over the columns ``a`` and ``b``, for each row."""
-    table = spark.createDataFrame([row if isinstance(row, tuple) else (row, None) for row in rows], "a string, b string")
+    pairs = [row if isinstance(row, tuple) else (row, None) for row in rows]
+    table = spark.createDataFrame(pairs, "a string, b string")
     return [value for (value,) in table.select(expression).collect()]
 
 
@@ -47,7 +48,8 @@ def test_grammar_rules(spark):
 
 def test_grammar_rules_split_sentences_that_touch(spark):
     expected = ["Oil fell.", "Then “it rose.”", "Dr.Abo left", "Next"]
-    assert evaluate(spark, grammar_sentences("a"), "Oil fell.Then “it rose.”Dr.Abo left\r\nNext", None) == [expected, None]
+    text = "Oil fell.Then “it rose.”Dr.Abo left\r\nNext"
+    assert evaluate(spark, grammar_sentences("a"), text, None) == [expected, None]
 
 
 def test_grammar_rules_lose_no_text(spark, corpus_dir, model):
@@ -88,8 +90,16 @@ def test_ngrams(spark):
 
 def test_headline_recall(spark):
     summary = "oil prices fell.. prices fell as supply rose."
-    cases = {"Oil prices fell.": 1, "Oil prices fell as oil glut grew": 4 / 7, '"Oil prices"': 2 / 3, "": 0, "!!": None, None: None}
-    assert evaluate(spark, headline_recall("a", "b"), *((summary, headline) for headline in cases)) == list(cases.values())
+    cases = {
+        "Oil prices fell.": 1,
+        "Oil prices fell as oil glut grew": 4 / 7,
+        '"Oil prices"': 2 / 3,
+        "": 0,
+        "!!": None,
+        None: None,
+    }
+    rows = [(summary, headline) for headline in cases]
+    assert evaluate(spark, headline_recall("a", "b"), *rows) == list(cases.values())
 
 
 def test_text_similarity(spark, analyzer):

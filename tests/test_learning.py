@@ -43,8 +43,8 @@ def test_sentence_picker_orders_held_out_sentences(spark, sample, tmp_path):
     assert (np.sign(picked[:, None] - passed).mean() + 1) / 2 >= 0.72
 
     held_out = {row[0] for row in scored if row[2]}
-    flipped = [{**pick, "picked": True} if pick["sent_id"] in held_out else pick for pick in sample.table("sentence_picks")]
-    again = learned.learn_sentence_picker(spark, with_table(sample.folder, tmp_path / "copy", "sentence_picks", flipped))
+    picks = [{**row, "picked": True} if row["sent_id"] in held_out else row for row in sample.table("sentence_picks")]
+    again = learned.learn_sentence_picker(spark, with_table(sample.folder, tmp_path / "copy", "sentence_picks", picks))
     assert_same_rows(again.select("sent_id", "score"), [(row[0], row[4]) for row in scored], tolerance=1e-6)
 
 
@@ -63,7 +63,8 @@ def test_rating_predictor_beats_the_mean_on_held_out_pairs(spark, sample, tmp_pa
     assert np.linalg.norm(test[:, 0] - test[:, 1]) <= 0.9 * np.linalg.norm(test[:, 0] - training[:, 0].mean())
 
     spoiled = [{**row, "score": 1} if row["pair_id"] % 5 == 0 else row for row in sample.table("summary_ratings")]
-    again = learned.learn_rating_predictor(spark, with_table(sample.folder, tmp_path / "copy", "summary_ratings", spoiled))
+    folder = with_table(sample.folder, tmp_path / "copy", "summary_ratings", spoiled)
+    again = learned.learn_rating_predictor(spark, folder)
     assert_same_rows(again.select("pair_id", "predicted_rating"), [(row[0], row[3]) for row in rated], tolerance=1e-6)
 
 

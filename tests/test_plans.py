@@ -38,7 +38,9 @@ def count(plan, operator):
 )
 def test_one_scan_and_no_needless_shuffle(spark, corpus_dir, name, shuffles, python_calls):
     plan = executed_plan(spark, corpus_dir, name)
-    assert [count(plan, operator) for operator in ("FileScan", "Exchange", "ArrowEvalPython")] == [1, shuffles, python_calls]
+    assert count(plan, "FileScan") == 1
+    assert count(plan, "Exchange") == shuffles
+    assert count(plan, "ArrowEvalPython") == python_calls
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
 
 

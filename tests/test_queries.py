@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests import odd_corpus
 from tests.brute_force import Model
 from tests.queries import QUERIES, STATEMENTS, assert_matches_sql
 from tests.support import assert_same_rows
@@ -17,3 +18,8 @@ def test_query_matches_sql(spark, corpus_dir, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(Model, name)])
 def test_query_matches_brute_force(spark, corpus_dir, model, name):
     assert_same_rows(QUERIES[name](spark, corpus_dir), getattr(model, name)(), TOLERANCES.get(name, 1e-8))
+
+
+@pytest.mark.parametrize("name", ["corpus_vocabulary", "parameter_sweep", "recall_rollup", "summarize_with_restart"])
+def test_query_on_an_empty_corpus(spark, corpus_dir, tmp_path, name):
+    assert_matches_sql(spark, odd_corpus.write_empty(tmp_path, corpus_dir), name)

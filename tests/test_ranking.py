@@ -34,7 +34,8 @@ def test_worked_example(spark, analyzer, iterations, ranks, order):
 
 def test_documents_at_the_lower_limit(spark, analyzer):
     texts = [None, "", "Oil fell.", "Oil fell. It is.", "Oil fell. Cats sleep.", "Oil fell. " * 4]
-    assert_same_rows(summarize(articles(spark, *texts), analyzer).select("doc_id", "chosen"), [(4, [0, 1]), (5, [0, 1, 2])])
+    summaries = summarize(articles(spark, *texts), analyzer)
+    assert_same_rows(summaries.select("doc_id", "chosen"), [(4, [0, 1]), (5, [0, 1, 2])])
 
 
 def test_many_copies_of_a_sentence_are_not_paired_up(spark, analyzer):
@@ -52,12 +53,18 @@ def test_unusable_parameters_are_refused(spark, analyzer):
         converged_ranks(spark.range(1), settings=RankSettings(reset_probability=0))
 
 
-PIECES = ["oil ", "Oil", "fell ", "rose", "the ", "it ", "3.5", "é", "İ", "K", "ΟΣ", ". ", "! ", "?\t", ".", "\n", "\r", " ", "\xa0"]
-TEXTS = st.lists(st.sampled_from(PIECES), min_size=5, max_size=60).map("".join)
+WORDS = ["oil ", "Oil", "fell ", "rose", "the ", "it ", "3.5", "é", "İ", "\N{KELVIN SIGN}", "ΟΣ"]
+BREAKS = [". ", "! ", "?\t", ".", "\n", "\r", " ", "\xa0"]
+TEXTS = st.lists(st.sampled_from(WORDS + BREAKS), min_size=5, max_size=60).map("".join)
 
 
 @settings(
-    max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+    max_examples=5,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 @given(st.lists(TEXTS, min_size=40, max_size=40), st.integers(0, 15), st.floats(0, 1))
 def test_generated_documents_rank_as_their_full_matrices_do(spark, analyzer, texts, iterations, reset):

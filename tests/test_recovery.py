@@ -45,7 +45,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, keyed):
     keyed.merge(0, entries(spark, (1, 1, "before")))
     changes = entries(spark, (1, 2, "after"), (2, 2, "after"))
     with pytest.raises(Exception, match="disk full"):
-        keyed.merge(1, changes.withColumn("value", F.when(F.col("key") == 2, F.raise_error("disk full")).otherwise("x")))
+        keyed.merge(1, changes.withColumn("value", F.when(F.col("key") == 2, F.raise_error("disk full"))))
     assert_same_rows(keyed.read(), [(1, 1, "before")])
     keyed.merge(1, changes)
     assert_same_rows(keyed.read(), changes)
