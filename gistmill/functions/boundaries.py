@@ -97,9 +97,10 @@ def grammar_sentences(text: Column | str) -> Column:
         rf"{end_mark}(?:{'|'.join(continuations)})",
         r"[。！？]++[”」』）]*+",
         rf"[:;](?={_SPACE}++\(?{item_label}[.)]{_SPACE})",
-        rf"{_SPACE}(?=[•▪‣])",
+        rf"(?<={_SPACE})(?=[•▪‣])",
     ]
     stays_open = r"[^\r\n“”]{0,200}+”|[^\r\n«»]{0,200}+»|[^\r\n()]{0,200}+(?<![ \t]\w{1,2})\)"
     stays_open_straight = r"[^\r\n\"]{1,200}+(?<=[.!?,])\"(?!\w)"
-    boundary = rf"(?m)(?:{'|'.join(endings)})(?!{stays_open}|{stays_open_straight})"
+    # The opening lookahead dismisses most characters with one test instead of one per kind of ending.
+    boundary = rf"(?m)(?![a-z ])(?:{'|'.join(endings)})(?!{stays_open}|{stays_open_straight})"
     return trimmed_lines(F.regexp_replace(text, boundary, "$0\n"))

@@ -1,6 +1,8 @@
 """Summarizing an archive month by month, in runs that may be stopped at any point."""
 
+import operator
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,12 +52,14 @@ class MonthlySummaries:
         More ``months_per_pass`` mean fewer scans of the archive, and more work lost when a run is stopped.
         """
         month = F.coalesce(month_of("published_at"), F.lit(UNKNOWN_MONTH))
-        dated = articles.select("doc_id", "headline", "text", month.alias("month"))
-        present = {row.month for row in dated.select("month").distinct().collect()}
-        pending = sorted(present - self.finished().keys())[:stop_after]
+        dated = articles.select("doc_id", "headline", "text", "published_at", month.alias("month"))
+        ends = [end("published_at").cast("string") for end in (F.min, F.max)]
+        spans = {name: span for name, *span in dated.groupBy("month").agg(*ends).collect()}
+        pending = sorted(spans.keys() - self.finished().keys())[:stop_after]
         for start in range(0, len(pending), months_per_pass):
             months, attempt = pending[start : start + months_per_pass], uuid.uuid4().hex
-            scored = with_recall(summarize(dated.where(F.col("month").isin(months)), analyzer, settings))
+            wanted = reduce(operator.or_, [_published_within(*spans[name]) for name in months])
+            scored = with_recall(summarize(dated.where(wanted), analyzer, settings))
             writer = scored.select("doc_id", "month", "summary", "recall").write.partitionBy("month")
             writer.parquet(f"{self.table_folder}/attempt={attempt}")
             entries = self.spark.range(1).select(F.explode(F.lit(months)).alias("month"))
@@ -70,3 +74,8 @@ class MonthlySummaries:
         reader = self.spark.read.schema(schema).option("basePath", self.table_folder)
         rows = reader.parquet(*folders) if folders else no_rows(self.spark, schema)
         return rows.select("doc_id", "month", "summary", "recall")
+
+
+def _published_within(first: str | None, last: str | None) -> Column:
+    """A month as a condition on the stored column, which Parquet can use to skip data."""
+    return F.col("published_at").isNull() if first is None else F.col("published_at").between(first, last)

@@ -7,17 +7,24 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.operators.skew import look_up, with_group_totals
+from gistmill.functions.text import Analyzer
+from gistmill.operators.documents import with_sentences
+from gistmill.operators.skew import look_up, spread_out, with_group_totals
+from gistmill.operators.textrank import MIN_NODES
 from gistmill.workspace import materialize
 
 # Terms are hashed, so that the cluster centres have a fixed size whatever the vocabulary.
 HASHED_TERMS = 2**14
 
 
-def assign_topics(documents: DataFrame, n_topics: int, seed: int = 0) -> DataFrame:
-    """``doc_id, topic``, by spherical k-means on the TF-IDF vectors of the non-empty arrays ``terms``."""
+def assign_topics(documents: DataFrame, analyzer: Analyzer, n_topics: int, seed: int = 0) -> DataFrame:
+    """``doc_id, topic`` for the documents long enough to summarize, by spherical k-means on TF-IDF vectors."""
+    by_sentence = F.transform("sentences", lambda sentence: analyzer.terms(sentence))
+    n_nodes = F.size(F.filter("by_sentence", lambda terms: F.size(terms) > 0))
+    analyzed = with_sentences(spread_out(documents)).withColumn("by_sentence", by_sentence)
+    analyzed = analyzed.select("doc_id", n_nodes.alias("n_nodes"), F.flatten("by_sentence").alias("terms"))
     hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_TERMS)
-    counts = materialize(hasher.transform(documents).select("doc_id", "counts"))
+    counts = materialize(hasher.transform(analyzed).drop("terms")).where(F.col("n_nodes") >= MIN_NODES)
     if counts.isEmpty():
         return counts.select("doc_id", F.lit(0).alias("topic"))
     # Our smoothing rather than MLlib's, whose weights can all be 0, which leaves a vector without a direction.

@@ -37,7 +37,10 @@ def with_recall(summaries: DataFrame) -> DataFrame:
 
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
-    """One row per ``pair_id`` of a feed that may deliver a row more than once."""
+    """One row per ``pair_id`` of a feed that may deliver a row more than once.
+
+    Batch jobs apply this after scoring, so that only scores are shuffled and not the texts.
+    """
     return pairs.dropDuplicates(["pair_id"])
 
 

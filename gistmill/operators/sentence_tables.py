@@ -2,6 +2,7 @@
 
 Nothing bounds the size of such a document. Those within the group row limit are gathered in a task and ranked like
 any other; the terms and ranks of longer ones stay spread over the cluster from start to end.
+Rows that are delivered more than once count once.
 """
 
 from collections.abc import Sequence
@@ -24,9 +25,9 @@ TEXT_ORDER = ("sent_pos", "sent_id")
 _BYTES_PER_TERM = 8
 
 
-def distinct_sentences(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The non-null sentences of a feed that may deliver a row more than once, with any further ``columns``."""
-    return rows.where(F.col("sentence").isNotNull()).select("doc_id", *TEXT_ORDER, "sentence", *columns).distinct()
+def feed_sentences(feed: DataFrame) -> DataFrame:
+    """``doc_id, sent_pos, sent_id, sentence`` of a feed's non-null sentences."""
+    return feed.where(F.col("sentence").isNotNull()).select("doc_id", *TEXT_ORDER, "sentence")
 
 
 def long_documents(rows: DataFrame, keys: Sequence[str] = DOC_KEY, text: str = "sentence") -> HotKeys:
@@ -47,30 +48,26 @@ def assembled_summary(keep: Column, order: Sequence[str] = ("text_pos",), separa
 
 def nest_sentences(sentences: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """One row per document, with the aligned arrays ``sentences`` and ``sent_ids`` in text order."""
-    members = F.sort_array(F.collect_list(F.struct(*TEXT_ORDER, "sentence")))
+    members = F.sort_array(F.collect_set(F.struct(*TEXT_ORDER, "sentence")))
     nested = sentences.groupBy(*keys).agg(members.alias("members"))
     return nested.select(*keys, "members.sentence", "members.sent_id").toDF(*keys, "sentences", "sent_ids")
 
 
 def unit_weights(
-    sentences: DataFrame,
-    analyzer: Analyzer,
-    keys: Sequence[str] = DOC_KEY,
-    node: str = "sent_id",
-    long: HotKeys | None = None,
+    sentences: DataFrame, analyzer: Analyzer, keys: Sequence[str] = DOC_KEY, node: str = "sent_id"
 ) -> DataFrame:
     """``keys``, ``node``, ``n_sentences``, ``word``, ``df`` and ``weight``, scaled to length 1 in each sentence."""
 
     def within_tasks(short: DataFrame) -> DataFrame:
-        counted = short.withColumn("n_sentences", F.count("*").over(Window.partitionBy(*keys)))
+        distinct = short.repartition(*keys).distinct()
+        counted = distinct.withColumn("n_sentences", F.count("*").over(Window.partitionBy(*keys)))
         return with_unit_weights(term_weights(term_frequencies(counted, analyzer), keys), [*keys, node])
 
     def by_joins(rows: DataFrame) -> DataFrame:
-        counted = with_group_totals(rows, keys, [node], n_sentences=F.count("*"))
+        counted = with_group_totals(rows.distinct(), keys, [node], n_sentences=F.count("*"))
         return _unit_weights_by_joins(counted, analyzer, keys, node)
 
-    long = long or long_documents(sentences, keys)
-    return long.route(sentences.select(*keys, node, "sentence"), within_tasks, by_joins)
+    return long_documents(sentences, keys).route(sentences.select(*keys, node, "sentence"), within_tasks, by_joins)
 
 
 def rank_sentences(
@@ -100,8 +97,8 @@ def rank_sentences(
 
 
 def rank_feed(feed: DataFrame, analyzer: Analyzer, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """``rank_sentences`` for a feed of ``doc_id, sent_pos, sent_id, sentence`` with nulls and repeated rows."""
-    return rank_sentences(distinct_sentences(feed), analyzer, settings, long=long_documents(feed))
+    """``rank_sentences`` for the ``feed_sentences`` of a feed."""
+    return rank_sentences(feed_sentences(feed), analyzer, settings)
 
 
 def _rank_within_tasks(
@@ -111,7 +108,7 @@ def _rank_within_tasks(
     documents = (
         colocate(sentences, keys)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("members"))
+        .agg(F.sort_array(F.collect_set(F.struct(*order, *others))).alias("members"))
         .withColumn("sentences", F.col("members.sentence"))
     )
     graphs = pack_weights(sentence_weights(documents, analyzer, keys), keys)
@@ -150,7 +147,7 @@ def _unit_weights_by_joins(sentences: DataFrame, analyzer: Analyzer, keys: Seque
 def _rank_by_joins(
     sentences: DataFrame, analyzer: Analyzer, settings: RankSettings, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    numbered = materialize(with_running_count(sentences, keys, order, "node", "n_sentences"))
+    numbered = materialize(with_running_count(sentences.distinct(), keys, order, "node", "n_sentences"))
     weights = materialize(_unit_weights_by_joins(numbered, analyzer, keys, "node").drop("n_sentences"))
     nodes = weights.select(*keys, "node").distinct()
     sizes = nodes.groupBy(*keys).agg(F.count("*").alias("n_nodes"))

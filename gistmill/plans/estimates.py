@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gistmill.operators.documents import split_documents
 from gistmill.operators.related import related_documents
 from gistmill.operators.similarity import cosine_pairs, strong_pairs
+from gistmill.operators.skew import spread_out
 from gistmill.operators.textrank import summarize
 from gistmill.operators.tfidf import sentence_weights, term_occurrences, with_unit_weights
 from gistmill.sources.corpus import Corpus
@@ -32,7 +33,7 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = (
         articles.groupBy("outlet")
         .agg(F.count("*").alias("n_articles"))
-        .unionByName(estimate(articles, "text"), allowMissingColumns=True)
+        .unionByName(estimate(spread_out(articles), "text"), allowMissingColumns=True)
         .unionByName(estimate(summarize(articles, corpus.analyzer), "summary"), allowMissingColumns=True)
     )
     return figures.groupBy("outlet").agg(*[F.max(name).alias(name) for name in figures.columns[1:]]).fillna(0)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gistmill.jobs.csv_folder import summarize_folder, with_record_ids
 from gistmill.operators.evaluation import with_recall
 from gistmill.operators.graphs import both_directions
-from gistmill.operators.sentence_tables import distinct_sentences, long_documents, unit_weights
+from gistmill.operators.sentence_tables import feed_sentences, unit_weights
 from gistmill.operators.similarity import cosine_pairs
 from gistmill.operators.textrank import summarize
 from gistmill.sources import article_csv, edge_csv, text_records
@@ -63,8 +63,7 @@ def write_score_lines(
 def export_similarity_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each live report's full similarity matrix, less its diagonal, as CSV edge lists, and return them."""
     corpus, output = Corpus(spark, data_dir), output or scratch_folder(spark, "matrices")
-    feed = corpus.table("live_sentences")
-    weights = unit_weights(distinct_sentences(feed), corpus.analyzer, long=long_documents(feed))
+    weights = unit_weights(feed_sentences(corpus.table("live_sentences")), corpus.analyzer)
     matrices = both_directions(cosine_pairs(weights, node="sent_id", with_zeros=True))
     edge_csv.write_edge_lists(matrices.withColumnsRenamed({"src": "sent_id_1", "dst": "sent_id_2"}), output)
     return edge_csv.read_edge_lists(spark, output)

@@ -11,11 +11,11 @@ from gistmill.learning.topics import assign_topics, topic_closeness
 from gistmill.learning.word_vectors import learn_word_vectors, summarize_by_meaning
 from gistmill.operators.evaluation import HIGHEST_RATING, LOWEST_RATING, distinct_pairs, editor_verdicts, mean_ratings
 from gistmill.operators.sentence_tables import rank_feed
-from gistmill.operators.skew import first_per_group
+from gistmill.operators.skew import first_per_group, spread_out
 from gistmill.operators.textrank import summarize
 from gistmill.operators.tfidf import document_weights
 from gistmill.sources.corpus import Corpus
-from gistmill.workspace import materialize, scratch_folder, store
+from gistmill.workspace import materialize, scratch_folder
 
 # Ids divisible by this are kept out of training, so that accuracy can be measured on them.
 HOLDOUT_DIVISOR = 5
@@ -47,8 +47,9 @@ def learn_rating_predictor(spark: SparkSession, data_dir: str, output: str | Non
     """
     corpus = Corpus(spark, data_dir)
     pairs = materialize(
-        rating_predictor.with_features(distinct_pairs(corpus.table("summary_pairs")), corpus.analyzer)
+        rating_predictor.with_features(spread_out(corpus.table("summary_pairs")), corpus.analyzer)
         .select("pair_id", "system_name", _held_out("pair_id"), *rating_predictor.FEATURES)
+        .transform(distinct_pairs)
         .join(mean_ratings(corpus.table("summary_ratings")), "pair_id", "left")
     )
     training = pairs.where(~F.col("held_out") & F.col("rating").isNotNull())
@@ -63,12 +64,12 @@ def learn_topic_digests(spark: SparkSession, data_dir: str, n_topics: int = 12)
     """Each article's topic and closeness to it. The closest article of a topic carries its summary as ``digest``."""
     corpus = Corpus(spark, data_dir)
     articles = corpus.articles()
-    terms = corpus.analyzer.terms("text").alias("terms")
-    summaries = store(summarize(articles, corpus.analyzer).select("doc_id", "summary", terms))
-    closeness = topic_closeness(document_weights(articles, corpus.analyzer), assign_topics(summaries, n_topics))
+    topics = assign_topics(articles, corpus.analyzer, n_topics)
+    closeness = topic_closeness(document_weights(articles, corpus.analyzer), topics)
     typical = first_per_group(closeness, ["topic"], [settled("closeness").desc(), "doc_id"], 1)
-    digests = summaries.join(typical, "doc_id", "left_semi").select("doc_id", F.col("summary").alias("digest"))
-    return closeness.join(digests, "doc_id", "left")
+    # One id per topic is broadcast.
+    digests = summarize(articles.join(F.broadcast(typical.select("doc_id")), "doc_id"), corpus.analyzer)
+    return closeness.join(digests.select("doc_id", F.col("summary").alias("digest")), "doc_id", "left")
 
 
 def summarize_by_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

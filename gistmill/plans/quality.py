@@ -8,10 +8,10 @@ from gistmill.functions.ranking import best_first, join_sentences, top_positions
 from gistmill.functions.text import tokens
 from gistmill.operators.evaluation import editor_verdicts, score_against, with_recall
 from gistmill.operators.sentence_tables import rank_feed
-from gistmill.operators.skew import first_per_group
+from gistmill.operators.skew import first_per_group, look_up
 from gistmill.operators.summarizers import with_greedy_cover
 from gistmill.operators.textrank import MIN_NODES, document_graphs, summarize, with_summaries
-from gistmill.settings import RankSettings
+from gistmill.settings import DOC_KEY, RankSettings
 from gistmill.sources.corpus import Corpus
 from gistmill.workspace import materialize
 
@@ -95,13 +95,17 @@ def worst_summaries_per_outlet(spark: SparkSession, data_dir: str, count: int =
 
 
 def review_sample(spark: SparkSession, data_dir: str, per_band: int = 20, seed: int = 0) -> DataFrame:
-    """A random sample of summaries from each fifth of the recall scale. The same ``seed`` draws the same ones."""
+    """A random sample of summaries from each fifth of the recall scale. The same ``seed`` draws the same ones.
+
+    Only ids and bands are stored for the draw; the few drawn articles are then summarized again.
+    """
+    corpus = Corpus(spark, data_dir)
     band = F.least(F.floor(N_BANDS * F.col("n_shared") / F.col("n_headline_tokens")), F.lit(N_BANDS - 1))
-    scored = _scorable(Corpus(spark, data_dir))
-    banded = materialize(scored.select("doc_id", band.cast("int").alias("band"), "recall", "summary"))
+    banded = materialize(_scorable(corpus).select("doc_id", band.cast("int").alias("band"), "recall"))
     drawn = first_per_group(banded, ["band"], [F.xxhash64("doc_id", F.lit(seed)), "doc_id"], per_band)
     sizes = banded.groupBy("band").agg(F.count("*").alias("band_size"))
-    return drawn.join(sizes, "band").select("doc_id", "band", "band_size", "recall", "summary")
+    articles = look_up(corpus.articles(), drawn.join(sizes, "band"), DOC_KEY, DOC_KEY)
+    return summarize(articles, corpus.analyzer).select("doc_id", "band", "band_size", "recall", "summary")
 
 
 def _summaries(corpus: Corpus) -> DataFrame:

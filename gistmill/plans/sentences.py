@@ -15,7 +15,7 @@ from gistmill.operators.documents import (
     with_sentence_ids,
     with_sentences,
 )
-from gistmill.operators.sentence_tables import distinct_sentences, nest_sentences
+from gistmill.operators.sentence_tables import feed_sentences, nest_sentences
 from gistmill.operators.skew import spread_out
 from gistmill.operators.textrank import MIN_NODES
 from gistmill.sources.corpus import Corpus
@@ -51,7 +51,7 @@ def split_sentences_by_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live report as one row, with its sentences and their ids as aligned arrays in text order."""
-    return nest_sentences(distinct_sentences(Corpus(spark, data_dir).table("live_sentences")))
+    return nest_sentences(feed_sentences(Corpus(spark, data_dir).table("live_sentences")))
 
 
 def sentence_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from gistmill.functions.scores import clipped_overlap, common_subsequence_length
 from gistmill.functions.text import ngrams
 from gistmill.operators import statistics
 from gistmill.operators.evaluation import align_sentences, distinct_pairs, mean_ratings, with_pair_similarity
-from gistmill.operators.skew import first_per_group
+from gistmill.operators.skew import first_per_group, spread_out
 from gistmill.sources.corpus import Corpus
 from gistmill.workspace import materialize
 
@@ -17,9 +17,7 @@ SYSTEM = ["system_name"]
 
 def score_summary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each submitted summary is to the human-written one beside it."""
-    corpus = Corpus(spark, data_dir)
-    scored = with_pair_similarity(distinct_pairs(corpus.table("summary_pairs")), corpus.analyzer)
-    return scored.select("pair_id", "doc_id", "similarity")
+    return _scores(Corpus(spark, data_dir))
 
 
 def ngram_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +32,7 @@ def ngram_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("pair_id", F.inline(F.array(grams(1), grams(2))))
         .withColumn("n_shared", clipped_overlap(F.col("predicted"), F.col("truth")))
         .select("pair_id", "n", "n_shared", *overlap_measures(F.col("n_shared"), F.size("predicted"), F.size("truth")))
+        .dropDuplicates(["pair_id", "n"])
     )
 
 
@@ -44,6 +43,7 @@ def subsequence_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         _pair_words(Corpus(spark, data_dir))
         .withColumn("common_length", common_subsequence_length("predicted", "truth"))
         .select("pair_id", "common_length", *measures)
+        .transform(distinct_pairs)
     )
 
 
@@ -111,13 +111,16 @@ def system_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pair_words(corpus: Corpus) -> DataFrame:
-    return distinct_pairs(corpus.table("summary_pairs")).select(
+    return spread_out(corpus.table("summary_pairs")).select(
         "pair_id", words_or_none("predicted_summary").alias("predicted"), words_or_none("true_summary").alias("truth")
     )
 
 
+def _scores(corpus: Corpus, *columns: str) -> DataFrame:
+    scored = with_pair_similarity(spread_out(corpus.table("summary_pairs")), corpus.analyzer)
+    return distinct_pairs(scored.select("pair_id", "doc_id", *columns, "similarity"))
+
+
 def _system_scores(corpus: Corpus) -> DataFrame:
-    """The scores of all pairs with a system, stored without their texts because the reports read them repeatedly."""
-    pairs = distinct_pairs(corpus.table("summary_pairs").dropna(subset=SYSTEM))
-    scored = with_pair_similarity(pairs, corpus.analyzer)
-    return materialize(scored.select("pair_id", "doc_id", *SYSTEM, "submitted_at", "similarity"))
+    """The scores of all pairs with a system, stored because the reports read them repeatedly."""
+    return materialize(_scores(corpus, *SYSTEM, "submitted_at").dropna(subset=SYSTEM))

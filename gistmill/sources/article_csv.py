@@ -89,11 +89,12 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def audit_files(records: DataFrame, file_key: str = "file") -> DataFrame:
     """Per file: its kind of header, and how many records it has, has broken, lacks the text of and repeats."""
     accepted, is_record = F.col("accepted"), F.col("record_no") > 0
+    digest = F.sha2(F.to_json(F.struct(*FIELDS)), 256)
     return records.groupBy(file_key, "header_kind").agg(
         F.count_if(is_record).alias("n_records"),
         F.count_if(is_record & ~accepted).alias("n_rejected"),
         F.count_if(accepted & F.col("text").isNull()).alias("n_without_text"),
-        (F.count_if(accepted) - F.count_distinct(F.when(accepted, F.struct(*FIELDS)))).alias("n_repeats"),
+        (F.count_if(accepted) - F.count_distinct(F.when(accepted, digest))).alias("n_repeats"),
     )
 
 

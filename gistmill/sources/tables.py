@@ -18,6 +18,7 @@ from gistmill.workspace import glob, verbatim
 
 STEP = "_step"
 DELETED = "_deleted"
+CHANGE, SNAPSHOT = "change", "snapshot"
 
 # With no more steps than this, looking for some to skip costs more than it saves.
 FEW_STEPS = 8
@@ -49,7 +50,7 @@ class AppendTable:
     def append(self, step: int, rows: DataFrame) -> None:
         """Add ``rows``, unless this step or a later one is finished already."""
         if step > self.last_step():
-            self._write(rows.withColumn(STEP, F.lit(step)), step, "change")
+            self._write(rows.withColumn(STEP, F.lit(step)), step, CHANGE)
 
     def history(self) -> DataFrame:
         """All stored rows, each with the number of the step that wrote it."""
@@ -74,7 +75,7 @@ class AppendTable:
     def compact(self) -> None:
         """Rewrite the table as one snapshot. Readers then skip all earlier subfolders, which may be cleared out."""
         if len(self._parts()) > 1:
-            self._write(self._current(), self.last_step(), "snapshot")
+            self._write(self._current(), self.last_step(), SNAPSHOT)
 
     def _current(self) -> DataFrame:
         return self.history()
@@ -84,7 +85,7 @@ class AppendTable:
         for marker in sorted(glob(self.spark, self.folder, "step-*/_SUCCESS")):
             folder = posixpath.dirname(marker)
             _, step, kind, _ = posixpath.basename(folder).split("-")
-            parts = [*([] if kind == "snapshot" else parts), (int(step), kind, folder)]
+            parts = [*([] if kind == SNAPSHOT else parts), (int(step), kind, folder)]
         return parts
 
     def _write(self, rows: DataFrame, step: int, kind: str) -> None:
@@ -118,5 +119,7 @@ class KeyedTable(AppendTable):
         return super().read().where(~F.col(DELETED)).drop(DELETED)
 
     def _current(self) -> DataFrame:
+        if [kind for _, kind, _ in self._parts()] == [SNAPSHOT]:
+            return self.history()
         newest_first = [*[F.desc(name) for name in (*self.version, STEP)], DELETED]
         return first_per_group(self.history(), self.keys, newest_first, 1, "_age").drop("_age")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.text import lowercase
-from gistmill.operators.sentence_tables import assembled_summary, long_documents, rank_sentences
+from gistmill.operators.sentence_tables import assembled_summary, rank_sentences
 from gistmill.operators.skew import look_up
 from gistmill.sources.tables import STEP, AppendTable, KeyedTable
 from gistmill.streaming.job import StreamJob
@@ -45,7 +45,7 @@ class SessionSummaries(StreamJob):
         )
         slots = materialize(self._slots(known))
         changed = look_up(known, slots.where("changed").select(*SESSION_KEY, "slot"), ["doc_id", "slot"], ["sent_id"])
-        ranked = rank_sentences(changed, self.analyzer, self.settings, SESSION_KEY, long=long_documents(known))
+        ranked = rank_sentences(changed, self.analyzer, self.settings, SESSION_KEY)
         summary = lowercase(assembled_summary(F.col("chosen")))
         summaries = ranked.groupBy(*SESSION_KEY, "n_sentences").agg(summary.alias("summary"))
         replaced = slots.where(F.col("former_start") > F.col("session_start"))

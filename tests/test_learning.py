@@ -90,9 +90,9 @@ def test_topics_are_coherent_and_their_digests_typical(spark, sample):
             assert digest == (summaries[doc_id] if doc_id == typical else None)
 
 
-def test_identical_documents_share_a_topic(spark):
-    copies = spark.range(3).selectExpr("id as doc_id", "array('oil', 'fell') as terms")
-    assert assign_topics(copies, 12).select("topic").distinct().count() == 1
+def test_identical_documents_share_a_topic(spark, analyzer):
+    topics = assign_topics(articles(spark, *["Oil fell. Oil rose."] * 3, "Too short."), analyzer, 12)
+    assert_same_rows(topics.groupBy("topic").count().drop("topic"), [(3,)])
 
 
 def test_word_vectors_link_paraphrases(spark, analyzer):

@@ -4,10 +4,17 @@ import re
 
 import pytest
 
+from gistmill.operators import skew
 from tests.queries import QUERIES
 from tests.support import physical_plan
 
 
+@pytest.fixture(autouse=True)
+def as_for_large_files(monkeypatch):
+    """Leave out the shuffle that only deals a small file to all cores."""
+    monkeypatch.setattr(skew, "_BYTES_PER_SPLIT", 0)
+
+
 def executed_plan(spark, folder, name):
     result = QUERIES[name](spark, folder)
     result.toArrow()
@@ -21,6 +28,8 @@ def count(plan, operator):
 @pytest.mark.parametrize(
     ("name", "shuffles", "python_calls"),
     [
+        ("sentence_terms", 0, 0),
+        ("collect_sentences", 1, 0),
         ("article_summaries", 1, 1),
         ("headline_recall", 1, 1),
         ("top_sentences", 1, 1),
@@ -32,6 +41,7 @@ def count(plan, operator):
         ("score_summary_pairs", 1, 0),
         ("sentence_similarity", 2, 0),
         ("corpus_vocabulary", 2, 0),
+        ("choose_given_sentences", 2, 1),
         ("parameter_sweep", 2, 1),
         ("worst_summaries_per_outlet", 2, 1),
     ],

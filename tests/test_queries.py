@@ -23,3 +23,17 @@ def test_query_matches_brute_force(spark, corpus_dir, model, name):
 @pytest.mark.parametrize("name", ["corpus_vocabulary", "parameter_sweep", "recall_rollup", "summarize_with_restart"])
 def test_query_on_an_empty_corpus(spark, corpus_dir, tmp_path, name):
     assert_matches_sql(spark, odd_corpus.write_empty(tmp_path, corpus_dir), name)
+
+
+@pytest.mark.parametrize("name", ["keyword_ranks", "stream_system_scores", "summarize_with_restart"])
+def test_results_do_not_depend_on_session_settings(spark, corpus_dir, configure, name):
+    configure(
+        {
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.ansi.enabled": "false",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.execution.replaceHashWithSortAgg": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+        }
+    )
+    assert_matches_sql(spark, corpus_dir, name)

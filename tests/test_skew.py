@@ -17,6 +17,7 @@ ROUTED_QUERIES = {
     "score_against_references": 10,
     "score_rating_correlation": 5,
     "sentence_groups": 40,
+    "stream_live_session_summaries": 400,
     "summarize_corpus_idf": 100,
     "summarize_stories": 1000,
     "system_leaderboard": 8,
