@@ -9,7 +9,7 @@ from gistmill.functions.batches import batch_function, sum_by
 from gistmill.functions.sentence_graph import PER_SENTENCE
 
 # Larger weight matrices stay sparse, and only their leading singular vectors are computed.
-MAX_DENSE_CELLS = 1_000_000
+MAX_DENSE_CELLS = 250_000
 
 
 def theme_scores(graph: Column | str, min_strength: float) -> Column:
@@ -21,45 +21,73 @@ def theme_scores(graph: Column | str, min_strength: float) -> Column:
     def latent_scores(graphs: pa.Array) -> pa.Array:
         counts, scores = [], []
         for n_sentences, *cells in zip(*graphs.flatten()):
-            positions, terms, weights = (column.values.to_numpy() for column in cells)
-            nodes, rows = np.unique(positions, return_inverse=True)
-            values, vectors = leading_eigenpairs(rows, terms, weights, min_strength**2)
-            score = np.full(n_sentences.as_py(), np.nan)
-            score[nodes] = np.sqrt(vectors**2 @ values)
-            counts.append(len(values))
-            scores.append(score)
+            positions, terms, weights = (part.values.to_numpy() for part in cells)
+            count, squares = _projections(n_sentences.as_py(), positions, terms, weights, min_strength**2)
+            counts.append(count)
+            scores.append(np.sqrt(squares))
         fields = [pa.array(counts, pa.int32()), pa.array(scores, pa.list_(pa.float64()), from_pandas=True)]
         return pa.StructArray.from_arrays(fields, ["n_themes", "scores"])
 
     return batch_function(latent_scores, StructType().add("n_themes", IntegerType()).add("scores", PER_SENTENCE))(graph)
 
 
+def _projections(
+    n_sentences: int, positions: np.ndarray, terms: np.ndarray, weights: np.ndarray, min_share: float
+) -> tuple[int, np.ndarray]:
+    """One document's number of main themes, and each sentence's squared projection; NaN if it has no term.
+
+    Sentences that differ only in terms of their own, and have equal weight in those, are *twins*: copies, or the
+    lines of a template. Twins enter the matrix as one row. The themes that tell them apart are known without it:
+    one fewer than there are twins, each as strong as a twin's own terms.
+    """
+    nodes, rows = np.unique(positions, return_inverse=True)
+    shared = np.bincount(terms)[terms] > 1
+    own = sum_by(rows, weights * weights * ~shared)
+    probes = np.random.default_rng(0).random((2, terms.max() + 1))[:, terms] * weights * shared
+    signature = own + sum_by(rows, probes[0]) + 1j * sum_by(rows, probes[1])
+    _, first, group, n_twins = np.unique(signature, return_index=True, return_inverse=True, return_counts=True)
+
+    kept = first[group[rows]] == rows
+    scaled = weights * np.where(shared, np.sqrt(n_twins)[group[rows]], 1.0)
+    values, vectors = leading_eigenpairs(group[rows[kept]], terms[kept], scaled[kept], min_share)
+    n_inner = (n_twins - 1) * (own[first] >= min_share * values[-1])
+    squares = np.full(n_sentences, np.nan)
+    squares[nodes] = ((vectors**2 @ values + n_inner * own[first]) / n_twins)[group]
+    return len(values) + n_inner.sum(), squares
+
+
 def leading_eigenpairs(
     rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, min_share: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """For a sparse X, the eigenvalues of X·Xᵀ of at least ``min_share`` times the largest, and their vectors."""
-    shape = (int(rows.max()) + 1, int(columns.max()) + 1)
-    if shape[0] * max(shape) <= MAX_DENSE_CELLS:
-        matrix = np.zeros(shape)
-        matrix[rows, columns] = weights
-        values, vectors = np.linalg.eigh(matrix @ matrix.T)
+    size, width = int(rows.max()) + 1, int(columns.max()) + 1
+
+    def times(block: np.ndarray) -> np.ndarray:
+        by_term = (sum_by(columns, weights * vector[rows]) for vector in np.ascontiguousarray(block.T))
+        return np.column_stack([sum_by(rows, weights * totals[columns]) for totals in by_term])
+
+    def solved_whole(product: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values, vectors = np.linalg.eigh(product)
         wanted = values >= min_share * values[-1]
         return values[wanted], vectors[:, wanted]
 
-    def product(vector: np.ndarray) -> np.ndarray:
-        return sum_by(rows, weights * sum_by(columns, weights * vector[rows])[columns])
+    if size * max(size, width) <= MAX_DENSE_CELLS:
+        matrix = np.zeros((size, width))
+        matrix[rows, columns] = weights
+        return solved_whole(matrix @ matrix.T)
 
     # Subspace iteration. The block grows until it reaches well below the cut, which makes convergence quick.
     random = np.random.default_rng(0)
-    block = random.standard_normal((shape[0], 32))
-    while True:
+    block = random.standard_normal((size, 16))
+    while block.shape[1] < size / 8:
         basis = np.linalg.qr(block).Q
-        block = np.column_stack([product(vector) for vector in np.ascontiguousarray(basis.T)])
+        block = times(basis)
         values, rotation = np.linalg.eigh(basis.T @ block)
         cut = min_share * values[-1]
         wanted, watched = values >= cut, values >= 0.8 * cut
         errors = (block @ rotation[:, watched]) - (basis @ rotation[:, watched]) * values[watched]
-        if values[0] > cut / 2 and len(values) < shape[0]:
+        if values[0] > cut / 2:
             block = np.hstack([block, random.standard_normal(block.shape)])
         elif np.abs(errors).max() <= 1e-11 * values[-1]:
             return values[wanted], basis @ rotation[:, wanted]
+    return solved_whole(times(np.eye(size)))

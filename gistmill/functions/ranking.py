@@ -1,5 +1,6 @@
 """From the scores of a document's sentences to its summary."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +8,8 @@ from gistmill.functions.arrays import pick
 
 SEPARATOR = ". "
 
+_NUDGE, _SCALE = 1e-12, 1e9
+
 
 def settled(score: Column | str) -> Column:
     """A score as it is compared: rounded to nine decimals, so that the order of a sum cannot break a tie.
@@ -14,7 +17,12 @@ def settled(score: Column | str) -> Column:
     The nudge moves values such as 0.1765625005, which lie right on a rounding boundary, safely to one side.
     """
     score = F.col(score) if isinstance(score, str) else score
-    return F.rint((score + 1e-12) * 1e9) / 1e9
+    return F.rint((score + _NUDGE) * _SCALE) / _SCALE
+
+
+def settled_values(scores: np.ndarray) -> np.ndarray:
+    """``settled`` within a task."""
+    return np.rint((scores + _NUDGE) * _SCALE) / _SCALE
 
 
 def summary_size(n_nodes: Column) -> Column:

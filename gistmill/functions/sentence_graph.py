@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql.types import ArrayType, DoubleType
 
 from gistmill.functions.batches import Groups, batch_function, flat, flat_indexes, lengths, nest, owners, ratio, sum_by
+from gistmill.functions.ranking import settled_values
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
 
 PER_SENTENCE = ArrayType(DoubleType())
@@ -41,11 +42,17 @@ class GraphBatch:
         own = self.weight * values[self.sentence]
         return sum_by(self.sentence, self.weight * (sum_by(self.term, own)[self.term] - own), len(values))
 
-    def shared_term_products(self, sentence: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each term of one sentence, the sentences that hold it and the products of the two weights."""
+    def close_to(self, sentence: int, min_similarity: float) -> np.ndarray:
+        """The sentences with at least a given positive similarity to one sentence, possibly with repeats."""
         own, _ = self._cells_by_sentence.members(np.array([sentence]))
-        others, counts = self._cells_by_term.members(self.term[own])
-        return self.sentence[others], self.weight[others] * np.repeat(self.weight[own], counts)
+        # No similarity exceeds the length of the sentence's shared weights.
+        if settled_values(np.linalg.norm(self.weight[own])) < min_similarity:
+            return own[:0]
+        cells, counts = self._cells_by_term.members(self.term[own])
+        others = self.sentence[cells]
+        index = others - others.min()
+        similarities = sum_by(index, self.weight[cells] * np.repeat(self.weight[own], counts))
+        return others[settled_values(similarities[index]) >= min_similarity]
 
     @cached_property
     def _cells_by_sentence(self) -> Groups:

@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions.ranking import settled
 from gistmill.functions.text import Analyzer
-from gistmill.operators.documents import sentence_rows, split_documents
+from gistmill.operators.documents import split_documents
 from gistmill.operators.graphs import both_directions, rank_graphs
-from gistmill.operators.similarity import cosine_pairs
+from gistmill.operators.similarity import distinct_cosine_pairs, distinct_sentences
 from gistmill.operators.textrank import MIN_NODES
-from gistmill.operators.tfidf import same_word, term_frequencies, with_tfidf, with_unit_weights
 from gistmill.settings import DEFAULT_SETTINGS, DOC_KEY, RankSettings
 from gistmill.workspace import materialize
 
@@ -27,25 +25,18 @@ def threshold_ranks(
 
     The copies of a sentence all have the same neighbours, so they are ranked as one node and never paired up.
     """
-    distinct = (
-        sentence_rows(split_documents(documents.select(*keys, "text"), keys), keys)
-        .groupBy(*keys, "n_sentences", "sentence")
-        .agg(F.collect_list("sent_pos").alias("positions"))
-        .withColumn("node", F.struct(F.array_min("positions").alias("first"), F.size("positions").alias("copies")))
-    )
-    frequencies = term_frequencies(distinct.drop("positions"), analyzer)
-    weights = with_tfidf(frequencies.withColumn("df", F.sum("node.copies").over(same_word(keys))))
-    pairs = cosine_pairs(with_unit_weights(weights, [*keys, "node"]), keys, "node")
-    links = both_directions(pairs.where(settled("similarity") >= min_similarity).drop("similarity"))
-    loops = distinct.where(F.size(analyzer.terms("sentence")) > 0).select(*keys, "node", "node")
-    edges = links.union(loops).select(
+    distinct = distinct_sentences(split_documents(documents.select(*keys, "text"), keys), keys)
+    pairs = materialize(distinct_cosine_pairs(distinct, analyzer, keys, min_similarity).drop("similarity"))
+    # A node's row with itself appears twice here, each time for half of its other copies.
+    n_reached = F.when(F.col("src") == F.col("dst"), (F.col("dst.copies") - 1) / 2).otherwise(F.col("dst.copies"))
+    edges = both_directions(pairs).select(
         *keys,
         F.col("src.first").alias("src"),
         F.col("dst.first").alias("dst"),
-        (F.col("dst.copies") - (F.col("src") == F.col("dst")).cast("double")).alias("weight"),
+        n_reached.alias("weight"),
         "src.copies",
     )
-    ranked = rank_graphs(materialize(edges), settings, keys)
+    ranked = rank_graphs(edges, settings, keys)
     return (
         distinct.withColumn("node", F.col("node.first"))
         .join(ranked.hint("merge"), [*keys, "node"])

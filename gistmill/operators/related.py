@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from gistmill.functions.batches import batch_function, flat, lengths, nest, owners
-from gistmill.functions.ranking import settled
+from gistmill.functions.ranking import settled, settled_values
 from gistmill.functions.text import Analyzer
 from gistmill.operators.similarity import with_tiles
 from gistmill.operators.skew import first_per_group, look_up, task_count
@@ -87,5 +87,5 @@ def _nearest(
     np.fill_diagonal(cosines, -1.0)
     nearest = np.argpartition(-cosines, min(count, len(ids) - 1), axis=1)[:, :count]
     best = np.take_along_axis(cosines, nearest, axis=1)
-    close = np.round(best + 1e-12, 9) >= min_similarity
+    close = settled_values(best) >= min_similarity
     return ids.to_numpy()[np.nonzero(close)[0]], ids.to_numpy()[nearest[close]], best[close]

@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import sparse_dot
 from gistmill.functions.ranking import settled
+from gistmill.functions.text import Analyzer
+from gistmill.operators.documents import sentence_rows
 from gistmill.operators.skew import task_count
+from gistmill.operators.tfidf import same_word, term_frequencies, with_tfidf, with_unit_weights
 from gistmill.settings import DOC_KEY
 from gistmill.workspace import materialize
 
 TILE_SIDE = 256
 
+# Bounds that rule pairs out are loosened by this much, so that rounding can never lose one.
+_SLACK = 1e-6
+
 
 def cosine_pairs(
     unit_weights: DataFrame, keys: Sequence[str] = DOC_KEY, node: str = "sent_pos", with_zeros: bool = False
@@ -38,6 +44,35 @@ def cosine_pairs(
     return pairs.agg(F.least(dot, F.lit(1.0)).alias("similarity")).drop("tile")
 
 
+def distinct_sentences(documents: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
+    """Each sentence of split documents once, with all its ``positions`` and the struct ``node(first, copies)``."""
+    return (
+        sentence_rows(documents, keys)
+        .groupBy(*keys, "n_sentences", "sentence")
+        .agg(F.collect_list("sent_pos").alias("positions"))
+        .withColumn("node", F.struct(F.array_min("positions").alias("first"), F.size("positions").alias("copies")))
+    )
+
+
+def distinct_cosine_pairs(
+    sentences: DataFrame, analyzer: Analyzer, keys: Sequence[str] = DOC_KEY, min_similarity: float = 0.0
+) -> DataFrame:
+    """``cosine_pairs`` of at least ``min_similarity`` between the nodes of ``distinct_sentences``.
+
+    Copies are never paired up: instead, each node with a term has one row of similarity 1 with itself.
+    """
+    frequencies = term_frequencies(sentences.drop("positions"), analyzer)
+    counted = frequencies.withColumn("df", F.sum("node.copies").over(same_word(keys)))
+    # No similarity exceeds the length of a sentence's shared weights.
+    shared_squares = F.when(F.col("df") > F.col("node.copies"), F.col("weight") * F.col("weight"))
+    reach = F.sqrt(F.sum(shared_squares).over(Window.partitionBy(*keys, "first")))
+    weights = with_unit_weights(with_tfidf(counted).withColumn("first", F.col("node.first")), [*keys, "first"])
+    hopeful = weights.withColumn("reach", reach).where(F.col("reach") >= min_similarity - _SLACK)
+    pairs = cosine_pairs(hopeful, keys, "node").where(settled("similarity") >= min_similarity)
+    nodes = sentences.where(F.size(analyzer.terms("sentence")) > 0)
+    return pairs.union(nodes.select(*keys, "node", "node", F.lit(1.0)))
+
+
 def strong_pairs(weights: DataFrame, threshold: float, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """All ``cosine_pairs`` of at least ``threshold``, found without scoring the weak ones (Bayardo et al., 2007).
 
@@ -45,7 +80,7 @@ def strong_pairs(weights: DataFrame, threshold: float, keys: Sequence[str] = DOC
     term's reach. Two sentences are at most as similar as the product of their reaches at the first term that they
     share. Common terms, which cause most meetings, have little reach and drop out. The input is ``sentence_weights``.
     """
-    node, bound = "sent_pos", threshold - 1e-6
+    node, bound = "sent_pos", threshold - _SLACK
     common_first = Window.partitionBy(*keys, node).orderBy(F.desc("df"), "word")
     squares = F.sum(F.col("tf_idf") * F.col("tf_idf"))
     length = F.sqrt(squares.over(common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))

@@ -12,6 +12,7 @@ from gistmill.functions.batches import batch_function, nest
 from gistmill.operators.skew import HotKeys, look_up, with_group_totals, with_running_count
 
 RESAMPLING_BLOCK = 2000
+SKETCH_POINTS = 500
 
 # Decimal sums do not depend on the order of their terms, so results repeat to the last bit.
 _EXACT = "decimal(28, 15)"
@@ -32,6 +33,34 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return HotKeys(present, keys).route(present, within_tasks, by_ranges)
 
 
+def approx_weighted_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, count: Column, percents: Sequence[int]
+) -> DataFrame:
+    """``keys, percent, n_values`` and the ``value`` at that percentile, where a row stands for ``count`` values.
+
+    Spark's quantile sketch takes no counts. So there is one sketch per binary digit of the counts, and evenly spaced
+    points of these are merged. The error in rank is below 0.2 percentage points. Null keys form groups too.
+    """
+    counted = rows.select(*keys, value, count.cast("bigint").alias("count"))
+    digits = counted.withColumn("digit", F.explode(F.sequence(F.lit(0), F.length(F.bin("count")) - 1)))
+    grid = F.expr(f"array({', '.join(str((i + 0.5) / SKETCH_POINTS) for i in range(SKETCH_POINTS))})")
+    n_values = F.count("*") * F.expr("shiftleft(1L, digit)")
+    return (
+        digits.where(F.bit_get("count", "digit") == 1)
+        .groupBy(*keys, "digit")
+        .agg(n_values.alias("n_values"), F.percentile_approx(value, grid, 4 * SKETCH_POINTS).alias("points"))
+        .select(*keys, "n_values", F.posexplode("points").alias("point_no", "point"))
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.when(F.col("point_no") == 0, F.col("n_values"))).alias("n_values"),
+            F.lit(list(percents)).alias("percent"),
+            F.percentile("point", [percent / 100 for percent in percents], F.col("n_values")).alias(value),
+        )
+        .select(*keys, "n_values", F.inline(F.arrays_zip("percent", value)))
+        .select(*keys, "percent", "n_values", value)
+    )
+
+
 def with_mean_ranks(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], **values: str) -> DataFrame:
     """For each ``name=column``, add the rank of its non-null value in the group; equal values share their mean rank."""
     mean_rank = F.col("last_place") - (F.col("n_equal") - 1) / 2

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from gistmill.functions import sentence_graph
 from gistmill.functions.arrays import let, pick
-from gistmill.functions.batches import batch_function, offsets, sum_by
+from gistmill.functions.batches import batch_function, offsets
 from gistmill.functions.ranking import SEPARATOR, join_sentences, settled, summary_size, top_positions
 from gistmill.functions.text import Analyzer, tokens
 from gistmill.operators.documents import sentence_rows, split_documents, with_sentences
@@ -165,14 +165,13 @@ def without_repeats(summaries: DataFrame, max_similarity: float) -> DataFrame:
 
     def novel_sentences(graphs: pa.Array, orders: pa.Array, quotas: pa.Array) -> pa.Array:
         batch = sentence_graph.GraphBatch(graphs)
-        result = []
-        for first, size, order, quota in zip(offsets(batch.sizes), batch.sizes, orders.to_pylist(), quotas.to_pylist()):
-            chosen, blocked = [], np.zeros(size, dtype=bool)
+        blocked, result = np.zeros(len(batch.document), dtype=bool), []
+        for first, order, quota in zip(offsets(batch.sizes), orders.to_pylist(), quotas.to_pylist()):
+            chosen = []
             for position in order:
-                if len(chosen) < quota and not blocked[position]:
+                if len(chosen) < quota and not blocked[first + position]:
                     chosen.append(position)
-                    others, products = batch.shared_term_products(first + position)
-                    blocked |= np.round(sum_by(others - first, products, size) + 1e-12, 9) >= max_similarity
+                    blocked[batch.close_to(first + position, max_similarity)] = True
             result.append(chosen)
         return pa.array(result, pa.list_(pa.int32()))
 
@@ -194,30 +193,31 @@ def with_greedy_cover(summaries: DataFrame, target: str, analyzer: Analyzer) ->
     Adds ``wanted`` (the terms), ``cover`` (sentence positions in picking order) and ``uncovered`` (the terms left).
     """
 
-    def offers(wanted: Column) -> Column:
-        def offer(sentence: Column, position: Column) -> Column:
-            terms = F.array_intersect(wanted, analyzer.tokens(sentence))
-            return F.struct(position.alias("sent_pos"), terms.alias("terms"))
+    def offer(position: Column, terms: Column) -> Column:
+        return F.struct(position.alias("sent_pos"), terms.alias("terms"))
 
-        return F.filter(F.transform("sentences", offer), lambda candidate: F.size(candidate["terms"]) > 0)
+    def state(cover: Column, uncovered: Column, offers: Column) -> Column:
+        useful = F.filter(offers, lambda entry: F.size(entry.terms) > 0)
+        return F.struct(cover.alias("cover"), uncovered.alias("uncovered"), useful.alias("offers"))
 
-    def pick_best(state: Column, candidates: Column) -> Column:
-        def sortable(candidate: Column) -> Column:
-            gain = F.size(F.array_intersect(candidate["terms"], state["uncovered"]))
-            return F.struct((-gain).alias("loss"), candidate.alias("candidate"))
+    def pick_best(before: Column, _: Column) -> Column:
+        def after(best: Column) -> Column:
+            left = F.transform(offers, lambda entry: entry.withField("terms", F.array_except(entry.terms, best.terms)))
+            uncovered = F.array_except(before.uncovered, best.terms)
+            return state(F.array_append(before.cover, best.sent_pos), uncovered, left)
 
-        def picked(best: Column) -> Column:
-            cover = F.array_append(state["cover"], best["candidate"]["sent_pos"])
-            uncovered = F.array_except(state["uncovered"], best["candidate"]["terms"])
-            advanced = F.struct(cover.alias("cover"), uncovered.alias("uncovered"))
-            return F.when(best["loss"] < 0, advanced).otherwise(state)
+        offers = before.offers
+        largest = F.array_min(F.transform(offers, lambda entry: F.struct(-F.size(entry.terms), entry.alias("offer"))))
+        return F.when(F.size(offers) > 0, let(largest.offer, after)).otherwise(before)
 
-        return let(F.array_min(F.transform(candidates, sortable)), picked)
+    def all_picks(wanted: Column) -> Column:
+        offers = F.transform("sentences", lambda text, i: offer(i, F.array_intersect(wanted, analyzer.tokens(text))))
+        turns = F.slice("chosen", 1, F.size(wanted))
+        return F.aggregate(turns, state(F.array().cast("array<int>"), wanted, offers), pick_best)
 
-    def all_picks(candidates: Column) -> Column:
-        turns = F.slice("chosen", 1, F.least(F.size("wanted"), F.size(candidates)))
-        start = F.struct(F.array().cast("array<int>").alias("cover"), F.col("wanted").alias("uncovered"))
-        return F.aggregate(turns, start, lambda state, _: pick_best(state, candidates))
-
-    covered = summaries.withColumn("wanted", analyzer.distinct_terms(target))
-    return covered.withColumn("picks", let(offers(F.col("wanted")), all_picks)).select("*", "picks.*").drop("picks")
+    return (
+        summaries.withColumn("wanted", analyzer.distinct_terms(target))
+        .withColumn("picks", let(F.col("wanted"), all_picks))
+        .select("*", "picks.cover", "picks.uncovered")
+        .drop("picks")
+    )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gistmill.operators.documents import split_documents
 from gistmill.operators.related import related_documents
-from gistmill.operators.similarity import cosine_pairs, strong_pairs
+from gistmill.operators.similarity import distinct_cosine_pairs, distinct_sentences, strong_pairs
 from gistmill.operators.skew import spread_out
+from gistmill.operators.statistics import approx_weighted_percentiles
 from gistmill.operators.textrank import summarize
-from gistmill.operators.tfidf import sentence_weights, term_occurrences, with_unit_weights
+from gistmill.operators.tfidf import sentence_weights, term_occurrences
 from gistmill.sources.corpus import Corpus
 
 # 2^14 registers give a distinct count a standard error below one percent.
@@ -44,15 +45,12 @@ def approx_similarity_quantiles(
 ) -> DataFrame:
     """Per language, percentiles of the positive sentence similarities, to choose a threshold for links."""
     corpus, keys = Corpus(spark, data_dir), ["doc_id", "lang"]
-    weights = sentence_weights(split_documents(corpus.articles("lang")), corpus.analyzer, keys)
-    pairs = cosine_pairs(with_unit_weights(weights, ["doc_id", "sent_pos"]), keys)
-    quantiles = F.percentile_approx("similarity", [percent / 100 for percent in percents], accuracy=2000)
-    return (
-        pairs.groupBy("lang")
-        .agg(F.count("*").alias("n_pairs"), F.lit(list(percents)).alias("percent"), quantiles.alias("similarity"))
-        .select("lang", "n_pairs", F.inline(F.arrays_zip("percent", "similarity")))
-        .select("lang", "percent", "n_pairs", "similarity")
-    )
+    sentences = distinct_sentences(split_documents(corpus.articles("lang")), keys)
+    pairs = distinct_cosine_pairs(sentences, corpus.analyzer, keys)
+    copies = F.col("src.copies").cast("bigint")
+    count = F.when(F.col("src") == F.col("dst"), copies * (copies - 1) / 2).otherwise(copies * F.col("dst.copies"))
+    quantiles = approx_weighted_percentiles(pairs, ["lang"], "similarity", count, percents)
+    return quantiles.withColumnRenamed("n_values", "n_pairs")
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:

@@ -1,8 +1,8 @@
 """Article CSV files: three fields per record, with doubled quotes and line breaks inside quoted fields.
 
-Spark's CSV source assumes one header and one kind of line end, and does not number records. So files are read as
-text and cut into records here, and each record is parsed against a declared schema. As with any CSV whose fields
-span lines, a file is read by a single task; the records spread out in the next shuffle.
+Spark's CSV source assumes one header and one kind of line end, does not number records, and fails the whole job on a
+record with very many fields. So files are read as text, and cut into records and fields by patterns. As with any CSV
+whose fields span lines, a file is read by a single task; the records spread out in the next shuffle.
 """
 
 import posixpath
@@ -12,20 +12,18 @@ from collections.abc import Iterator
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from gistmill.functions.text import lowercase
 
-FIELDS = ("headline", "title", "text")
+ARTICLE_SCHEMA = StructType().add("headline", StringType()).add("title", StringType()).add("text", StringType())
+FIELDS = ARTICLE_SCHEMA.names
 RECORD_KEY = ("file", "record_no")
 
-_RECORD_SCHEMA = "first string, second string, third string, malformed string"
-_RECORD_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
-
 # A field may open with a quoted stretch, which runs to the end of the file if it is never closed.
-_OPENED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPENED}"?)?+[^,\n]*+'
+_QUOTED = r'"((?:[^"]++|"")*+)"?'
+_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
-_CUT_OFF_RECORD = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -37,33 +35,22 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     identity = [name for name in files.columns if name != "content"]
     content = F.replace(F.regexp_replace("content", r"\A\uFEFF", ""), F.lit("\r\n"), F.lit("\n"))
-    standard = F.array(*map(F.lit, FIELDS))
-    names = F.array(*map(lowercase, _values(F.col("header"))))
-    is_named = F.col("header.malformed").isNull() & (F.sort_array(names) == F.sort_array(standard))
-    header_kind = (
-        F.when(F.size("records") == 0, "none")
-        .when(~is_named, "unknown")
-        .when(names == standard, "standard")
-        .otherwise("reordered")
-    )
+    standard, header, fields = F.lit(FIELDS), F.col("header"), F.col("fields")
+    is_named = F.sort_array(header) == F.sort_array(standard)
+    header_kind = F.when(header.isNull(), "none").when(header == standard, "standard").when(is_named, "reordered")
     records = (
         files.withColumn("records", F.regexp_extract_all(content, F.lit(_RECORD), 0))
-        .withColumn("header", _parse(F.get("records", 0)))
-        .withColumns({"header_kind": header_kind, "names": F.when(is_named, names).otherwise(standard)})
+        .withColumn("header", _fields(lowercase(F.get("records", 0))))
+        .withColumn("header_kind", header_kind.otherwise("unknown"))
+        .withColumn("names", F.when(is_named, header).otherwise(standard))
         .select(*identity, "header_kind", "names", F.posexplode_outer("records").alias("record_no", "record"))
-        # As the output of a generator, a record is parsed once, however often later filters look at it.
-        .withColumn("parsed", F.explode(F.array(_parse(F.col("record")))))
-    )
-    accepted = F.coalesce((F.col("record_no") > 0) & F.col("parsed.malformed").isNull(), F.lit(False))
-    by_name = F.map_from_arrays("names", F.array(*_values(F.col("parsed"))))
-    return records.select(
-        *identity,
-        "header_kind",
-        "record_no",
-        accepted.alias("accepted"),
-        "record",
-        *[by_name[name].alias(name) for name in FIELDS],
+        # As the output of a generator, a record is cut up once, however often later filters look at it.
+        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
     )
+    accepted = F.coalesce((F.col("record_no") > 0) & (F.size(fields) == len(FIELDS)), F.lit(False))
+    article = F.struct(*[F.get(fields, F.array_position("names", name) - 1) for name in FIELDS]).cast(ARTICLE_SCHEMA)
+    parsed = records.withColumns({"accepted": accepted, "article": article})
+    return parsed.select(*identity, "header_kind", "record_no", "accepted", "record", "article.*")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -129,10 +116,9 @@ def _parse_texts(texts: DataFrame) -> DataFrame:
     return parse_files(texts.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content")))
 
 
-def _parse(record: Column) -> Column:
-    closed = F.regexp_replace(record, _CUT_OFF_RECORD, '$0"')
-    return F.from_csv(closed, _RECORD_SCHEMA, _RECORD_OPTIONS)
-
+def _fields(record: Column) -> Column:
+    def value(field: Column) -> Column:
+        unquoted = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
-def _values(parsed: Column) -> list[Column]:
-    return [parsed["first"], parsed["second"], parsed["third"]]
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), value)

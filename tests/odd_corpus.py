@@ -29,6 +29,7 @@ TEXTS = [
     "Mr. Abo met Prof. Ilo at 9 a.m. (They left.) “Oil fell.”Water rose.\") Ado.Dr. Who? E.g. oil. No. 5 won.",
     "Oil " + "x" * 3000 + " fell. " + "water " * 3000 + "oil. Water rose.",
     " ".join(f"Item {i % 90} costs {i % 7} in market {i % 13}." for i in range(300)),
+    " ".join(f"Oil price n{i}. U{i} v{i}. Oil w{i} w{i}. Water x{i % 2}." for i in range(6)),
     *[OIL] * 5,
     *[f"{OIL} Serial{i} here." for i in range(6)],
 ]
@@ -51,6 +52,7 @@ CSV_FILES = [
     '"title","text","headline"\nnull,NA,\\N\n"""",""""""," "\nx,y,"',
     "text,text,title\na,b,Oil fell. Cats sleep.\r\n",
     "text,headline,title,more\na,b,c",
+    "headline,,text\n" + "," * 30_000 + '\n\uffff,"\0",c',
 ]
 
 

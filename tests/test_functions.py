@@ -118,6 +118,7 @@ def test_sparse_themes_equal_dense_ones(monkeypatch, shape):
     random = np.random.default_rng(1)
     matrix = random.exponential(size=shape) * (random.random(shape) < 0.02)
     matrix[np.arange(shape[0]), random.integers(shape[1], size=shape[0])] = 1
+    matrix[:6] *= 8
     cells = *np.nonzero(matrix), matrix[matrix > 0]
     dense_values, dense_vectors = latent.leading_eigenpairs(*cells, 0.25)
     monkeypatch.setattr(latent, "MAX_DENSE_CELLS", 0)
