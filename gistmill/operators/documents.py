@@ -12,7 +12,7 @@ from gistmill.settings import DOC_KEY
 
 Splitter = Callable[[Column], Column]
 
-# Up to this many documents, every task sends its first ones to a single task, which keeps the first of those.
+# Up to this many documents, every core sends its first keys to a single task, which keeps the first of those.
 SMALL_LIMIT = 1000
 
 _TIE_BITS = 20
@@ -30,12 +30,22 @@ def with_doc_ids(records: DataFrame, fingerprint: Sequence[Column | str], identi
 
 
 def first_documents(documents: DataFrame, count: int, order: Sequence[str] = DOC_KEY) -> DataFrame:
-    """The first ``count`` documents by ``order``, which must tell all of them apart."""
+    """The first ``count`` documents by ``order``, which must tell all of them apart.
+
+    The last key to keep is found from the key columns alone, so the documents themselves are only filtered.
+    """
+    keys = documents.select(*order)
     if count <= SMALL_LIMIT:
-        return documents.orderBy(*order).limit(count)
-    keys = documents.select(*order, F.lit(0).alias("corpus"))
-    numbered = with_running_count(keys, ["corpus"], order, "place", "n_documents")
-    return documents.join(numbered.where(F.col("place") <= count), list(order), "left_semi").select(documents.columns)
+        kept = keys.coalesce(documents.sparkSession.sparkContext.defaultParallelism).orderBy(*order).limit(count)
+    else:
+        numbered = with_running_count(keys.withColumn("corpus", F.lit(0)), ["corpus"], order, "place", "n_documents")
+        kept = numbered.where(F.col("place") <= count)
+    last = kept.agg(F.max(F.struct(*order))).first()[0]
+    if last is None:
+        return documents.limit(0)
+    # The condition on the first column alone is redundant, but Parquet can skip data by it.
+    bound = F.struct(*[F.lit(last[field.name]).cast(field.dataType).alias(field.name) for field in keys.schema])
+    return documents.where((F.col(order[0]) <= last[0]) & (F.struct(*order) <= bound))
 
 
 def with_lowercase_text(documents: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def transition_weights(edges: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataF
         pairs = _distinct_pairs(small.repartition(*keys, "src"), keys)
         return _as_shares(pairs.withColumn("total", F.sum("weight").over(Window.partitionBy(*keys, "src"))), keys)
 
-    return HotKeys(edges, keys).route(edges, within_tasks, lambda large: _transitions_by_joins(large, keys))
+    hubs = HotKeys(edges, [*keys, "src"])
+    return hubs.route(edges, within_tasks, lambda large: _transitions_by_joins(large, keys))
 
 
 def rank_graphs(

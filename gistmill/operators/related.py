@@ -3,6 +3,7 @@
 Similar documents nearly always have one of their heaviest terms in common. So every document enters the buckets of
 those terms, and each bucket is searched exactly. A large bucket is divided into tiles that run as separate tasks;
 a tile is one matrix product, and puts out only the best few neighbours of each document, never its pairs.
+The arithmetic still grows with the square of a bucket's size: fewer buckets per document trade recall for speed.
 """
 
 import numpy as np
@@ -67,7 +68,7 @@ def _search(vectors: DataFrame, count: int, min_similarity: float) -> DataFrame:
     entries = vectors.withColumn("bucket", F.explode(F.filter(F.slice("term", 1, BUCKETS_PER_DOCUMENT), is_heavy)))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     return (
-        with_tiles(look_up(entries, sizes, ["bucket"], ["doc_id"]), "doc_id", "size")
+        with_tiles(look_up(entries, sizes, ["bucket"], ["doc_id"], demand="size"), "doc_id", "size")
         .repartition(task_count(vectors.sparkSession), "bucket", "tile")
         .groupBy("bucket", "tile")
         .agg(F.collect_list(F.struct("doc_id", "term", "weight")).alias("members"))

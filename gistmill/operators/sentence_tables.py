@@ -41,9 +41,10 @@ def ordered_values(value: str, order: Sequence[str], keep: Column | None = None)
     return F.sort_array(F.collect_list(entry if keep is None else F.when(keep, entry)))["value"]
 
 
-def assembled_summary(keep: Column, order: Sequence[str] = ("text_pos",), separator: str = SEPARATOR) -> Column:
-    """An aggregate: the sentences of the rows where ``keep`` holds, joined in text order; null if there is none."""
-    return F.when(F.bool_or(keep), F.array_join(ordered_values("sentence", order, keep), separator))
+def assembled_summary(keep: Column | None = None, separator: str = SEPARATOR) -> Column:
+    """An aggregate: ranked sentences joined in text order. With ``keep``, only those where it holds, or null."""
+    joined = F.array_join(ordered_values("sentence", ["text_pos"], keep), separator)
+    return joined if keep is None else F.when(F.bool_or(keep), joined)
 
 
 def nest_sentences(sentences: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:

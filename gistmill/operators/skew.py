@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gistmill.workspace import file_size, materialize
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 GROUP_ROW_LIMIT = "spark.gistmill.groupRowLimit"
 BROADCAST_BYTE_LIMIT = "spark.gistmill.broadcastByteLimit"
 DEFAULT_LIMITS = {GROUP_ROW_LIMIT: 500_000, BROADCAST_BYTE_LIMIT: 64 * 1024 * 1024}
@@ -20,6 +21,7 @@ MAX_LISTED_KEYS = 100_000
 SALT = "_salt"
 
 _BYTES_PER_SPLIT = 128 * 1024 * 1024
+_LANES = 512
 
 
 def configured_limit(spark: SparkSession, setting: str) -> int:
@@ -29,7 +31,7 @@ def configured_limit(spark: SparkSession, setting: str) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for when a stage puts out far more than it reads, which adaptive sizing cannot see."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,6 +55,11 @@ def spread_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def with_lanes(rows: DataFrame) -> DataFrame:
+    """Add ``lane``, a key by which to merge large sketches in two steps rather than those of all tasks in one."""
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES)
+
+
 class HotKeys:
     """The keys of a table that exceed the group row limit, found by one pre-aggregated pass over it.
 
@@ -107,19 +114,26 @@ class HotKeys:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    demand: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with few rows per key: by broadcast if it measures small, else by salted shuffle."""
+    """Join ``rows`` to a table with few rows per key: by broadcast if it measures small, else by salted shuffle.
+
+    If the table's column ``demand`` says how many rows have each key, that saves a pass over them.
+    """
     table = materialize(table)
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns)
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= configured_limit(rows.sparkSession, BROADCAST_BYTE_LIMIT):
         return rows.join(F.broadcast(table), list(keys), how)
-    return HotKeys(rows, keys).join(rows, table, spread_by, how)
+    hot = HotKeys(table, keys, F.col(demand)) if demand else HotKeys(rows, keys)
+    return hot.join(rows, table, spread_by, how)
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column) -> DataFrame:
     """Give each row aggregates of its group, as a window would, but for groups of any size."""
     rows = materialize(rows)
     per_group = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from gistmill.functions.batches import batch_function, nest
-from gistmill.operators.skew import HotKeys, look_up, with_group_totals, with_running_count
+from gistmill.operators.skew import HotKeys, look_up, with_group_totals, with_lanes, with_running_count
 
 RESAMPLING_BLOCK = 2000
 SKETCH_POINTS = 500
@@ -41,13 +41,13 @@ def approx_weighted_percentiles(
     Spark's quantile sketch takes no counts. So there is one sketch per binary digit of the counts, and evenly spaced
     points of these are merged. The error in rank is below 0.2 percentage points. Null keys form groups too.
     """
-    counted = rows.select(*keys, value, count.cast("bigint").alias("count"))
+    counted = with_lanes(rows.select(*keys, value, count.cast("bigint").alias("count")))
     digits = counted.withColumn("digit", F.explode(F.sequence(F.lit(0), F.length(F.bin("count")) - 1)))
     grid = F.expr(f"array({', '.join(str((i + 0.5) / SKETCH_POINTS) for i in range(SKETCH_POINTS))})")
     n_values = F.count("*") * F.expr("shiftleft(1L, digit)")
     return (
         digits.where(F.bit_get("count", "digit") == 1)
-        .groupBy(*keys, "digit")
+        .groupBy(*keys, "digit", "lane")
         .agg(n_values.alias("n_values"), F.percentile_approx(value, grid, 4 * SKETCH_POINTS).alias("points"))
         .select(*keys, "n_values", F.posexplode("points").alias("point_no", "point"))
         .groupBy(*keys)

@@ -1,4 +1,4 @@
-"""Other ways to choose a summary. Like ``textrank.summarize``, each keeps the input columns and adds ``summary``."""
+"""Variations on ``textrank.summarize``. Unless it lists its columns, each keeps those of its input."""
 
 import math
 from collections.abc import Sequence
@@ -18,10 +18,35 @@ from gistmill.functions.text import Analyzer, tokens
 from gistmill.operators.documents import sentence_rows, split_documents, with_sentences
 from gistmill.operators.sentence_tables import assembled_summary, long_documents, rank_sentences
 from gistmill.operators.skew import colocate
-from gistmill.operators.textrank import MIN_NODES, document_graphs, with_graphs, with_summaries
+from gistmill.operators.textrank import MIN_NODES, document_graphs, summarize, with_graphs, with_summaries
 from gistmill.operators.tfidf import corpus_weights, same_word, sentence_frequencies, sentence_weights
 from gistmill.settings import DEFAULT_SETTINGS, DOC_KEY, RankSettings
-from gistmill.workspace import store
+from gistmill.workspace import materialize, store
+
+
+def summarize_any_length(
+    documents: DataFrame, analyzer: Analyzer, settings: RankSettings = DEFAULT_SETTINGS, keys: Sequence[str] = DOC_KEY
+) -> DataFrame:
+    """The summaries of ``textrank.summarize``, for corpora in which a single text may be too much for a task.
+
+    A pass over the lengths finds such texts, and their sentences are ranked by joins across the cluster.
+    Replaces ``text`` by ``n_sentences``, ``n_nodes`` and ``summary``.
+    """
+    long = long_documents(documents, keys, "text")
+    kept = documents.drop("text").columns
+
+    def within_tasks(short: DataFrame) -> DataFrame:
+        summaries = summarize(short, analyzer, settings, keys)
+        return summaries.select(*kept, F.size("sentences").alias("n_sentences"), "n_nodes", "summary")
+
+    def by_joins(texts: DataFrame) -> DataFrame:
+        sentences = materialize(sentence_rows(with_sentences(texts), keys).drop("n_sentences"))
+        ranked = rank_sentences(sentences, analyzer, settings, keys, ["sent_pos"], long)
+        counts = [F.max(name).cast("int").alias(name) for name in ("n_sentences", "n_nodes")]
+        summaries = ranked.where("chosen").groupBy(*keys).agg(*counts, assembled_summary().alias("summary"))
+        return texts.select(kept).join(summaries, list(keys))
+
+    return long.route(documents, within_tasks, by_joins)
 
 
 def summarize_toward(
@@ -127,7 +152,7 @@ def summarize_stories(
     summaries = (
         ranked.where((F.col("n_nodes") >= MIN_NODES) & (F.col("rank_pos") <= n_sentences))
         .groupBy("story_id", "n_nodes")
-        .agg(assembled_summary(F.lit(True)).alias("summary"))
+        .agg(assembled_summary().alias("summary"))
     )
     sizes = articles.groupBy("story_id").agg(F.count("*").alias("n_articles"))
     return summaries.join(sizes, story).select("story_id", "n_articles", F.col("n_nodes").cast("int"), "summary")

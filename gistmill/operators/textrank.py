@@ -2,7 +2,8 @@
 
 The whole job takes one scan and one shuffle. Spark counts and weights the terms by grouping; each document's
 weights are then packed beside its text, where the rank updates run. Work and memory per document are linear in the
-size of the row it came in. For documents spread over many rows, of any number, see ``sentence_tables``.
+size of the row it came in. For book-length rows see ``summarizers.summarize_any_length``, and for documents
+that stand in any number of rows, ``sentence_tables``.
 """
 
 from collections.abc import Sequence

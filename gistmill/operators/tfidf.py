@@ -54,8 +54,13 @@ def sentence_weights(documents: DataFrame, analyzer: Analyzer, keys: Sequence[st
 
 def corpus_weights(frequencies: DataFrame, n_documents: int, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """Weight terms by their rarity in the whole corpus: here ``df`` counts the documents that hold the term."""
-    vocabulary = frequencies.select(*keys, "word").distinct().groupBy("word").agg(F.count("*").alias("df"))
-    counted = look_up(frequencies, vocabulary, ["word"], spread_by=keys)
+    vocabulary = (
+        frequencies.groupBy(*keys, "word")
+        .agg(F.count("*").alias("n_rows"))
+        .groupBy("word")
+        .agg(F.count("*").alias("df"), F.sum("n_rows").alias("n_rows"))
+    )
+    counted = look_up(frequencies, vocabulary, ["word"], spread_by=keys, demand="n_rows").drop("n_rows")
     return with_tfidf(counted.withColumn("n_documents", F.lit(n_documents).cast("bigint")), "n_documents")
 
 

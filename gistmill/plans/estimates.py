@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gistmill.operators.documents import split_documents
 from gistmill.operators.related import related_documents
 from gistmill.operators.similarity import distinct_cosine_pairs, distinct_sentences, strong_pairs
-from gistmill.operators.skew import spread_out
+from gistmill.operators.skew import spread_out, with_lanes
 from gistmill.operators.statistics import approx_weighted_percentiles
 from gistmill.operators.textrank import summarize
 from gistmill.operators.tfidf import sentence_weights, term_occurrences
@@ -26,9 +26,9 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = corpus.articles("outlet")
 
     def estimate(texts: DataFrame, column: str) -> DataFrame:
-        terms = term_occurrences(texts.select("outlet", column), corpus.analyzer, column)
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg("word", _SKETCH_BITS))
-        return terms.groupBy("outlet").agg(distinct.alias(f"{column}_terms"))
+        terms = with_lanes(term_occurrences(texts.select("outlet", column), corpus.analyzer, column))
+        sketches = terms.groupBy("outlet", "lane").agg(F.hll_sketch_agg("word", _SKETCH_BITS).alias("sketch"))
+        return sketches.groupBy("outlet").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"{column}_terms"))
 
     # A union rather than joins, which would not match the null outlet.
     figures = (
@@ -57,11 +57,17 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, min_share: float =
     """The terms that make up about ``min_share`` or more of all summaries, counted in one pass in fixed memory."""
     corpus = Corpus(spark, data_dir)
     summaries = summarize(corpus.articles(), corpus.analyzer).select("summary")
-    terms = term_occurrences(summaries, corpus.analyzer, "summary")
-    leaders = F.call_function("approx_top_k", F.col("word"), F.lit(int(1 / min_share) + 1), F.lit(_TRACKED_TERMS))
+    sketch = F.call_function("approx_top_k_accumulate", "word", F.lit(_TRACKED_TERMS))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_TERMS))
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(1 / min_share) + 1))
     return (
-        terms.agg(leaders.alias("leaders"), F.count("*").alias("total_terms"))
-        .select(F.inline("leaders").alias("word", "n_occurrences"), "total_terms")
+        with_lanes(term_occurrences(summaries, corpus.analyzer, "summary"))
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_terms"))
+        # Without a grouping key, Spark fails on a partition that has no sketch to merge.
+        .groupBy(F.lit("corpus"))
+        .agg(merged.alias("sketch"), F.sum("n_terms").alias("total_terms"))
+        .select(F.inline(leaders).alias("word", "n_occurrences"), "total_terms")
         .where(F.col("n_occurrences") >= min_share * F.col("total_terms"))
     )
 

@@ -63,7 +63,8 @@ def stream_reference_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(job_type: type[StreamJob], corpus: Corpus, *feeds: Iterable[DataFrame]) -> DataFrame:
-    job = job_type(corpus.spark, scratch_folder(corpus.spark, "stream"), corpus.analyzer)
+    cores = corpus.spark.sparkContext.defaultParallelism
+    job = job_type(corpus.spark, scratch_folder(corpus.spark, "stream"), corpus.analyzer, partitions=cores)
     for streams in zip(*feeds):
         job.catch_up(*streams)
     return job.result()

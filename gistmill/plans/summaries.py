@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.functions.boundaries import news_sentences
+from gistmill.functions.ranking import summary_size
 from gistmill.functions.text import MultilingualAnalyzer, lowercase
 from gistmill.jobs.monthly import MonthlySummaries
 from gistmill.jobs.summary_table import SummaryTable
@@ -18,33 +19,28 @@ from gistmill.sources.tables import write_table
 from gistmill.workspace import scratch_folder
 
 
-def article_summaries(spark: SparkSession, data_dir: str, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Every article's most central sentences beside its headline, as a lazy plan that stores nothing."""
-    corpus = Corpus(spark, data_dir)
-    return summarize(corpus.articles("headline"), corpus.analyzer, settings).select("doc_id", "summary", "headline")
-
-
 def summarize_articles(
     spark: SparkSession, data_dir: str, iterations: int = 10, reset_probability: float = 0.15, output: str | None = None
 ) -> DataFrame:
     """Summarize the whole archive, write the summaries as a table and return that table."""
-    summaries = article_summaries(spark, data_dir, RankSettings(iterations, reset_probability))
-    return write_table(summaries, output or scratch_folder(spark, "summaries"))
+    corpus, settings = Corpus(spark, data_dir), RankSettings(iterations, reset_probability)
+    summaries = summarizers.summarize_any_length(corpus.articles("headline"), corpus.analyzer, settings)
+    return write_table(summaries.select("doc_id", "summary", "headline"), output or scratch_folder(spark, "summaries"))
 
 
 def summarize_documents(spark: SparkSession, data_dir: str, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Summarize the general documents, however long and repetitive, with the counts behind each summary."""
     corpus = Corpus(spark, data_dir)
-    return summarize(corpus.documents(), corpus.analyzer, settings).select(
-        "doc_id", F.size("sentences").alias("n_sentences"), "n_nodes", F.size("chosen").alias("n_chosen"), "summary"
-    )
+    summaries = summarizers.summarize_any_length(corpus.documents(), corpus.analyzer, settings)
+    n_chosen = summary_size(F.col("n_nodes")).cast("int")
+    return summaries.select("doc_id", "n_sentences", "n_nodes", n_chosen.alias("n_chosen"), "summary")
 
 
 def summarize_live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of each live report: its chosen sentences, lowercased and joined in text order."""
     corpus = Corpus(spark, data_dir)
     chosen = rank_feed(corpus.table("live_sentences"), corpus.analyzer).where("chosen")
-    return chosen.groupBy("doc_id").agg(lowercase(assembled_summary(F.col("chosen"))).alias("summary"))
+    return chosen.groupBy("doc_id").agg(lowercase(assembled_summary()).alias("summary"))
 
 
 def summarize_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gistmill.functions.text import Analyzer
+from gistmill.operators.skew import SHUFFLE_PARTITIONS
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
 
 
@@ -14,15 +15,26 @@ class StreamJob(ABC):
 
     After a failure Spark delivers the last batch again under the same number, and a table that has that step
     already ignores it.
+
+    ``partitions`` replaces the session's number of shuffle partitions for this job. Spark fixes that number at a
+    stream's first start and never merges the partitions of its state, so about one per core is right.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, analyzer: Analyzer, settings: RankSettings = DEFAULT_SETTINGS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        analyzer: Analyzer,
+        settings: RankSettings = DEFAULT_SETTINGS,
+        partitions: int | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.analyzer = analyzer
         self.settings = settings
+        self.partitions = partitions
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps. By default, its single input."""
@@ -41,7 +53,13 @@ class StreamJob(ABC):
         """Start or resume. ``trigger`` is as for ``DataStreamWriter.trigger``; by default batches follow at once."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        # A stream copies the session's settings as it starts.
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Resume, work through what has arrived since the last run, and stop."""

@@ -10,6 +10,7 @@ from gistmill.plans import estimates
 from gistmill.plans.quality import review_sample
 from gistmill.plans.systems import score_summary_pairs, system_score_intervals
 from tests.brute_force import recall
+from tests.odd_corpus import write_empty
 from tests.support import assert_same_rows, rows_of
 
 
@@ -40,7 +41,8 @@ def test_similarity_quantiles(spark, sample):
         assert 100 * np.mean(exact < estimate - 1e-9) <= percent + 0.5
 
 
-def test_frequent_terms(spark, sample):
+def test_frequent_terms(spark, sample, configure):
+    configure({"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     counts = Counter(term for _, document in sample.summarized for term in sample.terms(document.summary()))
     found, total = rows_of(estimates.approx_frequent_terms(spark, sample.folder)), counts.total()
     assert {word for word, _, _ in found} >= {word for word, count in counts.items() if count >= 0.002 * total}
@@ -50,6 +52,10 @@ def test_frequent_terms(spark, sample):
         assert abs(estimate - counts[word]) <= 0.0005 * total
 
 
+def test_an_empty_corpus_has_no_frequent_terms(spark, corpus_dir, tmp_path):
+    assert estimates.approx_frequent_terms(spark, write_empty(tmp_path, corpus_dir)).collect() == []
+
+
 def test_strong_edges_are_all_found(spark, model):
     expected = []
     for row in model.table("documents"):

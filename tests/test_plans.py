@@ -30,7 +30,7 @@ def count(plan, operator):
     [
         ("sentence_terms", 0, 0),
         ("collect_sentences", 1, 0),
-        ("article_summaries", 1, 1),
+        ("summarize_documents", 1, 1),
         ("headline_recall", 1, 1),
         ("top_sentences", 1, 1),
         ("one_update_comparison", 1, 1),

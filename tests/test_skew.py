@@ -18,6 +18,7 @@ ROUTED_QUERIES = {
     "score_rating_correlation": 5,
     "sentence_groups": 40,
     "stream_live_session_summaries": 400,
+    "summarize_articles": 2,
     "summarize_corpus_idf": 100,
     "summarize_stories": 1000,
     "system_leaderboard": 8,
