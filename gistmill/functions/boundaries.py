@@ -33,74 +33,11 @@ def news_sentences(text: Column | str, abbreviations: Iterable[str]) -> Column:
     A sentence ends at a line break, or at an end mark and its closing quotes or brackets if a blank or a
     capitalized word follows. The full stop of one of the ``abbreviations``, given in lower case, ends nothing.
     """
-    known = _alternatives(entry for entry in abbreviations if re.fullmatch(r"[a-z.]*\.", entry))
-    ending = rf"[.!?](?<!(?<![A-Za-z.])(?i:{known}))[\"”’)]*+(?=[ \t]|[A-Z][a-z])"
+    known = any_word_of(entry for entry in abbreviations if re.fullmatch(r"[a-z.]*\.", entry))
+    ending = rf"[.!?](?<!(?<![A-Za-z.]){known})[\"”’)]*+(?=[ \t]|[A-Z][a-z])"
     return trimmed_lines(F.regexp_replace(text, ending, "$0\n"))
 
 
-def _alternatives(words: Iterable[str]) -> str:
-    """A pattern for any one of ``words``; with none, it never matches."""
-    return "|".join(map(re.escape, sorted(set(words)))) or "(?!)"
-
-
-# English abbreviations that lead into what follows and so never end a sentence.
-LEADING_ABBREVIATIONS = (
-    "adm approx capt cf col dr e.g gen gov hon i.e lt maj messrs mr mrs ms mt pres prof rep rev sen sgt st viz vs"
-).split()
-
-# Abbreviations that lead into a number, as in "no. 5" or "Jan. 20".
-NUMBER_ABBREVIATIONS = (
-    "art ch eq fig no nos para pp sec tel vol jan feb mar apr jun jul aug sep sept oct nov dec"
-).split()
-
-# Abbreviations that can stand anywhere, and end a sentence only before a capital letter.
-FREE_ABBREVIATIONS = (
-    "al assn ave blvd bros co corp dept etc inc jr ltd ph.d rd sr univ jan feb apr aug sep sept oct nov dec"
-).split()
-
-_SPACE = r"[\t\p{Zs}]"
-_CLOSERS = r"[\"'”’»)\]]*+"
-_OPENERS = r"[\"'“‘«„(\[¿¡]*+"
-
-
-def grammar_sentences(text: Column | str) -> Column:
-    """Sentences by the conventions of written English, in their own case.
-
-    * Abbreviations, initials, decimals, web addresses and the numbers of list items do not end a sentence.
-    * An ellipsis ends one only before a capital letter.
-    * Closing quotes and brackets stay with their sentence, as does the rest of ``"Why?" she asked.``
-    * A short quotation or aside stays whole, even if it holds several sentences.
-    * Items of a list that runs on in one line become sentences, as do sentences with no space between them.
-    """
-
-    def not_after(pattern: str) -> str:
-        return rf"(?<!(?<![\p{{L}}\d.'’])(?:{pattern})\.)"
-
-    def any_of(words: list[str]) -> str:
-        return f"(?i:{_alternatives(words)})"
-
-    not_number_word = not_after(any_of(NUMBER_ABBREVIATIONS))
-    item_label = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})"
-    not_item_number = rf"(?<!(?:^{_SPACE}{{0,8}}|[.!?:;]{not_number_word}{_SPACE}{{1,4}}){item_label}\.)"
-    end_mark = rf"[.!?…](?![.!?…]){not_after(any_of(LEADING_ABBREVIATIONS))}{not_item_number}"
-    not_initial = not_after(r"(?:\p{Lu}\.){0,4}\p{Lu}")
-    not_abbreviation = not_after(rf"{any_of(FREE_ABBREVIATIONS)}|(?:\p{{L}}\.){{1,4}}\p{{L}}")
-    not_ellipsis = r"(?<!\.\.|…|\. \.)"
-
-    continuations = [
-        rf"{not_initial}{_CLOSERS}(?={_SPACE}++{_OPENERS}[\p{{Lu}}\p{{Lo}}]){_SPACE}++",
-        rf"{not_initial}{_CLOSERS}(?=[“(]?\p{{Lu}}\p{{Ll}}(?!\p{{L}}*+[@/]))",
-        rf"{not_initial}{not_abbreviation}{not_ellipsis}{_SPACE}++(?={_OPENERS}\p{{Ll}})",
-        rf"{not_abbreviation}{not_ellipsis}{not_number_word}{_CLOSERS}{_SPACE}++(?={_OPENERS}[^\p{{L}}.,;:])",
-    ]
-    endings = [
-        rf"{end_mark}(?:{'|'.join(continuations)})",
-        r"[。！？]++[”」』）]*+",
-        rf"[:;](?={_SPACE}++\(?{item_label}[.)]{_SPACE})",
-        rf"(?<={_SPACE})(?=[•▪‣])",
-    ]
-    stays_open = r"[^\r\n“”]{0,200}+”|[^\r\n«»]{0,200}+»|[^\r\n()]{0,200}+(?<![ \t]\w{1,2})\)"
-    stays_open_straight = r"[^\r\n\"]{1,200}+(?<=[.!?,])\"(?!\w)"
-    # The opening lookahead dismisses most characters with one test instead of one per kind of ending.
-    boundary = rf"(?m)(?![a-z ])(?:{'|'.join(endings)})(?!{stays_open}|{stays_open_straight})"
-    return trimmed_lines(F.regexp_replace(text, boundary, "$0\n"))
+def any_word_of(words: Iterable[str]) -> str:
+    """A pattern for any one of ``words`` in any case; with none, it never matches."""
+    return f"(?i:{'|'.join(map(re.escape, sorted(set(words)))) or '(?!)'})"

@@ -1,16 +1,11 @@
 """Scoring summaries against headlines, human-written summaries and human verdicts."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions.ranking import settled
-from gistmill.functions.scores import IDF_IN_BOTH, IDF_IN_ONE, recall_tokens, text_similarity
+from gistmill.functions.scores import recall_tokens, text_similarity
 from gistmill.functions.text import Analyzer
-from gistmill.operators.documents import sentence_rows, split_documents
 from gistmill.operators.skew import HotKeys
-from gistmill.operators.tfidf import term_frequencies
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
@@ -63,56 +58,11 @@ def editor_verdicts(picks: DataFrame) -> DataFrame:
 def score_against(summaries: DataFrame, references: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Score each ``doc_id, summary`` against every distinct ``doc_id, true_summary`` of the same document."""
     references = references.select("doc_id", "true_summary").dropna()
-    matched = HotKeys(references, ["doc_id"]).join(
-        references.distinct(), summaries.select("doc_id", "summary"), spread_by=["true_summary"]
-    )
+    busy = HotKeys(references, ["doc_id"], size=F.octet_length("true_summary"))
+    matched = busy.join(references.distinct(), summaries.select("doc_id", "summary"), spread_by=["true_summary"])
     scored = matched.select("doc_id", text_similarity("summary", "true_summary", analyzer).alias("similarity"))
     return scored.groupBy("doc_id").agg(
         F.count("*").alias("n_references"),
         F.avg("similarity").alias("mean_similarity"),
         F.max("similarity").alias("best_similarity"),
     )
-
-
-def align_sentences(pairs: DataFrame, articles: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """For each sentence of a pair's ``true_summary``, the most similar sentence of its article.
-
-    Gives ``pair_id, ref_pos, sent_pos, similarity``, the last two null if no sentence shares a term. Pairs whose
-    article is unknown are left out. Only sentences that share a term ever meet, by a join on that term.
-    """
-    pairs = pairs.where(F.col("doc_id").isNotNull()).select("pair_id", "doc_id", F.col("true_summary").alias("text"))
-    busy = HotKeys(pairs, ["doc_id"], size=F.octet_length("text"))
-    known = busy.join(pairs.distinct(), articles.select("doc_id"), spread_by=["pair_id"])
-    wanted = sentence_rows(split_documents(known, ["pair_id"]), ["pair_id", "doc_id"]).select(
-        "pair_id", "doc_id", F.col("sent_pos").alias("ref_pos"), "sentence"
-    )
-    cited = articles.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id")
-    # Of equal sentences only the first can win.
-    equal_sentences = sentence_rows(split_documents(cited)).groupBy("doc_id", "sentence")
-    offered = equal_sentences.agg(F.min("sent_pos").alias("sent_pos"))
-
-    def counts(sentences: DataFrame, sentence_key: Sequence[str], side: str) -> DataFrame:
-        squares = F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(*sentence_key))
-        frequencies = term_frequencies(sentences, analyzer).withColumn(f"{side}_squares", squares)
-        return frequencies.withColumnRenamed("tf", side)
-
-    def squared_length(side: str) -> Column:
-        """In units of the idf of a shared term, which is smaller than that of a term in one sentence only."""
-        shared = F.sum(F.col(side) * F.col(side))
-        return shared + (IDF_IN_ONE / IDF_IN_BOTH) ** 2 * (F.max(f"{side}_squares") - shared)
-
-    meetings = busy.join(
-        counts(wanted, ["pair_id", "ref_pos"], "a"),
-        counts(offered, ["doc_id", "sent_pos"], "b").hint("shuffle_hash"),
-        spread_by=["pair_id"],
-        also_on=["word"],
-    )
-    cosine = F.sum(F.col("a") * F.col("b")) / F.sqrt(squared_length("a") * squared_length("b"))
-    best = (
-        meetings.groupBy("pair_id", "ref_pos", "sent_pos")
-        .agg(F.least(cosine, F.lit(1.0)).alias("similarity"))
-        .groupBy("pair_id", "ref_pos")
-        .agg(F.min(F.struct(-settled("similarity"), "sent_pos", "similarity")).alias("best"))
-    )
-    aligned = wanted.join(best.hint("merge"), ["pair_id", "ref_pos"], "left")
-    return aligned.select("pair_id", "ref_pos", "best.sent_pos", "best.similarity")

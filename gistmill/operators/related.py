@@ -16,7 +16,7 @@ from gistmill.functions.batches import batch_function, flat, lengths, nest, owne
 from gistmill.functions.ranking import settled, settled_values
 from gistmill.functions.text import Analyzer
 from gistmill.operators.similarity import with_tiles
-from gistmill.operators.skew import first_per_group, look_up, task_count
+from gistmill.operators.skew import first_per_group, look_up
 from gistmill.operators.tfidf import document_weights
 from gistmill.workspace import materialize
 
@@ -69,7 +69,7 @@ def _search(vectors: DataFrame, count: int, min_similarity: float) -> DataFrame:
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     return (
         with_tiles(look_up(entries, sizes, ["bucket"], ["doc_id"], demand="size"), "doc_id", "size")
-        .repartition(task_count(vectors.sparkSession), "bucket", "tile")
+        .repartition("bucket", "tile")
         .groupBy("bucket", "tile")
         .agg(F.collect_list(F.struct("doc_id", "term", "weight")).alias("members"))
         .select(batch_function(tile_neighbours, ArrayType(neighbour))("members").alias("found"))

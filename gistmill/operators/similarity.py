@@ -13,7 +13,6 @@ from gistmill.functions.arrays import sparse_dot
 from gistmill.functions.ranking import settled
 from gistmill.functions.text import Analyzer
 from gistmill.operators.documents import sentence_rows
-from gistmill.operators.skew import task_count
 from gistmill.operators.tfidf import same_word, term_frequencies, with_tfidf, with_unit_weights
 from gistmill.settings import DOC_KEY
 from gistmill.workspace import materialize
@@ -82,19 +81,23 @@ def strong_pairs(weights: DataFrame, threshold: float, keys: Sequence[str] = DOC
     """
     node, bound = "sent_pos", threshold - _SLACK
     common_first = Window.partitionBy(*keys, node).orderBy(F.desc("df"), "word")
-    squares = F.sum(F.col("tf_idf") * F.col("tf_idf"))
-    length = F.sqrt(squares.over(common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    reach = F.sqrt(squares.over(common_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))) / length
+    whole = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    square, is_shared = F.col("tf_idf") * F.col("tf_idf"), F.col("df") > 1
+    length = F.sqrt(F.sum(square).over(whole))
+    measures = {
+        "weight": F.col("tf_idf") / length,
+        "reach": F.sqrt(F.sum(square).over(common_first)) / length,
+        "shared_reach": F.sqrt(F.sum(F.when(is_shared, square)).over(whole)) / length,
+    }
     vectors = materialize(
-        weights.withColumns({"weight": F.col("tf_idf") / length, "reach": reach})
-        .where(F.col("df") > 1)
+        weights.withColumns(measures)
+        .where(is_shared & (F.col("shared_reach") >= bound))
         .groupBy(*keys, node)
         .agg(
             F.max("n_sentences").alias("n_sentences"),
             F.map_from_arrays(F.collect_list("word"), F.collect_list("weight")).alias("vector"),
             F.collect_list(F.when(F.col("reach") >= bound, F.struct("word", "reach"))).alias("rare"),
         )
-        .where(F.size("rare") > 0)
     )
     candidates = (
         _meetings(vectors.select(*keys, node, "n_sentences", F.inline("rare")), keys, node, "reach")
@@ -126,10 +129,12 @@ def _meetings(cells: DataFrame, keys: Sequence[str], node: str, value: str) -> D
 
     All meetings of two sentences happen in one tile, so they can be summed without a further shuffle.
     """
+    # Adaptive execution sizes tasks by what they read, and would crowd the far larger output into too few.
+    n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiled = (
         with_tiles(cells, node, "n_sentences")
         .select(*keys, "tile", "word", F.struct(F.col(node).alias("node"), "block", "partner", value).alias("holder"))
-        .repartition(task_count(cells.sparkSession), *keys, "tile")
+        .repartition(n_tasks, *keys, "tile")
     )
     postings = tiled.groupBy(*keys, "tile", "word").agg(F.collect_list("holder").alias("holders"))
     return (

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from gistmill.workspace import file_size, materialize
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 GROUP_ROW_LIMIT = "spark.gistmill.groupRowLimit"
 BROADCAST_BYTE_LIMIT = "spark.gistmill.broadcastByteLimit"
 DEFAULT_LIMITS = {GROUP_ROW_LIMIT: 500_000, BROADCAST_BYTE_LIMIT: 64 * 1024 * 1024}
@@ -29,11 +28,6 @@ def configured_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for when a stage puts out far more than it reads, which adaptive sizing cannot see."""
-    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-
-
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` once, for all later groupings, windows and joins on them.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import array_sum
-from gistmill.functions.boundaries import grammar_sentences, news_sentences, plain_sentences
+from gistmill.functions.boundaries import news_sentences, plain_sentences
+from gistmill.functions.grammar import grammar_sentences
 from gistmill.functions.ranking import summary_size
 from gistmill.functions.text import tokens
 from gistmill.operators.documents import (

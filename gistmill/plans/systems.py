@@ -7,7 +7,8 @@ from gistmill.functions.ranking import settled
 from gistmill.functions.scores import clipped_overlap, common_subsequence_length, overlap_measures, words_or_none
 from gistmill.functions.text import ngrams
 from gistmill.operators import statistics
-from gistmill.operators.evaluation import align_sentences, distinct_pairs, mean_ratings, with_pair_similarity
+from gistmill.operators.alignment import align_sentences
+from gistmill.operators.evaluation import distinct_pairs, mean_ratings, with_pair_similarity
 from gistmill.operators.skew import first_per_group, spread_out
 from gistmill.sources.corpus import Corpus
 from gistmill.workspace import materialize

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gistmill.functions import latent
-from gistmill.functions.boundaries import grammar_sentences, news_sentences, plain_sentences
+from gistmill.functions.boundaries import news_sentences, plain_sentences
+from gistmill.functions.grammar import grammar_sentences
 from gistmill.functions.scores import headline_recall, text_similarity
 from gistmill.functions.text import Analyzer, lowercase, ngrams
 from gistmill.plans.sentences import split_sentences_by_grammar

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gistmill.operators import documents, skew
+from gistmill.operators import documents, similarity, skew
+from gistmill.operators.tfidf import sentence_weights, with_unit_weights
 from tests.queries import assert_matches_sql
-from tests.support import assert_same_rows, physical_plan
+from tests.support import articles, assert_same_rows, physical_plan
 
 # For each query, a group row limit under which the test corpus has both hot and ordinary keys.
 ROUTED_QUERIES = {
@@ -80,3 +81,12 @@ def test_running_count_numbers_groups_that_span_ranges(lopsided, configure):
 def test_first_documents_for_small_and_large_limits(spark, count):
     table = spark.range(3000).select(F.lit("x").alias("text"), (F.col("id") * 7 % 3000).alias("doc_id"))
     assert_same_rows(documents.first_documents(table, count), [("x", i) for i in range(min(count, 3000))])
+
+
+def test_the_pairs_of_a_long_document_are_spread_over_tasks(spark, analyzer):
+    size = 5 * similarity.TILE_SIDE
+    weights = sentence_weights(documents.split_documents(articles(spark, "Oil fell. " * size)), analyzer)
+    pairs = similarity.cosine_pairs(with_unit_weights(weights, ["doc_id", "sent_pos"]))
+    loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == size * (size - 1) // 2
+    assert max(loads) < sum(loads) / 2
