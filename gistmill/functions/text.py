@@ -37,7 +37,8 @@ def ngrams(words: Column, n: int) -> Column:
 class Analyzer:
     """Decides what the terms of a text are: its tokens, less the stop words.
 
-    ``context`` names the columns that the decision reads beside the token. Operators carry them along.
+    ``context`` names the columns of a document that the decision reads beside the token. ``summarize``,
+    ``summarize_any_length`` and ``rank_sentences`` carry them along.
     """
 
     context: tuple[str, ...] = ()

@@ -23,7 +23,8 @@ class Links:
     """A stored table of ``keys, src, dst, weight``, with the links of hub nodes salted across tasks."""
 
     def __init__(self, links: DataFrame, keys: Sequence[str]):
-        stored = materialize(links.select(*keys, F.col("src").alias("node"), "dst", "weight"))
+        carrying = links.where(F.col("weight") != 0)
+        stored = materialize(carrying.select(*keys, F.col("src").alias("node"), "dst", "weight"))
         self.keys = list(keys)
         self._hubs = HotKeys(stored, [*keys, "node"])
         self._salted = self._hubs.scatter(stored, spread_by=["dst"])

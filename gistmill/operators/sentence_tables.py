@@ -68,7 +68,8 @@ def unit_weights(
         counted = with_group_totals(rows.distinct(), keys, [node], n_sentences=F.count("*"))
         return _unit_weights_by_joins(counted, analyzer, keys, node)
 
-    return long_documents(sentences, keys).route(sentences.select(*keys, node, "sentence"), within_tasks, by_joins)
+    texts = sentences.select(*keys, node, "sentence", *analyzer.context)
+    return long_documents(texts, keys).route(texts, within_tasks, by_joins)
 
 
 def rank_sentences(
@@ -108,7 +109,7 @@ def _rank_within_tasks(
     others = [name for name in sentences.columns if name not in (*keys, *order)]
     documents = (
         colocate(sentences, keys)
-        .groupBy(*keys)
+        .groupBy(*keys, *analyzer.context)
         .agg(F.sort_array(F.collect_set(F.struct(*order, *others))).alias("members"))
         .withColumn("sentences", F.col("members.sentence"))
     )
@@ -140,7 +141,8 @@ def _rank_within_tasks(
 
 
 def _unit_weights_by_joins(sentences: DataFrame, analyzer: Analyzer, keys: Sequence[str], node: str) -> DataFrame:
-    frequencies = term_frequencies(sentences.select(*keys, node, "n_sentences", "sentence"), analyzer)
+    texts = sentences.select(*keys, node, "n_sentences", "sentence", *analyzer.context)
+    frequencies = term_frequencies(texts, analyzer)
     counted = with_group_totals(frequencies, [*keys, "word"], [node], df=F.count("*"))
     return with_unit_weights(with_tfidf(counted), [*keys, node])
 

@@ -40,7 +40,7 @@ def summarize_any_length(
         return summaries.select(*kept, F.size("sentences").alias("n_sentences"), "n_nodes", "summary")
 
     def by_joins(texts: DataFrame) -> DataFrame:
-        sentences = materialize(sentence_rows(with_sentences(texts), keys).drop("n_sentences"))
+        sentences = materialize(sentence_rows(with_sentences(texts), [*keys, *analyzer.context]).drop("n_sentences"))
         ranked = rank_sentences(sentences, analyzer, settings, keys, ["sent_pos"], long)
         counts = [F.max(name).cast("int").alias(name) for name in ("n_sentences", "n_nodes")]
         summaries = ranked.where("chosen").groupBy(*keys).agg(*counts, assembled_summary().alias("summary"))

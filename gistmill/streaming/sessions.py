@@ -39,10 +39,9 @@ class SessionSummaries(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         self.sentences.append(step, batch)
         touched = self.sentences.history_of(batch, "doc_id")
-        known = materialize(
-            touched.groupBy(*touched.drop(STEP).columns, F.window("posted_at", self.gap)["start"].alias("slot"))
-            .agg((F.min(STEP) == step).alias("is_new"))
-        )
+        slot = F.window("posted_at", self.gap)["start"]
+        deliveries = touched.groupBy(*touched.drop(STEP).columns, slot.alias("slot"))
+        known = materialize(deliveries.agg((F.min(STEP) == step).alias("is_new")))
         slots = materialize(self._slots(known))
         changed = look_up(known, slots.where("changed").select(*SESSION_KEY, "slot"), ["doc_id", "slot"], ["sent_id"])
         ranked = rank_sentences(changed, self.analyzer, self.settings, SESSION_KEY)

@@ -5,11 +5,12 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gistmill.functions.text import MultilingualAnalyzer
 from gistmill.operators.components import connected_groups
 from gistmill.operators.graphs import converged_ranks
 from gistmill.operators.sentence_tables import rank_sentences
 from gistmill.operators.skew import GROUP_ROW_LIMIT
-from gistmill.operators.summarizers import summarize_repeatedly
+from gistmill.operators.summarizers import summarize_any_length, summarize_repeatedly
 from gistmill.operators.textrank import ranked_sentences, summarize
 from gistmill.settings import RankSettings
 from tests.brute_force import Document, split_plain
@@ -88,6 +89,14 @@ def test_both_routes_give_a_sentence_table_the_same_ranks(spark, analyzer, confi
     assert_same_rows(rank_sentences(table, analyzer, RankSettings(2, 0.3)), gathered, tolerance=1e-12)
 
 
+def test_a_long_text_keeps_the_stop_list_of_its_language(spark, configure):
+    configure({GROUP_ROW_LIMIT: 1})
+    text = "Die Größe zählt. Die. Größe wächst."
+    texts = spark.createDataFrame([(1, "de", text), (2, "en", text)], "doc_id bigint, lang string, text string")
+    summaries = summarize_any_length(texts, MultilingualAnalyzer({"de": ["die"]}), RankSettings(iterations=0))
+    assert_same_rows(summaries.select("lang", "n_nodes"), [("de", 2), ("en", 3)])
+
+
 def test_a_star_spread_over_tasks_settles_at_its_exact_limit(spark, configure):
     configure({GROUP_ROW_LIMIT: 100})
     spokes = [(1, *ends, 1.0) for leaf in range(1, 301) for ends in ((0, leaf), (leaf, 0))]
