@@ -40,6 +40,25 @@ def connected_groups(edges: DataFrame, min_weight: float, keys: Sequence[str] =
     return HotKeys(edges, keys).route(edges, within_tasks, by_contraction)
 
 
+def component_ids(links: DataFrame) -> DataFrame:
+    """``node, component_id`` for the ends of the ``src, dst`` links of one graph: the smallest id each can reach."""
+    edges = links.select(F.lit(0).alias("graph"), "src", "dst", F.lit(1.0).alias("weight"))
+    return connected_groups(edges, 1.0, ["graph"]).select("node", F.col("group_id").alias("component_id"))
+
+
+def smallest_roots(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbered nodes in a task, the smallest one that the links connect it to.
+
+    Hangs the larger root of every link under the smaller and flattens the trees, until no link joins two trees.
+    """
+    root = np.arange(size)
+    while not np.array_equal(left := root[src], right := root[dst]):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+    return root
+
+
 def _groups_within_tasks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     id_type = links.schema["src"].dataType
     members = batch_function(_smallest_connected, node_list(id_type, group_id=id_type, group_size=LongType()))
@@ -47,13 +66,8 @@ def _groups_within_tasks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _smallest_connected(sources: pa.Array, targets: pa.Array) -> pa.Array:
-    """Hang the larger root of every link under the smaller and flatten the trees, until no link joins two trees."""
     batch = EdgeBatch(sources, targets)
-    root = np.arange(len(batch.ids))
-    while not np.array_equal(left := root[batch.src], right := root[batch.dst]):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
+    root = smallest_roots(batch.src, batch.dst, len(batch.ids))
     return batch.per_node(group_id=batch.ids.take(root), group_size=np.bincount(root)[root])
 
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from gistmill.workspace import file_size, materialize
 
@@ -107,6 +108,31 @@ class HotKeys:
         return sized.withColumn(SALT, salt(F.coalesce("_pieces", F.lit(1)))).drop("_pieces")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table measures no more than the broadcast limit. It is read for that, so it should be a stored one."""
+    size = table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+    return size <= configured_limit(table.sparkSession, BROADCAST_BYTE_LIMIT)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast join if it measures small, and for a shuffle join otherwise."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, kind.elementType)), slot)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -120,8 +146,7 @@ def look_up(
     If the table's column ``demand`` says how many rows have each key, that saves a pass over them.
     """
     table = materialize(table)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns)
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= configured_limit(rows.sparkSession, BROADCAST_BYTE_LIMIT):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = HotKeys(table, keys, F.col(demand)) if demand else HotKeys(rows, keys)
     return hot.join(rows, table, spread_by, how)
