@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.llm.decontamination import with_benchmark_hits
+from gistmill.llm.embedding_dedup import embedding_groups
+from gistmill.llm.html_extraction import fit_labeller, with_main_text
+from gistmill.llm.language_id import fit_languages, with_language
 from gistmill.llm.line_dedup import remove_repeated_runs
 from gistmill.llm.mixing import Recipe, plan_mix
 from gistmill.llm.near_dedup import near_duplicate_groups
+from gistmill.llm.pii import fit_pii, redactions, strict_pii_spans, with_pii_spans
+from gistmill.llm.token_counts import TokenCounter, with_token_counts
 from gistmill.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from gistmill.operators.skew import spread_out
 from gistmill.workspace import verbatim
@@ -19,6 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(verbatim(f"{folder}/{name}.parquet"))
 
 
+def token_counts(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Each document's tokens as it is, and the tokens it will cost once its well-formed personal data is redacted."""
+    documents = _documents(spark, folder).withColumn("edits", redactions(strict_pii_spans("text")))
+    return with_token_counts(documents, TokenCounter.load(spark, rank_file), "edits").select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        F.size("edits").cast("long").alias("n_edits"),
+        F.col("n_tokens").alias("n_tokens_redacted"),
+        "n_chars_reencoded",
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(_documents(spark, folder))
@@ -42,6 +59,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = spread_out(read_table(spark, folder, "pages"))
+    texts = with_main_text(pages, fit_labeller(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document, if the sources weigh 5, 2, 1 in turn."""
     return plan_mix(_documents(spark, folder, "source"), STANDARD_MIX)
@@ -60,6 +84,36 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit_toxicity(documents, labels.where(~_toxicity_held_out()))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and digest of well-formed personal data, and all spans to redact as ``kind:start:end``."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strict_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    documents = _documents(spark, folder)
+    return with_pii_spans(documents, fit_pii(documents)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed("strict_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the ``held_out`` fifth."""
+    documents, held_out = _documents(spark, folder, "lang"), _fold(5) == 0
+    predicted = with_language(documents, fit_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one to keep."""
+    return embedding_groups(read_table(spark, folder, "embeddings"))
+
+
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spread_out(read_table(spark, folder, "documents").select("doc_id", "text", *columns))
 

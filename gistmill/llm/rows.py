@@ -2,8 +2,11 @@
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -15,18 +18,28 @@ from gistmill.workspace import store
 
 # Spark trims a group before the shuffle only if at most so many of its rows are wanted.
 _LANE_ROWS = 1000
+_CHUNK_BYTES = 1 << 20
 
 
 def text_function(function: Callable[..., object], result_ddl: str) -> Callable[..., Column]:
-    """Make a column function of ``function(text, *others)``, to which rows travel in Arrow batches.
+    """Make a column function of ``function(text, *others)``, which sees one row at a time."""
+    return texts_function(lambda *columns: list(map(function, *columns)), result_ddl)
 
-    A null text arrives as an empty one, and bytes that are no UTF-8 as replacement characters.
+
+def texts_function(function: Callable[..., list], result_ddl: str) -> Callable[..., Column]:
+    """Make a column function of ``function(texts, *others)``, which maps lists of values to a list of results.
+
+    Rows travel in Arrow batches, and become Python objects about a megabyte of text at a time. A null text arrives as
+    an empty one, and bytes that are no UTF-8 as replacement characters.
     """
     result_type = DataType.fromDDL(result_ddl)
     arrow_type = to_arrow_type(result_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+        chunks = np.cumsum(pc.binary_length(columns[0]).to_numpy()) // _CHUNK_BYTES
+        cuts = [0, *np.flatnonzero(np.diff(chunks)) + 1, len(chunks)]
+        results = (function(*(column[start:end].to_pylist() for column in columns)) for start, end in pairwise(cuts))
+        return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
 
     def call(text: Column | str, *others: Column | str) -> Column:
         return batch_function(on_batch, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)

@@ -15,9 +15,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions.batches import Groups, flat, lengths, owners
+from gistmill.functions.batches import Groups, flat, lengths, owners, ratio
 from gistmill.llm.logistic import sigmoid
 from gistmill.llm.rows import bounded_sample, text_function
+from gistmill.llm.shingles import Resemblance
 from gistmill.workspace import store
 
 # Words for groups of people. Those in one line can stand for each other in a sentence.
@@ -75,14 +76,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``doc_id, toxic`` rows of ``labels``, where 1 is toxic and 0 is not; other rows are ignored.
 
-    The sample is at most ``max_rows`` labelled texts of ``max_bytes`` in all, and copies of a text count once. Spark
+    The sample is at most ``max_rows`` labelled texts of ``max_bytes`` in all, of which near copies count once. Spark
     counts its words; only the ``max_words`` most telling ones reach the fit. Without labels every text scores near 0.
     """
     label = F.col("toxic").try_cast("int")
     chosen = labels.where(label.isin(0, 1)).select("doc_id", label.alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
     labelled = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = store(bounded_sample(store(labelled.drop("doc_id")), "text", max_rows, max_bytes))
+    sample = store(_without_near_copies(bounded_sample(store(labelled.drop("doc_id")), "text", max_rows, max_bytes)))
 
     alternatives = {term: line.split() for line in identity_terms for term in line.split()}
     vocabulary = list(dict.fromkeys([*alternatives, *_telling_words(sample, max_words)]))
@@ -111,22 +112,34 @@ def _strength(count: int) -> float:
     return math.log2(1 + count)
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One text for each label and lowest shingle hash, or every word of a much copied text would look telling."""
+    lowest = text_function(lambda text: Resemblance().hashed_set(text)[:1].tolist(), "array<long>")("text")
+    groups = sample.withColumn("lowest", lowest).groupBy("toxic", "lowest")
+    return groups.agg(F.min("draw").alias("draw"), F.min_by("text", "draw").alias("text")).drop("lowest")
+
+
 def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
-    """The words whose texts differ most significantly from the sample in their share of toxic ones, by the G-test."""
+    """The words whose texts differ most significantly from the sample in their share of toxic ones, by the G-test.
+
+    Among many words some stand out by chance, so a word must beat the best that chance would give. In a sample too
+    small for that, half the evidence of its best word is enough.
+    """
     rate = sample.agg(F.avg("toxic")).first()[0]
     if not rate or rate == 1:
         return []
     distinct_words = text_function(lambda text: list(set(_words(text))), "array<string>")
     texts = sample.select("toxic", distinct_words("text").alias("words"))
     counts = texts.select("toxic", F.explode("words").alias("word")).groupBy("word")
-    counts = counts.agg(F.count("*").alias("texts"), F.avg("toxic").alias("rate"))
+    counts = store(counts.agg(F.count("*").alias("texts"), F.avg("toxic").alias("rate")))
 
     def surprise(observed: Column, expected: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
     evidence = 2 * F.col("texts") * (surprise(F.col("rate"), rate) + surprise(1 - F.col("rate"), 1 - rate))
-    best = counts.where(evidence >= _SIGNIFICANCE**2).orderBy(evidence.desc(), "word").limit(max_words)
-    return [row.word for row in best.collect()]
+    scored = counts.select("word", evidence.alias("evidence")).where(F.col("evidence") >= _SIGNIFICANCE**2)
+    best, by_chance = scored.orderBy(F.desc("evidence"), "word").take(max_words), 2 * math.log(1 + counts.count())
+    return [row.word for row in best if row.evidence >= min(by_chance, best[0].evidence / 2)]
 
 
 def _pairing_penalty(sample: DataFrame, alternatives: dict[str, list[str]]) -> np.ndarray:
@@ -156,11 +169,12 @@ def _pairing_penalty(sample: DataFrame, alternatives: dict[str, list[str]]) -> n
 
 
 def _fit_sparse(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, float]:
-    """Choose words by the lasso, then fit those again without its shrinkage."""
-    noise = np.sqrt(labels.var()) if len(labels) else 0.0
-    thresholds = np.array([_SIGNIFICANCE * noise * np.linalg.norm(values) for _, values in columns])
-    weights, _ = _descend(columns, labels, penalty, thresholds)
-    return _descend(columns, labels, penalty, np.where(weights != 0, 0.0, thresholds))
+    """An adaptive lasso (Zou, 2006): the further a word alone stands clear of the label noise, the less it is shrunk."""
+    centred = labels - labels.sum() / max(len(labels), 1)
+    spread = np.sqrt(centred @ centred / max(len(labels), 1))
+    chance_levels = np.array([_SIGNIFICANCE * spread * np.linalg.norm(values) for _, values in columns])
+    evidence = np.array([abs(values @ centred[texts]) for texts, values in columns])
+    return _descend(columns, labels, penalty, chance_levels * np.minimum(ratio(chance_levels, evidence), 1) ** 3)
 
 
 def _descend(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray, thresholds: np.ndarray):
