@@ -1,12 +1,10 @@
-import os
-
 import pytest
 
 from gistmill.functions.text import Analyzer
 from gistmill.session import build_session
 from tests import odd_corpus
 from tests.brute_force import Model
-from tests.support import STOP_WORDS
+from tests.support import STOP_WORDS, sample_folder
 
 
 def pytest_addoption(parser):
@@ -69,4 +67,4 @@ def configure(spark):
 def _corpus(request, tmp_path_factory, scale):
     if chosen := request.config.getoption("--corpus"):
         return chosen
-    return odd_corpus.write(tmp_path_factory.mktemp("corpus"), os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    return odd_corpus.write(tmp_path_factory.mktemp("corpus"), sample_folder(scale))

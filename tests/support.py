@@ -1,13 +1,22 @@
 """Building small inputs and comparing results."""
 
 import math
+import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 STOP_WORDS = {"a", "and", "as", "in", "is", "it", "of", "on", "the", "what"}
 
 
+def sample_folder(scale):
+    """The folder of the sample tables at one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def articles(spark, *texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
 
