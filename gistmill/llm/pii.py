@@ -1,7 +1,7 @@
 """Finding and redacting personal data.
 
 Well-formed addresses and numbers are always redacted. Around them, loose generators propose overlapping candidates,
-boosted trees score each by its format and context, and those above a calibrated threshold are added, best first.
+boosted trees score each by its format and context, and those above a calibrated threshold are added, longest first.
 """
 
 from collections.abc import Iterable
@@ -35,7 +35,11 @@ class PiiModel:
 
         A kind's threshold is the lowest probability, from one half up, at which it reaches ``min_precision``.
         """
-        rows = [(span[0], span in spans, features(text, span)) for text, spans in examples for span in candidates(text)]
+        rows = [
+            (span[0], any(_lies_in(span, truth) for truth in truths), features(text, span))
+            for text, truths in examples
+            for span in candidates(text)
+        ]
         if not rows:
             raise ValueError("The examples hold no candidate to learn from.")
         kinds, labels, cases = map(np.array, zip(*rows))
@@ -64,12 +68,12 @@ class PiiModel:
         return [self._select(text, dict(zip(spans, chances))) for text, spans in zip(texts, proposed)]
 
     def _select(self, text: str, chances: dict[Span, float]) -> tuple[list[Span], list[Span]]:
-        """Add the accepted candidates that overlap no better one and cover something that the strict spans do not."""
+        """Add the accepted candidates that overlap no longer one and cover something that the strict spans do not."""
         strict, added = strict_spans(text), []
         in_strict, in_added = np.zeros((2, len(text)), bool)
         for _, start, end in strict:
             in_strict[start:end] = True
-        for span in sorted(chances, key=lambda span: (-chances[span], span[1] - span[2])):
+        for span in sorted(chances, key=lambda span: (span[1] - span[2], -chances[span])):
             kind, start, end = span
             if chances[span] >= self.thresholds[kind] and not in_added[start:end].any() and not in_strict[start:end].all():
                 in_added[start:end] = True
@@ -107,3 +111,7 @@ def strict_pii_spans(text: Column | str) -> Column:
 def redactions(spans: Column | str) -> Column:
     """The edits that replace each span by the name of its kind."""
     return replacing(spans, lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+
+
+def _lies_in(span: Span, outer: Span) -> bool:
+    return span[0] == outer[0] and outer[1] <= span[1] and span[2] <= outer[2]

@@ -6,7 +6,7 @@ Spans are ``kind, start, end`` in code points, with the end excluded. All search
 import ipaddress
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from gistmill.llm.boosting import LEVELS
 
@@ -24,7 +24,8 @@ _DIGIT = re.compile(r"[0-9]")
 _AT = r"(?: ?@ ?| ?[\[({](?i:at)[\])}] ?| (?i:at) )"
 _DOT = r"(?:\.| ?[\[({](?i:dot)[\])}] ?| (?i:dot) )"
 _EMAIL_SIGNS = ("@", "at]", "at)", "at}", "AT]", "AT)", "AT}", " dot ", " DOT ")
-_LOOSE_EMAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++(?! ?(?:@|[\[({{](?i:at)))")
+# A lookahead, so that "me at jo.abo at example dot org" gives both of its readings.
+_LOOSE_EMAIL = re.compile(rf"(?<![\w.%+-])(?=([\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++))")
 _NUMBER_GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in (
@@ -56,7 +57,7 @@ _CONTEXT_CHARS = 40
 _LETTERS, _GROUPS = re.compile(r"[^\W\d_]+"), re.compile(r"[^\W_]+")
 
 
-def in_order(spans: list[Span]) -> list[Span]:
+def in_order(spans: Iterable[Span]) -> list[Span]:
     """Spans by their start, and then by kind."""
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
@@ -75,9 +76,12 @@ def strict_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> list[Span]:
     """Spans that might be personal data in a looser form. They may overlap, and most of them are harmless."""
-    generators = [("email", _LOOSE_EMAIL)] if any(sign in text for sign in _EMAIL_SIGNS) else []
-    generators += _NUMBER_GENERATORS if _DIGIT.search(text) else []
-    return in_order({(kind, *found.span()) for kind, pattern in generators for found in pattern.finditer(text)})
+    spans = set()
+    if any(sign in text for sign in _EMAIL_SIGNS):
+        spans |= {("email", *found.span(1)) for found in _LOOSE_EMAIL.finditer(text)}
+    if _DIGIT.search(text):
+        spans |= {(kind, *found.span()) for kind, pattern in _NUMBER_GENERATORS for found in pattern.finditer(text)}
+    return in_order(spans)
 
 
 def features(text: str, span: Span) -> list[int]:
@@ -87,6 +91,7 @@ def features(text: str, span: Span) -> list[int]:
     groups = [len(group) for group in _GROUPS.findall(value)] or [0]
     left, right = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
     words_before, words_after = _LETTERS.findall(left.lower())[::-1], _LETTERS.findall(right.lower())
+    distances = [_distance(words, _CUE_SETS[cue]) for words in (words_before, words_after) for cue in (kind, "harmless")]
     values = [
         *(kind == other for other in KINDS),
         len(value),
@@ -102,7 +107,8 @@ def features(text: str, span: Span) -> list[int]:
         _is_card(value),
         _is_ip(value),
         _is_iban(value),
-        *(_distance(words, _CUE_SETS[cue]) for words in (words_before, words_after) for cue in (kind, "harmless")),
+        *distances,
+        distances[0] < distances[1],
         left[-2:-1].isdigit() and left[-1] != " ",
         right[1:2].isdigit() and right[0] != " ",
     ]

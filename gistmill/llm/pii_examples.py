@@ -99,6 +99,9 @@ def planted_examples(prose: list[str], count: int, seed: int = 0) -> Iterator[tu
         kind, cue, value = _draw(random)
         start = random.randrange(len(words))
         before, after = " ".join(words[start : start + random.randrange(8)]), " ".join(words[start + 8 : start + 14])
+        if cue and random.random() < 0.3:
+            # A word that announced something earlier must not outvote the nearer one.
+            before = f"{random.choice(CUES[random.choice(('harmless', *_AMBIGUOUS))].split())} {before[:12]}"
         if cue:
             before += f" {random.choice(CUES[cue].split())}{random.choice(('', ':', ' =', ' is', ' number', ' me at'))}"
         opening, closing = random.choice((("", ""), ("", ""), ("", "."), ("", ","), ('"', '"')))

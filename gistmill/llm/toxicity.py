@@ -45,7 +45,10 @@ _MAX_SWEEPS, _TOLERANCE = 100, 1e-3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each telling word, which counts ``log2(1 + occurrences)`` times."""
+    """A weight for each telling word, which counts ``log2(1 + occurrences)`` times.
+
+    No weight is negative, so no amount of harmless text can hide an abusive passage.
+    """
 
     weights: dict[str, float]
     bias: float
@@ -68,7 +71,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    pairing_weight: float = 1.0,
+    pairing_weight: float = 5.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_rows: int = 20_000,
     max_bytes: int = 128 << 20,
@@ -120,7 +123,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
 
 def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
-    """The words whose texts differ most significantly from the sample in their share of toxic ones, by the G-test.
+    """The words whose texts are most significantly more often toxic than the sample, by the G-test.
 
     Among many words some stand out by chance, so a word must beat the best that chance would give. In a sample too
     small for that, half the evidence of its best word is enough.
@@ -137,7 +140,7 @@ def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
     evidence = 2 * F.col("texts") * (surprise(F.col("rate"), rate) + surprise(1 - F.col("rate"), 1 - rate))
-    scored = counts.select("word", evidence.alias("evidence")).where(F.col("evidence") >= _SIGNIFICANCE**2)
+    scored = counts.where((F.col("rate") > rate) & (evidence >= _SIGNIFICANCE**2)).withColumn("evidence", evidence)
     best, by_chance = scored.orderBy(F.desc("evidence"), "word").take(max_words), 2 * math.log(1 + counts.count())
     return [row.word for row in best if row.evidence >= min(by_chance, best[0].evidence / 2)]
 
@@ -178,7 +181,7 @@ def _fit_sparse(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray) -
 
 
 def _descend(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray, thresholds: np.ndarray):
-    """Minimize log loss + wᵀQw + the ridge + ``thresholds``·|w| by damped Newton steps, one weight at a time."""
+    """Minimize log loss + wᵀQw + the ridge + ``thresholds``·w over w ≥ 0 by damped Newton steps, one weight at a time."""
     weights, bias, logits = np.zeros(len(columns)), 0.0, np.zeros(len(labels))
     for _ in range(_MAX_SWEEPS):
         # One made-up text that is almost surely clean keeps the bias finite whatever the labels.
@@ -192,8 +195,7 @@ def _descend(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray, thre
             if word < len(penalty):
                 slope += 2 * penalty[word] @ weights[: len(penalty)]
                 curve += 2 * penalty[word, word]
-            free = weights[word] - slope / curve
-            step = np.clip(np.sign(free) * max(abs(free) - thresholds[word] / curve, 0) - weights[word], -1, 1)
+            step = min(max(-(slope + thresholds[word]) / curve, -weights[word], -1), 1)
             weights[word] += step
             logits[texts] += step * values
             largest = max(largest, abs(step))
