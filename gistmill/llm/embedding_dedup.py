@@ -20,10 +20,11 @@ from pyspark.sql.types import ArrayType, LongType
 
 from gistmill.functions.batches import batch_function, flat, lengths, nest
 from gistmill.operators.components import component_ids, smallest_roots
-from gistmill.operators.skew import with_running_count
+from gistmill.operators.skew import look_up, with_running_count
 from gistmill.workspace import store
 
 _SIGNATURE_BITS = 63
+_FOUND = "key struct<high: long, low: long>, src long, dst long, links long"
 
 
 def embedding_groups(
@@ -50,11 +51,8 @@ def embedding_groups(
     )
     prefix_bits, passes = plan_passes(distinct.count(), min_cosine, window, miss_probability)
     seats = _seats(distinct, _sorted_places(distinct, prefix_bits, passes, seed), window)
-    found = store(
-        seats.groupBy("width", "pass", "low", "high").applyInArrow(
-            lambda tile: _compare(tile, min_cosine, window), "key struct<high: long, low: long>, src long, dst long, links long"
-        )
-    )
+    tiles = seats.groupBy("width", "pass", "low", "high")
+    found = store(tiles.applyInArrow(lambda tile: _compare(tile, min_cosine, window), _FOUND))
     components = component_ids(found.where(F.col("src") != F.col("dst")))
     groups = (
         distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
@@ -107,7 +105,7 @@ def _sorted_places(distinct: DataFrame, prefix_bits: int, passes: int, seed: int
     ordered, run = store(ordered.select("key", "width", "pass", prefix, "place")), ["width", "pass", "prefix"]
     runs = ordered.groupBy(*run).agg(F.min("place").alias("run_first"), F.max("place").alias("run_last"))
     places = F.sort_array(F.collect_list(F.struct("pass", "place", "run_first", "run_last")))
-    return ordered.join(runs, run).groupBy("key").agg(places.alias("places"))
+    return look_up(ordered, runs, run, ["place"]).groupBy("key").agg(places.alias("places"))
 
 
 def _seats(distinct: DataFrame, places: DataFrame, window: int) -> DataFrame:

@@ -76,9 +76,9 @@ class Block:
     element: Element
 
     def is_marked_as_article(self) -> bool:
-        """Whether it stands in an ``article`` element and in nothing that hints at boilerplate."""
-        harmless = _CONTENT | _HEADER if self.element.tag == "h1" else _CONTENT
-        return bool(self.element.tags & _TAG_BITS["article"]) and not self.element.hints & ~harmless
+        """Whether it is no mere link, and stands in an ``article`` element and nothing that hints at boilerplate."""
+        boilerplate = self.element.hints & ~(_CONTENT | _HEADER if self.element.tag == "h1" else _CONTENT)
+        return bool(self.element.tags & _TAG_BITS["article"]) and not boilerplate and self.link_share < 0.8
 
 
 def read_blocks(html: str) -> list[Block]:
