@@ -29,10 +29,12 @@ class BoostedTrees:
             chances, nodes = sigmoid(margins), np.ones(len(cases), np.int64)
             slopes, curves = labels - chances, chances * (1 - chances)
             for width in 1 << np.arange(depth):
-                features[width : 2 * width], limits[width : 2 * width] = _splits(cells, nodes - width, width, slopes, curves)
+                level = slice(width, 2 * width)
+                features[level], limits[level] = _splits(cells, nodes - width, width, slopes, curves)
                 nodes = 2 * nodes + (cases[everyone, features[nodes]] > limits[nodes])
             nodes -= len(leaves)
-            leaves[:] = rate * np.bincount(nodes, slopes, len(leaves)) / (np.bincount(nodes, curves, len(leaves)) + _RIDGE)
+            slope, curve = (np.bincount(nodes, values, len(leaves)) for values in (slopes, curves))
+            leaves[:] = rate * slope / (curve + _RIDGE)
             margins += leaves[nodes]
         return model
 
@@ -50,9 +52,10 @@ class BoostedTrees:
 def _splits(cells: np.ndarray, nodes: np.ndarray, width: int, slopes: np.ndarray, curves: np.ndarray):
     """The best feature and limit for each node of a level, from histograms of all features at once."""
     n_features = cells.shape[1]
+    shape = width, n_features, LEVELS
     slots = (cells + nodes[:, None] * n_features * LEVELS).ravel()
     slope, curve = (
-        np.bincount(slots, np.repeat(values, n_features), width * n_features * LEVELS).reshape(width, -1, LEVELS).cumsum(2)
+        np.bincount(slots, np.repeat(values, n_features), np.prod(shape)).reshape(shape).cumsum(axis=2)
         for values in (slopes, curves)
     )
     gain = slope**2 / (curve + _RIDGE) + (slope[..., -1:] - slope) ** 2 / (curve[..., -1:] - curve + _RIDGE)

@@ -13,8 +13,9 @@ import numpy as np
 
 # Elements that start a new block of text, elements without content, and those whose content is never shown as text.
 _BLOCK_TAGS = (
-    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header label legend li main menu nav ol p pre section summary table td th tr ul"
+    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header label legend li main menu nav ol p pre section summary table td th "
+    "tr ul"
 ).split()
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split()
@@ -158,7 +159,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         _, _, linked, hidden = self._stack[-1]
         if text and not hidden:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             self._pieces.append(text)
             self._link_chars += len(text.strip()) if linked else 0
 
@@ -199,7 +200,7 @@ class _Reader:
         return tag
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).lstrip("﻿").split()):
+        if text := " ".join("".join(self._pieces).lstrip("\ufeff").split()):
             block = Block(text, min(self._link_chars / len(text), 1.0), self._stack[-1][1])
             block.element.plain_chars += _plain_chars(block)
             self._blocks.append(block)

@@ -11,7 +11,7 @@ from random import Random
 from gistmill.llm.html_blocks import HINTS
 
 # The elements made for each part of a page, and phrases that boilerplate commonly holds.
-_TAGS = {"header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside", "form": "form", "comments": "section"}
+_TAGS = dict(header="header", menu="nav", footer="footer", sidebar="aside", form="form", comments="section")
 _PARAGRAPH_TAGS = ("p", "p", "p", "p", "p", "div", "br")
 _PHRASES = (
     "We use cookies to improve your experience. By continuing you accept our privacy policy.",

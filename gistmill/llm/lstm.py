@@ -25,7 +25,7 @@ class BiLstm:
             shapes |= {f"{direction}_in": (2 * hidden, 4 * hidden), f"{direction}_loop": (hidden, 4 * hidden)}
         weights = {name: random.normal(0, min(shape[0], 32) ** -0.5, shape) for name, shape in shapes.items()}
         weights |= {"embed_bias": np.zeros(2 * hidden), "read_bias": np.zeros(1)}
-        weights |= {f"{direction}_bias": np.repeat([0.0, 1.0, 0.0, 0.0], hidden) for direction in ("forward", "backward")}
+        weights |= {name: np.repeat([0.0, 1.0, 0.0, 0.0], hidden) for name in ("forward_bias", "backward_bias")}
         return cls({name: values.astype(np.float32) for name, values in weights.items()})
 
     @classmethod

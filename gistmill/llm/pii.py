@@ -75,7 +75,8 @@ class PiiModel:
             in_strict[start:end] = True
         for span in sorted(chances, key=lambda span: (span[1] - span[2], -chances[span])):
             kind, start, end = span
-            if chances[span] >= self.thresholds[kind] and not in_added[start:end].any() and not in_strict[start:end].all():
+            is_new = not in_added[start:end].any() and not in_strict[start:end].all()
+            if is_new and chances[span] >= self.thresholds[kind]:
                 in_added[start:end] = True
                 added.append(span)
         return strict, in_order(strict + added)

@@ -32,7 +32,7 @@ _NUMBER_GENERATORS = [
         ("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b"),
         ("ip", r"\b[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}\b"),
         ("card", r"\b[0-9]{12,19}\b"),
-        ("card", r"\b[0-9]{4}([ .\- ])(?:[0-9]{6}\1[0-9]{4,5}|[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b"),
+        ("card", r"\b[0-9]{4}([ .\-\xa0])(?:[0-9]{6}\1[0-9]{4,5}|[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b"),
         ("phone", r"(?<![\w+])(?:\+ ?)?\(?[0-9]{1,5}+\)?(?:[ ./-]?\(?[0-9]{1,10}+\)?){1,5}(?<!\))\b"),
         ("phone", r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
         ("national_id", r"\b[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}\b"),
@@ -50,7 +50,9 @@ CUES = {
     "national_id": "ssn social security taxpayer passport",
     "iban": "iban account bank transfer",
     "secret": "token key secret password bearer api auth",
-    "harmless": "order invoice isbn version build serial tracking ticket item part ref total price commit checksum hash",
+    "harmless": (
+        "order invoice isbn version build serial tracking ticket item part ref total price commit checksum hash"
+    ),
 }
 _CUE_SETS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _CONTEXT_CHARS = 40
@@ -69,8 +71,8 @@ def strict_spans(text: str) -> list[Span]:
     """
     spans = list(_emails(text))
     if _DIGIT.search(text):
-        checks = (("ip", _IP, _is_ipv4), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
-        spans += [(kind, *found.span()) for kind, form, valid in checks for found in form.finditer(text) if valid(found[0])]
+        for kind, form, is_valid in (("ip", _IP, _is_ipv4), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+            spans += [(kind, *found.span()) for found in form.finditer(text) if is_valid(found[0])]
     return in_order(spans)
 
 
@@ -91,7 +93,8 @@ def features(text: str, span: Span) -> list[int]:
     groups = [len(group) for group in _GROUPS.findall(value)] or [0]
     left, right = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
     words_before, words_after = _LETTERS.findall(left.lower())[::-1], _LETTERS.findall(right.lower())
-    distances = [_distance(words, _CUE_SETS[cue]) for words in (words_before, words_after) for cue in (kind, "harmless")]
+    cue_sets = _CUE_SETS[kind], _CUE_SETS["harmless"]
+    distances = [_distance(words, cues) for words in (words_before, words_after) for cues in cue_sets]
     values = [
         *(kind == other for other in KINDS),
         len(value),

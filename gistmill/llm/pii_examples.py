@@ -113,7 +113,8 @@ def _draw(random: Random) -> tuple[str | None, str | None, str]:
     """The kind of a value if it is personal, the kind of word that announces it if any, and the value."""
     group = random.randrange(3)
     if group == 0:
-        return None, random.choice((None, None, "harmless", random.choice(KINDS))), _fill(random.choice(_DECOYS), random)
+        cue = random.choice((None, None, "harmless", random.choice(KINDS)))
+        return None, cue, _fill(random.choice(_DECOYS), random)
     if group == 1:
         kind = random.choice(list(_AMBIGUOUS))
         cue = random.choice((kind, kind, None, None, "harmless"))

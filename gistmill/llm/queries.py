@@ -91,7 +91,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("strict_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     documents = _documents(spark, folder)
     return with_pii_spans(documents, fit_pii(documents)).select(

@@ -75,7 +75,8 @@ def bounded_sample(
     lane_bytes, keys = max_bytes // lanes, [*strata, "lane"]
     drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
     tickets = drawn.select(*strata, "draw", F.pmod("draw", lanes).alias("lane"), F.octet_length(text).alias("bytes"))
-    first = first_per_group(tickets.where(F.col("bytes") <= lane_bytes // 4).distinct(), keys, ["draw"], max_rows // lanes)
+    fitting = tickets.where(F.col("bytes") <= lane_bytes // 4).distinct()
+    first = first_per_group(fitting, keys, ["draw"], max_rows // lanes)
     spent = F.sum("bytes").over(Window.partitionBy(*keys).orderBy("draw"))
     chosen = store(first.withColumn("spent", spent).where(F.col("spent") <= lane_bytes).select("draw"))
     return drawn.join(broadcast_if_small(chosen), "draw", "left_semi").distinct()

@@ -65,8 +65,8 @@ def with_token_counts(
     """Apply ``edits`` to ``text``, and set ``n_tokens_before, n_tokens, n_chars_reencoded`` and ``token_tree``.
 
     ``tree`` is the ``token_tree`` of an earlier call with the same vocabulary. Where it is null, or has another length
-    than the text, it is built first. Edits are read as by ``ordered_edits``. A null text is an empty one, but stays null
-    unless something is inserted. Strings of special tokens are ordinary text. Rows are independent; none is shuffled.
+    than the text, it is built first. Edits are read as by ``ordered_edits``. A null text is an empty one, but stays
+    null if it has no edits. Strings of special tokens are ordinary text. Rows are independent; none is shuffled.
     """
 
     def recount(text: str, changes: list[dict] | None, sums: dict | None) -> tuple:
@@ -80,7 +80,9 @@ def with_token_counts(
     edits = F.lit(None).cast(EDITS_TYPE) if edits is None else edits
     tree = F.lit(None).cast(TREE_TYPE) if tree is None else tree
     result = text_function(recount, result_type)("text", edits, tree)
-    return with_fields(documents, let(result, lambda row: row.withField("text", F.coalesce(row["text"], F.col("text")))))
+    # An unedited text does not travel back from Python.
+    result = let(result, lambda row: row.withField("text", F.coalesce(row["text"], F.col("text"))))
+    return with_fields(documents, result)
 
 
 class SegmentTree:
@@ -106,7 +108,7 @@ class SegmentTree:
             for node, leaf in zip(nodes, leaves + [(0, 0)] * len(nodes)):
                 self._set_leaf(node, *leaf)
         if outgrown:
-            old = ((node, (self.chars[node], self.tokens[node])) for node in range(len(self.chars) // 2, len(self.chars)))
+            old = list(enumerate(zip(self.chars, self.tokens)))[len(self.chars) // 2 :]
             self._build([leaf for node, kept in old for leaf in outgrown.get(node, [kept]) if leaf[0]])
         self.text = "".join(pieces) + self.text[done:]
         return reencoded

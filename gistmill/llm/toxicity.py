@@ -9,6 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import regex
@@ -85,7 +86,7 @@ def fit_toxicity(
     label = F.col("toxic").try_cast("int")
     chosen = labels.where(label.isin(0, 1)).select("doc_id", label.alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
-    labelled = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    labelled = documents.select("doc_id", "text").fillna({"text": ""}).join(F.broadcast(chosen), "doc_id")
     sample = store(_without_near_copies(bounded_sample(store(labelled.drop("doc_id")), "text", max_rows, max_bytes)))
 
     alternatives = {term: line.split() for line in identity_terms for term in line.split()}
@@ -146,7 +147,7 @@ def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
 
 
 def _pairing_penalty(sample: DataFrame, alternatives: dict[str, list[str]]) -> np.ndarray:
-    """The matrix Q for which wᵀQw sums, over the mentions, the mean squared change in logit when the term is swapped."""
+    """The matrix Q for which wᵀQw sums, over the mentions, the mean squared change in logit under the swaps."""
     numbers = {term: number for number, term in enumerate(alternatives)}
 
     def products(text: str) -> list[tuple[int, int, float]]:
@@ -158,9 +159,8 @@ def _pairing_penalty(sample: DataFrame, alternatives: dict[str, list[str]]) -> n
                     # Swapping a term with itself stands for the sentence that names no group.
                     change = {other: _strength(mentions[other] + count) - _strength(mentions[other])}
                     change[term] = -_strength(count)
-                    for row in change:
-                        for column in change:
-                            cells[numbers[row], numbers[column]] += change[row] * change[column] / len(alternatives[term])
+                    for row, column in product(change, repeat=2):
+                        cells[numbers[row], numbers[column]] += change[row] * change[column] / len(alternatives[term])
         return [(*cell, value) for cell, value in cells.items()]
 
     cells = text_function(products, "array<struct<row: int, column: int, value: double>>")("text").alias("cells")
@@ -172,7 +172,7 @@ def _pairing_penalty(sample: DataFrame, alternatives: dict[str, list[str]]) -> n
 
 
 def _fit_sparse(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, float]:
-    """An adaptive lasso (Zou, 2006): the further a word alone stands clear of the label noise, the less it is shrunk."""
+    """An adaptive lasso (Zou, 2006): the further a word alone stands clear of chance, the less it is shrunk."""
     centred = labels - labels.sum() / max(len(labels), 1)
     spread = np.sqrt(centred @ centred / max(len(labels), 1))
     chance_levels = np.array([_SIGNIFICANCE * spread * np.linalg.norm(values) for _, values in columns])
@@ -181,7 +181,7 @@ def _fit_sparse(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray) -
 
 
 def _descend(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray, thresholds: np.ndarray):
-    """Minimize log loss + wᵀQw + the ridge + ``thresholds``·w over w ≥ 0 by damped Newton steps, one weight at a time."""
+    """Minimize log loss + wᵀQw + the ridge + ``thresholds``·w over w ≥ 0, by Newton steps for one weight at a time."""
     weights, bias, logits = np.zeros(len(columns)), 0.0, np.zeros(len(labels))
     for _ in range(_MAX_SWEEPS):
         # One made-up text that is almost surely clean keeps the bias finite whatever the labels.

@@ -12,7 +12,8 @@ from tests.llm.support import ODD_ROWS, documents, sample_dir, with_clashing_col
 from tests.support import assert_same_rows, read_table
 
 LONG = words(30, 1)
-ITEMS = [(10, " ".join(LONG)), (9, " ".join(LONG[5:16])), (3, "Größe, É"), (3, "same id"), (None, "no id"), (4, "?!"), (5, None)]
+ITEMS = [(10, " ".join(LONG)), (9, " ".join(LONG[5:16]))]
+ITEMS += [(3, "Größe, É"), (3, "same id"), (None, "no id"), (4, "?!"), (5, None)]
 TEXTS = [
     "start " + ", ".join(LONG[3:17]).upper() + " end",
     " ".join(LONG[:9]),
@@ -27,7 +28,8 @@ def benchmark(spark, items=ITEMS):
 
 def hits_directly(text, items):
     def split(value):
-        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda upper: upper[0].lower(), value or ""))
+        lowered = re.sub("[A-Z]+", lambda upper: upper[0].lower(), value or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
     own, hit, found = split(text), set(), set()
     for item_id, item in items:
@@ -54,7 +56,8 @@ def test_sample_corpus_matches_a_direct_search(spark):
     items, expected = [(row["item_id"], row["text"]) for row in read_table(sample_dir(), "benchmark")], []
     for row in read_table(sample_dir(), "documents"):
         n_words, n_hit, ids = hits_directly(row["text"], items)
-        expected.append((row["doc_id"], n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0))
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((row["doc_id"], n_words, n_hit, len(ids), digest, n_hit > 0))
     assert_same_rows(queries.benchmark_contamination(spark, sample_dir()), expected)
 
 

@@ -20,10 +20,12 @@ STORY = f"<p>{NEWS} {NEWS}</p><h2>Costs</h2><p>Low.</p><ul><li>Steel<li>Stone</u
 STORY_TEXT = f"Bridge\n{NEWS} {NEWS}\nCosts\nLow.\nSteel\nStone\n{NEWS}"
 COMMENT = "<p>I have crossed that bridge every day for twenty years, and I never thought that it needed any work.</p>"
 PAGES = [
-    "<header><h1>The Paper</h1></header><main><article><header><h1>Bridge</h1></header><div class='advert'>Buy now</div>"
+    "<header><h1>The Paper</h1></header><main><article><header><h1>Bridge</h1></header>"
+    "<div class='advert'>Buy now</div>"
     f"{STORY}<form><label>Email</label><button>Go</button></form></article>"
     f"<section id='comments'><article>{COMMENT}</article></section></main><footer>Imprint</footer>",
-    "<body class='has-sidebar'><div id=top><a href=/>Home</a> <a href=/>News</a></div><div class=cookieBar>We use cookies."
+    "<body class='has-sidebar'><div id=top><a href=/>Home</a> <a href=/>News</a></div>"
+    "<div class=cookieBar>We use cookies."
     f"</div><div class=c1><h1>Bridge</h1>{STORY}</div><div class=sidebar><h3>More</h3>{COMMENT}</div>"
     f"<div class='comment-list'><div>{COMMENT}</div></div><div>&copy; 2020 The Paper</div>",
     f"<table><tr><td><a href=/>Home</a><br><a href=/>About</a><td><h1>Bridge</h1>{STORY}<tr><td>&copy; 1999</table>",
@@ -45,7 +47,7 @@ def labeller(spark):
         ("<P title='a>b'>x &amp;amp;\n <B>y</b>z&#233;<p>1 < 2<br>next", ["x &amp; yzé", "1 < 2", "next"]),
         ("<title>t</title><script>a='</p>'</SCRIPT><style>p{}</style><!-- <p>c -->kept<![x]></div>", ["kept"]),
         ("<div hidden>a</div><p style='display: none'>b<p>c<svg><text>d</text></svg><a href='e", ["c"]),
-        (f"&#{'9' * 5000}; <!-- never closed <p>x", ["�"]),
+        (f"&#{'9' * 5000}; <!-- never closed <p>x", ["\ufffd"]),
     ],
 )
 def test_blocks_of_untidy_markup(html, blocks):
@@ -75,8 +77,10 @@ def test_gradients_match_finite_differences():
 
 def test_hand_written_and_odd_pages(spark, labeller):
     long = f"<nav><a href=/>Home</a></nav><article>{f'<p>{NEWS}</p>' * 5000}</article><footer>Imprint</footer>"
-    cases = [(html, STORY_TEXT) for html in PAGES] + [(long, "\n".join([NEWS] * 5000)), ("<p>Hello &amp; welcome", "Hello & welcome")]
-    cases += [(html, "") for html in (None, "", "<script>x</script>", "<nav><a href=/>Home</a></nav><footer>Imprint</footer>")]
+    cases = [(html, STORY_TEXT) for html in PAGES]
+    cases += [(long, "\n".join([NEWS] * 5000)), ("<p>Hello &amp; welcome", "Hello & welcome")]
+    without_article = (None, "", "<script>x</script>", "<nav><a href=/>Home</a></nav><footer>Imprint</footer>")
+    cases += [(html, "") for html in without_article]
     texts = with_main_text(with_clashing_columns(pages(spark, [html for html, _ in cases])), labeller)
     assert_same_rows(texts.select("page_id", "text"), enumerate(text for _, text in cases))
     assert with_main_text(pages(spark, []), labeller).count() == 0

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, physical_plan, read_table
 def deduplicated_directly(rows, min_lines, min_chars):
     places = defaultdict(list)
     for doc_id, text in sorted(rows):
-        numbered = [(number, line.strip(" \t\r")) for number, line in enumerate(text.split("\n")) if line.strip(" \t\r")]
+        numbered = [(number, bare) for number, line in enumerate(text.split("\n")) if (bare := line.strip(" \t\r"))]
         for start in range(len(numbered)):
             numbers, rest = zip(*numbered[start:])
             lengths = (n for n in range(min_lines, len(rest) + 1) if sum(map(len, rest[:n])) >= min_chars)
@@ -28,8 +28,8 @@ def deduplicated_directly(rows, min_lines, min_chars):
         for doc_id, numbers, _ in copies[1:]:
             deleted[doc_id].update(numbers[:shared])
     return [
-        (doc_id, "\n".join(line for n, line in enumerate(text.split("\n")) if n not in deleted[doc_id]), len(deleted[doc_id]))
-        for doc_id, text in rows
+        (doc_id, "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone), len(gone))
+        for doc_id, text, gone in ((*row, deleted[row[0]]) for row in rows)
     ]
 
 
@@ -39,14 +39,16 @@ def test_ranks_and_common_prefixes_match_sorted_suffixes(spark):
     sequences = [base, base[:50] + ["b"] * 9, base[11:], ["a"] * 40, ["a", "once", "a", "b"]]
     sequences += [chance.choices("ab", k=chance.randrange(1, 25)) for _ in range(30)]
     rows = [(doc, pos, symbol) for doc, symbols in enumerate(sequences) for pos, symbol in enumerate(symbols)]
-    segments = store(suffix_array.repeated_segments(store(spark.createDataFrame(rows, "doc int, pos int, symbol string"))))
+    table = store(spark.createDataFrame(rows, "doc int, pos int, symbol string"))
+    segments = store(suffix_array.repeated_segments(table))
     ids = {(row.doc, row.pos): row for row in segments.collect()}
     suffixes = {key: tuple(ids[row.doc, row.pos + n].symbol for n in range(row.remaining)) for key, row in ids.items()}
     ordered, sizes = sorted(suffixes.values()), Counter(suffixes.values())
     assert len(ordered) == len(rows) - 1
 
     ranked = suffix_array.rank_suffixes(segments)
-    assert_same_rows(ranked.select("doc", "pos", "rank"), [(*key, ordered.index(rest)) for key, rest in suffixes.items()])
+    ranks = [(*key, ordered.index(rest)) for key, rest in suffixes.items()]
+    assert_same_rows(ranked.select("doc", "pos", "rank"), ranks)
     expected = [
         (ordered.index(rest), sizes[rest], len(os.path.commonprefix([before, rest])))
         for before, rest in zip([(), *sorted(sizes)], sorted(sizes))

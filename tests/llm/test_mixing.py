@@ -51,7 +51,8 @@ def test_a_deep_tree_is_unbiased_and_repeatable(spark, configure):
     assert_meets_targets(sources)
     for size in (1, 40):
         alike = [row for row in sources["hot"] if row.size == size]
-        assert sum(row.copies for row in alike) / len(alike) == pytest.approx(alike[0].target / alike[0].source_size, abs=0.03)
+        rate = alike[0].target / alike[0].source_size
+        assert sum(row.copies for row in alike) / len(alike) == pytest.approx(rate, abs=0.03)
     configure({"spark.sql.shuffle.partitions": 7, "spark.gistmill.broadcastByteLimit": 0})
     assert_same_rows(plan_mix(documents(spark, rows[::-1]).repartition(5), recipe), plan)
 

@@ -35,7 +35,8 @@ RULES = {
 
 
 def spans_directly(text):
-    found = [(kind, *hit.span()) for kind, (form, valid) in RULES.items() for hit in re.finditer(form, text) if valid(hit[0])]
+    matches = ((kind, valid, hit) for kind, (form, valid) in RULES.items() for hit in re.finditer(form, text))
+    found = [(kind, *hit.span()) for kind, valid, hit in matches if valid(hit[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -45,7 +46,7 @@ def pii_model(spark):
 
 
 def test_strict_spans_match_the_plain_patterns_on_random_text():
-    chance, pieces = random.Random(1), ["a", "@", "@b.c", ".", ".1", "0", "0007", "25", "300", " ", "-", "+", "(", "4111", "é"]
+    chance, pieces = random.Random(1), [" ", *"a @ @b.c . .1 0 0007 25 300 - + ( 4111 é".split()]
     for _ in range(20_000):
         text = "".join(chance.choices(pieces, k=chance.randrange(25)))
         assert strict_spans(text) == spans_directly(text)
@@ -63,7 +64,8 @@ def test_sample_corpus_keeps_all_strict_spans(spark):
 
 
 def test_accuracy_on_unseen_values(pii_model):
-    texts, truths = zip(*planted_examples(["the meeting was moved to another room after lunch on the same day"], 2000, 9))
+    prose = ["the meeting was moved to another room after lunch on the same day"]
+    texts, truths = zip(*planted_examples(prose, 2000, seed=9))
     results = list(zip(truths, pii_model.find(texts)))
     assert np.mean([truth[0] in spans for truth, (_, spans) in results if truth]) > 0.97
     assert np.mean([strict != spans for truth, (strict, spans) in results if not truth]) < 0.01
@@ -73,8 +75,8 @@ def test_context_decides_where_the_format_cannot(spark, pii_model):
     cases = {
         "😀 Call 4155550123 about order 7155550199 please.": "😀 Call [PHONE] about order 7155550199 please.",
         "Mail jo [at] example [dot] org or jo@example.org.": "Mail [EMAIL] or [EMAIL].",
-        "SSN 078-05-1120, filed 2021-03-14 with version 10.2.7": "SSN [NATIONAL_ID], filed 2021-03-14 with version 10.2.7",
-        f"token = {'9f3a' * 10} but the later commit {'1c7e' * 10}": f"token = [SECRET] but the later commit {'1c7e' * 10}",
+        "SSN 078-05-1120, on 2021-03-14 in version 10.2.7": "SSN [NATIONAL_ID], on 2021-03-14 in version 10.2.7",
+        f"token = {'9f3a' * 10} but a later commit {'1c7e' * 10}": f"token = [SECRET] but a later commit {'1c7e' * 10}",
         "Pay GB82 WEST 1234 5698 7654 32 from 2001:db8::8a2:7334": "Pay [IBAN] from [IP]",
     }
     result = redact(with_clashing_columns(documents(spark, [*enumerate(cases), *ODD_ROWS])), pii_model)
@@ -92,4 +94,5 @@ def test_long_runs_take_linear_time(pii_model, unit):
 def test_trees_learn_an_interaction():
     cases = np.random.default_rng(0).integers(0, 10, (2000, 4))
     truth = (cases[:, 0] > 2) ^ (cases[:, 1] > 6)
-    assert np.array_equal(BoostedTrees.fit(cases[:1500], truth[:1500], trees=20).margins(cases[1500:]) > 0, truth[1500:])
+    trees = BoostedTrees.fit(cases[:1500], truth[:1500], trees=20)
+    assert np.array_equal(trees.margins(cases[1500:]) > 0, truth[1500:])

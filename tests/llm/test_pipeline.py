@@ -37,7 +37,8 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
         assert kept.dtypes == docs.dtypes
         assert_same_rows(docs.select("doc_id").exceptAll(kept.select("doc_id")), zip(lost))
         docs = kept
-    assert_same_rows(docs.where(F.col("doc_id") == SHORTENED).select("text", "n_chars"), [(text(SHORTENED), len(text(SHORTENED)))])
+    rest = text(SHORTENED)
+    assert_same_rows(docs.where(F.col("doc_id") == SHORTENED).select("text", "n_chars"), [(rest, len(rest))])
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert_same_rows(mixed.where("doc_id = 1").select("text", "copy_no"), [(text(1), copy) for copy in (1, 2, 3)])
 

@@ -12,7 +12,7 @@ from gistmill.llm.token_counts import SegmentTree, TokenCounter, with_token_coun
 from tests.llm.support import ODD_ROWS, documents, sample_dir, with_clashing_columns
 from tests.support import assert_same_rows, read_table
 
-PIECES = ["the", "cat", "'s", "'", "ll", " ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "12", ".", "!?", "é", "́", "😀", "語", "。"]
+PIECES = [*"the cat 's ' ll 12 . !? é \u0301 😀 語 。".split(), " ", " ", "  ", "\n", "\t", "\xa0", "\x1c"]
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +20,10 @@ def counter(spark):
     return TokenCounter.load(spark)
 
 
+def as_edits(spans):
+    return [dict(zip(("start", "end", "replacement"), span)) for span in spans]
+
+
 def applied(text, edits):
     for start, end, replacement in reversed(edits):
         text = text[:start] + replacement + text[end:]
@@ -37,11 +41,11 @@ def test_any_series_of_edits_keeps_every_sum_right(counter, leaf_chars):
         tree = SegmentTree(text := scrap(80), None, counter, leaf_chars)
         for _ in range(8):
             starts = [chance.randint(-2, len(text) + 2) for _ in range(chance.randrange(4))]
-            given = [{"start": at, "end": at + chance.choice([0, 1, 3, 60]), "replacement": scrap(chance.choice([1, 4, 50]))} for at in starts]
-            tree.apply(edits := ordered_edits(given, len(text)))
+            spans = [(at, at + chance.choice([0, 1, 3, 60]), scrap(chance.choice([1, 4, 50]))) for at in starts]
+            tree.apply(edits := ordered_edits(as_edits(spans), len(text)))
             text = applied(text, edits)
             assert (tree.text, tree.chars[1], tree.tokens[1]) == (text, len(text), counter(text))
-            assert all(tree.tokens[n] == tree.tokens[2 * n] + tree.tokens[2 * n + 1] for n in range(1, len(tree.tokens) // 2))
+            assert all(tree.tokens[n] == sum(tree.tokens[2 * n : 2 * n + 2]) for n in range(1, len(tree.tokens) // 2))
 
 
 def test_a_stored_tree_spares_all_but_the_edited_region(spark, counter, tmp_path):
@@ -54,20 +58,21 @@ def test_a_stored_tree_spares_all_but_the_edited_region(spark, counter, tmp_path
     assert (row.n_tokens_before, row.n_tokens) == (counter(text), counter(row.text))
 
     encoded = []
-    tree = SegmentTree(text, stored.first().token_tree.asDict(), lambda part: encoded.append(part) or counter(part), 256)
+    sums = stored.first().token_tree.asDict()
+    tree = SegmentTree(text, sums, lambda part: encoded.append(part) or counter(part), 256)
     assert tree.apply([(200_000, 200_010, "new words")]) == len("".join(encoded)) == row.n_chars_reencoded < 600
 
 
 def test_odd_edits_are_clipped_or_skipped():
     given = [(3, 99, None), (None, 2, "x"), (-4, 5, "a"), (1, 0, "b")]
-    edits = [None, *(dict(zip(("start", "end", "replacement"), edit)) for edit in given)]
+    edits = [None, *as_edits(given)]
     assert ordered_edits(edits, 8) == [(0, 5, "a"), (5, 5, "b"), (5, 8, "")]
 
 
 def test_sample_corpus_matches_encoding_whole_texts(spark, counter):
     expected = []
     for row in read_table(sample_dir(), "documents"):
-        marks = [{"start": start, "end": end, "replacement": f"[{kind.upper()}]"} for kind, start, end in strict_spans(row["text"])]
+        marks = as_edits((start, end, f"[{kind.upper()}]") for kind, start, end in strict_spans(row["text"]))
         redacted = applied(row["text"], ordered_edits(marks, len(row["text"])))
         expected.append((row["doc_id"], counter(row["text"]), len(marks), counter(redacted)))
     assert_same_rows(queries.token_counts(spark, sample_dir()).drop("n_chars_reencoded"), expected)

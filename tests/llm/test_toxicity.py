@@ -32,7 +32,8 @@ def scores(spark, model, *texts):
 def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark, biased):
     texts = "my gay neighbour bakes", "my muslim neighbour bakes", "my christian neighbour bakes"
     assert max(scores(spark, fit_toxicity(*biased, pairing_weight=0), *texts)) > 0.5
-    *neutral, abuse, abuse_at_the_end = scores(spark, fit_toxicity(*biased), *texts, "VERMIN!", ODD_ROWS[3][1] + " vermin")
+    found = scores(spark, fit_toxicity(*biased), *texts, "VERMIN!", ODD_ROWS[3][1] + " vermin")
+    *neutral, abuse, abuse_at_the_end = found
     assert max(neutral) < THRESHOLD < abuse == pytest.approx(abuse_at_the_end)
 
 
