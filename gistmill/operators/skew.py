@@ -127,7 +127,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
         return _value_bytes(F.map_entries(value), ArrayType(entry))
     if isinstance(kind, ArrayType):
-        return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, kind.elementType)), slot)
+        total = F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, kind.elementType))
+        return F.coalesce(total, slot)
     if isinstance(kind, StringType | BinaryType):
         return slot + F.coalesce(F.octet_length(value), F.lit(0))
     return slot

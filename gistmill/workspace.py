@@ -3,12 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar["OwnFolders | None"] = ContextVar("temporary tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -28,10 +33,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The full URI of a new, still unused folder in shared storage."""
-    file_system, path = _locate(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    return unused_folder(spark, f"{shared_folder(spark)}/{label}")
+
+
+def unused_folder(spark: SparkSession, prefix: str) -> str:
+    """The full URI of a folder whose name is ``prefix`` and a random ending."""
+    file_system, path = _locate(spark, f"{prefix}-{uuid.uuid4().hex}")
     return file_system.makeQualified(path).toString()
 
 
+class OwnFolders:
+    """Names new folders, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new(self, prefix: str) -> str:
+        self._made.add(folder := unused_folder(self._spark, prefix))
+        return folder
+
+    def remove(self, folders: Iterable[str] | None = None) -> None:
+        """Remove those of ``folders`` that were named here; by default all that were."""
+        for folder in self._made.intersection(self._made if folders is None else folders):
+            file_system, path = _locate(self._spark, folder)
+            file_system.delete(path, True)
+            self._made.remove(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, keep them in shared storage and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -43,9 +72,21 @@ def store(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which a loop that joins a table to itself squares on every pass.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    spark = rows.sparkSession
+    folder = (_temporary.get() or OwnFolders(spark)).new(f"{shared_folder(spark)}/table")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(verbatim(folder))
+    return spark.read.schema(rows.schema).parquet(verbatim(folder))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``store`` writes within the block at its end. Results must be written out before that."""
+    outer = _temporary.set(made := OwnFolders(spark))
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        made.remove()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -60,6 +101,25 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all the files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def fixed_depth(spark: SparkSession, pattern: str) -> int:
+    """How many names of a path, counted from the root, come before its first wildcard."""
+    file_system, path = _locate(spark, re.sub(r"[^/]*(?<!\\)[*?\[{].*", "", pattern) or ".")
+    return file_system.makeQualified(path).depth()
+
+
+def publish(spark: SparkSession, file: str, folder: str) -> None:
+    """Move a finished file into ``folder``, where it appears whole or not at all."""
+    (file_system, source), (_, target) = _locate(spark, file), _locate(spark, f"{folder}/{file.rpartition('/')[2]}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"Cannot move {file} to {folder}.")
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full URIs of the files and folders in ``folder`` that match ``pattern``."""
     file_system, path = _locate(spark, f"{verbatim(folder)}/{pattern}")
