@@ -1,13 +1,21 @@
-"""Sentence boundaries by the conventions of written English, as one pattern put together from named rules."""
+"""Sentence boundaries by the conventions of written English, as patterns put together from named rules.
+
+A first pass shields the marks inside quotations and asides and after list numbers, and a second cuts at the marks that
+remain. The shield is a carriage return, which is free for that once all line breaks are line feeds.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gistmill.functions.arrays import let
 from gistmill.functions.boundaries import any_word_of, trimmed_lines
+from gistmill.functions.text import lowercase
 
 # English abbreviations that lead into what follows and so never end a sentence.
 LEADING_ABBREVIATIONS = (
-    "adm approx capt cf col dr e.g gen gov hon i.e lt maj messrs mr mrs ms mt pres prof rep rev sen sgt st viz vs"
+    "adm approx capt cf col dr e.g gen gov hon i.e lt maj messrs mr mrs ms mt pres prof rep rev sen sgt viz vs"
 ).split()
 
 # Abbreviations that lead into a number, as in "no. 5" or "Jan. 20".
@@ -15,66 +23,114 @@ NUMBER_ABBREVIATIONS = (
     "art ch eq est fig no nos para pp sec tel vol jan feb mar apr jun jul aug sep sept oct nov dec"
 ).split()
 
-# Abbreviations that can stand anywhere, and end a sentence only before a capital letter.
+# Abbreviations that can stand anywhere, and end a sentence only before a capital letter or a sure opening word.
 FREE_ABBREVIATIONS = (
     "al assn ave blvd bros co corp dept est etc inc jr ltd ph.d rd sr univ jan feb apr aug sep sept oct nov dec"
 ).split()
 
+# Words that open a sentence even when they are written small, and further ones that often open one and are no name.
+SURE_OPENING_WORDS = "he she it they we then but this however".split()
+OPENING_WORDS = SURE_OPENING_WORDS + "the an that these those there you his her its our their in on at if when".split()
+
+# Verbs that tie a quoted question or cry to the words after it.
+SPEECH_VERBS = "said says asked asks cried shouted replied wondered".split()
+
+_SHIELD = "\r"
+
 
-def _not_after(word: str) -> str:
-    """Holds unless the text so far ends with the whole ``word`` and a full stop."""
-    return rf"(?<!(?<![\p{{L}}\d.'’])(?:{word})\.)"
+def _after(word: str) -> str:
+    """Holds if the text so far ends with the whole ``word`` and a full stop."""
+    return rf"(?<=(?<![\p{{L}}\d.'’´])(?:{word})\.)"
+
+
+def _before(words: list[str]) -> str:
+    return rf"(?={_OPENERS}{any_word_of(words)}(?![\p{{L}}.]))"
 
 
 def _either(*patterns: str) -> str:
     return f"(?:{'|'.join(patterns)})"
 
 
+def _enclosed(opener: str, closer: str, inner: str = "(?!)") -> str:
+    opener, closer = re.escape(opener), re.escape(closer)
+    return rf"{opener}(?:[^\n{opener}{closer}]++|{inner})*+{closer}"
+
+
 _CLOSERS = r"[\"'”’»)\]]*+"
-_OPENERS = r"[\"'“‘«„(\[¿¡]*+"
+_OPENERS = r"[\r\"'“‘«„(\[¿¡]*+"
 _ITEM_LABEL = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})"
 
-# What an end mark may belong to instead of a sentence.
-_NO_TITLE = _not_after(any_word_of(LEADING_ABBREVIATIONS))
-_NO_NUMBER_WORD = _not_after(any_word_of(NUMBER_ABBREVIATIONS))
-_NO_ABBREVIATION = _not_after(_either(any_word_of(FREE_ABBREVIATIONS), r"(?:\p{L}\.){1,4}\p{L}"))
-_NO_INITIAL = _not_after(r"(?:\p{Lu}\.){0,4}\p{Lu}")
-_NO_ELLIPSIS = r"(?<!\.\.|…|\. \.)"
-_NO_ITEM_NUMBER = rf"(?<!(?:^\h{{0,8}}|[.!?:;]{_NO_NUMBER_WORD}\h{{1,4}}){_ITEM_LABEL}\.)"
+_ASIDE = "(?<!:)" + _enclosed("(", ")", _enclosed("(", ")", _enclosed("(", ")")))
+_STRAIGHT_QUOTATION = r'(?<![\p{L}\d])"(?!\s)[^\n"]++(?<!\h)"'
+_SPAN = _either(_enclosed("“", "”"), _enclosed("«", "»"), _ASIDE, _STRAIGHT_QUOTATION)
+_SHIELDED_IN_SPAN = rf'[.!?…:;。！？](?![.!?…]|{_CLOSERS}\z)|\h(?=[•▪‣])|\A(?=")'
 
-# Which of those count depends on what follows the mark.
-_BEFORE_CAPITAL = rf"{_NO_INITIAL}{_CLOSERS}\h++(?={_OPENERS}[\p{{Lu}}\p{{Lo}}])"
-_BEFORE_TOUCHING_WORD = rf"{_NO_INITIAL}{_CLOSERS}(?=[“(]?\p{{Lu}}\p{{Ll}}(?!\p{{L}}*+[@/]))"
-_BEFORE_SMALL_LETTER = rf"{_NO_INITIAL}{_NO_ABBREVIATION}{_NO_ELLIPSIS}\h++(?={_OPENERS}\p{{Ll}})"
-_BEFORE_NUMBER = rf"{_NO_ABBREVIATION}{_NO_ELLIPSIS}{_NO_NUMBER_WORD}{_CLOSERS}\h++(?={_OPENERS}[^\p{{L}}.,;:])"
+# What a full stop may belong to instead of a sentence.
+_TITLE = _after(any_word_of(LEADING_ABBREVIATIONS))
+_NUMBER_WORD = _after(any_word_of(NUMBER_ABBREVIATIONS))
+_ABBREVIATION = _after(_either(any_word_of(FREE_ABBREVIATIONS), r"(?:\p{L}\.){1,4}\p{L}"))
+_INITIAL = _after(r"(?:\p{Lu}\.){0,4}\p{Lu}|S[tT]")
+_SMALL_INITIAL = _after(r"[\p{Ll}&&[^ai]]|st")
+_ELLIPSIS = r"(?<=\.\.|…|\. \.)"
+_ITEM_NUMBER = rf"(?m)(?:^|(?<=[.!?:;])(?!{_NUMBER_WORD}){_CLOSERS}\h)\h*+{_ITEM_LABEL}\.(?=\h)"
 
-_END_MARK = rf"[.!?…](?![.!?…]){_NO_TITLE}{_NO_ITEM_NUMBER}" + _either(
-    _BEFORE_CAPITAL, _BEFORE_TOUCHING_WORD, _BEFORE_SMALL_LETTER, _BEFORE_NUMBER
+# Which of those count depends on what follows the mark.
+_GAP = rf"{_CLOSERS}\h++"
+_GAP_UNLESS_IN_NAME = _either(rf"(?!{_INITIAL}\h){_GAP}", _GAP + _before(OPENING_WORDS))
+_BEFORE_CAPITAL = rf"{_GAP_UNLESS_IN_NAME}(?={_OPENERS}[\p{{Lu}}\p{{Lo}}])"
+_BEFORE_TOUCHING_WORD = rf'(?!{_INITIAL}){_CLOSERS}(?=(?:[“(]|\r")?\p{{Lu}}\p{{Ll}}(?!\p{{L}}*+[@/]))'
+_BEFORE_NUMBER = rf"(?!{_ABBREVIATION}|{_ELLIPSIS}|{_NUMBER_WORD}){_GAP}(?={_OPENERS}[^\p{{L}}.,;:])"
+_BEFORE_SURE_OPENING = rf"(?!{_INITIAL}|{_ABBREVIATION}|{_ELLIPSIS})\h++{_before(SURE_OPENING_WORDS)}"
+_SPEECH_TAG = rf"(?<=[!?])[\"'”’»)]++\h++(?:\p{{L}}++\h++){{0,2}}{any_word_of(SPEECH_VERBS)}\b"
+_BEFORE_SMALL_LETTER = _either(
+    rf"(?!(?:{_INITIAL}|{_SMALL_INITIAL}|{_ABBREVIATION}|{_ELLIPSIS})\h|{_SPEECH_TAG}){_GAP}(?={_OPENERS}\p{{Ll}})",
+    _SMALL_INITIAL + _GAP + _before(OPENING_WORDS),
+    _ABBREVIATION + _GAP + _before(SURE_OPENING_WORDS),
 )
-_WIDE_END_MARK = r"[。！？]++[”」』）]*+"
-_BEFORE_LIST_ITEM = rf"[:;](?=\h++\(?{_ITEM_LABEL}[.)]\h)"
+_OPENS_WITH_CAPITALS = rf"[.!?]{_GAP}{_OPENERS}\p{{Lu}}"
+
+_WIDE_END_MARK = r"[。！？]++(?!\r)[”」』）]*+"
+_BEFORE_LIST_ITEM = rf"[:;](?=\h++\(?{_ITEM_LABEL}[.)][\h\r])"
 _BEFORE_BULLET = r"(?<=\h)(?=[•▪‣])"
 
-# A quotation or aside is still open if it closes soon, with no opening in between.
-_STILL_OPEN = _either(
-    r"[^\r\n“”]{0,200}+”",
-    r"[^\r\n«»]{0,200}+»",
-    r"[^\r\n()]{0,200}+(?<!\h\w{1,2})\)",
-    r"[^\r\n\"]{1,200}+(?<=[.!?,])\"(?!\w)",
-)
 
-# The opening lookahead dismisses most characters with one test instead of one per kind of ending.
-_ENDING = _either(_END_MARK, _WIDE_END_MARK, _BEFORE_LIST_ITEM, _BEFORE_BULLET)
-_BOUNDARY = rf"(?m)(?![a-z ]){_ENDING}(?!{_STILL_OPEN})"
+def _boundary(before_small_letter: str) -> str:
+    follows = _either(_BEFORE_CAPITAL, _BEFORE_TOUCHING_WORD, before_small_letter, _BEFORE_NUMBER)
+    end_mark = rf"[.!?…](?![.!?…])(?!{_TITLE}){follows}"
+    # The opening lookahead dismisses most characters with one test instead of one per kind of ending.
+    return "(?![a-z ])" + _either(end_mark, _WIDE_END_MARK, _BEFORE_LIST_ITEM, _BEFORE_BULLET)
 
 
 def grammar_sentences(text: Column | str) -> Column:
     """The sentences of a text, in their own case. Only blanks and line breaks are lost.
 
-    * Abbreviations, initials, decimals, web addresses and the numbers of list items do not end a sentence.
-    * An ellipsis ends one only before a capital letter.
+    * Titles, decimals, web addresses and the numbers of list items do not end a sentence.
+    * An initial or "St." ends one only before a common opening word, and an ellipsis only before a capital letter.
+    * Where a text opens its sentences with capitals, a full stop before a small letter is taken for an abbreviation.
     * Closing quotes and brackets stay with their sentence, as does the rest of ``"Why?" they asked.``
-    * A short quotation or aside stays whole, even if it holds several sentences.
+    * A quotation or aside that closes on its line stays whole, however long it is.
     * Items of a list that runs on in one line become sentences, as do sentences with no space between them.
     """
-    return trimmed_lines(F.regexp_replace(text, _BOUNDARY, "$0\n"))
+
+    def cut(shielded: Column) -> Column:
+        cased, caseless = (
+            F.regexp_replace(shielded, _boundary(rule), "$0\n") for rule in (_BEFORE_SURE_OPENING, _BEFORE_SMALL_LETTER)
+        )
+        return F.when(shielded.rlike(_OPENS_WITH_CAPITALS), cased).otherwise(caseless)
+
+    shielded = let(F.replace(text, F.lit("\r"), F.lit("\n")), _shield_spans)
+    lines = let(F.regexp_replace(shielded, _ITEM_NUMBER, f"$0{_SHIELD}"), cut)
+    return trimmed_lines(F.replace(lines, F.lit(_SHIELD), F.lit("")))
+
+
+def lowercase_grammar_sentences(text: Column | str) -> Column:
+    """``grammar_sentences`` of the lowercased text."""
+    return grammar_sentences(lowercase(text))
+
+
+def _shield_spans(text: Column) -> Column:
+    def rejoin(outside: Column, span: Column) -> Column:
+        return F.concat_ws("", outside, F.regexp_replace(span, _SHIELDED_IN_SPAN, f"$0{_SHIELD}"))
+
+    outsides = F.split(F.regexp_replace(text, _SPAN, _SHIELD), _SHIELD)
+    return F.array_join(F.zip_with(outsides, F.regexp_extract_all(text, F.lit(_SPAN), 0), rejoin), "")

@@ -1,33 +1,36 @@
 """Sentence boundaries learned from unlabelled text, after the ideas of Kiss and Strunk (2006).
 
 A *starter* is a word that is normally written small, so that its capital announces a new sentence. An
-*abbreviation* is a word whose full stop is no evidence of an end: it hardly ever stands without one, or its full
-stop is followed by a small letter, a number or a name far more often than full stops in general are.
+*abbreviation* is a word whose full stop is no evidence of an end: it is followed by a small letter, a number or a
+name so much more often than full stops in general that a likelihood-ratio test rules out chance. The longer the word,
+the more evidence it needs. Texts written in one case say nothing about that, and are only split.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.boundaries import trimmed_lines
 from gistmill.functions.text import lowercase
-from gistmill.operators.documents import sentence_rows, with_sentences
+from gistmill.operators.documents import sentence_rows
 from gistmill.operators.sentence_tables import ordered_values
 from gistmill.operators.skew import colocate, look_up
 from gistmill.settings import DOC_KEY
 from gistmill.workspace import materialize
 
-MIN_SIGHTINGS = 3
-MAX_ABBREVIATION_LENGTH = 6
+# The log-likelihood ratio, doubled, that a word needs: this much, and this much more for each of its letters.
+MIN_EVIDENCE = 8.0
+EVIDENCE_PER_LETTER = 1.0
 MIN_SHARE_WITH_STOP = 0.8
 MIN_LIFT = 4
-MIN_Z_SCORE = 6
 
 _WORD = r"\p{L}++(?:\.\p{L}(?!\p{L}))*+"
 # A word, with the blank before it if it stands within a sentence, and with the full stop after it.
 _SIGHTING = rf"(?:(?<=[\p{{L}},]) )?{_WORD}\.?"
-_POSSIBLE_END = r"(?=\h|\p{Lu}\p{Ll})(?<=[.!?][\"”’)]{0,3})"
+_POSSIBLE_END = r"[.!?][\"”’)]*+(?=\h|\p{Lu}\p{Ll})"
+_PIECE = rf"(?s)(?=.)(?:[^.!?]++|(?!{_POSSIBLE_END}).)*+(?:{_POSSIBLE_END})?"
+_FOLLOWERS = ("name", "small", "number", "other", "caseless")
 _WORD_BEFORE_FINAL_STOP = rf"(?<![\p{{L}}\d])({_WORD})\.\z"
 _OPENING_WORD = r"\A[\h\"“‘(]*+(\p{L}++|\d)"
 
@@ -35,7 +38,8 @@ _OPENING_WORD = r"\A[\h\"“‘(]*+(\p{L}++|\d)"
 class BoundaryModel(NamedTuple):
     """Two tables: ``word`` for the starters, and ``word, follower`` for the full stops that end nothing.
 
-    A follower is one of ``starter``, ``name``, ``small``, ``number`` and ``other``.
+    A follower is one of ``starter``, ``name``, ``small``, ``number``, ``other``, and ``caseless`` in a text
+    that is written in one case.
     """
 
     starters: DataFrame
@@ -47,34 +51,54 @@ def learn_boundaries(documents: DataFrame) -> BoundaryModel:
     texts = colocate(documents.select("doc_id", "text"), DOC_KEY)
     words = materialize(_word_habits(texts))
     starters = words.where(F.col("small_lead") > 0).select("word")
-    stops = materialize(_pieces(texts, starters).where(F.col("word") != "").groupBy("word", "follower").count())
-
-    count, expected = F.col("count"), _usual_share(stops) * F.col("n_stops")
-    attracts = count >= F.greatest(F.lit(MIN_SIGHTINGS), MIN_LIFT * expected, expected + MIN_Z_SCORE * F.sqrt(expected))
-    needs_stop = (F.col("n_sightings") >= MIN_SIGHTINGS) & (F.col("share_with_stop") >= MIN_SHARE_WITH_STOP)
-    abbreviations = (
-        stops.where((F.col("follower") != "starter") & (F.length("word") <= MAX_ABBREVIATION_LENGTH))
-        .join(stops.groupBy("word").agg(F.sum(count).alias("n_stops")), "word")
-        .join(words, "word")
-        .where(attracts | needs_stop)
-    )
-    return BoundaryModel(starters, abbreviations.select("word", "follower"))
+    stops = _pieces(texts, starters).where((F.col("word") != "") & (F.col("follower") != "caseless"))
+    # A phrase that is repeated, as in a footer, is evidence only once.
+    phrase = F.xxhash64(F.substring_index("piece", " ", -2), "next_form")
+    stops = materialize(stops.groupBy("word", "follower").agg(F.count_distinct(phrase).alias("count")))
+    dotted = F.col("word").contains(".")
+    judged = stops.join(words, "word").withColumn("holds", dotted | _attracts_follower(stops, words))
+    # An abbreviation that hardly ever stands without its full stop keeps it before anything but a starter.
+    needs_stop = dotted | (F.col("share_with_stop") >= MIN_SHARE_WITH_STOP)
+    followers = F.when(needs_stop, F.lit(list(_FOLLOWERS))).otherwise(F.array("follower"))
+    abbreviations = judged.where("holds").select("word", F.explode(followers).alias("follower"))
+    return BoundaryModel(starters, abbreviations.distinct())
 
 
 def split_with_model(documents: DataFrame, model: BoundaryModel) -> DataFrame:
-    """``doc_id, sent_pos, sentence``, in the text's own case.
+    """``doc_id, sent_pos, sentence``: the rows of ``learned_sentences``."""
+    return sentence_rows(learned_sentences(documents, model)).drop("n_sentences")
+
+
+def learned_sentences(documents: DataFrame, model: BoundaryModel) -> DataFrame:
+    """``doc_id, sentences`` for each document with a text, in the text's own case.
 
     Sentences end at line breaks and at every end mark that the model does not explain as an abbreviation.
     """
     pieces = _pieces(colocate(documents.select("doc_id", "text"), DOC_KEY), model.starters)
     exceptions = model.abbreviations.withColumn("ending", F.lit(""))
-    texts = (
+    return (
         look_up(pieces, exceptions, ["word", "follower"], DOC_KEY, "left")
         .withColumn("piece", F.concat("piece", F.coalesce("ending", F.lit("\n"))))
         .groupBy("doc_id")
-        .agg(F.array_join(ordered_values("piece", ["piece_no"]), "").alias("text"))
+        .agg(trimmed_lines(F.array_join(ordered_values("piece", ["piece_no"]), "")).alias("sentences"))
     )
-    return sentence_rows(with_sentences(texts, trimmed_lines)).drop("n_sentences")
+
+
+def _attracts_follower(stops: DataFrame, words: DataFrame) -> Column:
+    """Whether a word stands before a full stop and this kind of follower too often for an ordinary word."""
+    count, n_stops, usual = F.col("count"), F.sum("count").over(Window.partitionBy("word")), _usual_share(stops)
+    usual_stops = words.agg(F.sum(F.col("share_with_stop") * F.col("n_sightings")) / F.sum("n_sightings")).first()[0]
+    clinging = count * F.greatest(F.log(F.col("share_with_stop") / F.lit(usual_stops)), F.lit(0.0))
+    ratio = 2 * (clinging + _surprise(count, n_stops * usual) + _surprise(n_stops - count, n_stops * (1 - usual)))
+    # Sentences open with names too. After a word that is written small, a name is evidence only if the word is short.
+    doubtful = F.col("follower").isin("name", "other") & (F.col("small_lead") > 0)
+    evidence = ratio * F.when(doubtful, F.exp(2 * F.least(2 - F.length("word"), F.lit(0)))).otherwise(1.0)
+    needed = MIN_EVIDENCE + EVIDENCE_PER_LETTER * F.length("word")
+    return (F.col("follower") != "starter") & (count >= MIN_LIFT * n_stops * usual) & (evidence >= needed)
+
+
+def _surprise(observed: Column, expected: Column) -> Column:
+    return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
 
 def _word_habits(texts: DataFrame) -> DataFrame:
@@ -103,21 +127,24 @@ def _usual_share(stops: DataFrame) -> Column:
 def _pieces(texts: DataFrame, starters: DataFrame) -> DataFrame:
     """The texts cut at every possible end, with the ``word`` before a final full stop and the kind of ``follower``."""
     last_word = F.regexp_extract(F.substring_index("piece", " ", -1), _WORD_BEFORE_FINAL_STOP, 1)
+    is_cased = F.col("text").rlike(r"\p{Lu}") & F.col("text").rlike(r"\p{Ll}")
+    next_form = F.regexp_extract("pair.next", _OPENING_WORD, 1)
     pieces = (
-        texts.select("doc_id", F.split("text", _POSSIBLE_END).alias("piece"))
+        texts.select("doc_id", is_cased.alias("cased"), F.regexp_extract_all("text", F.lit(_PIECE), 0).alias("piece"))
         .withColumn("next", F.slice("piece", 2, F.size("piece")))
-        .select("doc_id", F.posexplode(F.arrays_zip("piece", "next")).alias("piece_no", "pair"))
-        .select("doc_id", "piece_no", "pair.piece", F.regexp_extract("pair.next", _OPENING_WORD, 1).alias("next_form"))
+        .select("doc_id", "cased", F.posexplode(F.arrays_zip("piece", "next")).alias("piece_no", "pair"))
+        .select("doc_id", "cased", "piece_no", "pair.piece", next_form.alias("next_form"))
         .withColumns({"word": lowercase(last_word), "next_word": lowercase("next_form")})
     )
     known = starters.select(F.col("word").alias("next_word"), F.lit(True).alias("is_starter"))
     form = F.col("next_form")
     follower = (
-        F.when(form.rlike(r"^\p{Ll}"), "small")
-        .when(form.rlike(r"^\d"), "number")
+        F.when(form.rlike(r"^\d"), "number")
+        .when(~F.col("cased"), "caseless")
+        .when(form.rlike(r"^\p{Ll}"), "small")
         .when(F.col("is_starter"), "starter")
         .when(form.rlike(r"^\p{Lu}"), "name")
         .otherwise("other")
     )
     classed = look_up(pieces, known, ["next_word"], DOC_KEY, "left")
-    return classed.select("doc_id", "piece_no", "piece", "word", follower.alias("follower"))
+    return classed.select("doc_id", "piece_no", "piece", "word", "next_form", follower.alias("follower"))

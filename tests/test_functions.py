@@ -39,6 +39,13 @@ GRAMMAR_CASES = [
     ["• one thing", "• another"],
     ["Write to a.Abo@mail.example or see news.example/oil.", "Really?!", "Yes."],
     ["all lower case.", "still splits.", "but not after dr. abo."],
+    ["It rained.", "She smiled :) We left."],
+    ['he said "it fell."', "then he left.", "they left (at noon.)", "then it rained."],
+    ["He chose plan B.", "Then he left.", "They live on Main St.", "The house is in St. Abo."],
+    ["he chose plan b.", "then j. r. abo left at 6 p.m.", "it rained.", '"why?" they asked.', '"go!"', "nobody moved."],
+    [f"She said “It fell. {'It rose again and again. ' * 40}So it goes.”", "Nobody listened."],
+    [f"It fell (see (a. B) below. {'It is long. ' * 40}Really) and rose.", "Fine."],
+    ["The admin. office shut.", "It was late."],
     ["Über Nacht fiel es.", "Цена упала.", "油价下跌。", "猫在睡觉！"],
 ]
 
@@ -53,6 +60,11 @@ def test_grammar_rules_split_sentences_that_touch(spark):
     assert evaluate(spark, grammar_sentences("a"), text, None) == [expected, None]
 
 
+def test_list_items_may_be_indented_by_any_amount(spark):
+    text = f"Steps:\n{' ' * 30}1. Mix it.{' ' * 30}2. Bake it."
+    assert evaluate(spark, grammar_sentences("a"), text) == [["Steps:", "1. Mix it.", "2. Bake it."]]
+
+
 def test_grammar_rules_lose_no_text(spark, corpus_dir, model):
     assert_keeps_all_text(split_sentences_by_grammar(spark, corpus_dir), model.table("articles"))
 
@@ -65,7 +77,7 @@ def test_news_rules_with_and_without_abbreviations(spark):
 
 @pytest.mark.parametrize("splitter", [plain_sentences, grammar_sentences, lambda text: news_sentences(text, ["dr."])])
 def test_splitters_take_very_long_runs(spark, splitter):
-    texts = ["word " * 200_000, "a" + " " * 200_000 + "b", "." * 200_000, "a." + ")" * 200_000]
+    texts = ["word " * 200_000, "a" + " " * 200_000 + "b", "." * 200_000, "a." + ")" * 200_000, "(a“" * 70_000]
     assert evaluate(spark, F.size(splitter("a")), *texts) == [1] * len(texts)
 
 
