@@ -5,16 +5,24 @@ any other; the terms and ranks of longer ones stay spread over the cluster from
 Rows that are delivered more than once count once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions import sentence_graph
 from gistmill.functions.ranking import SEPARATOR, settled, summary_size
 from gistmill.functions.text import Analyzer
 from gistmill.operators.propagation import Links, node_sums, propagate
-from gistmill.operators.skew import HotKeys, colocate, look_up, with_group_totals, with_running_count
+from gistmill.operators.skew import (
+    GROUP_ROW_LIMIT,
+    HotKeys,
+    colocate,
+    configured_limit,
+    look_up,
+    with_group_totals,
+    with_running_count,
+)
 from gistmill.operators.textrank import MIN_NODES, pack_weights
 from gistmill.operators.tfidf import sentence_weights, term_frequencies, term_weights, with_tfidf, with_unit_weights
 from gistmill.settings import DEFAULT_SETTINGS, DOC_KEY, RankSettings
@@ -35,6 +43,12 @@ def long_documents(rows: DataFrame, keys: Sequence[str] = DOC_KEY, text: str = "
     return HotKeys(rows, keys, size=1 + F.octet_length(text) / _BYTES_PER_TERM)
 
 
+def is_long(spark: SparkSession, text: str) -> Column:
+    """Whether a single text makes one of the ``long_documents``."""
+    terms = 1 + F.coalesce(F.octet_length(text), F.lit(0)) / _BYTES_PER_TERM
+    return terms > configured_limit(spark, GROUP_ROW_LIMIT)
+
+
 def ordered_values(value: str, order: Sequence[str], keep: Column | None = None) -> Column:
     """An aggregate: the array of a column's values by ``order``, from the rows where ``keep`` holds."""
     entry = F.struct(*order, F.col(value).alias("value"))
@@ -54,22 +68,18 @@ def nest_sentences(sentences: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataF
     return nested.select(*keys, "members.sentence", "members.sent_id").toDF(*keys, "sentences", "sent_ids")
 
 
-def unit_weights(
+def given_weights(
     sentences: DataFrame, analyzer: Analyzer, keys: Sequence[str] = DOC_KEY, node: str = "sent_id"
 ) -> DataFrame:
-    """``keys``, ``node``, ``n_sentences``, ``word``, ``df`` and ``weight``, scaled to length 1 in each sentence."""
+    """``keys, node, n_sentences, word, tf, df, idf, tf_idf``, where ``node`` is the caller's id of a sentence."""
+    return _weights(sentences, analyzer, keys, node, lambda weights: weights)
 
-    def within_tasks(short: DataFrame) -> DataFrame:
-        distinct = short.repartition(*keys).distinct()
-        counted = distinct.withColumn("n_sentences", F.count("*").over(Window.partitionBy(*keys)))
-        return with_unit_weights(term_weights(term_frequencies(counted, analyzer), keys), [*keys, node])
 
-    def by_joins(rows: DataFrame) -> DataFrame:
-        counted = with_group_totals(rows.distinct(), keys, [node], n_sentences=F.count("*"))
-        return _unit_weights_by_joins(counted, analyzer, keys, node)
-
-    texts = sentences.select(*keys, node, "sentence", *analyzer.context)
-    return long_documents(texts, keys).route(texts, within_tasks, by_joins)
+def unit_weights(
+    sentences: DataFrame, analyzer: Analyzer, keys: Sequence[str] = DOC_KEY, node: str = "sent_id"
+) -> DataFrame:
+    """``keys``, ``node``, ``n_sentences``, ``word``, ``df`` and ``weight``, scaled to length 1 in each sentence."""
+    return _weights(sentences, analyzer, keys, node, lambda weights: with_unit_weights(weights, [*keys, node]))
 
 
 def rank_sentences(
@@ -140,18 +150,35 @@ def _rank_within_tasks(
     )
 
 
-def _unit_weights_by_joins(sentences: DataFrame, analyzer: Analyzer, keys: Sequence[str], node: str) -> DataFrame:
+def _weights(
+    sentences: DataFrame, analyzer: Analyzer, keys: Sequence[str], node: str, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``finish`` applies within each route, where it can still use that route's partitioning."""
+
+    def within_tasks(short: DataFrame) -> DataFrame:
+        distinct = short.repartition(*keys).distinct()
+        counted = distinct.withColumn("n_sentences", F.count("*").over(Window.partitionBy(*keys)))
+        return finish(term_weights(term_frequencies(counted, analyzer), keys))
+
+    def by_joins(rows: DataFrame) -> DataFrame:
+        counted = with_group_totals(rows.distinct(), keys, [node], n_sentences=F.count("*"))
+        return finish(_weights_by_joins(counted, analyzer, keys, node))
+
+    texts = sentences.select(*keys, node, "sentence", *analyzer.context)
+    return long_documents(texts, keys).route(texts, within_tasks, by_joins)
+
+
+def _weights_by_joins(sentences: DataFrame, analyzer: Analyzer, keys: Sequence[str], node: str) -> DataFrame:
     texts = sentences.select(*keys, node, "n_sentences", "sentence", *analyzer.context)
-    frequencies = term_frequencies(texts, analyzer)
-    counted = with_group_totals(frequencies, [*keys, "word"], [node], df=F.count("*"))
-    return with_unit_weights(with_tfidf(counted), [*keys, node])
+    return with_tfidf(with_group_totals(term_frequencies(texts, analyzer), [*keys, "word"], [node], df=F.count("*")))
 
 
 def _rank_by_joins(
     sentences: DataFrame, analyzer: Analyzer, settings: RankSettings, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     numbered = materialize(with_running_count(sentences.distinct(), keys, order, "node", "n_sentences"))
-    weights = materialize(_unit_weights_by_joins(numbered, analyzer, keys, "node").drop("n_sentences"))
+    weights = _weights_by_joins(numbered, analyzer, keys, "node").drop("n_sentences")
+    weights = materialize(with_unit_weights(weights, [*keys, "node"]))
     nodes = weights.select(*keys, "node").distinct()
     sizes = nodes.groupBy(*keys).agg(F.count("*").alias("n_nodes"))
     start = look_up(nodes, sizes, keys, ["node"]).select(*keys, "node", (1 / F.col("n_nodes")).alias("value"))

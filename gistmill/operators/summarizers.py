@@ -13,10 +13,11 @@ from pyspark.sql.types import ArrayType, IntegerType
 from gistmill.functions import sentence_graph
 from gistmill.functions.arrays import let, pick
 from gistmill.functions.batches import batch_function, offsets
+from gistmill.functions.boundaries import plain_sentences
 from gistmill.functions.ranking import SEPARATOR, join_sentences, settled, summary_size, top_positions
 from gistmill.functions.text import Analyzer, tokens
-from gistmill.operators.documents import sentence_rows, split_documents, with_sentences
-from gistmill.operators.sentence_tables import assembled_summary, long_documents, rank_sentences
+from gistmill.operators.documents import Splitter, sentence_rows, split_documents, with_sentences
+from gistmill.operators.sentence_tables import assembled_summary, is_long, long_documents, rank_sentences
 from gistmill.operators.skew import colocate
 from gistmill.operators.textrank import MIN_NODES, document_graphs, summarize, with_graphs, with_summaries
 from gistmill.operators.tfidf import corpus_weights, same_word, sentence_frequencies, sentence_weights
@@ -25,28 +26,29 @@ from gistmill.workspace import materialize, store
 
 
 def summarize_any_length(
-    documents: DataFrame, analyzer: Analyzer, settings: RankSettings = DEFAULT_SETTINGS, keys: Sequence[str] = DOC_KEY
+    documents: DataFrame,
+    analyzer: Analyzer,
+    settings: RankSettings = DEFAULT_SETTINGS,
+    keys: Sequence[str] = DOC_KEY,
+    splitter: Splitter = plain_sentences,
 ) -> DataFrame:
     """The summaries of ``textrank.summarize``, for corpora in which a single text may be too much for a task.
 
-    A pass over the lengths finds such texts, and their sentences are ranked by joins across the cluster.
-    Replaces ``text`` by ``n_sentences``, ``n_nodes`` and ``summary``.
+    A filter on the length finds such texts, in one more scan but no shuffle, and their sentences are ranked by joins
+    across the cluster. Replaces ``text`` by ``n_sentences``, ``n_nodes`` and ``summary``.
     """
-    long = long_documents(documents, keys, "text")
-    kept = documents.drop("text").columns
-
-    def within_tasks(short: DataFrame) -> DataFrame:
-        summaries = summarize(short, analyzer, settings, keys)
-        return summaries.select(*kept, F.size("sentences").alias("n_sentences"), "n_nodes", "summary")
-
-    def by_joins(texts: DataFrame) -> DataFrame:
-        sentences = materialize(sentence_rows(with_sentences(texts), [*keys, *analyzer.context]).drop("n_sentences"))
-        ranked = rank_sentences(sentences, analyzer, settings, keys, ["sent_pos"], long)
-        counts = [F.max(name).cast("int").alias(name) for name in ("n_sentences", "n_nodes")]
-        summaries = ranked.where("chosen").groupBy(*keys).agg(*counts, assembled_summary().alias("summary"))
-        return texts.select(kept).join(summaries, list(keys))
-
-    return long.route(documents, within_tasks, by_joins)
+    too_long, kept = is_long(documents.sparkSession, "text"), documents.drop("text").columns
+    short = summarize(documents.where(~too_long), analyzer, settings, keys, splitter)
+    short = short.select(*kept, F.size("sentences").alias("n_sentences"), "n_nodes", "summary")
+    if documents.where(too_long).isEmpty():
+        return short
+    texts = store(documents.where(too_long))
+    sentences = sentence_rows(with_sentences(texts, splitter), [*keys, *analyzer.context]).drop("n_sentences")
+    long = long_documents(texts, keys, "text")
+    ranked = rank_sentences(materialize(sentences), analyzer, settings, keys, ["sent_pos"], long)
+    counts = [F.max(name).cast("int").alias(name) for name in ("n_sentences", "n_nodes")]
+    summaries = ranked.where("chosen").groupBy(*keys).agg(*counts, assembled_summary().alias("summary"))
+    return short.unionByName(texts.select(kept).join(summaries, list(keys)))
 
 
 def summarize_toward(

@@ -9,7 +9,7 @@ from gistmill.functions.text import tokens
 from gistmill.operators.evaluation import editor_verdicts, score_against, with_recall
 from gistmill.operators.sentence_tables import rank_feed
 from gistmill.operators.skew import first_per_group, look_up
-from gistmill.operators.summarizers import with_greedy_cover
+from gistmill.operators.summarizers import summarize_any_length, with_greedy_cover
 from gistmill.operators.textrank import MIN_NODES, document_graphs, summarize, with_summaries
 from gistmill.settings import DOC_KEY, RankSettings
 from gistmill.sources.corpus import Corpus
@@ -20,7 +20,8 @@ N_BANDS = 5
 
 def headline_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its article's headline each summary contains."""
-    scored = with_recall(_summaries(Corpus(spark, data_dir)))
+    corpus = Corpus(spark, data_dir)
+    scored = with_recall(summarize_any_length(corpus.articles("headline"), corpus.analyzer))
     return scored.select("doc_id", "n_headline_tokens", "n_shared", "recall", "long_recall")
 
 

@@ -9,6 +9,7 @@ from gistmill.functions.scores import smoothed_idf
 from gistmill.operators import tfidf
 from gistmill.operators.documents import split_documents
 from gistmill.operators.graphs import both_directions
+from gistmill.operators.sentence_tables import feed_sentences, given_weights
 from gistmill.operators.similarity import cosine_pairs
 from gistmill.sources.corpus import Corpus
 
@@ -39,6 +40,14 @@ def sentence_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.drop("n_sentences").withColumn("squared_tfidf", F.col("tf_idf") * F.col("tf_idf"))
 
 
+def given_sentence_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sentence_tfidf`` for the live reports, which arrive already split, under their own sentence ids."""
+    corpus = Corpus(spark, data_dir)
+    weights = given_weights(feed_sentences(corpus.table("live_sentences")), corpus.analyzer)
+    squared = (F.col("tf_idf") * F.col("tf_idf")).alias("squared_tfidf")
+    return weights.select("doc_id", "sent_id", "word", "tf", "df", "idf", "tf_idf", squared)
+
+
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sparse vector of term weights, and its length, for every sentence with a term."""
     return tfidf.sparse_vectors(sentence_tfidf(spark, data_dir), SENTENCE_KEY)

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``weights``."""
 
-from gistmill.plans.common_sql import GRAPH, sentences_of, statement
+from gistmill.plans.common_sql import GRAPH, LIVE_SENTENCES, sentences_of, statement
 from gistmill.plans.weights import WATCHED_WORDS
 
 _GRAPH = f"{sentences_of('articles')}, {GRAPH}"
@@ -16,6 +16,14 @@ SENTENCE_TFIDF = statement(
     _GRAPH, "SELECT doc_id, sent_pos, word, tf, df, idf, tf_idf, tf_idf * tf_idf AS squared_tfidf FROM weights"
 )
 
+GIVEN_SENTENCE_TFIDF = statement(
+    LIVE_SENTENCES,
+    GRAPH,
+    """
+    SELECT doc_id, sent_id, word, tf, df, idf, tf_idf, tf_idf * tf_idf AS squared_tfidf
+    FROM weights JOIN sentences USING (doc_id, sent_pos)""",
+)
+
 TFIDF_VECTORS = statement(
     _GRAPH,
     """

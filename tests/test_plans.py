@@ -1,6 +1,7 @@
 """The shape of physical plans: what is read, how often it is shuffled, and where Python runs."""
 
 import re
+import uuid
 
 import pytest
 
@@ -60,3 +61,22 @@ def test_only_the_needed_columns_are_read(spark, corpus_dir):
 
 def test_top_rows_of_a_group_are_trimmed_before_the_shuffle(spark, corpus_dir):
     assert re.search(r"WindowGroupLimit .*, 5, Partial", executed_plan(spark, corpus_dir, "worst_summaries_per_outlet"))
+
+
+def stages_of(spark, action):
+    """The number of stages that run during ``action``, those of eager jobs included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize(("name", "scans"), [("sentence_ranks", 0), ("summarize_documents", 1), ("headline_recall", 1)])
+def test_building_a_plan_shuffles_nothing(spark, corpus_dir, name, scans):
+    """One stage reads the stop list, and at most one looks for oversized texts."""
+    assert stages_of(spark, lambda: QUERIES[name](spark, corpus_dir)) == 1 + scans
