@@ -8,30 +8,44 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.functions.boundaries import plain_sentences
+from gistmill.functions.grammar import lowercase_grammar_sentences
 from gistmill.functions.text import Analyzer
-from gistmill.operators.documents import first_documents, with_doc_ids
+from gistmill.operators.documents import Splitter, first_documents, with_doc_ids
 from gistmill.operators.evaluation import with_recall
-from gistmill.operators.textrank import summarize
+from gistmill.operators.summarizers import summarize_any_length
 from gistmill.session import build_session
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
-from gistmill.sources.article_csv import RECORD_KEY, accepted_records, read_records, rejected_records
+from gistmill.sources import text_records
+from gistmill.sources.article_csv import RECORD_KEY, accepted_records, read_records, rejected_records, store_records
 from gistmill.sources.tables import write_table
-from gistmill.workspace import exists
+from gistmill.workspace import exists, fixed_depth, store, temporary_tables
 
-USAGE = "usage: gistmill <input path> <output folder> <iterations> <reset probability> <number of records, or 'all'>"
+USAGE = """usage: gistmill [options] <input path> <output folder> <iterations> <reset probability> <records, or 'all'>
+  --grammar      split sentences by language rules instead of at every end mark
+  --text         write summaries and scores as text records instead of Parquet
+  --single-file  write one file for the summaries and one for the scores"""
+
+_OPTIONS = {
+    "--grammar": {"splitter": lowercase_grammar_sentences},
+    "--text": {"as_text": True},
+    "--single-file": {"single_file": True},
+}
 
 
 class Outputs(NamedTuple):
-    """The stored tables, each in the subfolder of its name."""
+    """The three outputs as read back from the subfolders of their names, and the ``articles`` that went in."""
 
     summaries: DataFrame
     scores: DataFrame
     rejected: DataFrame
+    articles: DataFrame
 
 
-def with_record_ids(records: DataFrame) -> DataFrame:
-    """Give CSV records a ``doc_id`` that stays the same when their folder is moved."""
-    return with_doc_ids(records, [F.substring_index("file", "/", -1), "record_no"], RECORD_KEY)
+def with_record_ids(records: DataFrame, input_path: str) -> DataFrame:
+    """Give the records read from ``input_path`` a ``doc_id`` that stays the same when their folder is moved."""
+    root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{fixed_depth(records.sparkSession, input_path)}}}"
+    return with_doc_ids(records, [F.regexp_replace("file", root, ""), "record_no"], RECORD_KEY)
 
 
 def summarize_folder(
@@ -41,31 +55,46 @@ def summarize_folder(
     analyzer: Analyzer,
     settings: RankSettings = DEFAULT_SETTINGS,
     max_records: int | None = None,
+    splitter: Splitter = plain_sentences,
+    as_text: bool = False,
+    single_file: bool = False,
 ) -> Outputs:
     """Summarize and score the first ``max_records`` articles, by file and place in it, or all of them.
 
-    Raises ``FileExistsError`` before writing anything if ``output_folder`` holds output of an earlier run.
+    The files are parsed once and their text is shuffled once. Outputs are Parquet, or with ``as_text`` the formats of
+    ``text_records``. Raises ``FileExistsError`` before writing anything if ``output_folder`` holds an earlier run's.
     """
-    folders = {name: f"{output_folder}/{name}" for name in Outputs._fields}
+    folders = {name: f"{output_folder}/{name}" for name in ("summaries", "scores", "rejected")}
     for folder in folders.values():
         if exists(spark, folder):
             raise FileExistsError(f"{folder} exists already; choose another output folder.")
 
-    records = read_records(spark, input_path)
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        return write_table(rows.repartition(1) if single_file else rows, folders[name])
+
+    records = store_records(read_records(spark, input_path))
     rejected = write_table(rejected_records(records), folders["rejected"])
-    articles = with_record_ids(accepted_records(records).drop("title"))
+    articles = with_record_ids(accepted_records(records).drop("title"), input_path)
     if max_records is not None:
         articles = first_documents(articles, max_records, RECORD_KEY)
-    summaries = summarize(articles, analyzer, settings).select("doc_id", *RECORD_KEY, "summary", "headline")
-    summaries = write_table(summaries, folders["summaries"])
-    scores = write_table(with_recall(summaries).select("doc_id", "recall"), folders["scores"])
-    return Outputs(summaries, scores, rejected)
+    summaries = summarize_any_length(articles, analyzer, settings, splitter=splitter)
+    summaries = summaries.select("doc_id", *RECORD_KEY, "summary", "headline")
+    summaries = store(summaries) if as_text else write(summaries, "summaries")
+    scores = with_recall(summaries).select("doc_id", "recall")
+    if not as_text:
+        return Outputs(summaries, write(scores, "scores"), rejected, articles)
+    text_records.write_summary_records(summaries, folders["summaries"], single_file)
+    text_records.write_score_records(scores, folders["scores"], single_file)
+    lines = text_records.read_summary_lines(spark, folders["summaries"])
+    return Outputs(lines, text_records.read_score_records(spark, folders["scores"]), rejected, articles)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job from the command line, with Spark's English stop list, and return the exit status."""
+    arguments = sys.argv[1:] if arguments is None else arguments
+    options = {name: value for flag in arguments for name, value in _OPTIONS.get(flag, {}).items()}
     try:
-        input_path, output_folder, iterations, reset, records = sys.argv[1:] if arguments is None else arguments
+        input_path, output_folder, iterations, reset, records = (word for word in arguments if word not in _OPTIONS)
         settings = RankSettings(int(iterations), float(reset))
         max_records = None if records == "all" else _count(records)
     except ValueError:
@@ -75,7 +104,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     analyzer = Analyzer(StopWordsRemover.loadDefaultStopWords("english"))
     try:
-        summarize_folder(spark, input_path, output_folder, analyzer, settings, max_records)
+        with temporary_tables(spark):
+            summarize_folder(spark, input_path, output_folder, analyzer, settings, max_records, **options)
     except FileExistsError as error:
         print(error, file=sys.stderr)
         return 1

@@ -1,7 +1,7 @@
 """Summarizing an archive month by month, in runs that may be stopped at any point."""
 
 import operator
-import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 
 from gistmill.functions.text import Analyzer
 from gistmill.operators.evaluation import with_recall
-from gistmill.operators.textrank import summarize
+from gistmill.operators.summarizers import summarize_any_length
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
 from gistmill.sources.tables import AppendTable, no_rows
-from gistmill.workspace import glob, verbatim
+from gistmill.workspace import glob, publish, unused_folder, verbatim
 
 UNKNOWN_MONTH = "unknown"
 
+_SCHEMA = "doc_id bigint, month string, summary string, recall double"
+
 
 def month_of(time: Column | str) -> Column:
     """``YYYY-MM``, or null."""
@@ -26,18 +28,20 @@ def month_of(time: Column | str) -> Column:
 class MonthlySummaries:
     """A table of summaries and scores divided by month, with a ledger of the months that are finished.
 
-    Every attempt writes to a subfolder of its own and then enters its months in the ledger. What a stopped attempt
-    left behind is in no ledger entry: it is never read, and the next run replaces it.
+    A pass writes beside the table, moves its finished files into the ``month=`` folders, and then records its months.
+    So a half-written file never enters the table, and the next run supplies just the rows that an unrecorded month
+    lacks. The table is plain Parquet, in which any reader finds each article once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self.table_folder = f"{folder}/summaries"
-        self.ledger = AppendTable(spark, f"{folder}/finished", "month string, attempt string")
+        self.ledger = AppendTable(spark, f"{folder}/finished", "month string")
 
-    def finished(self) -> dict[str, str]:
-        """The finished months, each with the attempt that finished it."""
-        return dict(self.ledger.read().collect())
+    def finished(self) -> set[str]:
+        """The months that are recorded as finished."""
+        return {row.month for row in self.ledger.read().collect()}
 
     def run(
         self,
@@ -55,25 +59,32 @@ class MonthlySummaries:
         dated = articles.select("doc_id", "headline", "text", "published_at", month.alias("month"))
         ends = [end("published_at").cast("string") for end in (F.min, F.max)]
         spans = {name: span for name, *span in dated.groupBy("month").agg(*ends).collect()}
-        pending = sorted(spans.keys() - self.finished().keys())[:stop_after]
+        pending = sorted(spans.keys() - self.finished())[:stop_after]
         for start in range(0, len(pending), months_per_pass):
-            months, attempt = pending[start : start + months_per_pass], uuid.uuid4().hex
-            wanted = reduce(operator.or_, [_published_within(*spans[name]) for name in months])
-            scored = with_recall(summarize(dated.where(wanted), analyzer, settings))
-            writer = scored.select("doc_id", "month", "summary", "recall").write.partitionBy("month")
-            writer.parquet(f"{self.table_folder}/attempt={attempt}")
-            entries = self.spark.range(1).select(F.explode(F.lit(months)).alias("month"))
-            self.ledger.append(self.ledger.last_step() + 1, entries.withColumn("attempt", F.lit(attempt)))
+            months = pending[start : start + months_per_pass]
+            wanted = dated.where(reduce(operator.or_, [_published_within(*spans[name]) for name in months]))
+            missing = wanted.join(self._rows_of(months), "doc_id", "left_anti")
+            self._write(with_recall(summarize_any_length(missing, analyzer, settings)), months)
+            entries = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(months)).alias("month"))
+            self.ledger.append(self.ledger.last_step() + 1, entries)
         return pending
 
     def read(self) -> DataFrame:
         """``doc_id, month, summary, recall`` of all finished months."""
-        schema = StructType.fromDDL("doc_id bigint, month string, summary string, recall double, attempt string")
-        wanted = tuple(f"/attempt={attempt}/month={month}" for month, attempt in self.finished().items())
-        folders = [verbatim(path) for path in glob(self.spark, self.table_folder, "*/*") if path.endswith(wanted)]
+        return self._rows_of(self.finished())
+
+    def _rows_of(self, months: Iterable[str]) -> DataFrame:
+        schema, wanted = StructType.fromDDL(_SCHEMA), tuple(f"/month={month}" for month in months)
+        folders = [verbatim(path) for path in glob(self.spark, self.table_folder, "*") if path.endswith(wanted)]
         reader = self.spark.read.schema(schema).option("basePath", self.table_folder)
-        rows = reader.parquet(*folders) if folders else no_rows(self.spark, schema)
-        return rows.select("doc_id", "month", "summary", "recall")
+        return (reader.parquet(*folders) if folders else no_rows(self.spark, schema)).select(schema.names)
+
+    def _write(self, scored: DataFrame, months: Iterable[str]) -> None:
+        staging = unused_folder(self.spark, f"{self.folder}/staging/pass")
+        scored.select("doc_id", "month", "summary", "recall").write.partitionBy("month").parquet(staging)
+        for month in months:
+            for file in glob(self.spark, staging, f"month={month}/*.parquet"):
+                publish(self.spark, file, f"{self.table_folder}/month={month}")
 
 
 def _published_within(first: str | None, last: str | None) -> Column:

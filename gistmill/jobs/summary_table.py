@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gistmill.functions.text import Analyzer
 from gistmill.operators.evaluation import with_recall
 from gistmill.operators.skew import first_per_group
-from gistmill.operators.textrank import summarize
+from gistmill.operators.summarizers import summarize_any_length
 from gistmill.settings import DEFAULT_SETTINGS, DOC_KEY, RankSettings
-from gistmill.sources.tables import KeyedTable
+from gistmill.sources.tables import DELETED, KeyedTable
 
 DELETE = "delete"
 
@@ -38,10 +38,11 @@ class SummaryTable(KeyedTable):
         An article is removed if that is a deletion, or a text too short to summarize.
         """
         latest = first_per_group(changes, DOC_KEY, [F.desc(name) for name in _VERSION], 1)
-        summaries = self._summarize(latest.where(F.col("change_type") != DELETE), *_VERSION)
-        self.merge(self.last_step() + 1 if step is None else step, upserts=summaries, deletes=latest)
-
-    def _summarize(self, articles: DataFrame, *columns: str) -> DataFrame:
-        wanted = articles.select("doc_id", "headline", "text", *columns)
-        scored = with_recall(summarize(wanted, self.analyzer, self.settings))
-        return scored.select("doc_id", "summary", "headline", "recall", *columns)
+        summaries = self._summarize(latest.where(F.col("change_type") != DELETE))
+        rows = latest.select("doc_id", *_VERSION).join(summaries.hint("merge"), "doc_id", "left")
+        self.append(self.last_step() + 1 if step is None else step, rows.withColumn(DELETED, F.col("summary").isNull()))
+
+    def _summarize(self, articles: DataFrame) -> DataFrame:
+        wanted = articles.select("doc_id", "headline", "text")
+        scored = with_recall(summarize_any_length(wanted, self.analyzer, self.settings))
+        return scored.select("doc_id", "summary", "headline", "recall")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.boundaries import plain_sentences
 from gistmill.functions.text import lowercase
-from gistmill.operators.skew import colocate, with_running_count
+from gistmill.operators.skew import broadcast_if_small, colocate, with_running_count
 from gistmill.settings import DOC_KEY
+from gistmill.workspace import store
 
 Splitter = Callable[[Column], Column]
 
@@ -22,11 +23,15 @@ def with_doc_ids(records: DataFrame, fingerprint: Sequence[Column | str], identi
     """Add a non-negative ``doc_id`` that is unique, and the same however the work is divided.
 
     The high bits are a hash of ``fingerprint``. The low bits number the few records that share those bits, in the
-    order of their ``identity``, so that a hash collision cannot give two records one id.
+    order of their ``identity``, so that a hash collision cannot give two records one id. Only the key columns are
+    shuffled for that, so ``records`` should be a stored table. A fingerprint shared by a million records is an error.
     """
     hashed = records.withColumn("doc_id", F.shiftrightunsigned(F.xxhash64(*fingerprint), _TIE_BITS + 1))
     tie = F.row_number().over(Window.partitionBy("doc_id").orderBy(*identity)) - 1
-    return hashed.withColumn("doc_id", F.shiftleft("doc_id", _TIE_BITS) + tie)
+    checked = F.when(tie < 1 << _TIE_BITS, tie).otherwise(F.raise_error("Too many records share one fingerprint."))
+    ties = store(hashed.select(*identity, checked.alias("_tie")).where(F.col("_tie") > 0))
+    doc_id = F.shiftleft("doc_id", _TIE_BITS) + F.coalesce("_tie", F.lit(0))
+    return hashed.join(broadcast_if_small(ties), list(identity), "left").withColumn("doc_id", doc_id).drop("_tie")
 
 
 def first_documents(documents: DataFrame, count: int, order: Sequence[str] = DOC_KEY) -> DataFrame:

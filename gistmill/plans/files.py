@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gistmill.functions.grammar import lowercase_grammar_sentences
 from gistmill.jobs.csv_folder import summarize_folder, with_record_ids
+from gistmill.operators.documents import with_sentences
 from gistmill.operators.evaluation import with_recall
 from gistmill.operators.graphs import both_directions
 from gistmill.operators.sentence_tables import feed_sentences, unit_weights
@@ -10,7 +12,7 @@ from gistmill.operators.similarity import cosine_pairs
 from gistmill.operators.textrank import summarize
 from gistmill.sources import article_csv, edge_csv, text_records
 from gistmill.sources.corpus import Corpus
-from gistmill.workspace import scratch_folder
+from gistmill.workspace import scratch_folder, store, verbatim
 
 
 def summarize_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -21,6 +23,20 @@ def summarize_csv_folder(spark: SparkSession, data_dir: str, output: str | None
     return matched.select("file_id", "record_no", "doc_id", "summary", "headline", "recall")
 
 
+def summarize_csv_to_text(
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Run the batch job with language rules and text records, and return each article's sentences and lines."""
+    corpus, output = Corpus(spark, data_dir), output or scratch_folder(spark, "job")
+    splitter = lowercase_grammar_sentences
+    stored = summarize_folder(
+        spark, _upload_folder(corpus), output, corpus.analyzer, splitter=splitter, as_text=True, single_file=single_file
+    )
+    matched = stored.articles.join(stored.summaries, "doc_id", "left").join(stored.scores, "doc_id", "left")
+    rows = article_csv.with_file_ids(with_sentences(matched, splitter))
+    return rows.select("file_id", "record_no", "doc_id", "sentences", "summary_line", "recall")
+
+
 def read_article_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The articles in the uploaded CSV files. Records without exactly three fields are set aside in ``output``."""
     records = article_csv.with_file_ids(article_csv.read_records(spark, _upload_folder(Corpus(spark, data_dir))))
@@ -36,8 +52,9 @@ def audit_article_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_doc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique, repeatable id that the batch job gives each uploaded article."""
-    records = article_csv.read_records(spark, _upload_folder(Corpus(spark, data_dir)))
-    identified = article_csv.with_file_ids(with_record_ids(article_csv.accepted_records(records)))
+    folder = _upload_folder(Corpus(spark, data_dir))
+    records = store(article_csv.accepted_records(article_csv.read_records(spark, folder)).drop("title", "text"))
+    identified = article_csv.with_file_ids(with_record_ids(records, folder))
     return identified.select("file_id", "record_no", "doc_id", "headline")
 
 
@@ -66,10 +83,10 @@ def export_similarity_matrices(spark: SparkSession, data_dir: str, output: str |
     weights = unit_weights(feed_sentences(corpus.table("live_sentences")), corpus.analyzer)
     matrices = both_directions(cosine_pairs(weights, node="sent_id", with_zeros=True))
     edge_csv.write_edge_lists(matrices.withColumnsRenamed({"src": "sent_id_1", "dst": "sent_id_2"}), output)
-    return edge_csv.read_edge_lists(spark, output)
+    return edge_csv.read_edge_lists(spark, verbatim(output))
 
 
 def _upload_folder(corpus: Corpus) -> str:
     folder = scratch_folder(corpus.spark, "uploads")
     article_csv.write_uploads(corpus.table("article_files"), folder)
-    return folder
+    return verbatim(folder)

@@ -1,13 +1,14 @@
 """Article CSV files: three fields per record, with doubled quotes and line breaks inside quoted fields.
 
 Spark's CSV source assumes one header and one kind of line end, does not number records, and fails the whole job on a
-record with very many fields. So files are read as text, and cut into records and fields by patterns. As with any CSV
-whose fields span lines, a file is read by a single task; the records spread out in the next shuffle.
+record with very many fields. So files are read as text, and cut into records and fields by patterns. A small file is
+cut up in one piece; a large one is read in blocks of lines, side by side. Both ways give the same rows.
 """
 
 import posixpath
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -15,11 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from gistmill.functions.text import lowercase
+from gistmill.operators.skew import look_up, spread_out
+from gistmill.sources.csv_lines import numbered_records
+from gistmill.workspace import store, verbatim
 
 ARTICLE_SCHEMA = StructType().add("headline", StringType()).add("title", StringType()).add("text", StringType())
 FIELDS = ARTICLE_SCHEMA.names
 RECORD_KEY = ("file", "record_no")
 
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
+FILES_PER_BATCH = 10_000
+
 # A field may open with a quoted stretch, which runs to the end of the file if it is never closed.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
@@ -35,32 +42,41 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     identity = [name for name in files.columns if name != "content"]
     content = F.replace(F.regexp_replace("content", r"\A\uFEFF", ""), F.lit("\r\n"), F.lit("\n"))
-    standard, header, fields = F.lit(FIELDS), F.col("header"), F.col("fields")
-    is_named = F.sort_array(header) == F.sort_array(standard)
-    header_kind = F.when(header.isNull(), "none").when(header == standard, "standard").when(is_named, "reordered")
-    records = (
-        files.withColumn("records", F.regexp_extract_all(content, F.lit(_RECORD), 0))
-        .withColumn("header", _fields(lowercase(F.get("records", 0))))
-        .withColumn("header_kind", header_kind.otherwise("unknown"))
-        .withColumn("names", F.when(is_named, header).otherwise(standard))
-        .select(*identity, "header_kind", "names", F.posexplode_outer("records").alias("record_no", "record"))
-        # As the output of a generator, a record is cut up once, however often later filters look at it.
-        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
-    )
-    accepted = F.coalesce((F.col("record_no") > 0) & (F.size(fields) == len(FIELDS)), F.lit(False))
-    article = F.struct(*[F.get(fields, F.array_position("names", name) - 1) for name in FIELDS]).cast(ARTICLE_SCHEMA)
-    parsed = records.withColumns({"accepted": accepted, "article": article})
-    return parsed.select(*identity, "header_kind", "record_no", "accepted", "record", "article.*")
+    records = files.withColumn("records", F.regexp_extract_all(content, F.lit(_RECORD), 0))
+    records = _with_header(records, F.get("records", 0))
+    numbered = F.posexplode_outer("records").alias("record_no", "record")
+    return _with_fields(records.select(*identity, "header_kind", "names", numbered), identity)
+
+
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``parse_files`` for files, folders or globs; ``file`` is the URI of each record's file."""
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    texts = spark.read.text(path, wholetext=True)
+    small = parse_files(texts.where(is_small).select("_metadata.file_path", "value").toDF("file", "content"))
+    lines = spark.read.text(path, lineSep="\n").where(~is_small)
+    if lines.isEmpty():
+        return small
+    records = numbered_records(lines)
+    headers = _with_header(records.where(F.col("record_no") == 0), F.col("record"))
+    headers = headers.select("file", "header_kind", "names")
+    return small.unionByName(_with_fields(look_up(records, headers, ["file"], ["record_no"]), ["file"]))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``parse_files`` for a file, folder or glob; ``file`` is the URI of each record's file."""
-    return _parse_texts(spark.read.text(path, wholetext=True))
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ``path`` of each file that arrives in ``folder``, as a stream. ``read_arrivals`` parses a batch of it."""
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return reader.schema(schema).load(verbatim(folder)).select("path")
 
 
-def stream_records(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """``read_records`` as a stream of the files that arrive in ``folder``, with options of Spark's file source."""
-    return _parse_texts(spark.readStream.options(**options).text(folder, wholetext=True))
+def read_arrivals(batch: DataFrame) -> DataFrame:
+    """``read_records`` for the files in one micro-batch of ``stream_files``."""
+    return read_records(batch.sparkSession, [verbatim(row.path) for row in batch.collect()])
+
+
+def store_records(records: DataFrame) -> DataFrame:
+    """Parse now and keep the result in shared storage, with the raw ``record`` only where it was not accepted."""
+    return store(records.withColumn("record", F.when(~F.col("accepted"), F.col("record"))))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
@@ -91,7 +107,7 @@ def write_uploads(uploads: DataFrame, folder: str) -> None:
     The executors write the exact bytes, which Spark's text writer cannot: it ends every file with a line break.
     A file appears under its name only when it is whole, so readers and retried tasks never see half of one.
     """
-    location = folder.replace("s3a://", "s3://", 1)
+    location = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write_partition(rows: Iterator[Row]) -> None:
         store, root = fs.FileSystem.from_uri(location)
@@ -103,7 +119,7 @@ def write_uploads(uploads: DataFrame, folder: str) -> None:
 
     file_system, path = fs.FileSystem.from_uri(location)
     file_system.create_dir(path)
-    uploads.select("file_id", "content").foreachPartition(write_partition)
+    spread_out(uploads.select("file_id", "content")).foreachPartition(write_partition)
 
 
 def with_file_ids(records: DataFrame) -> DataFrame:
@@ -112,8 +128,23 @@ def with_file_ids(records: DataFrame) -> DataFrame:
     return records.withColumn("file", file_id).withColumnRenamed("file", "file_id")
 
 
-def _parse_texts(texts: DataFrame) -> DataFrame:
-    return parse_files(texts.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content")))
+def _with_header(rows: DataFrame, first_record: Column) -> DataFrame:
+    """Add ``header_kind``, and the ``names`` of the fields in the order in which the file has them."""
+    standard, header = F.lit(FIELDS), F.col("header")
+    is_named = F.sort_array(header) == F.sort_array(standard)
+    kind = F.when(header.isNull(), "none").when(header == standard, "standard").when(is_named, "reordered")
+    described = {"header_kind": kind.otherwise("unknown"), "names": F.when(is_named, header).otherwise(standard)}
+    return rows.withColumn("header", _fields(lowercase(first_record))).withColumns(described)
+
+
+def _with_fields(records: DataFrame, identity: list[str]) -> DataFrame:
+    fields = F.col("fields")
+    accepted = F.coalesce((F.col("record_no") > 0) & (F.size(fields) == len(FIELDS)), F.lit(False))
+    article = F.struct(*[F.get(fields, F.array_position("names", name) - 1) for name in FIELDS]).cast(ARTICLE_SCHEMA)
+    # As the output of a generator, a record is cut up once, however often later filters look at it.
+    parsed = records.withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+    parsed = parsed.withColumns({"accepted": accepted, "article": article})
+    return parsed.select(*identity, "header_kind", "record_no", "accepted", "record", "article.*")
 
 
 def _fields(record: Column) -> Column:

@@ -1,11 +1,13 @@
 """A folder with the Parquet tables of a corpus, each named ``<table>.parquet``."""
 
 from collections import defaultdict
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from gistmill.functions.text import Analyzer
+from gistmill.functions.text import ASCII_WORD, UNICODE_WORD, Analyzer, tokens
+from gistmill.workspace import glob, verbatim
 
 SCHEMAS = {
     "articles": (
@@ -29,14 +31,17 @@ SCHEMAS = {
         "submitted_at timestamp_ntz, received_at timestamp_ntz"
     ),
     "summary_ratings": "rating_id bigint, pair_id bigint, rater string, score int",
+    "feature_articles": "doc_id bigint, headline string, title string, text string",
+    "boundary_marks": "mark_id bigint, doc_id bigint, char_pos int, kind string, ends_sentence boolean",
     "stop_words": "word string, lang string",
     "abbreviations": "abbreviation string",
 }
 
 DEFAULT_LANGUAGE = "en"
 
-# Word lists become literals in the plan, which every task receives.
-MAX_WORD_LIST_ROWS = 50_000
+# Word lists become literals in the plan, which every task receives. Of a list longer than this, only the entries
+# that the corpus uses do.
+SHORT_LIST_ROWS = 50_000
 
 
 class Corpus:
@@ -48,7 +53,7 @@ class Corpus:
 
     def table(self, name: str, *columns: Column | str) -> DataFrame:
         """A table, or only the given columns of it."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(verbatim(f"{self.folder}/{name}.parquet"))
         return rows.select(*columns) if columns else rows
 
     def articles(self, *columns: Column | str) -> DataFrame:
@@ -63,7 +68,7 @@ class Corpus:
     def stop_words(self) -> dict[str, list[str]]:
         """The stop list of each language."""
         lists = defaultdict(list)
-        for row in self._word_list("stop_words"):
+        for row in self._word_list("stop_words", ASCII_WORD, UNICODE_WORD):
             lists[row.lang].append(row.word)
         return dict(lists)
 
@@ -74,10 +79,17 @@ class Corpus:
 
     @cached_property
     def abbreviations(self) -> list[str]:
-        return [row.abbreviation for row in self._word_list("abbreviations")]
-
-    def _word_list(self, name: str) -> list[Row]:
-        rows = self.table(name).take(MAX_WORD_LIST_ROWS + 1)
-        if len(rows) > MAX_WORD_LIST_ROWS:
-            raise ValueError(f"The word list {name} has more than {MAX_WORD_LIST_ROWS} rows.")
-        return rows
+        return [row.abbreviation for row in self._word_list("abbreviations", r"(?<![a-z.])(?:[a-z]*+\.)++")]
+
+    def _word_list(self, name: str, *patterns: str) -> list[Row]:
+        """The rows of a list whose first column holds words that ``patterns`` find in a text."""
+        listed = self.table(name)
+        rows = listed.take(SHORT_LIST_ROWS + 1)
+        if len(rows) <= SHORT_LIST_ROWS:
+            return rows
+        others = [other for other in SCHEMAS if other != name and glob(self.spark, self.folder, f"{other}.parquet")]
+        tables = map(self.table, others)
+        columns = [table.select(column) for table in tables for column, kind in table.dtypes if kind == "string"]
+        texts = reduce(DataFrame.union, columns).toDF("text")
+        used = texts.select(F.explode(F.concat(*[tokens("text", pattern) for pattern in patterns])).alias("used"))
+        return listed.join(used.distinct(), listed[0] == F.col("used"), "left_semi").collect()

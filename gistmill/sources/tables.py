@@ -2,26 +2,38 @@
 
 Each step goes into a new subfolder, which counts only once Spark has marked it ``_SUCCESS``. A writer that stops
 halfway therefore leaves the table as it was, and a step that is repeated after a restart is not applied twice.
-Nothing is ever renamed or deleted. A table has one writer at a time.
+
+Whenever ``FAN_IN`` subfolders of one generation have gathered, they are rewritten as one of the next, in hash buckets
+of the table's key. So a table has few live subfolders however old it is, and a batch reads only the buckets of its own
+keys. A table has one writer at a time.
 """
 
 import posixpath
-import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gistmill.operators.skew import first_per_group
-from gistmill.workspace import glob, verbatim
+from gistmill.workspace import OwnFolders, exists, folder_size, glob, verbatim
 
 STEP = "_step"
 DELETED = "_deleted"
-CHANGE, SNAPSHOT = "change", "snapshot"
 
-# With no more steps than this, looking for some to skip costs more than it saves.
-FEW_STEPS = 8
+FAN_IN = 8
+BUCKET_BYTES = 32 * 1024 * 1024
+
+
+class Part(NamedTuple):
+    """A subfolder with the steps from ``first`` to ``last``. Generation 0 is a single step, without buckets."""
+
+    last: int
+    generation: int
+    first: int
+    buckets: int
+    folder: str
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -36,62 +48,93 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class AppendTable:
-    """A table to which each step adds rows."""
+    """A table to which each step adds rows. Its first column is the key by which rows are looked up.
+
+    The writer removes a replaced subfolder one rewrite later, so that running readers can finish, and only if it wrote
+    that subfolder itself. Those of earlier runs are listed by ``obsolete_folders``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(f"{schema}, {STEP} bigint")
+        self._own = OwnFolders(spark)
 
     def last_step(self) -> int:
         """The number of the latest finished step; -1 for a new table."""
-        return max((step for step, _, _ in self._parts()), default=-1)
+        return max((part.last for part in self.parts()), default=-1)
 
     def append(self, step: int, rows: DataFrame) -> None:
         """Add ``rows``, unless this step or a later one is finished already."""
-        if step > self.last_step():
-            self._write(rows.withColumn(STEP, F.lit(step)), step, CHANGE)
-
-    def history(self) -> DataFrame:
-        """All stored rows, each with the number of the step that wrote it."""
-        folders = [verbatim(folder) for _, _, folder in self._parts()]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
-
-    def history_of(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The ``history`` of the keys that occur in ``wanted``.
-
-        A pass over the key column finds the earliest step that holds one; Parquet's statistics then skip the bulky
-        columns of all older steps. Where keys are active for a limited time, that is most of the table.
-        """
-        keys = wanted.select(key).distinct()
-        rows = self.history().join(keys, key, "left_semi")
-        if self.last_step() < FEW_STEPS:
-            return rows
-        return rows.where(F.col(STEP) >= F.lit(rows.agg(F.min(STEP)).first()[0]))
+        parts = self.parts()
+        if parts and step <= parts[-1].last:
+            return
+        parts.append(self._write(rows.withColumn(STEP, F.lit(step)), step, 0, step, 0))
+        if _is_due(parts):
+            self._own.remove(self.obsolete_folders())
+        while _is_due(parts):
+            parts[-FAN_IN:] = [self._rewrite(parts[-FAN_IN:])]
+
+    def history_of(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``wanted``, each with the number of the step that wrote it."""
+        parts, key = self.parts(), self.schema[0]
+        keys = wanted.select(F.col(key.name).cast(key.dataType)).distinct()
+        folders = [part.folder for part in parts if not part.buckets]
+        if finest := max((part.buckets for part in parts), default=0):
+            touched = [row[0] for row in keys.select(self._bucket(finest)).distinct().collect()]
+            for part in filter(lambda part: part.buckets, parts):
+                names = tuple({f"/bucket={bucket % part.buckets}" for bucket in touched})
+                folders += [folder for folder in glob(self.spark, part.folder, "bucket=*") if folder.endswith(names)]
+        return self._scan(folders).join(keys, key.name, "left_semi")
 
     def read(self) -> DataFrame:
-        return self._current().drop(STEP)
+        return self._current(self.parts()).drop(STEP)
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot. Readers then skip all earlier subfolders, which may be cleared out."""
-        if len(self._parts()) > 1:
-            self._write(self._current(), self.last_step(), SNAPSHOT)
-
-    def _current(self) -> DataFrame:
-        return self.history()
-
-    def _parts(self) -> list[tuple[int, str, str]]:
-        parts = []
-        for marker in sorted(glob(self.spark, self.folder, "step-*/_SUCCESS")):
-            folder = posixpath.dirname(marker)
-            _, step, kind, _ = posixpath.basename(folder).split("-")
-            parts = [*([] if kind == SNAPSHOT else parts), (int(step), kind, folder)]
-        return parts
-
-    def _write(self, rows: DataFrame, step: int, kind: str) -> None:
+        """Rewrite the whole table as one subfolder now."""
+        if len(parts := self.parts()) > 1:
+            self._rewrite(parts)
+
+    def parts(self) -> list[Part]:
+        """The live subfolders, oldest first."""
+        named = (Part(*map(int, posixpath.basename(folder).split("-")[1:-1]), folder) for folder in self._subfolders())
+        live = []
+        for part in sorted(named, reverse=True):
+            if (not live or part.last < live[-1].first) and exists(self.spark, f"{part.folder}/_SUCCESS"):
+                live.append(part)
+        return live[::-1]
+
+    def obsolete_folders(self) -> list[str]:
+        """The replaced and the unfinished subfolders, which may be cleared out while no writer runs."""
+        return sorted(set(self._subfolders()) - {part.folder for part in self.parts()})
+
+    def _subfolders(self) -> list[str]:
+        return glob(self.spark, self.folder, "step-*")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.schema[0].name), buckets)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*map(verbatim, folders)) if folders else no_rows(self.spark, self.schema)
+
+    def _current(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan([part.folder for part in parts])
+
+    def _rewrite(self, parts: Sequence[Part]) -> Part:
+        # A power of two, so that a bucket of a larger part lies within one bucket of every smaller part.
+        buckets = 1 << (sum(folder_size(self.spark, part.folder) for part in parts) // BUCKET_BYTES).bit_length()
+        return self._write(self._current(parts), parts[-1].last, parts[0].generation + 1, parts[0].first, buckets)
+
+    def _write(self, rows: DataFrame, last: int, generation: int, first: int, buckets: int) -> Part:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/step-{step:012d}-{kind}-{uuid.uuid4().hex}")
+        writer = typed.write
+        if buckets:
+            writer = typed.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket").write
+            writer = writer.partitionBy("bucket")
+        folder = self._own.new(f"{self.folder}/step-{last:012d}-{generation}-{first}-{buckets}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        return Part(last, generation, first, buckets, folder)
 
 
 class KeyedTable(AppendTable):
@@ -118,8 +161,13 @@ class KeyedTable(AppendTable):
     def read(self) -> DataFrame:
         return super().read().where(~F.col(DELETED)).drop(DELETED)
 
-    def _current(self) -> DataFrame:
-        if [kind for _, kind, _ in self._parts()] == [SNAPSHOT]:
-            return self.history()
+    def _current(self, parts: Sequence[Part]) -> DataFrame:
+        rows = super()._current(parts)
+        if len(parts) == 1 and parts[0].generation:
+            return rows
         newest_first = [*[F.desc(name) for name in (*self.version, STEP)], DELETED]
-        return first_per_group(self.history(), self.keys, newest_first, 1, "_age").drop("_age")
+        return first_per_group(rows, self.keys, newest_first, 1, "_age").drop("_age")
+
+
+def _is_due(parts: Sequence[Part]) -> bool:
+    return len(parts) >= FAN_IN and parts[-FAN_IN].generation == parts[-1].generation

@@ -7,6 +7,8 @@ consumer allows it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.workspace import verbatim
+
 
 def write_summary_records(summaries: DataFrame, folder: str, single_file: bool = False) -> None:
     """Write ``doc_id, summary, headline`` rows to a new folder. A null headline becomes the word ``null``."""
@@ -21,7 +23,13 @@ def write_score_records(scores: DataFrame, folder: str, single_file: bool = Fals
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One ``line`` per physical line of the files in ``folder``."""
-    return spark.read.text(folder).toDF("line")
+    return spark.read.text(verbatim(folder)).toDF("line")
+
+
+def read_summary_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, summary_line``: the first physical line of each summary record."""
+    doc_id = F.regexp_extract("line", r"\A\((-?\d+),\(", 1).try_cast("bigint")
+    return read_lines(spark, folder).select(doc_id.alias("doc_id"), F.col("line").alias("summary_line")).dropna()
 
 
 def read_score_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from gistmill.jobs.summary_table import SummaryTable
 from gistmill.operators.evaluation import with_recall
-from gistmill.operators.summarizers import summarize_stories
-from gistmill.operators.textrank import summarize
-from gistmill.sources.article_csv import RECORD_KEY, accepted_records, rejected_records
+from gistmill.operators.summarizers import summarize_any_length, summarize_stories
+from gistmill.sources.article_csv import RECORD_KEY, accepted_records, read_arrivals, rejected_records, store_records
 from gistmill.sources.tables import AppendTable, KeyedTable
 from gistmill.streaming.job import StreamJob
 
 
 class CsvSummaries(StreamJob):
-    """Summarizes and scores the records of ``article_csv.stream_records``, and sets the broken ones aside."""
+    """Summarizes and scores the files of ``article_csv.stream_files``, and sets their broken records aside."""
 
     @cached_property
     def summaries(self) -> AppendTable:
@@ -27,8 +26,10 @@ class CsvSummaries(StreamJob):
         return AppendTable(self.spark, f"{self.folder}/rejected", "file string, record_no int, record string")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        self.rejected.append(step, rejected_records(batch))
-        summaries = summarize(accepted_records(batch).drop("title"), self.analyzer, self.settings, RECORD_KEY)
+        records = store_records(read_arrivals(batch))
+        self.rejected.append(step, rejected_records(records))
+        articles = accepted_records(records).drop("title")
+        summaries = summarize_any_length(articles, self.analyzer, self.settings, RECORD_KEY)
         self.summaries.append(step, with_recall(summaries))
 
     def result(self) -> DataFrame:
@@ -67,7 +68,7 @@ class StorySummaries(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.articles.append(step, batch)
-        touched = self.articles.history_of(batch, "story_id")
+        touched = self.articles.history_of(batch)
         # A story only ever gains sentences, so it never loses its summary.
         self.summaries.merge(step, summarize_stories(touched, self.analyzer, settings=self.settings))
 

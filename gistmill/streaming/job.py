@@ -7,9 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gistmill.functions.text import Analyzer
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
+from gistmill.workspace import temporary_tables
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# State lives on disk instead of the heap, and a batch saves only its changes to it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches become the numbered steps of stored tables.
@@ -54,13 +63,19 @@ class StreamJob(ABC):
         """Start or resume. ``trigger`` is as for ``DataStreamWriter.trigger``; by default batches follow at once."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        session = self.spark.conf
+        usual = session.get(SHUFFLE_PARTITIONS)
+        unset = [name for name in STATE_SETTINGS if session.get(name, None) is None]
         # A stream copies the session's settings as it starts.
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
+        session.set(SHUFFLE_PARTITIONS, self.partitions or usual)
+        for name in unset:
+            session.set(name, STATE_SETTINGS[name])
         try:
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+            session.set(SHUFFLE_PARTITIONS, usual)
+            for name in unset:
+                session.unset(name)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Resume, work through what has arrived since the last run, and stop."""
@@ -71,6 +86,7 @@ class StreamJob(ABC):
         batch.persist()
         try:
             if batch.count():
-                self.apply(batch, step)
+                with temporary_tables(self.spark):
+                    self.apply(batch, step)
         finally:
             batch.unpersist()

@@ -1,7 +1,7 @@
 """Streams that watch the quality of summaries.
 
-To count every change or pair once however late its repeat arrives, these jobs keep each id in Spark's state store.
-For billions of ids, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+To count every change or pair once however late its repeat arrives, these jobs keep each id in Spark's state store,
+which is RocksDB unless the session names another.
 """
 
 from functools import cached_property

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gistmill.functions.scores import text_similarity
 from gistmill.operators.evaluation import distinct_pairs
 from gistmill.operators.skew import HotKeys
-from gistmill.operators.textrank import summarize
+from gistmill.operators.summarizers import summarize_any_length
 from gistmill.sources.tables import STEP, AppendTable
 from gistmill.streaming.job import StreamJob
 
@@ -31,7 +31,7 @@ class ReferenceScores(StreamJob):
     @cached_property
     def pairs(self) -> AppendTable:
         schema = (
-            "pair_id bigint, doc_id bigint, submitted_at timestamp_ntz, predicted_summary string, true_summary string"
+            "doc_id bigint, pair_id bigint, submitted_at timestamp_ntz, predicted_summary string, true_summary string"
         )
         return AppendTable(self.spark, f"{self.folder}/pairs", schema)
 
@@ -47,11 +47,11 @@ class ReferenceScores(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         is_pair, is_new = F.col("pair_id").isNotNull(), F.col(STEP) == step
         articles = batch.where(~is_pair).select("doc_id", "published_at", "text")
-        self.summaries.append(step, summarize(articles, self.analyzer, self.settings))
+        self.summaries.append(step, summarize_any_length(articles, self.analyzer, self.settings))
         self.pairs.append(step, batch.where(is_pair))
 
-        summaries = self.summaries.history_of(batch, "doc_id").withColumn("new_summary", is_new).drop(STEP)
-        pairs = self.pairs.history_of(batch, "doc_id").withColumn("new_pair", is_new).drop(STEP)
+        summaries = self.summaries.history_of(batch).withColumn("new_summary", is_new).drop(STEP)
+        pairs = self.pairs.history_of(batch).withColumn("new_pair", is_new).drop(STEP)
         deadline = F.col("published_at") + F.expr(f"INTERVAL {self.within}")
         matched = (
             HotKeys(pairs, ["doc_id"], size=F.octet_length("true_summary"))

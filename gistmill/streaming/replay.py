@@ -6,8 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.sources.article_csv import stream_records, write_uploads
-from gistmill.workspace import scratch_folder
+from gistmill.sources.article_csv import stream_files, write_uploads
+from gistmill.workspace import scratch_folder, verbatim
 
 DELIVERIES = 3
 
@@ -27,12 +27,12 @@ def replay_table(rows: DataFrame, arrival: str, count: int = DELIVERIES) -> Iter
     spark, inbox = rows.sparkSession, scratch_folder(rows.sparkSession, "inbox")
     for delivery in in_deliveries(rows, arrival, count):
         delivery.write.mode("append").parquet(inbox)
-        yield spark.readStream.schema(rows.schema).parquet(inbox)
+        yield spark.readStream.schema(rows.schema).parquet(verbatim(inbox))
 
 
 def replay_uploads(uploads: DataFrame, count: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Like ``replay_table`` for uploads, which arrive as CSV files; the stream holds their parsed records."""
+    """Like ``replay_table`` for uploads, which arrive as CSV files; the stream holds their paths."""
     spark, inbox = uploads.sparkSession, scratch_folder(uploads.sparkSession, "inbox")
     for delivery in in_deliveries(uploads, "received_at", count):
         write_uploads(delivery, inbox)
-        yield stream_records(spark, inbox)
+        yield stream_files(spark, inbox)

@@ -38,7 +38,7 @@ class SessionSummaries(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.sentences.append(step, batch)
-        touched = self.sentences.history_of(batch, "doc_id")
+        touched = self.sentences.history_of(batch)
         slot = F.window("posted_at", self.gap)["start"]
         deliveries = touched.groupBy(*touched.drop(STEP).columns, slot.alias("slot"))
         known = materialize(deliveries.agg((F.min(STEP) == step).alias("is_new")))

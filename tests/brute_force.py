@@ -153,6 +153,12 @@ class Model:
                 if fields:
                     yield upload["file_id"], record_no, *fields
 
+    def rejected_records(self):
+        for upload in self.table("article_files"):
+            for record_no, fields in enumerate(parse_csv(upload["content"])[1], 1):
+                if not fields:
+                    yield upload["file_id"], record_no
+
     def audit_article_csv(self):
         for upload in self.table("article_files"):
             kind, records = parse_csv(upload["content"])
@@ -235,6 +241,21 @@ class Model:
             divisors = len(predicted), len(true), (len(predicted) + len(true)) / 2
             yield pair_id, common, *(common / divisor if divisor else None for divisor in divisors)
 
+    def copied_fragments(self):
+        texts = {row["doc_id"]: f" {' '.join(words(row['text']))} " for row in self.table("articles")}
+        pairs = {row["pair_id"]: row for row in self.table("summary_pairs") if row["doc_id"] in texts}
+        for pair_id, row in pairs.items():
+            for side in ("predicted", "true"):
+                tokens, start, lengths = words(row[f"{side}_summary"]), 0, []
+                while start < len(tokens):
+                    end = start
+                    while end < len(tokens) and f" {' '.join(tokens[start : end + 1])} " in texts[row["doc_id"]]:
+                        end += 1
+                    lengths += [end - start] if end > start else []
+                    start = max(end, start + 1)
+                shares = [sum(n**power for n in lengths) / len(tokens) if tokens else None for power in (1, 2)]
+                yield pair_id, side, len(tokens), len(lengths), max(lengths, default=0), *shares
+
     def converged_edge_ranks(self):
         graphs = defaultdict(list)
         for doc_id, source, target, similarity in (row.values() for row in self.table("sentence_edges")):

@@ -153,6 +153,15 @@ def odd_rows():
         "sentence_edges": sentence_edges(),
         "summary_pairs": summary_pairs(),
         "summary_ratings": summary_ratings(),
+        "feature_articles": [
+            (FIRST_ID, None, None, "Loses. To. The archive."),
+            (FIRST_ID - 1, None, None, "İ 😀. B?! (c.) d"),
+        ],
+        "boundary_marks": [
+            (-1 - 2 * place - shift, FIRST_ID - shift, place - 1, "odd", (True, False, None)[place % 3])
+            for place in range(40)
+            for shift in (0, 1)
+        ],
         "stop_words": [("the", "en")],
         "abbreviations": [],
     }

@@ -6,12 +6,13 @@ import random
 
 import pytest
 
-from gistmill.jobs.csv_folder import main
+from gistmill.jobs.csv_folder import main, with_record_ids
+from gistmill.operators import documents
 from gistmill.operators.documents import with_doc_ids
 from gistmill.plans import files
 from gistmill.sources import article_csv, edge_csv, text_records
 from gistmill.sources.corpus import SCHEMAS
-from tests.brute_force import parse_csv
+from tests.brute_force import Document, parse_csv, recall, split_news
 from tests.odd_corpus import OIL
 from tests.support import assert_same_rows, rows_of
 
@@ -45,6 +46,50 @@ def test_doc_ids_survive_hash_collisions(spark):
     assert with_doc_ids(records, ["fingerprint"], ["id"]).select("doc_id").distinct().count() == 50
 
 
+def test_too_many_collisions_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(documents, "_TIE_BITS", 3)
+    with pytest.raises(Exception, match="Too many records"):
+        with_doc_ids(spark.range(9).selectExpr("id", "'same' as fingerprint"), ["fingerprint"], ["id"])
+
+
+def test_doc_ids_follow_the_path_below_the_input_folder(spark, tmp_path):
+    ids = []
+    for root in (tmp_path / "here", tmp_path / "moved a" / "level"):
+        for day in ("mon", "tue"):
+            (root / day).mkdir(parents=True)
+            (root / day / "articles.csv").write_text("a,b,c\n1,2,3")
+        pattern = f"{root}/*/articles.csv"
+        ids.append({row.doc_id for row in with_record_ids(article_csv.read_records(spark, pattern), pattern).collect()})
+    assert ids[0] == ids[1]
+    assert len({doc_id >> documents._TIE_BITS for doc_id in ids[0]}) == 4
+
+
+def test_text_job_summarizes_the_sentences_of_the_language_rules(spark, sample):
+    found = {row[:2]: row for row in files.summarize_csv_to_text(spark, sample.folder).collect()}
+    records, listed = list(sample.read_article_csv()), []
+    assert len({row.doc_id for row in found.values()}) == len(records)
+    for file_id, record_no, headline, _, text in records:
+        row = found[file_id, record_no]
+        listed += [sentence in row.sentences for sentence in split_news((text or "").lower(), sample.abbreviations)]
+        document = Document(row.sentences, sample.stop_words)
+        record = f"({row.doc_id},({document.summary()},{'null' if headline is None else headline}))"
+        expected = record.replace("\r", "\n").partition("\n")[0], recall(document.summary(), headline)
+        assert (row.summary_line, row.recall) == (expected if len(document.nodes) > 1 else (None, None))
+    assert sum(listed) >= 0.93 * len(listed)
+
+
+def test_command_line_options(spark, tmp_path):
+    records = "Oil,,Dr. Abo saw oil. Oil fell.\n" + "Cats,,Cats nap. Dogs bark.\n" * 9
+    (tmp_path / "in.csv").write_text(f"headline,title,text\n{records}")
+    options = ["--grammar", "--text", "--single-file"]
+    assert main([*options, f"{tmp_path}/in.csv", f"{tmp_path}/text", "10", "0.15", "all"]) == 0
+    (summaries,), (scores,) = ((tmp_path / "text" / name).glob("part-*") for name in ("summaries", "scores"))
+    assert ",(dr. abo saw oil.. oil fell.,Oil))\n" in summaries.read_text()
+    assert scores.read_text().count(",1.0)\n") == 10
+    assert main([f"{tmp_path}/in.csv", f"{tmp_path}/table", "10", "0.15", "all", "--single-file"]) == 0
+    assert len(list((tmp_path / "table").glob("s*/part-*.parquet"))) == 2
+
+
 @pytest.mark.parametrize(("limit", "recalls"), [("all", [1.0, 0.5]), ("2", [1.0]), ("0", [])])
 def test_command_line_runs_the_job(spark, inbox, tmp_path, limit, recalls):
     assert main([inbox, f"{tmp_path}/out", "10", "0.15", limit]) == 0
@@ -64,24 +109,58 @@ def test_command_line_leaves_earlier_output_alone(spark, inbox, tmp_path):
     assert [path.name for path in (tmp_path / "out").rglob("*")] == ["scores"]
 
 
-def test_random_csv_files_cut_off_anywhere(spark):
-    """The files are made up for the test, and damaged on purpose."""
+def damaged_files(count, records):
+    """The files are made up for the test, and cut off anywhere on purpose."""
     chance, contents = random.Random(1), []
-    for _ in range(3000):
+    for _ in range(count):
         buffer = io.StringIO()
-        for _ in range(3):
-            quoting, ending = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), chance.choice(["\n", "\r\n"])
+        for _ in range(records):
+            quoting, ending = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), chance.choice(["\n", "\r\n", "\n\n"])
             fields = ["".join(chance.choices('a é\\#",\n', k=chance.randrange(4))) for _ in range(chance.randint(2, 4))]
             csv.writer(buffer, quoting=quoting, lineterminator=ending).writerow(fields)
-        contents.append("title,text,headline\n" + buffer.getvalue()[: chance.randrange(60)].rstrip("\r"))
-    uploads = spark.createDataFrame(list(enumerate(contents)), "file_id bigint, content string")
-    expected = [
+        header = chance.choice(["", "\ufeff", "\n"]) + "title,text,headline\n"
+        contents.append(header + buffer.getvalue()[: chance.randrange(20 * records)].rstrip("\r"))
+    return contents
+
+
+def articles_in(contents):
+    return [
         (file_id, record_no, *fields)
         for file_id, content in enumerate(contents)
         for record_no, fields in enumerate(parse_csv(content)[1], 1)
         if fields
     ]
-    assert_same_rows(article_csv.accepted_records(article_csv.parse_files(uploads)), expected)
+
+
+def test_random_csv_files_cut_off_anywhere(spark):
+    contents = damaged_files(3000, 3)
+    uploads = spark.createDataFrame(list(enumerate(contents)), "file_id bigint, content string")
+    assert_same_rows(article_csv.accepted_records(article_csv.parse_files(uploads)), articles_in(contents))
+
+
+def test_large_files_are_read_in_blocks_that_start_inside_quotes(spark, tmp_path, configure, monkeypatch):
+    lookalike = 'a,b,c\nH,T,"' + 'x,y,z\r\n\n""q"",r,s\n' * 30
+    contents = [*damaged_files(80, 12), lookalike + '"\nlast,one,here', lookalike, "\ufeff" + lookalike, "a,b,c\n1,2,3"]
+    for file_id, content in enumerate(contents):
+        (tmp_path / f"{file_id}.csv").write_bytes(content.encode())
+    monkeypatch.setattr(article_csv, "WHOLE_FILE_BYTES", 15)
+    configure({"spark.sql.files.maxPartitionBytes": 37, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    configure({"spark.sql.files.maxPartitionNum": 8})
+    records = article_csv.read_records(spark, str(tmp_path))
+    assert_same_rows(article_csv.with_file_ids(article_csv.accepted_records(records)), articles_in(contents))
+
+
+def test_rejected_records_are_set_aside_with_their_numbers(spark, model, tmp_path):
+    files.read_article_csv(spark, model.folder, f"{tmp_path}/rejected")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    assert_same_rows(rejected.select("file_id", "record_no"), model.rejected_records())
+
+
+def test_folders_may_have_any_name(spark, model, tmp_path):
+    folder = f"file:{tmp_path}/up loads 100%"
+    article_csv.write_uploads(spark.createDataFrame([(1, "a,b")], "file_id bigint, content string"), folder)
+    assert (tmp_path / "up loads 100%" / "1.csv").read_text() == "a,b"
+    assert files.write_score_lines(spark, model.folder, f"{tmp_path}/out[1]").count() == len(model.summarized)
 
 
 def test_summary_records_in_a_single_file(spark, tmp_path):

@@ -8,14 +8,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gistmill import workspace
+from gistmill.jobs import monthly
 from gistmill.jobs.monthly import MonthlySummaries
 from gistmill.jobs.summary_table import SummaryTable
-from gistmill.sources import tables
+from gistmill.sources import article_csv, tables
+from gistmill.sources.article_csv import with_file_ids
 from gistmill.sources.corpus import Corpus
 from gistmill.sources.tables import AppendTable, KeyedTable
+from gistmill.streaming.articles import CsvSummaries, CurrentSummaries, StorySummaries
 from gistmill.streaming.monitors import DailyRecall, SystemScores
 from gistmill.streaming.references import ReferenceScores
-from gistmill.streaming.replay import in_deliveries, replay_table
+from gistmill.streaming.replay import in_deliveries, replay_table, replay_uploads
 from gistmill.streaming.sessions import SessionSummaries
 from tests.queries import expected_by_sql
 from tests.support import assert_same_rows
@@ -51,15 +54,33 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, keyed):
     assert_same_rows(keyed.read(), changes)
 
 
-def test_history_of_some_keys_skips_older_steps(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FEW_STEPS", 0)
-    table = AppendTable(spark, str(tmp_path), "id bigint")
-    for step in range(4):
-        table.append(step, spark.range(step, step + 2))
-    recent = table.history_of(spark.range(3, 9), "id")
-    assert_same_rows(recent, [(3, 2), (3, 3), (4, 3)])
-    assert "GreaterThanOrEqual(_step,2)" in recent._jdf.queryExecution().toString()
-    assert table.history_of(spark.range(7, 9), "id").isEmpty()
+def test_an_ageing_table_keeps_few_folders_and_reads_only_touched_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 3)
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 500)
+    table, scanned = AppendTable(spark, str(tmp_path), "id bigint"), []
+    for step in range(22):
+        table.append(step, spark.range(step, step + 40, numPartitions=1))
+        assert len(table.parts()) <= 6
+        assert len(os.listdir(tmp_path)) <= 12
+    assert table.read().count() == 22 * 40
+
+    scan = table._scan
+    monkeypatch.setattr(table, "_scan", lambda folders: scanned.extend(folders) or scan(folders))
+    assert_same_rows(table.history_of(spark.range(20, 21)), [(20, step) for step in range(21)])
+    assert len(scanned) == len(table.parts()) == 4
+    assert sum("/bucket=" in folder for folder in scanned) == 3 < sum(part.buckets for part in table.parts()) / 4
+    assert table.history_of(spark.range(100, 102)).isEmpty()
+
+
+def test_a_writer_removes_only_its_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 2)
+    earlier, later = (AppendTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    earlier.append(0, spark.range(1))
+    (inherited,) = earlier.parts()
+    for step in range(1, 4):
+        later.append(step, spark.range(1))
+    assert inherited.folder in later.obsolete_folders()
+    assert later.read().count() == 4
 
 
 def test_applying_changes_twice_changes_nothing(spark, corpus_dir, tmp_path):
@@ -88,12 +109,60 @@ def test_monthly_job_redoes_only_what_it_did_not_record(spark, corpus_dir, tmp_p
     resumed = MonthlySummaries(spark, str(tmp_path))
     assert first_month not in resumed.run(articles, corpus.analyzer, months_per_pass=3)
     assert resumed.run(articles, corpus.analyzer) == []
-    assert_same_rows(resumed.read(), expected_by_sql(corpus_dir, "summarize_with_restart")[1])
+    columns, expected = expected_by_sql(corpus_dir, "summarize_with_restart")
+    assert_same_rows(resumed.read(), expected)
+    assert_same_rows(spark.read.parquet(resumed.table_folder).select(columns), expected)
+
+
+def test_a_half_written_month_is_completed_for_any_reader(spark, corpus_dir, tmp_path, monkeypatch, configure):
+    corpus, job = Corpus(spark, corpus_dir), MonthlySummaries(spark, str(tmp_path))
+    articles = corpus.articles("headline", "published_at")
+
+    def publish_one_and_crash(*arguments):
+        workspace.publish(*arguments)
+        raise OSError("stopped within a month")
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(monthly, "publish", publish_one_and_crash)
+        job.run(articles, corpus.analyzer, months_per_pass=99)
+    job.run(articles, corpus.analyzer, months_per_pass=99)
+    columns, expected = expected_by_sql(corpus_dir, "summarize_with_restart")
+    assert_same_rows(spark.read.parquet(job.table_folder).select(columns), expected)
+
+
+def run_with_a_crash(job_type, corpus, folder, deliveries):
+    """The job fails after storing its second batch but before Spark records that, so the batch comes twice."""
+
+    class Crashing(job_type):
+        def apply(self, batch, step):
+            super().apply(batch, step)
+            raise OSError("stopped after storing")
+
+    job = job_type(corpus.spark, folder, corpus.analyzer)
+    for delivery, streams in enumerate(deliveries):
+        if delivery == 1:
+            with pytest.raises(StreamingQueryException, match="stopped after storing"):
+                Crashing(corpus.spark, folder, corpus.analyzer).catch_up(*streams)
+        else:
+            job.catch_up(*streams)
+    return job
+
+
+def test_csv_stream_survives_a_crash_and_keeps_its_rejected_records(spark, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(article_csv, "WHOLE_FILE_BYTES", 2000)
+    corpus = Corpus(spark, model.folder)
+    uploads = corpus.table("article_files").withColumn("received_at", F.xxhash64("file_id"))
+    job = run_with_a_crash(CsvSummaries, corpus, str(tmp_path), zip(replay_uploads(uploads)))
+    assert_same_rows(with_file_ids(job.result()), model.stream_csv_summaries())
+    assert_same_rows(with_file_ids(job.rejected.read()).drop("record"), model.rejected_records())
 
 
 @pytest.mark.parametrize(
     ("job_type", "inputs", "query"),
     [
+        (CurrentSummaries, ["article_changes"], "stream_current_summaries"),
+        (StorySummaries, ["articles"], "stream_story_summaries"),
         (DailyRecall, ["article_changes"], "stream_daily_recall"),
         (SystemScores, ["summary_pairs"], "stream_system_scores"),
         (SessionSummaries, ["live_sentences"], "stream_live_session_summaries"),
@@ -101,24 +170,16 @@ def test_monthly_job_redoes_only_what_it_did_not_record(spark, corpus_dir, tmp_p
     ],
 )
 def test_stream_survives_shuffled_rows_and_a_crash(spark, corpus_dir, tmp_path, monkeypatch, job_type, inputs, query):
-    """The job fails after storing its second batch but before Spark records that, so the batch comes twice."""
-
-    class Crashing(job_type):
-        def apply(self, batch, step):
-            super().apply(batch, step)
-            raise OSError("stopped after storing")
-
-    monkeypatch.setattr(tables, "FEW_STEPS", 0)
+    monkeypatch.setattr(tables, "FAN_IN", 2)
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 20_000)
     corpus = Corpus(spark, corpus_dir)
     shuffled = [workspace.materialize(corpus.table(name).withColumn("lot", F.rand(1))) for name in inputs]
-    job = job_type(spark, str(tmp_path), corpus.analyzer)
-    for delivery, streams in enumerate(zip(*(replay_table(rows, "lot") for rows in shuffled))):
-        if delivery == 1:
-            with pytest.raises(StreamingQueryException, match="stopped after storing"):
-                Crashing(spark, str(tmp_path), corpus.analyzer).catch_up(*streams)
-        else:
-            job.catch_up(*streams)
-    assert_same_rows(job.result(), expected_by_sql(corpus_dir, query)[1])
+    job = run_with_a_crash(job_type, corpus, str(tmp_path), zip(*(replay_table(rows, "lot") for rows in shuffled)))
+    columns, expected = expected_by_sql(corpus_dir, query)
+    assert_same_rows(job.result().select(columns), expected)
+    # The state store that lives on the heap would have written delta files.
+    assert not list(tmp_path.rglob("*.delta"))
+    assert bool(list(tmp_path.rglob("*.changelog"))) == (job_type in (DailyRecall, SystemScores, ReferenceScores))
 
 
 def test_deliveries_divide_a_table_in_arrival_order(spark):
@@ -133,6 +194,14 @@ def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert shared in workspace.scratch_folder(spark, "trial")
 
 
+def test_temporary_tables_are_released_and_others_stay(spark):
+    earlier = workspace.store(spark.range(3))
+    with workspace.temporary_tables(spark):
+        (file, *_) = workspace.store(earlier).inputFiles()
+    assert not workspace.exists(spark, file)
+    assert earlier.count() == workspace.store(earlier).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
