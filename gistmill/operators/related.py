@@ -1,9 +1,11 @@
 """Each document's nearest neighbours in the corpus, by the cosine of their corpus-wide TF-IDF vectors.
 
-Similar documents nearly always have one of their heaviest terms in common. So every document enters the buckets of
-those terms, and each bucket is searched exactly. A large bucket is divided into tiles that run as separate tasks;
-a tile is one matrix product, and puts out only the best few neighbours of each document, never its pairs.
-The arithmetic still grows with the square of a bucket's size: fewer buckets per document trade recall for speed.
+In each pass every document draws a few of its terms by weighted hashing, so that similar documents tend to draw the
+same ones. Sorted by their draws, the documents are cut into blocks of one size, and each block is searched exactly.
+A pass is linear in the corpus, however common a term is.
+
+How many passes a corpus needs depends on the corpus. So a random set of probes is searched exactly against all
+documents, and passes are added until they have found nearly all the neighbours of the probes.
 """
 
 import numpy as np
@@ -12,71 +14,125 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from gistmill.functions.batches import batch_function, flat, lengths, nest, owners
+from gistmill.functions.batches import batch_function, flat, lengths, nest, offsets, owners
 from gistmill.functions.ranking import settled, settled_values
 from gistmill.functions.text import Analyzer
-from gistmill.operators.similarity import with_tiles
-from gistmill.operators.skew import first_per_group, look_up
+from gistmill.operators.skew import broadcast_if_small, first_per_group, look_up, with_running_count
 from gistmill.operators.tfidf import document_weights
-from gistmill.workspace import materialize
+from gistmill.workspace import materialize, store
+
+BLOCK_SIZE = 256
+FIRST_PASSES = 8
 
-# A document's buckets are its heaviest shared terms: this many, down to this share of the heaviest one's weight.
-BUCKETS_PER_DOCUMENT = 8
-MIN_RELATIVE_WEIGHT = 0.35
+_DRAWS_PER_PASS = 3
 
 
-def related_documents(documents: DataFrame, analyzer: Analyzer, count: int, min_similarity: float) -> DataFrame:
-    """``doc_id, related_id, similarity``: up to ``count`` neighbours with a cosine of ``min_similarity`` or more."""
+def related_documents(
+    documents: DataFrame,
+    analyzer: Analyzer,
+    count: int,
+    min_similarity: float,
+    min_recall: float = 0.97,
+    probes: int = 300,
+) -> DataFrame:
+    """``doc_id, related_id, similarity``: up to ``count`` neighbours with a cosine of ``min_similarity`` or more.
+
+    The search goes on until it has found ``min_recall`` of the true neighbours of ``probes`` random documents.
+    """
     vectors = materialize(_shared_term_vectors(documents, analyzer))
     # Copies are interchangeable: a few of them take part in the search, and the rest adopt the first one's result.
-    searching = first_per_group(vectors, ["fingerprint"], ["doc_id"], count + 1, "copy_no")
-    sightings = _search(searching, count, min_similarity)
-    found = sightings.groupBy("doc_id", "related_id").agg(F.max("similarity").alias("similarity"))
-    best = first_per_group(found, ["doc_id"], [settled("similarity").desc(), "related_id"], count).drop("place")
+    searching = store(first_per_group(vectors, ["fingerprint"], ["doc_id"], count + 1).drop("place"))
+    targets = store(_best(_probe(searching, probes, min_similarity), count))
+    allowed_misses, passes, best = (1 - min_recall) * targets.count(), range(FIRST_PASSES), targets.limit(0)
+    while True:
+        found = _search(searching, passes, count, min_similarity).union(best.drop("place"))
+        best = store(_best(found.groupBy("doc_id", "related_id").agg(F.max("similarity").alias("similarity")), count))
+        if _misses(best, targets) <= allowed_misses:
+            break
+        passes = range(passes.stop, 2 * passes.stop)
 
     copies = searching.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     members = look_up(vectors.select("doc_id", "fingerprint"), copies, ["fingerprint"], ["doc_id"])
     source = F.when(F.col("doc_id") > F.col("last_id"), F.col("first_id")).otherwise(F.col("doc_id"))
-    sources = members.select("doc_id", source.alias("source"))
-    return look_up(sources, best.withColumnRenamed("doc_id", "source"), ["source"], ["doc_id"]).drop("source")
+    results = best.select(F.col("doc_id").alias("source"), "related_id", "similarity")
+    return look_up(members.select("doc_id", source.alias("source")), results, ["source"], ["doc_id"]).drop("source")
 
 
 def _shared_term_vectors(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Each document's weights, heaviest first, for the terms that some other document has too."""
-    cell = F.struct("weight", F.xxhash64("word").alias("term"))
-    rounded = F.transform("cells", lambda entry: F.struct(F.rint(entry["weight"] * 1e13), entry["term"]))
+    """Each document's weights for the terms that some other document has too."""
+    cell = F.struct(F.xxhash64("word").alias("term"), "weight")
+    rounded = F.transform("cells.weight", lambda weight: F.rint(weight * 1e13))
     fingerprint = F.struct(F.xxhash64(rounded), F.xxhash64("cells.term"))
     return (
         document_weights(documents, analyzer)
         .where(F.col("df") > 1)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(cell), asc=False).alias("cells"))
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         .select("doc_id", "cells.term", "cells.weight", fingerprint.alias("fingerprint"))
     )
 
 
-def _search(vectors: DataFrame, count: int, min_similarity: float) -> DataFrame:
-    def tile_neighbours(tiles: pa.Array) -> pa.Array:
-        found = [_nearest(*tile.values.flatten(), count, min_similarity) for tile in tiles]
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return first_per_group(pairs, ["doc_id"], [settled("similarity").desc(), "related_id"], count)
+
+
+def _probe(vectors: DataFrame, probes: int, min_similarity: float) -> DataFrame:
+    """Every close enough pair of a probe and another document."""
+    cells = F.inline(F.arrays_zip("term", "weight"))
+    asking = store(vectors.orderBy(F.xxhash64("doc_id")).limit(probes).select("doc_id", cells))
+    others = vectors.repartition("doc_id").select("doc_id", cells).toDF("related_id", "term", "other_weight")
+    products = others.join(broadcast_if_small(asking), "term").where(F.col("doc_id") != F.col("related_id"))
+    cosine = F.sum(F.col("weight") * F.col("other_weight")).alias("similarity")
+    return products.groupBy("doc_id", "related_id").agg(cosine).where(settled("similarity") >= min_similarity)
+
+
+def _misses(found: DataFrame, targets: DataFrame) -> int:
+    """How many of the probes' targets lack a found neighbour that is as close."""
+    wanted = targets.groupBy("doc_id").agg(F.min("similarity").alias("least"))
+    hits = found.join(F.broadcast(wanted), "doc_id").where(F.col("similarity") >= F.col("least") - 1e-9)
+    return targets.count() - hits.count()
+
+
+def _search(vectors: DataFrame, passes: range, count: int, min_similarity: float) -> DataFrame:
+    def block_neighbours(blocks: pa.Array) -> pa.Array:
+        found = [_nearest(*block.values.flatten(), count, min_similarity) for block in blocks]
         columns = [np.concatenate(column) for column in zip(*found)]
         return nest(pa.StructArray.from_arrays(columns, neighbour.names), [len(ids) for ids, _, _ in found])
 
-    def is_heavy(_: Column, i: Column) -> Column:
-        return F.col("weight")[i] >= MIN_RELATIVE_WEIGHT * F.col("weight")[0]
-
     neighbour = StructType().add("doc_id", LongType()).add("related_id", LongType()).add("similarity", DoubleType())
-    entries = vectors.withColumn("bucket", F.explode(F.filter(F.slice("term", 1, BUCKETS_PER_DOCUMENT), is_heavy)))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    drawn = store(vectors.select("doc_id", _draws(passes).alias("draws")))
+    entries = drawn.select("doc_id", F.posexplode("draws").alias("pass", "terms"))
+    order = ["terms", F.xxhash64("doc_id", F.col("pass") + passes.start), "doc_id"]
+    placed = with_running_count(entries, ["pass"], order, "place", "n_documents")
     return (
-        with_tiles(look_up(entries, sizes, ["bucket"], ["doc_id"], demand="size"), "doc_id", "size")
-        .repartition("bucket", "tile")
-        .groupBy("bucket", "tile")
+        placed.join(vectors.hint("merge"), "doc_id")
+        .withColumn("block", F.floor((F.col("place") - 1) / BLOCK_SIZE))
+        .repartition("pass", "block")
+        .groupBy("pass", "block")
         .agg(F.collect_list(F.struct("doc_id", "term", "weight")).alias("members"))
-        .select(batch_function(tile_neighbours, ArrayType(neighbour))("members").alias("found"))
+        .select(batch_function(block_neighbours, ArrayType(neighbour))("members").alias("found"))
         .select(F.inline("found"))
     )
 
 
+def _draws(passes: range) -> Column:
+    """The terms a vector draws in each pass. Each wins with its squared weight, in a race that all vectors share."""
+
+    def draw(terms: pa.Array, weights: pa.Array) -> pa.Array:
+        vocabulary, numbers = np.unique(flat(terms), return_inverse=True)
+        starts, owner, speeds = offsets(lengths(terms))[:-1], owners(lengths(terms)), flat(weights) ** 2
+        winners = []
+        for race in range(passes.start * _DRAWS_PER_PASS, passes.stop * _DRAWS_PER_PASS):
+            scramble = np.random.default_rng(race).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
+            times = -np.log((vocabulary.view(np.uint64) * scramble + 0.5) / 2.0**64)[numbers] / speeds
+            is_first = times == np.minimum.reduceat(times, starts)[owner]
+            winners.append(vocabulary[np.maximum.reduceat(np.where(is_first, numbers, 0), starts)])
+        by_pass = nest(np.column_stack(winners).ravel(), np.full(len(terms) * len(passes), _DRAWS_PER_PASS))
+        return nest(by_pass, np.full(len(terms), len(passes)))
+
+    return batch_function(draw, ArrayType(ArrayType(LongType())))("term", "weight")
+
+
 def _nearest(
     ids: pa.Array, terms: pa.ListArray, weights: pa.ListArray, count: int, min_similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

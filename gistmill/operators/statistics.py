@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from gistmill.functions.batches import batch_function, nest
-from gistmill.operators.skew import HotKeys, look_up, with_group_totals, with_lanes, with_running_count
+from gistmill.functions.batches import batch_function, nest, owners, sum_by
+from gistmill.operators.skew import HotKeys, look_up, with_lanes, with_running_count
+from gistmill.workspace import materialize
 
 RESAMPLING_BLOCK = 2000
 SKETCH_POINTS = 500
@@ -97,23 +98,23 @@ def bootstrap_means(
 ) -> DataFrame:
     """``keys, n_values, mean, ci_low, ci_high``: a percentile bootstrap of each group's mean.
 
-    Groups are dealt into random blocks, and each block is resampled on its own. For a group of one block that is
-    the plain bootstrap; otherwise its variance differs by one part in the block size. Draws are seeded by group
-    and block, so every run gives the same interval.
+    Groups are cut into blocks. How many of a resample's draws fall into each block is itself drawn from the multinomial
+    distribution, so this is the plain bootstrap at any size. Draws are seeded, and every run gives the same interval.
     """
 
-    def resampled_sums(blocks: pa.Array, seeds: pa.Array) -> pa.Array:
-        sums = np.empty((len(blocks), resamples))
-        for row, (block, seed) in enumerate(zip(blocks, seeds.to_numpy().view(np.uint64))):
-            values = block.values.to_numpy()
-            sums[row] = np.random.default_rng(seed).choice(values, (resamples, len(values))).sum(axis=1)
-        return nest(sums.ravel(), np.full(len(blocks), resamples))
+    def resampled_sums(blocks: pa.Array, seeds: pa.Array, numbers: pa.Array, sizes: pa.Array) -> pa.Array:
+        sums = []
+        for block, seed, number, size in zip(blocks, *(column.to_pylist() for column in (seeds, numbers, sizes))):
+            draws = _draws_in_block(number, size, resamples, abs(seed))
+            drawn = np.random.default_rng([abs(seed), number]).choice(block.values.to_numpy(), draws.sum())
+            sums.append(sum_by(owners(draws), drawn, resamples))
+        return nest(np.concatenate(sums), np.full(len(blocks), resamples))
 
     present = rows.where(F.col(value).isNotNull()).select(*keys, *row_key, value)
-    sized = with_group_totals(present, keys, row_key, n_values=F.count("*"))
+    sized = with_running_count(materialize(present), keys, row_key, "place", "n_values")
     group = [*keys, "n_values"]
-    block = F.pmod(F.xxhash64(*row_key), F.ceil(F.col("n_values") / RESAMPLING_BLOCK))
-    sums = batch_function(resampled_sums, ArrayType(DoubleType()))("values", F.xxhash64(*keys, "block"))
+    block = F.floor((F.col("place") - 1) / RESAMPLING_BLOCK)
+    sums = batch_function(resampled_sums, ArrayType(DoubleType()))("values", F.xxhash64(*keys), "block", "n_values")
     tail = (1 - confidence) / 2
     intervals = (
         sized.groupBy(*group, block.alias("block"))
@@ -133,6 +134,17 @@ def bootstrap_means(
     return observed.join(intervals, list(keys)).select(*group, *in_range)
 
 
+def _draws_in_block(block: int, n_values: int, resamples: int, seed: int) -> np.ndarray:
+    """A block's part of each resample, found by halving the group. All blocks of a half make the same split."""
+    low, high, draws = 0, -(-n_values // RESAMPLING_BLOCK), np.full(resamples, n_values)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) / (min(high, n_values / RESAMPLING_BLOCK) - low)
+        lower = np.random.default_rng([seed, low, high]).binomial(draws, share)
+        low, high, draws = (low, middle, lower) if block < middle else (middle, high, draws - lower)
+    return draws
+
+
 def _exact_mean(value: str) -> Column:
     return F.sum(F.col(value).cast(_EXACT)).cast("double") / F.col("n_values")
 

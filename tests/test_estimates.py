@@ -5,13 +5,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from gistmill.operators import statistics
+from gistmill.operators import related, statistics
 from gistmill.plans import estimates
 from gistmill.plans.quality import review_sample
 from gistmill.plans.systems import score_summary_pairs, system_score_intervals
 from tests.brute_force import recall
 from tests.odd_corpus import write_empty
-from tests.support import assert_same_rows, rows_of
+from tests.support import articles, assert_same_rows, rows_of
 
 
 def test_vocabulary_sizes(spark, sample):
@@ -80,6 +80,19 @@ def test_related_articles(spark, sample):
     assert hits >= 0.96 * np.sum(best >= 0.3)
 
 
+def test_likeness_spread_over_light_terms_is_found(spark, analyzer, monkeypatch):
+    """Each text's heaviest terms lead to eight strangers, and only its forty light ones to its partner."""
+    monkeypatch.setattr(related, "BLOCK_SIZE", 4)
+    monkeypatch.setattr(related, "FIRST_PASSES", 1)
+    texts = []
+    for number in range(1000):
+        heavy = [f"h{start % 1000}x{step}" for step in (3, 5, 7, 9) for start in (number, number - step)]
+        texts.append(" ".join(2 * heavy + [f"l{number // 2}x{term}" for term in range(40)]))
+    found = rows_of(related.related_documents(articles(spark, *texts), analyzer, 3, 0.3))
+    assert all(related_id == doc_id ^ 1 for doc_id, related_id, _ in found)
+    assert len(found) >= 0.9 * len(texts)
+
+
 def test_score_intervals(spark, sample, configure):
     system = {row["pair_id"]: row["system_name"] for row in sample.table("summary_pairs")}
     scores = defaultdict(list)
@@ -106,6 +119,15 @@ def test_bootstrap_over_many_blocks_has_the_expected_width(spark):
     assert [row["mean"] - row.ci_low, row.ci_high - row["mean"]] == pytest.approx([margin, margin], rel=0.1)
 
 
+def test_the_blocks_of_a_bootstrap_share_out_all_draws():
+    size = int(4.25 * statistics.RESAMPLING_BLOCK)
+    draws = np.array([statistics._draws_in_block(block, size, 4000, seed=1) for block in range(5)])
+    shares = np.array([4, 4, 4, 4, 1]) / 17
+    assert (draws.sum(axis=0) == size).all()
+    assert draws.mean(axis=1) == pytest.approx(size * shares, rel=0.01)
+    assert draws.var(axis=1) == pytest.approx(size * shares * (1 - shares), rel=0.1)
+
+
 def test_review_sample(spark, sample, configure):
     bands = defaultdict(dict)
     for row, document in sample.summarized:
