@@ -61,8 +61,9 @@ def transition_weights(edges: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataF
     """One edge per distinct pair, scaled so that the weights leaving a node sum to 1, or are all 0."""
 
     def within_tasks(small: DataFrame) -> DataFrame:
-        pairs = _distinct_pairs(small.repartition(*keys, "src"), keys)
-        return _as_shares(pairs.withColumn("total", F.sum("weight").over(Window.partitionBy(*keys, "src"))), keys)
+        pairs, source = _distinct_pairs(small.repartition(*keys, "src"), keys), Window.partitionBy(*keys, "src")
+        totals = {"total": F.sum("weight").over(source), "scaled_total": F.sum("scaled").over(source)}
+        return _as_shares(pairs.withColumns(totals), keys)
 
     hubs = HotKeys(edges, [*keys, "src"])
     return hubs.route(edges, within_tasks, lambda large: _transitions_by_joins(large, keys))
@@ -167,13 +168,17 @@ def _ends(edges: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
 
 
 def _distinct_pairs(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return edges.groupBy(*keys, "src", "dst").agg(F.sum("weight").alias("weight"))
+    """Each pair's total ``weight``, and the same ``scaled`` down so far that no sum of such can overflow."""
+    scaled = F.sum(F.col("weight") * 2.0**-64)
+    return edges.groupBy(*keys, "src", "dst").agg(F.sum("weight").alias("weight"), scaled.alias("scaled"))
 
 
 def _as_shares(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return pairs.select(*keys, "src", "dst", F.coalesce(F.try_divide("weight", "total"), F.lit(0.0)).alias("weight"))
+    share = F.when(F.col("total") < float("inf"), F.try_divide("weight", "total"))
+    share = share.otherwise(F.try_divide("scaled", "scaled_total"))
+    return pairs.select(*keys, "src", "dst", F.coalesce(share, F.lit(0.0)).alias("weight"))
 
 
 def _transitions_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    pairs = with_group_totals(_distinct_pairs(edges, keys), [*keys, "src"], ["dst"], total=F.sum("weight"))
-    return _as_shares(pairs, keys)
+    totals = {"total": F.sum("weight"), "scaled_total": F.sum("scaled")}
+    return _as_shares(with_group_totals(_distinct_pairs(edges, keys), [*keys, "src"], ["dst"], **totals), keys)

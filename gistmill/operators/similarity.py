@@ -2,6 +2,7 @@
 
 Ranking does not come through here. Sentences meet only through the terms that they share, and a long document is
 divided into tiles of its similarity matrix, so that no task gets more than a tile's worth of any one document.
+A term goes only to the tiles in which it meets itself, so the shuffle follows the pairs, not the document's length.
 """
 
 from collections.abc import Sequence
@@ -39,7 +40,7 @@ def cosine_pairs(
         cells = unit_weights.withColumn("words", words).withColumn("word", F.explode("words"))
         cells = cells.withColumn("weight", F.when(F.col("word") == "", 0.0).otherwise(F.col("weight")))
     dot = F.sum(F.col("a.weight") * F.col("b.weight"))
-    pairs = _meetings(cells, keys, node, "weight").groupBy(*keys, "tile", "src", "dst")
+    pairs = _meetings(cells, keys, node, "weight", everywhere=with_zeros).groupBy(*keys, "tile", "src", "dst")
     return pairs.agg(F.least(dot, F.lit(1.0)).alias("similarity")).drop("tile")
 
 
@@ -114,17 +115,24 @@ def strong_pairs(weights: DataFrame, threshold: float, keys: Sequence[str] = DOC
     return candidates.select(*keys, "src", "dst", F.explode(strong).alias("similarity"))
 
 
-def with_tiles(rows: DataFrame, member: str, group_size: str) -> DataFrame:
-    """Deal a group's members into blocks, and repeat each row per ``tile`` of its ``block`` and a ``partner``."""
-    n_blocks = F.ceil(F.col(group_size) / TILE_SIDE)
+def with_tiles(cells: DataFrame, keys: Sequence[str], node: str, everywhere: bool = False) -> DataFrame:
+    """Deal sentences into blocks, and repeat each row per ``tile`` of its ``block`` and a ``partner`` with its word.
+
+    With ``everywhere``, every block is a partner, which spares gathering the rows of a word.
+    """
+    n_blocks = F.ceil(F.col("n_sentences") / TILE_SIDE)
+    partners = F.sequence(F.lit(0), n_blocks - 1)
+    if not everywhere:
+        partners = F.collect_set("block").over(Window.partitionBy(*keys, "word"))
     return (
-        rows.withColumn("block", F.pmod(F.xxhash64(member), n_blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        cells.withColumn("block", F.pmod(F.xxhash64(node), n_blocks))
+        .withColumn("partners", partners)
+        .withColumn("partner", F.explode("partners"))
         .withColumn("tile", F.least("block", "partner") * n_blocks + F.greatest("block", "partner"))
     )
 
 
-def _meetings(cells: DataFrame, keys: Sequence[str], node: str, value: str) -> DataFrame:
+def _meetings(cells: DataFrame, keys: Sequence[str], node: str, value: str, everywhere: bool = False) -> DataFrame:
     """One row per term and pair of sentences holding it: ``keys, tile, src, dst``, and ``a, b`` with their ``value``.
 
     All meetings of two sentences happen in one tile, so they can be summed without a further shuffle.
@@ -132,7 +140,7 @@ def _meetings(cells: DataFrame, keys: Sequence[str], node: str, value: str) -> D
     # Adaptive execution sizes tasks by what they read, and would crowd the far larger output into too few.
     n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiled = (
-        with_tiles(cells, node, "n_sentences")
+        with_tiles(cells, keys, node, everywhere)
         .select(*keys, "tile", "word", F.struct(F.col(node).alias("node"), "block", "partner", value).alias("holder"))
         .repartition(n_tasks, *keys, "tile")
     )

@@ -3,10 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gistmill.operators import documents, similarity, skew
+from gistmill.jobs.csv_folder import summarize_folder
+from gistmill.jobs.monthly import MonthlySummaries
+from gistmill.jobs.summary_table import SummaryTable
+from gistmill.operators import documents, similarity, skew, summarizers
+from gistmill.operators.graphs import transition_weights
 from gistmill.operators.tfidf import sentence_weights, with_unit_weights
-from tests.queries import assert_matches_sql
-from tests.support import articles, assert_same_rows, physical_plan
+from gistmill.settings import RankSettings
+from gistmill.sources import corpus
+from tests.brute_force import Document, split_plain
+from tests.odd_corpus import OIL
+from tests.queries import QUERIES, assert_matches_sql
+from tests.support import STOP_WORDS, articles, assert_same_rows, physical_plan
 
 # For each query, a group row limit under which the test corpus has both hot and ordinary keys.
 ROUTED_QUERIES = {
@@ -14,7 +22,9 @@ ROUTED_QUERIES = {
     "edge_list_ranks": 100,
     "editor_agreement": 100,
     "export_similarity_matrices": 100,
+    "given_sentence_tfidf": 100,
     "graph_nodes": 100,
+    "headline_recall": 300,
     "score_against_references": 10,
     "score_rating_correlation": 5,
     "sentence_groups": 40,
@@ -90,3 +100,48 @@ def test_the_pairs_of_a_long_document_are_spread_over_tasks(spark, analyzer):
     loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == size * (size - 1) // 2
     assert max(loads) < sum(loads) / 2
+
+
+def test_the_shuffle_for_a_sparse_document_grows_with_its_length(spark, analyzer):
+    def shuffled_rows(size):
+        chain = articles(spark, " ".join(f"w{number} w{number + 1}." for number in range(size)))
+        weights = sentence_weights(documents.split_documents(chain), analyzer)
+        return similarity.with_tiles(weights, ["doc_id"], "sent_pos").count()
+
+    assert shuffled_rows(10_000) < 2.1 * shuffled_rows(5000) < 45_000
+
+
+@pytest.mark.parametrize("job", ["csv", "monthly", "merge"])
+def test_stored_summary_jobs_rank_a_long_text_by_joins(spark, analyzer, tmp_path, configure, monkeypatch, job):
+    texts, settings, folder = [OIL, "Cats nap. Dogs run."], RankSettings(iterations=0), f"{tmp_path}/out"
+    calls, by_joins = [], summarizers.rank_sentences
+    monkeypatch.setattr(summarizers, "rank_sentences", lambda *given: calls.append(given) or by_joins(*given))
+    configure({skew.GROUP_ROW_LIMIT: 5})
+    time, columns = F.lit("2024-01-01").cast("timestamp_ntz"), {"headline": "", "change_type": "upsert", "change_id": 1}
+    rows = articles(spark, *texts).withColumns({name: F.lit(value) for name, value in columns.items()})
+    if job == "csv":
+        (tmp_path / "in.csv").write_text("headline,title,text\n" + "".join(f',,"{text}"\n' for text in texts))
+        stored = summarize_folder(spark, f"{tmp_path}/in.csv", folder, analyzer, settings).summaries
+    elif job == "monthly":
+        (table := MonthlySummaries(spark, folder)).run(rows.withColumn("published_at", time), analyzer, settings)
+        stored = table.read()
+    else:
+        (table := SummaryTable(spark, folder, analyzer, settings)).apply(rows.withColumn("changed_at", time))
+        stored = table.read()
+    assert len(calls) == 1
+    expected = [(Document(split_plain(text), STOP_WORDS, updates=1).summary(),) for text in texts]
+    assert_same_rows(stored.select("summary"), expected)
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_transition_weights_survive_sums_that_overflow(spark, configure, limit):
+    configure({skew.GROUP_ROW_LIMIT: limit})
+    rows = [("a", "b", 1e308)] * 3 + [("a", "c", 1e308), ("b", "a", 5e-324)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight double").withColumn("doc_id", F.lit(1))
+    assert_same_rows(transition_weights(edges), [(1, "a", "b", 0.75), (1, "a", "c", 0.25), (1, "b", "a", 1.0)])
+
+
+def test_long_word_lists_are_narrowed_by_a_join(spark, corpus_dir, model, monkeypatch):
+    monkeypatch.setattr(corpus, "SHORT_LIST_ROWS", 5)
+    assert_matches_sql(spark, corpus_dir, "summarize_multilingual")
+    assert_same_rows(QUERIES["split_news_sentences"](spark, corpus_dir), model.split_news_sentences())
