@@ -1,39 +1,60 @@
 """Groups documents into topics by their terms, and measures how typical each document is of its topic."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from gistmill.functions.batches import batch_function, flat, lengths, owners, ratio, sum_by
 from gistmill.functions.text import Analyzer
 from gistmill.operators.documents import with_sentences
-from gistmill.operators.skew import look_up, spread_out, with_group_totals
+from gistmill.operators.skew import BROADCAST_BYTE_LIMIT, configured_limit, look_up, spread_out, with_group_totals
 from gistmill.operators.textrank import MIN_NODES
+from gistmill.operators.tfidf import document_weights
 from gistmill.workspace import materialize
 
-# Terms are hashed, so that the cluster centres have a fixed size whatever the vocabulary.
-HASHED_TERMS = 2**14
-
-
-def assign_topics(documents: DataFrame, analyzer: Analyzer, n_topics: int, seed: int = 0) -> DataFrame:
-    """``doc_id, topic`` for the documents long enough to summarize, by spherical k-means on TF-IDF vectors."""
-    by_sentence = F.transform("sentences", lambda sentence: analyzer.terms(sentence))
-    n_nodes = F.size(F.filter("by_sentence", lambda terms: F.size(terms) > 0))
-    analyzed = with_sentences(spread_out(documents)).withColumn("by_sentence", by_sentence)
-    analyzed = analyzed.select("doc_id", n_nodes.alias("n_nodes"), F.flatten("by_sentence").alias("terms"))
-    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_TERMS)
-    counts = materialize(hasher.transform(analyzed).drop("terms")).where(F.col("n_nodes") >= MIN_NODES)
-    if counts.isEmpty():
-        return counts.select("doc_id", F.lit(0).alias("topic"))
-    # Our smoothing rather than MLlib's, whose weights can all be 0, which leaves a vector without a direction.
-    frequencies = IDF(inputCol="counts").fit(counts)
-    idf = frequencies.idf.toArray() + np.log((frequencies.numDocs + 2) / (frequencies.numDocs + 1))
-    weighting = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="features")
-    vectors = weighting.transform(counts)
-    clustering = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed)
-    return clustering.fit(vectors).transform(vectors).select("doc_id", F.col("prediction").alias("topic"))
+# Weights are whole multiples of one over this, so that their sums do not depend on the order of the rows.
+_PRECISION = 1 << 20
+
+
+def assign_topics(
+    documents: DataFrame,
+    analyzer: Analyzer,
+    n_topics: int,
+    seed: int = 0,
+    width: int | None = None,
+    tolerance: float = 2e-3,
+) -> DataFrame:
+    """``doc_id, topic`` for the documents long enough to summarize, by spherical k-means on TF-IDF vectors.
+
+    It starts from documents chosen by a hash of their ids, and ends when a pass improves the fit by less than
+    ``tolerance``, so the topics do not depend on partitioning. Terms are hashed into ``width`` slots: by default four
+    for each term of the vocabulary, or as many as keep the centres within the broadcast limit.
+    """
+    n_nodes = F.size(F.filter("sentences", lambda sentence: F.size(analyzer.terms(sentence)) > 0))
+    eligible = with_sentences(spread_out(documents)).where(n_nodes >= MIN_NODES).select("doc_id")
+    weights = materialize(document_weights(documents, analyzer).join(eligible, "doc_id"))
+    if width is None:
+        affordable = configured_limit(documents.sparkSession, BROADCAST_BYTE_LIMIT) // (8 * n_topics)
+        width = max(1, min(4 * weights.select("word").distinct().count(), affordable))
+    slot, weight = F.pmod(F.xxhash64("word"), width), F.ceil(F.col("weight") * _PRECISION)
+    cell = F.struct(slot.alias("slot"), weight.alias("weight"))
+    vectors = materialize(weights.groupBy("doc_id").agg(F.sort_array(F.collect_list(cell)).alias("cells")))
+
+    distinct = vectors.groupBy("cells").agg(F.min(F.xxhash64("doc_id", F.lit(seed))).alias("draw"))
+    centres, fit = np.zeros((n_topics, width)), 0.0
+    for centre, start in zip(centres, distinct.orderBy("draw").take(n_topics)):
+        centre += sum_by(*np.transpose(start.cells), width)
+    while True:
+        assigned = vectors.withColumn("topic", _nearest_centre(centres))
+        sums = assigned.select("topic", F.inline("cells")).groupBy("topic", "slot").sum("weight").toArrow()
+        topics, slots, totals = (column.to_numpy() for column in sums.columns)
+        centres = np.zeros((n_topics, width))
+        centres[topics, slots] = totals
+        last_fit, fit = fit, np.linalg.norm(centres, axis=1).sum()
+        if fit <= last_fit * (1 + tolerance):
+            return assigned.select("doc_id", "topic")
 
 
 def topic_closeness(weights: DataFrame, topics: DataFrame) -> DataFrame:
@@ -46,3 +67,14 @@ def topic_closeness(weights: DataFrame, topics: DataFrame) -> DataFrame:
     lengths = dots.groupBy("topic").agg(F.sqrt(F.sum("dot")).alias("length"))
     closeness = F.least(F.col("dot") / F.col("length"), F.lit(1.0))
     return look_up(dots, lengths, ["topic"], ["doc_id"]).select("doc_id", "topic", closeness.alias("closeness"))
+
+
+def _nearest_centre(centres: np.ndarray) -> Column:
+    directions = centres * ratio(1.0, np.linalg.norm(centres, axis=1))[:, None]
+
+    def nearest(slots: pa.Array, weights: pa.Array) -> pa.Array:
+        owner, slot, weight = owners(lengths(slots)), flat(slots), flat(weights)
+        cosines = [sum_by(owner, direction[slot] * weight, len(slots)) for direction in directions]
+        return pa.array(np.argmax(cosines, axis=0), pa.int32())
+
+    return batch_function(nearest, IntegerType())("cells.slot", "cells.weight")

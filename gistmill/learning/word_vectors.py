@@ -1,6 +1,6 @@
 """Word meanings learned from the corpus, and summaries that link sentences by meaning.
 
-A word's vector holds the neighbours most peculiar to it, weighted by pointwise mutual information (Levy and
+A word's vector holds all its neighbours, weighted by their positive pointwise mutual information (Levy and
 Goldberg, 2014). Words that are used alike get like vectors. They come from counting and joining alone, so unlike a
 trained embedding the vocabulary never has to fit one machine.
 """
@@ -9,37 +9,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions import sentence_graph
-from gistmill.functions.ranking import settled
 from gistmill.functions.text import Analyzer
 from gistmill.operators.documents import sentence_rows, split_documents
 from gistmill.operators.graphs import both_directions
-from gistmill.operators.skew import first_per_group, look_up
+from gistmill.operators.skew import look_up, with_running_count
 from gistmill.operators.textrank import with_graphs, with_summaries
 from gistmill.operators.tfidf import sentence_weights
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
 from gistmill.workspace import materialize
 
 
-def learn_word_vectors(
-    documents: DataFrame, analyzer: Analyzer, dimensions: int = 4, window: int = 2, min_count: int = 2
-) -> DataFrame:
-    """``word, context, strength``: sparse vectors of length 1, with up to ``dimensions`` entries each.
+def learn_word_vectors(documents: DataFrame, analyzer: Analyzer, dimensions: int = 64, window: int = 2) -> DataFrame:
+    """``word, dimension, strength``: the positive entries of vectors of length 1.
 
-    Contexts are the terms at most ``window`` terms away in a sentence, if they are there ``min_count`` times or more.
+    Contexts are the terms at most ``window`` terms away in a sentence. They are dealt to the ``dimensions`` in turn, by
+    frequency, so that each dimension carries about the same load and no context is left out.
     """
     counts = both_directions(materialize(_neighbour_counts(documents, analyzer, window)))
     totals = materialize(counts.groupBy("src").agg(F.sum("together").alias("total")))
     n_pairs = float(totals.agg(F.sum("total")).first()[0] or 0)
+    contexts = with_running_count(totals.toDF("dst", "dst_total"), [], [F.desc("dst_total"), "dst"], "place", "n_words")
 
-    frequent = counts.where(F.col("together") >= min_count)
-    frequent = look_up(frequent, totals.toDF("src", "src_total"), ["src"], ["dst"])
-    frequent = look_up(frequent, totals.toDF("dst", "dst_total"), ["dst"], ["src"])
-    information = F.log(F.col("together") * n_pairs / F.col("src_total") / F.col("dst_total"))
-    # Mutual information alone favours chance meetings of rare words.
-    scored = frequent.withColumn("strength", information * F.log1p("together")).where(F.col("strength") > 0)
-    strongest = first_per_group(scored, ["src"], [settled("strength").desc(), "dst"], dimensions)
-    length = F.sqrt(F.sum(F.col("strength") ** 2).over(Window.partitionBy("src")))
-    return strongest.select("src", "dst", F.col("strength") / length).toDF("word", "context", "strength")
+    pairs = look_up(look_up(counts, totals, ["src"], ["dst"]), contexts, ["dst"], ["src"])
+    information = F.log(F.col("together") * n_pairs / F.col("total") / F.col("dst_total"))
+    # Mutual information alone favours chance meetings of rare words, whose sum would drown the telling contexts.
+    evidence = F.sum((information * F.col("together")) ** 2)
+    folded = pairs.where(information > 0).groupBy("src", F.col("place") % dimensions).agg(evidence)
+    share = F.col("strength") / F.sum("strength").over(Window.partitionBy("word"))
+    return folded.toDF("word", "dimension", "strength").withColumn("strength", F.sqrt(share))
 
 
 def summarize_by_meaning(
@@ -47,7 +44,9 @@ def summarize_by_meaning(
 ) -> DataFrame:
     """Like ``textrank.summarize``, but each term stands for itself and its vector, so paraphrases are linked too."""
     split = split_documents(documents)
-    meanings = vectors.groupBy("word").agg(F.collect_list(F.struct("context", "strength")).alias("meaning"))
+    # No term holds a blank, so the name of a dimension is never that of a term.
+    entry = F.struct(F.concat(F.lit(" "), "dimension").alias("context"), "strength")
+    meanings = vectors.groupBy("word").agg(F.collect_list(entry).alias("meaning"))
     itself = F.array(F.struct(F.col("word").alias("context"), F.lit(1.0).alias("strength")))
     senses = F.coalesce(F.concat(itself, "meaning"), itself)
     weights = (

@@ -4,14 +4,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.functions.boundaries import news_sentences, plain_sentences
+from gistmill.functions.grammar import grammar_sentences
 from gistmill.functions.ranking import settled
 from gistmill.learning import rating_predictor, sentence_picker
-from gistmill.learning.boundaries import learn_boundaries, split_with_model
+from gistmill.learning.boundaries import learn_boundaries, learned_sentences, split_with_model
 from gistmill.learning.topics import assign_topics, topic_closeness
 from gistmill.learning.word_vectors import learn_word_vectors, summarize_by_meaning
 from gistmill.operators.evaluation import HIGHEST_RATING, LOWEST_RATING, distinct_pairs, editor_verdicts, mean_ratings
 from gistmill.operators.sentence_tables import rank_feed
-from gistmill.operators.skew import first_per_group, spread_out
+from gistmill.operators.skew import colocate, first_per_group, spread_out
+from gistmill.operators.splitter_scores import score_splitters
 from gistmill.operators.textrank import summarize
 from gistmill.operators.tfidf import document_weights
 from gistmill.sources.corpus import Corpus
@@ -86,6 +89,22 @@ def learn_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_with_model(articles, learn_boundaries(articles))
 
 
+def score_sentence_splitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each of the four splitters agrees with the proofreaders, by kind of mark, over archive and features."""
+    corpus = Corpus(spark, data_dir)
+    archive, verdicts = corpus.articles(), corpus.table("boundary_marks")
+    articles = archive.union(corpus.table("feature_articles", "doc_id", "text").join(archive, "doc_id", "left_anti"))
+    judged = colocate(articles.join(verdicts.select("doc_id").distinct(), "doc_id"), ["doc_id"])
+    splits = {
+        "basic": plain_sentences("text"),
+        "news": news_sentences("text", corpus.abbreviations),
+        "grammar": grammar_sentences("text"),
+        "learned": F.col("sentences"),
+    }
+    learned = learned_sentences(judged, learn_boundaries(articles))
+    return score_splitters(judged.join(learned.hint("merge"), "doc_id").withColumns(splits), list(splits), verdicts)
+
+
 def _held_out(key: str) -> Column:
     return (F.col(key) % HOLDOUT_DIVISOR == 0).alias("held_out")
 

@@ -1,6 +1,7 @@
 """Learned models, by their accuracy on held-out rows and on small corpora made up for the tests."""
 
 import random
+import re
 import shutil
 from collections import defaultdict
 
@@ -14,8 +15,9 @@ from gistmill.learning.topics import assign_topics
 from gistmill.learning.word_vectors import learn_word_vectors, summarize_by_meaning
 from gistmill.operators.textrank import summarize
 from gistmill.plans import learned
-from tests.brute_force import recall, settled
-from tests.support import articles, assert_keeps_all_text, assert_same_rows, rows_of
+from gistmill.sources.corpus import Corpus
+from tests.brute_force import recall, settled, split_news, split_plain
+from tests.support import articles, assert_keeps_all_text, assert_same_rows, read_table, rows_of, sample_folder
 
 
 def with_table(folder, target, name, rows):
@@ -95,6 +97,26 @@ def test_identical_documents_share_a_topic(spark, analyzer):
     assert_same_rows(topics.groupBy("topic").count().drop("topic"), [(3,)])
 
 
+def test_topics_do_not_depend_on_partitioning(spark, corpus_dir, configure):
+    corpus = Corpus(spark, corpus_dir)
+    first = rows_of(assign_topics(corpus.articles(), corpus.analyzer, 5))
+    configure({"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_rows(assign_topics(corpus.articles(), corpus.analyzer, 5), first)
+
+
+def test_word_vectors_put_synonyms_next_to_each_other(spark):
+    corpus = Corpus(spark, sample_folder("sf0.1"))
+    heads = {row["word"]: row["headword"] for row in read_table(corpus.folder, "thesaurus")}
+    vectors = defaultdict(lambda: np.zeros(64))
+    for word, dimension, strength in rows_of(learn_word_vectors(corpus.table("feature_articles"), corpus.analyzer)):
+        vectors[word][dimension] = strength
+    known = [word for word in heads if word in vectors]
+    matrix = np.array([vectors[word] for word in known])
+    nearest = np.argmax(matrix @ matrix.T - np.eye(len(known)), axis=1)
+    assert np.count_nonzero(matrix, axis=1).mean() > 16
+    assert np.mean([heads[word] == heads[known[other]] for word, other in zip(known, nearest)]) > 0.6
+
+
 def test_word_vectors_link_paraphrases(spark, analyzer):
     uses = ["fast car engine.", "fast automobile engine.", "lazy cats purr.", "cold rain falls.", "warm bread bakes."]
     vectors = learn_word_vectors(articles(spark, *[" ".join(uses)] * 3), analyzer)
@@ -118,7 +140,7 @@ def test_boundaries_are_learned_for_unknown_abbreviations(spark):
     def sentence():
         inner = chance.choices(vocabulary, k=6)
         if chance.random() < 0.2:
-            inner.insert(3, chance.choice(["Zmr. Abo", "Zmr. Ilo", "q.v.", "blk.", "plan. 7"]))
+            inner.insert(3, chance.choice(["Zmr. Abo", "Zmr. Ilo", "q.v.", "blk.", "subdivisn.", "plan. 7"]))
         return f"{chance.choice([*vocabulary, 'abo']).title()} {' '.join(inner)}{chance.choice('....!?')}"
 
     texts = [[sentence() for _ in range(10)] for _ in range(120)]
@@ -133,3 +155,36 @@ def test_learned_boundaries_agree_with_the_listed_abbreviations(spark, sample):
     found, listed = ({(row[0], row[2]) for row in rows} for rows in (rows_of(sentences), sample.split_news_sentences()))
     assert len(found & listed) >= 0.95 * len(listed)
     assert sum(sentence.endswith((" Dr.", " Mrs.", " Prof.", " e.g.")) for _, sentence in found) <= 0.001 * len(found)
+
+
+def test_words_that_merely_stand_last_are_no_abbreviations(spark, sample):
+    model = learn_boundaries(Corpus(spark, sample.folder).articles())
+    found = {row.word for row in model.abbreviations.collect()}
+    assert not found & {"waited", "slept", "day", "me"}
+    assert found >= {"dept", "p.m", "mrs"}
+
+
+def test_splitter_scores(spark, sample):
+    texts = {row["doc_id"]: row["text"] or "" for row in sample.table("feature_articles") + sample.table("articles")}
+    splitters = {"basic": split_plain, "news": lambda text: split_news(text, sample.abbreviations)}
+    expected = defaultdict(lambda: np.zeros(4, int))
+    for mark in sample.table("boundary_marks"):
+        text, place, truth = texts.get(mark["doc_id"], ""), mark["char_pos"], mark["ends_sentence"]
+        if truth is None or not 0 <= place < len(text) or text[place] not in ".!?":
+            continue
+        for name, split in splitters.items():
+            rests = [sentence[found.end() :] for sentence in split(text) for found in re.finditer("[.!?]", sentence)]
+            ends = not any(map(str.isalnum, rests[len(re.findall("[.!?]", text[:place]))]))
+            expected[name, mark["kind"]] += 1, truth, truth and not ends, ends and not truth
+    found = rows_of(learned.score_sentence_splitters(spark, sample.folder))
+    exact = [(*key, *counts.tolist(), float(1 - counts[2:].sum() / counts[0])) for key, counts in expected.items()]
+    assert_same_rows([row for row in found if row[0] in splitters], exact)
+    assert len(found) == 2 * len(exact)
+
+    def agreement(splitter, without=()):
+        weights = [row[2] * (row[0] == splitter and row[1] not in without) for row in found]
+        return np.average([row[6] for row in found], weights=weights)
+
+    # Fixed rules cannot know a house's own abbreviations, and the verdicts on the odd rows are arbitrary.
+    assert agreement("grammar", without=("unlisted", "odd")) > 0.97
+    assert agreement("grammar") > agreement("learned") > agreement("news") > agreement("basic")
