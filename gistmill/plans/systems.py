@@ -9,6 +9,7 @@ from gistmill.functions.text import ngrams
 from gistmill.operators import statistics
 from gistmill.operators.alignment import align_sentences
 from gistmill.operators.evaluation import distinct_pairs, mean_ratings, with_pair_similarity
+from gistmill.operators.fragments import fragment_statistics
 from gistmill.operators.skew import first_per_group, spread_out
 from gistmill.sources.corpus import Corpus
 from gistmill.workspace import materialize
@@ -48,6 +49,13 @@ def subsequence_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def copied_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each submitted and each human-written summary is copied word for word from its article."""
+    corpus = Corpus(spark, data_dir)
+    pairs = corpus.table("summary_pairs", "pair_id", "doc_id", "predicted_summary", "true_summary")
+    return fragment_statistics(distinct_pairs(pairs), corpus.articles())
+
+
 def align_reference_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each sentence of a human-written summary to the sentence of its article that it most resembles."""
     corpus = Corpus(spark, data_dir)
