@@ -14,7 +14,8 @@ from gistmill.llm.near_dedup import drop_near_duplicates
 from gistmill.llm.queries import STANDARD_MIX, read_table, toxicity_model
 from gistmill.llm.toxicity import drop_toxic
 from gistmill.operators.skew import spread_out
-from gistmill.workspace import store
+from gistmill.sources.tables import write_table
+from gistmill.workspace import scratch_folder, temporary_tables
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +62,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read from there."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, spread_out(docs), sf_dir))
+    for name, stage in STAGES:
+        with temporary_tables(spark):
+            docs = write_table(stage(spark, spread_out(docs), sf_dir), scratch_folder(spark, name))
     return docs
