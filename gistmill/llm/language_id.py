@@ -5,6 +5,7 @@ sees only two related languages spends all its weights on what tells those apart
 are asked for a text.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from gistmill.llm.rows import bounded_sample, text_function, with_fields
 
 UNDETERMINED = "und"
 
-# Groups of related languages, by their two-letter ISO 639-1 codes. Any other label is a family of its own.
+# Groups of related languages, by their two-letter ISO 639-1 codes. Other labels are grouped by their n-grams.
 FAMILIES = {
     "germanic": "af da de en is nb nl nn no sv",
     "romance": "ca es fr gl it la pt ro",
@@ -109,15 +110,34 @@ def fit_languages(
     sample = bounded_sample(labelled, "text", max_rows // n_languages, max_bytes // n_languages, ["lang"])
     sample, random = sample.toArrow().sort_by("draw"), np.random.default_rng(0)
 
-    family_of = {code: family for family, codes in families.items() for code in codes.split()}
-    examples = defaultdict(lambda: defaultdict(list))
+    examples = defaultdict(list)
     for language, text in zip(sample["lang"].to_pylist(), map(str, sample["text"])):
         words = text.split()
         starts = random.integers(len(words), size=len(_EXCERPT_WORDS))
         excerpts = [" ".join(words[start : start + length]) for start, length in zip(starts, _EXCERPT_WORDS)]
-        examples[family_of.get(language, language)][language] += map(_vector, [text, *excerpts])
-    by_family = {family: sum(languages.values(), []) for family, languages in examples.items()}
-    return LanguageModel(Tournament.fit(by_family), {family: Tournament.fit(examples[family]) for family in examples})
+        examples[language] += map(_vector, [text, *excerpts])
+    members = _grouped(examples, families)
+    pooled = {family: sum(languages.values(), []) for family, languages in members.items()}
+    return LanguageModel(Tournament.fit(pooled), {family: Tournament.fit(members[family]) for family in members})
+
+
+def _grouped(examples: Mapping[str, list[Vector]], families: Mapping[str, str]) -> dict[str, dict[str, list[Vector]]]:
+    """The examples by family and language. Each unlisted language founds a family with those most like it."""
+    family_of = {code: family for family, codes in families.items() for code in codes.split()}
+    profiles = {}
+    for language in sorted(examples.keys() - family_of.keys()):
+        total = np.bincount(*map(np.concatenate, zip(*examples[language])), minlength=1 << _FEATURE_BITS)
+        profiles[language] = total / np.linalg.norm(total)
+    size = math.ceil(math.sqrt(len(profiles)))
+    while profiles:
+        founder, profile = next(iter(profiles.items()))
+        for language in sorted(profiles, key=lambda other: -profiles[other] @ profile)[:size]:
+            family_of[language] = founder
+            del profiles[language]
+    members = defaultdict(dict)
+    for language, vectors in examples.items():
+        members[family_of[language]][language] = vectors
+    return members
 
 
 def _vector(text: str) -> Vector:

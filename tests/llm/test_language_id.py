@@ -44,6 +44,13 @@ def test_close_languages_are_told_apart_within_their_family(spark):
     assert model.predict(prose("ru", 0) + prose("sv", 0) * 200)[:2] == ("germanic", "sv")
 
 
+def test_unlisted_labels_are_grouped_by_likeness(spark):
+    labels = {"a": "da", "b": "ru", "c": "no", "d": "made-up"}
+    training = [(number, prose(labels[label], number), label, "web") for label in labels for number in range(9)]
+    model = fit_languages(documents(spark, training))
+    assert [family.classes for _, family in sorted(model.languages.items())] == [["a", "c"], ["b", "d"]]
+
+
 def test_odd_rows(spark):
     table = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, "12 !? 😀")]))
     predicted = with_language(table, fit_languages(table))
