@@ -4,13 +4,14 @@ In each pass a vector's signature is the concatenated signs of its projections o
 signature, similar vectors stand close together, and each is compared with a window of its neighbours. A crowd of near
 copies can be longer than any window, so a vector is also compared with the whole run that shares its leading bits.
 
-Equal vectors are represented by one. The sorted order is cut into blocks, and blocks meet in tiles of bounded size.
-Every vector carries its places in the earlier passes, so a tile counts a link only if no earlier pass has, and sends
-on just a count and a spanning link per vector. Counting the links within a crowd takes arithmetic quadratic in its
-distinct vectors, spread over many tiles; its pairs never become rows.
+Equal vectors are represented by one, and the tight cores of large crowds are counted without comparing them. The sorted
+order of the rest is cut into blocks, which meet in tiles of bounded size. Every vector carries its places in the
+earlier passes, so a tile counts a link only if no earlier pass has, and sends on just a count and a spanning link per
+vector. A loose crowd takes arithmetic quadratic in its size, spread over many tiles; its pairs never become rows.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from gistmill.functions.batches import batch_function, flat, lengths, nest
-from gistmill.operators.components import component_ids, smallest_roots
+from gistmill.functions.batches import batch_function, flat, nest
+from gistmill.llm.vector_crowds import split_off_cores
+from gistmill.llm.vector_tiles import FOUND_TYPE, by_width, close_pairs, found_rows
+from gistmill.operators.components import component_ids
 from gistmill.operators.skew import look_up, with_running_count
 from gistmill.workspace import store
 
 _SIGNATURE_BITS = 63
-_FOUND = "key struct<high: long, low: long>, src long, dst long, links long"
+_WINDOWS_PER_BLOCK = 4
 
 
 def embedding_groups(
@@ -49,10 +52,12 @@ def embedding_groups(
         .groupBy("key")
         .agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"), F.first(vector).alias("vector"))
     )
-    prefix_bits, passes = plan_passes(distinct.count(), min_cosine, window, miss_probability)
-    seats = _seats(distinct, _sorted_places(distinct, prefix_bits, passes, seed), window)
+    loose, found_in_cores = split_off_cores(distinct, min_cosine, _WINDOWS_PER_BLOCK * window)
+    prefix_bits, passes = plan_passes(loose.count(), min_cosine, window, miss_probability)
+    seats = _seats(loose, _sorted_places(loose, prefix_bits, passes, seed), window)
     tiles = seats.groupBy("width", "pass", "low", "high")
-    found = store(tiles.applyInArrow(lambda tile: _compare(tile, min_cosine, window), _FOUND))
+    found = tiles.applyInArrow(lambda tile: _compare(tile, min_cosine, window), FOUND_TYPE)
+    found = store(reduce(DataFrame.union, found_in_cores, found))
     components = component_ids(found.where(F.col("src") != F.col("dst")))
     groups = (
         distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
@@ -76,20 +81,13 @@ def plan_passes(n_vectors: int, min_cosine: float, window: int, miss_probability
     return prefix_bits, math.ceil(math.log(miss_probability) / math.log1p(-same_run)) if same_run < 1 else 1
 
 
-def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    matrix = flat(vectors).astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _signatures(vector: str, passes: int, seed: int) -> Column:
     def project(vectors: pa.Array) -> pa.Array:
-        signatures, widths = np.zeros((len(vectors), passes), np.int64), lengths(vectors)
-        for width in np.unique(widths):
-            chosen, random = np.flatnonzero(widths == width), np.random.default_rng([seed, width])
-            units = _unit_rows(vectors.take(chosen))
+        signatures = np.zeros((len(vectors), passes), np.int64)
+        for chosen, units in by_width(vectors):
+            random = np.random.default_rng(seed)
             for number in range(passes):
-                signs = units @ random.standard_normal((width, _SIGNATURE_BITS)) > 0
+                signs = units @ random.standard_normal((units.shape[1], _SIGNATURE_BITS)) > 0
                 signatures[chosen, number] = signs @ (1 << np.arange(_SIGNATURE_BITS))
         return nest(signatures.ravel(), np.full(len(vectors), passes))
 
@@ -112,7 +110,7 @@ def _seats(distinct: DataFrame, places: DataFrame, window: int) -> DataFrame:
     """One row for each pass of a vector and each block within its reach, with its places up to that pass."""
 
     def block(place: Column) -> Column:
-        return F.floor(F.greatest(place, F.lit(0)) / (4 * window))
+        return F.floor(F.greatest(place, F.lit(0)) / (_WINDOWS_PER_BLOCK * window))
 
     rows = distinct.join(places, "key").select("*", F.size("vector").alias("width"), F.inline("places"))
     place, so_far = F.col("place"), F.slice("places", 1, F.col("pass") + 1)
@@ -131,12 +129,9 @@ def _seats(distinct: DataFrame, places: DataFrame, window: int) -> DataFrame:
 
 def _compare(tile: pa.Table, min_cosine: float, window: int) -> pa.Table:
     """The links between a tile's two blocks that first come within reach in its pass."""
-    ids, copies, block, low, high = (tile[name].to_numpy() for name in ("id", "copies", "block", "low", "high"))
-    places, runs = (flat(tile[name].combine_chunks()).reshape(len(ids), -1).T for name in ("places", "runs"))
-    units = _unit_rows(tile["vector"].combine_chunks())
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    rows, columns = np.divmod(np.flatnonzero(units[left] @ units[right].T >= min_cosine), max(len(right), 1))
-    src, dst = left[rows], right[columns]
+    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
+    places, runs = (flat(tile[name].combine_chunks()).reshape(len(tile), -1).T for name in ("places", "runs"))
+    src, dst = close_pairs(tile, block == low, block == high, min_cosine)
 
     def within_reach(number: int) -> np.ndarray:
         return (np.abs(places[number][src] - places[number][dst]) <= window) | (runs[number][src] == runs[number][dst])
@@ -146,6 +141,4 @@ def _compare(tile: pa.Table, min_cosine: float, window: int) -> pa.Table:
     for earlier in range(len(places) - 1):
         new = ~within_reach(earlier)
         src, dst = src[new], dst[new]
-    links = np.bincount(src, copies[dst], len(ids)) + np.bincount(dst, copies[src], len(ids))
-    linked, roots = np.flatnonzero(links), smallest_roots(src, dst, len(ids))
-    return pa.table({"key": tile["key"], "src": ids, "dst": ids[roots], "links": links.astype(np.int64)}).take(linked)
+    return found_rows(tile, src, dst)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from gistmill.llm import queries
+from gistmill.llm import embedding_dedup, queries
 from gistmill.llm.embedding_dedup import embedding_groups, plan_passes
 from tests.llm.support import sample_dir, smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, read_table
@@ -42,6 +42,23 @@ def test_crowds_chains_and_pairs_near_the_threshold(spark, window):
     assert_same_rows(groups, groups_by_all_pairs(rows))
 
 
+def test_tight_crowds_stay_out_of_the_passes_and_keep_every_link(spark, monkeypatch):
+    chance, sorted_counts, seats = np.random.default_rng(2), [], embedding_dedup._seats
+
+    def counted_seats(loose, *rest):
+        sorted_counts.append(loose.count())
+        return seats(loose, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "_seats", counted_seats)
+    centres = np.ones(32) + 0.3 * chance.normal(size=(2, 32))
+    shapes = ((0.08, 400), (0.3, 40), (9, 60))
+    vectors = [centre + noise * chance.normal(size=(size, 32)) for centre in centres for noise, size in shapes]
+    rows = list(enumerate(np.vstack([*vectors, vectors[0][:9]]).tolist()))
+    groups = embedding_groups(embeddings(spark, rows), window=8, miss_probability=1e-6)
+    assert_same_rows(groups, groups_by_all_pairs(rows))
+    assert sorted_counts[0] <= 210
+
+
 def test_sample_table_matches_all_pairs(spark):
     rows = [(row["vec_id"], row["embedding"]) for row in read_table(sample_dir(), "embeddings")]
     assert_same_rows(queries.embedding_duplicates(spark, sample_dir()), groups_by_all_pairs(rows))
