@@ -32,13 +32,14 @@ class Layouts:
         filler = ["".join(random.choices("etaoinshrdlu", k=random.randint(2, 9))) for _ in range(3000)]
         self._words = [word for text in prose for word in text.split()] + filler
         self._main: list[str] = []
-        self._style = "tags"
+        self._style, self._in_article = "tags", False
 
     def page(self) -> tuple[str, str]:
         """A page's markup and its main text."""
         self._main, self._style = [], self._random.choice(("tags", "tags", "classes", "classes", "mixed", "bare"))
         top = self._some(0.3, self._notice) + self._some(0.6, self._header) + self._some(0.7, self._menu)
-        centre = self._some(0.25, self._advert, self._menu) + self._some(0.95, self._article)
+        centre, self._in_article = self._some(0.25, self._advert, self._menu), True
+        centre, self._in_article = centre + self._some(0.95, self._article), False
         centre += self._some(0.25, self._sidebar, self._advert, self._form) + self._some(0.45, self._comments)
         if self._chance(0.5):
             centre = f"<main>{centre}</main>" if self._style == "tags" else self._part("content", centre)
@@ -72,8 +73,9 @@ class Layouts:
         body = self._part("content", body) if self._chance(0.3) else body
         if self._style != "bare":
             body += self._some(0.12, self._sidebar, self._footer, self._comments)
-        if self._style == "tags" and self._chance(0.85):
-            return f"<article>{title}{body}</article>"
+        if self._chance({"tags": 0.85, "mixed": 0.5}.get(self._style, 0)):
+            misleading = self._some(0.1, lambda: self._random.choice(("has-comments", "topic-social", "no-ads")))
+            return f"<article class='{misleading}'>{title}{body}</article>"
         return self._part("content", title + body) if self._chance(0.9) else title + body
 
     def _section(self) -> str:
@@ -162,6 +164,8 @@ class Layouts:
 
     def _part(self, part: str, content: str) -> str:
         style = self._random.choice(("tags", "classes")) if self._style == "mixed" else self._style
+        if not self._in_article and self._chance(0.15):
+            style = "bare"
         tag = _TAGS.get(part, "div") if style == "tags" else "div"
         named = style != "bare" and (tag in ("div", "section") or self._chance(0.3))
         name = self._random.choice(HINTS[part].split()) + self._random.choice(("", "", "", "-box", "-content"))
