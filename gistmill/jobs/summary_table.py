@@ -38,11 +38,11 @@ class SummaryTable(KeyedTable):
         An article is removed if that is a deletion, or a text too short to summarize.
         """
         latest = first_per_group(changes, DOC_KEY, [F.desc(name) for name in _VERSION], 1)
-        summaries = self._summarize(latest.where(F.col("change_type") != DELETE))
+        summaries = self._summarize(latest.where(F.col("change_type") != DELETE), changes)
         rows = latest.select("doc_id", *_VERSION).join(summaries.hint("merge"), "doc_id", "left")
         self.append(self.last_step() + 1 if step is None else step, rows.withColumn(DELETED, F.col("summary").isNull()))
 
-    def _summarize(self, articles: DataFrame) -> DataFrame:
+    def _summarize(self, articles: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
         wanted = articles.select("doc_id", "headline", "text")
-        scored = with_recall(summarize_any_length(wanted, self.analyzer, self.settings))
+        scored = with_recall(summarize_any_length(wanted, self.analyzer, self.settings, drawn_from=drawn_from))
         return scored.select("doc_id", "summary", "headline", "recall")

@@ -31,16 +31,18 @@ def summarize_any_length(
     settings: RankSettings = DEFAULT_SETTINGS,
     keys: Sequence[str] = DOC_KEY,
     splitter: Splitter = plain_sentences,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """The summaries of ``textrank.summarize``, for corpora in which a single text may be too much for a task.
 
     A filter on the length finds such texts, in one more scan but no shuffle, and their sentences are ranked by joins
-    across the cluster. Replaces ``text`` by ``n_sentences``, ``n_nodes`` and ``summary``.
+    across the cluster. That scan reads ``drawn_from`` if it is given: a cheaper table with at least the same texts.
+    Replaces ``text`` by ``n_sentences``, ``n_nodes`` and ``summary``.
     """
     too_long, kept = is_long(documents.sparkSession, "text"), documents.drop("text").columns
     short = summarize(documents.where(~too_long), analyzer, settings, keys, splitter)
     short = short.select(*kept, F.size("sentences").alias("n_sentences"), "n_nodes", "summary")
-    if documents.where(too_long).isEmpty():
+    if (documents if drawn_from is None else drawn_from).where(too_long).isEmpty():
         return short
     texts = store(documents.where(too_long))
     sentences = sentence_rows(with_sentences(texts, splitter), [*keys, *analyzer.context]).drop("n_sentences")
