@@ -25,22 +25,25 @@ def assign_topics(
     seed: int = 0,
     width: int | None = None,
     tolerance: float = 2e-3,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
     """``doc_id, topic`` for the documents long enough to summarize, by spherical k-means on TF-IDF vectors.
 
     It starts from documents chosen by a hash of their ids, and ends when a pass improves the fit by less than
     ``tolerance``, so the topics do not depend on partitioning. Terms are hashed into ``width`` slots: by default four
     for each term of the vocabulary, or as many as keep the centres within the broadcast limit.
+    ``weights`` are the ``document_weights``, if the caller has them already.
     """
     n_nodes = F.size(F.filter("sentences", lambda sentence: F.size(analyzer.terms(sentence)) > 0))
     eligible = with_sentences(spread_out(documents)).where(n_nodes >= MIN_NODES).select("doc_id")
-    weights = materialize(document_weights(documents, analyzer).join(eligible, "doc_id"))
+    weights = materialize(document_weights(documents, analyzer)) if weights is None else weights
     if width is None:
         affordable = configured_limit(documents.sparkSession, BROADCAST_BYTE_LIMIT) // (8 * n_topics)
         width = max(1, min(4 * weights.select("word").distinct().count(), affordable))
     slot, weight = F.pmod(F.xxhash64("word"), width), F.ceil(F.col("weight") * _PRECISION)
     cell = F.struct(slot.alias("slot"), weight.alias("weight"))
-    vectors = materialize(weights.groupBy("doc_id").agg(F.sort_array(F.collect_list(cell)).alias("cells")))
+    vectors = weights.groupBy("doc_id").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    vectors = materialize(vectors.join(eligible, "doc_id"))
 
     distinct = vectors.groupBy("cells").agg(F.min(F.xxhash64("doc_id", F.lit(seed))).alias("draw"))
     centres, fit = np.zeros((n_topics, width)), 0.0

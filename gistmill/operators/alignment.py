@@ -14,6 +14,9 @@ from gistmill.operators.tfidf import term_frequencies
 
 _WANTED_KEY = ["pair_id", "ref_pos"]
 
+# An article's work grows with the summaries that cite it and with its own length, counted in pages of this size.
+_PAGE_BYTES = 10_000
+
 
 def align_sentences(pairs: DataFrame, articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """For each sentence of a pair's ``true_summary``, the sentence of its article with the best ``text_similarity``.
@@ -22,7 +25,9 @@ def align_sentences(pairs: DataFrame, articles: DataFrame, analyzer: Analyzer) -
     article is unknown are left out. Only sentences that share a term ever meet, by a join on that term.
     """
     pairs = pairs.where(F.col("doc_id").isNotNull()).select("pair_id", "doc_id", F.col("true_summary").alias("text"))
-    busy = HotKeys(pairs, ["doc_id"], size=F.octet_length("text"))
+    asked = pairs.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("asked"))
+    lengths = articles.select("doc_id", (1 + F.octet_length("text") / _PAGE_BYTES).alias("pages"))
+    busy = HotKeys(asked.join(lengths, "doc_id", "left"), ["doc_id"], F.col("asked") * F.coalesce("pages", F.lit(1)))
     known = busy.join(pairs.distinct(), articles.select("doc_id"), spread_by=["pair_id"])
     wanted = sentence_rows(split_documents(known, ["pair_id"]), ["pair_id", "doc_id"]).select(
         "pair_id", "doc_id", F.col("sent_pos").alias("ref_pos"), "sentence"
@@ -35,7 +40,7 @@ def align_sentences(pairs: DataFrame, articles: DataFrame, analyzer: Analyzer) -
     meetings = busy.join(
         _term_counts(wanted, analyzer, _WANTED_KEY, "a"),
         _term_counts(offered, analyzer, ["doc_id", "sent_pos"], "b").hint("shuffle_hash"),
-        spread_by=["pair_id"],
+        spread_by=_WANTED_KEY,
         also_on=["word"],
     )
     cosine = F.sum(F.col("a") * F.col("b")) / F.sqrt(_squared_length("a") * _squared_length("b"))

@@ -67,8 +67,8 @@ def learn_topic_digests(spark: SparkSession, data_dir: str, n_topics: int = 12)
     """Each article's topic and closeness to it. The closest article of a topic carries its summary as ``digest``."""
     corpus = Corpus(spark, data_dir)
     articles = corpus.articles()
-    topics = assign_topics(articles, corpus.analyzer, n_topics)
-    closeness = topic_closeness(document_weights(articles, corpus.analyzer), topics)
+    weights = materialize(document_weights(articles, corpus.analyzer))
+    closeness = topic_closeness(weights, assign_topics(articles, corpus.analyzer, n_topics, weights=weights))
     typical = first_per_group(closeness, ["topic"], [settled("closeness").desc(), "doc_id"], 1)
     # One id per topic is broadcast.
     digests = summarize(articles.join(F.broadcast(typical.select("doc_id")), "doc_id"), corpus.analyzer)
