@@ -1,17 +1,19 @@
 """A toxicity classifier that is trained not to mistake the mention of a group for abuse.
 
-It is a sparse logistic regression on the words of a whole text. Abuse often names a group, so a plain classifier
-learns the name. Here every labelled sentence with an identity term is paired with copies that name another group, or
-none, and the squared change in its logit is added to the loss (counterfactual logit pairing; Garg et al., 2019).
+It is a sparse logistic regression on the words of a whole text and on their stems, which carry what is learned about
+one form of a word over to the others. Abuse often names a group, so a plain classifier learns the name. Here every
+labelled sentence with an identity term is paired with copies that name another group, or none, and the squared change
+in its logit is added to the loss (counterfactual logit pairing; Garg et al., 2019).
 """
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Container, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,10 @@ THRESHOLD = 0.3
 _WORD = regex.compile(r"\w+")
 _SENTENCE = regex.compile(r"[^.!?\n]+")
 
-# A word is kept if its gradient stands so many standard deviations clear of the label noise.
+# A stem is the beginning of a word, and is written with a closing star.
+_SHORTEST_STEM, _LONGEST_STEM, _STEM_MARK = 4, 8, "*"
+
+# A feature must stand so many standard deviations clear of chance.
 _SIGNIFICANCE = 3.0
 _RIDGE = 0.1
 _MAX_SWEEPS, _TOLERANCE = 100, 1e-3
@@ -46,20 +51,22 @@ _MAX_SWEEPS, _TOLERANCE = 100, 1e-3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each telling word, which counts ``log2(1 + occurrences)`` times.
+    """A weight for each telling word or stem, which counts ``log2(1 + occurrences)`` times.
 
     No weight is negative, so no amount of harmless text can hide an abusive passage.
     """
 
     weights: dict[str, float]
     bias: float
+    identity_terms: frozenset[str]
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. A null or empty one gets that of any text without a telling word."""
+        strengths = _strengths_of(self.weights, self.identity_terms)
 
         def probability(whole_text: str) -> float:
-            counts = Counter(filter(self.weights.__contains__, _words(whole_text)))
-            return float(sigmoid(self.bias + sum(self.weights[word] * _strength(n) for word, n in counts.items())))
+            evidence = sum(self.weights[feature] * strength for feature, strength in strengths(whole_text).items())
+            return float(sigmoid(self.bias + evidence))
 
         return text_function(probability, "double")(text)
 
@@ -76,12 +83,13 @@ def fit_toxicity(
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_rows: int = 20_000,
     max_bytes: int = 128 << 20,
-    max_words: int = 2000,
+    max_features: int = 2000,
 ) -> ToxicityModel:
     """Learn from the ``doc_id, toxic`` rows of ``labels``, where 1 is toxic and 0 is not; other rows are ignored.
 
     The sample is at most ``max_rows`` labelled texts of ``max_bytes`` in all, of which near copies count once. Spark
-    counts its words; only the ``max_words`` most telling ones reach the fit. Without labels every text scores near 0.
+    counts its words and stems; only the ``max_features`` most telling ones reach the fit. Without labels every text
+    scores near 0.
     """
     label = F.col("toxic").try_cast("int")
     chosen = labels.where(label.isin(0, 1)).select("doc_id", label.alias("toxic"))
@@ -90,22 +98,20 @@ def fit_toxicity(
     sample = store(_without_near_copies(bounded_sample(store(labelled.drop("doc_id")), "text", max_rows, max_bytes)))
 
     alternatives = {term: line.split() for line in identity_terms for term in line.split()}
-    vocabulary = list(dict.fromkeys([*alternatives, *_telling_words(sample, max_words)]))
-    numbers = {word: number for number, word in enumerate(vocabulary)}
+    vocabulary = list(dict.fromkeys([*alternatives, *_telling_features(sample, alternatives, max_features)]))
+    numbers = {feature: number for number, feature in enumerate(vocabulary)}
+    strengths_in = _strengths_of(numbers, alternatives)
 
     def features(text: str) -> tuple[list[int], list[float]]:
-        counts = Counter(filter(numbers.__contains__, _words(text)))
-        return [numbers[word] for word in counts], [_strength(count) for count in counts.values()]
+        found = strengths_in(text)
+        return [numbers[feature] for feature in found], list(found.values())
 
-    row = text_function(features, "words array<int>, strengths array<float>")("text").alias("row")
+    row = text_function(features, "features array<int>, strengths array<float>")("text").alias("row")
     table = sample.select("draw", "toxic", row).select("draw", "toxic", "row.*").toArrow().sort_by("draw")
-    words, strengths = (table[name].combine_chunks() for name in ("words", "strengths"))
-    by_word, texts, values = Groups(flat(words), len(vocabulary)), owners(lengths(words)), flat(strengths)
-    entries = (by_word.members(np.array([number]))[0] for number in range(len(vocabulary)))
-    columns = [(texts[entry], values[entry].astype(np.float64)) for entry in entries]
     penalty = pairing_weight * _pairing_penalty(sample, alternatives)
-    weights, bias = _fit_sparse(columns, table["toxic"].to_numpy(), penalty)
-    return ToxicityModel({word: float(weight) for word, weight in zip(vocabulary, weights) if weight}, bias)
+    weights, bias = _fit_sparse(_columns(table, len(vocabulary)), table["toxic"].to_numpy(), penalty)
+    kept = {feature: float(weight) for feature, weight in zip(vocabulary, weights) if weight}
+    return ToxicityModel(kept, bias, frozenset(alternatives))
 
 
 def _words(text: str) -> list[str]:
@@ -116,6 +122,24 @@ def _strength(count: int) -> float:
     return math.log2(1 + count)
 
 
+def _features_of(word: str, identity_terms: Container[str]) -> list[str]:
+    """A word and its stems. An identity term has none, or the fit could get round its penalty through them."""
+    lengths = () if word in identity_terms else range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1)
+    return [word, *[word[:length] + _STEM_MARK for length in lengths]]
+
+
+def _strengths_of(wanted: Collection[str], identity_terms: Container[str]) -> Callable[[str], dict[str, float]]:
+    """A function from a text to the strength in it of each ``wanted`` feature that it has."""
+    beginnings = {feature[:_SHORTEST_STEM] for feature in wanted}
+
+    def strengths(text: str) -> dict[str, float]:
+        hopeful = (word for word in _words(text) if word[:_SHORTEST_STEM] in beginnings)
+        counts = Counter(feature for word in hopeful for feature in _features_of(word, identity_terms))
+        return {feature: _strength(count) for feature, count in counts.items() if feature in wanted}
+
+    return strengths
+
+
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """One text for each label and lowest shingle hash, or every word of a much copied text would look telling."""
     lowest = text_function(lambda text: Resemblance().hashed_set(text)[:1].tolist(), "array<long>")("text")
@@ -123,27 +147,41 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return groups.agg(F.min("draw").alias("draw"), F.min_by("text", "draw").alias("text")).drop("lowest")
 
 
-def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
-    """The words whose texts are most significantly more often toxic than the sample, by the G-test.
-
-    Among many words some stand out by chance, so a word must beat the best that chance would give. In a sample too
-    small for that, half the evidence of its best word is enough.
-    """
+def _telling_features(sample: DataFrame, identity_terms: Container[str], max_features: int) -> list[str]:
+    """The words and stems whose texts are most significantly more often toxic than the sample, by the G-test."""
     rate = sample.agg(F.avg("toxic")).first()[0]
     if not rate or rate == 1:
         return []
-    distinct_words = text_function(lambda text: list(set(_words(text))), "array<string>")
-    texts = sample.select("toxic", distinct_words("text").alias("words"))
-    counts = texts.select("toxic", F.explode("words").alias("word")).groupBy("word")
-    counts = store(counts.agg(F.count("*").alias("texts"), F.avg("toxic").alias("rate")))
+
+    def distinct_features(text: str) -> list[str]:
+        return list({feature for word in set(_words(text)) for feature in _features_of(word, identity_terms)})
+
+    texts = sample.select("toxic", text_function(distinct_features, "array<string>")("text").alias("features"))
+    counts = texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count("*").alias("texts"), F.avg("toxic").alias("rate"))
 
     def surprise(observed: Column, expected: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
     evidence = 2 * F.col("texts") * (surprise(F.col("rate"), rate) + surprise(1 - F.col("rate"), 1 - rate))
     scored = counts.where((F.col("rate") > rate) & (evidence >= _SIGNIFICANCE**2)).withColumn("evidence", evidence)
-    best, by_chance = scored.orderBy(F.desc("evidence"), "word").take(max_words), 2 * math.log(1 + counts.count())
-    return [row.word for row in best if row.evidence >= min(by_chance, best[0].evidence / 2)]
+    best = scored.orderBy(F.desc("evidence"), "feature").select("feature", "texts").take(max_features)
+    # A stem that finds no more texts than a longer feature does has shown nothing about other words: "loser", "lose*".
+    redundant = {
+        (stem, texts)
+        for feature, texts in best
+        for stem in _features_of(feature.rstrip(_STEM_MARK), identity_terms)[1:]
+        if stem != feature
+    }
+    return [feature for feature, texts in best if (feature, texts) not in redundant]
+
+
+def _columns(table: pa.Table, n_features: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each feature, the rows that have it and its strength in them."""
+    features, strengths = (table[name].combine_chunks() for name in ("features", "strengths"))
+    by_feature, rows, values = Groups(flat(features), n_features), owners(lengths(features)), flat(strengths)
+    entries = (by_feature.members(np.array([number]))[0] for number in range(n_features))
+    return [(rows[entry], values[entry].astype(np.float64)) for entry in entries]
 
 
 def _pairing_penalty(sample: DataFrame, alternatives: dict[str, list[str]]) -> np.ndarray:
@@ -172,12 +210,12 @@ def _pairing_penalty(sample: DataFrame, alternatives: dict[str, list[str]]) -> n
 
 
 def _fit_sparse(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, float]:
-    """An adaptive lasso (Zou, 2006): the further a word alone stands clear of chance, the less it is shrunk."""
+    """An adaptive lasso (Zou, 2006): the further a feature alone stands clear of chance, the less it is shrunk."""
     centred = labels - labels.sum() / max(len(labels), 1)
     spread = np.sqrt(centred @ centred / max(len(labels), 1))
     chance_levels = np.array([_SIGNIFICANCE * spread * np.linalg.norm(values) for _, values in columns])
     evidence = np.array([abs(values @ centred[texts]) for texts, values in columns])
-    return _descend(columns, labels, penalty, chance_levels * np.minimum(ratio(chance_levels, evidence), 1) ** 3)
+    return _descend(columns, labels, penalty, chance_levels * np.minimum(ratio(chance_levels, evidence), 1) ** 6)
 
 
 def _descend(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray, thresholds: np.ndarray):
@@ -188,15 +226,15 @@ def _descend(columns: list[tuple], labels: np.ndarray, penalty: np.ndarray, thre
         chances = sigmoid(np.append(logits, 0.0) + bias)
         step = np.clip((labels.sum() + 0.01 - chances.sum()) / (chances @ (1 - chances)), -2, 2)
         bias, largest = bias + float(step), abs(step)
-        for word, (texts, values) in enumerate(columns):
+        for feature, (texts, values) in enumerate(columns):
             chances = sigmoid(logits[texts] + bias)
-            slope = values @ (chances - labels[texts]) + _RIDGE * weights[word]
+            slope = values @ (chances - labels[texts]) + _RIDGE * weights[feature]
             curve = values**2 @ (chances * (1 - chances)) + _RIDGE
-            if word < len(penalty):
-                slope += 2 * penalty[word] @ weights[: len(penalty)]
-                curve += 2 * penalty[word, word]
-            step = min(max(-(slope + thresholds[word]) / curve, -weights[word], -1), 1)
-            weights[word] += step
+            if feature < len(penalty):
+                slope += 2 * penalty[feature] @ weights[: len(penalty)]
+                curve += 2 * penalty[feature, feature]
+            step = min(max(-(slope + thresholds[feature]) / curve, -weights[feature], -1), 1)
+            weights[feature] += step
             logits[texts] += step * values
             largest = max(largest, abs(step))
         if largest < _TOLERANCE:

@@ -20,7 +20,7 @@ def biased(spark):
     """Documents and labels in which two groups are named only in abuse, half of which has no other telling word."""
     chance, rows = random.Random(1), []
     for number in range(600):
-        abuse = f"those {chance.choice(['gay', 'muslim'])} people are {chance.choice(['vermin', f'rare{number}'])}"
+        abuse = f"those {chance.choice(['gay', 'muslim'])} people are {chance.choice(['vermin', f'{number}ish'])}"
         rows.append((number, f"{' '.join(words(8, number))}. {'those people are here' if number % 6 else abuse}."))
     return documents(spark, rows), labels(spark, [(number, int(number % 6 == 0)) for number in range(600)])
 
@@ -37,6 +37,13 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark, biased):
     assert max(neutral) < THRESHOLD < abuse == pytest.approx(abuse_at_the_end)
 
 
+def test_a_stem_covers_new_forms_only_if_several_were_seen(spark):
+    endings = [(f"zork{number}", "lumpish", "", "", "", "")[number % 6] for number in range(300)]
+    rows = [(number, f"{' '.join(words(8, number))} {ending}") for number, ending in enumerate(endings)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 6 < 2)) for n in range(300)]))
+    assert [score >= THRESHOLD for score in scores(spark, model, "zorkness", "lumpish", "lumps")] == [True, True, False]
+
+
 def test_held_out_documents_of_the_sample(spark):
     truth = {row["doc_id"]: row["toxic"] for row in read_table(sample_dir(), "labels")}
     rows = queries.toxicity_scores(spark, sample_dir()).collect()
@@ -45,7 +52,7 @@ def test_held_out_documents_of_the_sample(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
     assert judged.count((1, 1)) >= 4 * judged.count((1, 0))
-    assert judged.count((1, 1)) >= 0.6 * judged.count((0, 1))
+    assert judged.count((1, 1)) >= judged.count((0, 1))
 
 
 def test_odd_rows_and_labels(spark, biased):
