@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gistmill.llm.rows import text_function
 from gistmill.llm.shingles import Resemblance, merge_linked
 from gistmill.operators.components import component_ids
-from gistmill.operators.skew import broadcast_if_small
+from gistmill.operators.skew import broadcast_if_small, look_up
 from gistmill.workspace import store
 
 DEFAULT_RULE = Resemblance()
@@ -51,9 +51,9 @@ def near_duplicate_groups(
         "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return sketches.join(labelled, "fingerprint", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    verdict = {"component_id": component_id, "kept": component_id.eqNullSafe(F.col("doc_id"))}
+    rows = sketches.join(labelled, "fingerprint", "left")
+    return rows.select("doc_id", "n_shingles", *[value.alias(name) for name, value in verdict.items()])
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Resemblance = DEFAULT_RULE) -> DataFrame:
@@ -72,7 +72,8 @@ def _indexed_documents(originals: DataFrame, rule: Resemblance) -> DataFrame:
     postings = originals.select("doc_id", F.explode("sketch").alias("value"))
     lengths = postings.groupBy("value").count().where(F.col("count") > 1)
     rarest_first = F.sort_array(F.collect_set(F.struct("count", "value")))["value"]
-    shared = postings.join(lengths.hint("merge"), "value").groupBy("doc_id").agg(rarest_first.alias("shared"))
+    shared = look_up(postings, lengths, ["value"], ["doc_id"], demand="count")
+    shared = shared.groupBy("doc_id").agg(rarest_first.alias("shared"))
     sizes = originals.groupBy("doc_id").agg(F.min(needed).cast("int").alias("needed"), F.sum("weight").alias("weight"))
     spare = F.size("shared") - F.col("needed")
     indexed = shared.join(sizes, "doc_id").where(spare >= 0)
@@ -80,7 +81,8 @@ def _indexed_documents(originals: DataFrame, rule: Resemblance) -> DataFrame:
 
 
 def _links(texts: DataFrame, indexed: DataFrame, rule: Resemblance, block_bytes: int) -> DataFrame:
-    texts = store(texts.join(broadcast_if_small(indexed.select("doc_id")), "doc_id", "left_semi").distinct())
+    texts = texts.join(broadcast_if_small(indexed.select("doc_id")), "doc_id", "left_semi")
+    texts = store(texts.withColumn("text", F.make_valid_utf8("text")).where(F.col("text").rlike(r"\S")).distinct())
     indexed = indexed.withColumns({"label": F.col("doc_id"), "in_crowd": F.lit(False)})
     early_links = _compare(_random_blocks(indexed, block_bytes), texts, rule)
     if not early_links.isEmpty():
@@ -89,7 +91,7 @@ def _links(texts: DataFrame, indexed: DataFrame, rule: Resemblance, block_bytes:
 
 
 def _entries(indexed: DataFrame) -> DataFrame:
-    return indexed.withColumn("value", F.explode("lists")).drop("lists").hint("merge")
+    return indexed.withColumn("value", F.explode("lists")).drop("lists")
 
 
 def _block_count(weight: Column, block_bytes: int) -> Column:
@@ -101,7 +103,8 @@ def _random_blocks(indexed: DataFrame, block_bytes: int) -> DataFrame:
     entries = _entries(indexed)
     lists = entries.groupBy("value").agg(_block_count(F.col("weight"), block_bytes).alias("blocks"))
     longest = F.slice(F.sort_array(F.collect_list(F.struct("blocks", "value")), asc=False), 1, 2)
-    crowded = entries.join(lists.where(F.col("blocks") > 1), "value").groupBy("doc_id", "label").agg(longest.alias("top"))
+    crowded = look_up(entries, lists.where(F.col("blocks") > 1), ["value"], ["doc_id"])
+    crowded = crowded.groupBy("doc_id", "label").agg(longest.alias("top"))
     seats = crowded.select("doc_id", "label", F.posexplode(F.array(F.element_at("top", 1), F.element_at("top", -1))))
     block = F.pmod(F.xxhash64("doc_id", "pos"), "col.blocks").alias("block")
     return seats.withColumns({"tile": F.struct("col.value", block), "left": F.lit(True), "right": F.lit(True)})
@@ -112,7 +115,7 @@ def _with_crowds(indexed: DataFrame, components: DataFrame, block_bytes: int) ->
     joined = indexed.join(components, F.col("doc_id") == F.col("node"), "left")
     labelled = store(joined.select("doc_id", "weight", "lists", F.coalesce("component_id", "doc_id").alias("label")))
     crowds = labelled.groupBy("label").agg((2 * F.sum("weight") >= block_bytes).alias("in_crowd"))
-    return store(labelled.join(crowds, "label"))
+    return store(look_up(labelled, crowds, ["label"], ["doc_id"]))
 
 
 def _homes(indexed: DataFrame) -> DataFrame:
@@ -122,7 +125,8 @@ def _homes(indexed: DataFrame) -> DataFrame:
     """
     entries = _entries(indexed)
     lists = entries.groupBy("value").agg(F.count("*").alias("length"), (F.min("label") < F.max("label")).alias("open"))
-    documents = entries.join(lists.where("open"), "value").groupBy("doc_id", "weight", "label", "in_crowd")
+    entries = look_up(entries, lists.where("open"), ["value"], ["doc_id"], demand="length")
+    documents = entries.groupBy("doc_id", "weight", "label", "in_crowd")
     rows = documents.agg(F.collect_list("value").alias("lists"), F.max(F.struct("length", "value")).alias("longest"))
     home_id = F.when(F.col("in_crowd"), F.col("label")).otherwise(F.col("longest.value")).alias("id")
     return store(rows.select("doc_id", "weight", "label", "lists", F.struct("in_crowd", home_id).alias("home")))
@@ -132,7 +136,7 @@ def _tiles(homes: DataFrame, block_bytes: int) -> DataFrame:
     """Seat each document opposite every block of those members of a home who share a list with its own home."""
     entries = _entries(homes)
     homes_of_list = entries.groupBy("value").agg(F.collect_set("home").alias("homes"))
-    documents = entries.join(homes_of_list, "value").groupBy("doc_id", "weight", "label", "home")
+    documents = look_up(entries, homes_of_list, ["value"], ["doc_id"]).groupBy("doc_id", "weight", "label", "home")
     visits = documents.agg(F.explode(F.array_distinct(F.flatten(F.collect_set("homes")))).alias("host"))
     visits = visits.where(~F.col("home.in_crowd") | (F.col("host") != F.col("home")))
     visits = store(visits.withColumn("meeting", F.struct(F.least("home", "host"), F.greatest("home", "host"))))
@@ -144,7 +148,8 @@ def _tiles(homes: DataFrame, block_bytes: int) -> DataFrame:
     )
     own_blocks = F.when(is_low, F.col("low_blocks")).otherwise(F.col("high_blocks"))
     host_blocks = F.col("low_blocks") + F.col("high_blocks") - own_blocks
-    seats = visits.join(sizes, "meeting").withColumn("opposite", F.explode(F.sequence(F.lit(0), host_blocks - 1)))
+    seats = look_up(visits, sizes, ["meeting"], ["doc_id"])
+    seats = seats.withColumn("opposite", F.explode(F.sequence(F.lit(0), host_blocks - 1)))
     own = F.struct("home", F.pmod(F.xxhash64("doc_id"), own_blocks).alias("block"))
     other = F.struct(F.col("host").alias("home"), F.col("opposite").alias("block"))
     tile = F.struct(F.least(own, other), F.greatest(own, other))
@@ -164,4 +169,5 @@ def _compare(seats: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame
     # Tiles are few bytes for their work, so they keep all shuffle partitions instead of being coalesced.
     partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = seats.join(texts.hint("merge"), "doc_id").select("tile", "label", "left", "right", "text")
-    return store(rows.repartition(partitions, "tile").groupBy("tile").applyInArrow(spanning_links, "src long, dst long"))
+    tiles = rows.repartition(partitions, "tile").groupBy("tile")
+    return store(tiles.applyInArrow(spanning_links, "src long, dst long"))

@@ -77,5 +77,13 @@ def test_odd_rows_are_kept_and_only_copies_go(spark, configure):
     assert_same_rows(kept, with_clashing_columns(documents(spark, ODD_ROWS)))
 
 
+def test_wordless_rows_and_broken_bytes_under_a_linked_id(spark):
+    text = " ".join(words(50, 1))
+    table = documents(spark, [(1, text), (1, None), (1, " "), (2, f"{text} more")])
+    # The last byte of document 2 is made invalid on purpose.
+    table = table.selectExpr("doc_id", "if(doc_id = 2, text || string(X'FF'), text) as text")
+    assert_same_rows(near_duplicate_groups(table), [(1, 46, 1, True), *[(1, 0, 1, True)] * 2, (2, 47, 1, False)])
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
