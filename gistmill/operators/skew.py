@@ -21,6 +21,7 @@ MAX_LISTED_KEYS = 100_000
 SALT = "_salt"
 
 _BYTES_PER_SPLIT = 128 * 1024 * 1024
+_HASH_ENTRY_BYTES = 48
 _LANES = 512
 
 
@@ -110,7 +111,7 @@ class HotKeys:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table measures no more than the broadcast limit. It is read for that, so it should be a stored one."""
-    size = table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+    size = table.agg(F.sum(_value_bytes(F.struct("*"), table.schema) + _HASH_ENTRY_BYTES)).first()[0] or 0
     return size <= configured_limit(table.sparkSession, BROADCAST_BYTE_LIMIT)
 
 
