@@ -29,9 +29,12 @@ def with_doc_ids(records: DataFrame, fingerprint: Sequence[Column | str], identi
     hashed = records.withColumn("doc_id", F.shiftrightunsigned(F.xxhash64(*fingerprint), _TIE_BITS + 1))
     tie = F.row_number().over(Window.partitionBy("doc_id").orderBy(*identity)) - 1
     checked = F.when(tie < 1 << _TIE_BITS, tie).otherwise(F.raise_error("Too many records share one fingerprint."))
-    ties = store(hashed.select(*identity, checked.alias("_tie")).where(F.col("_tie") > 0))
-    doc_id = F.shiftleft("doc_id", _TIE_BITS) + F.coalesce("_tie", F.lit(0))
-    return hashed.join(broadcast_if_small(ties), list(identity), "left").withColumn("doc_id", doc_id).drop("_tie")
+    ties = hashed.select(*identity, checked.alias("_tie")).where(F.col("_tie") > 0)
+    shifted = hashed.withColumn("doc_id", F.shiftleft("doc_id", _TIE_BITS))
+    if ties.isEmpty():
+        return shifted
+    numbered = shifted.join(broadcast_if_small(store(ties)), list(identity), "left")
+    return numbered.withColumn("doc_id", F.col("doc_id") + F.coalesce("_tie", F.lit(0))).select(shifted.columns)
 
 
 def first_documents(documents: DataFrame, count: int, order: Sequence[str] = DOC_KEY) -> DataFrame:

@@ -12,6 +12,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Term weights leave their window sorted by document, and are packed without being sorted again.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # A search for rare rows, such as oversized texts, has to read everything, so it need not start with one partition.
+    "spark.sql.limit.initialNumPartitions": "64",
     # Queries, passes and micro-batches run the same stages; these let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -28,15 +28,16 @@ _PIECES = (
 
 def numbered_records(lines: DataFrame) -> DataFrame:
     """``file, record_no, record`` from 0, for the rows of a text source that cuts at ``\\n`` alone."""
-    line = F.regexp_replace("value", r"\r\z", "")
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     marked = lines.select(
         "_metadata.file_path",
         "_metadata.file_size",
         "_metadata.file_block_start",
         line.alias("line"),
         (F.octet_length("value") + 1).alias("bytes"),
-        line.rlike(_ENDS_IN_QUOTES).alias("opens"),
-        F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES).alias("stays_open"),
+        value.rlike(_ENDS_IN_QUOTES).alias("opens"),
+        F.concat(F.lit('"'), value).rlike(_ENDS_IN_QUOTES).alias("stays_open"),
     )
     pieces = store(marked.mapInArrow(_pieces, _PIECES))
     placed = look_up(pieces, _block_starts(pieces), ["file", "block"], ["piece_no"])
