@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from gistmill.functions.batches import batch_function, flat, nest
+from gistmill.llm.salting import join_salted
 from gistmill.llm.vector_crowds import split_off_cores
 from gistmill.llm.vector_tiles import FOUND_TYPE, by_width, close_pairs, found_rows
 from gistmill.operators.components import component_ids
@@ -63,10 +64,11 @@ def embedding_groups(
         distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
         .join(components, F.col("id") == F.col("node"), "left")
         .select("key", "copies", "links", F.coalesce("component_id", "id").alias("component_id"))
+        .withColumn("count", F.col("copies"))
     )
     n_links = F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(groups, "key", "left").select(
+    return join_salted(rows, groups, ["key"], ["vec_id"], "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component_id.alias("component_id"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import let
 from gistmill.llm.rows import with_match
+from gistmill.llm.salting import join_salted
 from gistmill.llm.suffix_array import rank_suffixes, repeated_segments, square_root, suffix_classes, with_intervals
 from gistmill.workspace import store
 
@@ -81,11 +82,16 @@ def _lines_with_runs(documents: DataFrame, min_lines: int, min_chars: int) -> Da
     classes = with_intervals(classes, opens, square_root(segments)).withColumnRenamed("interval", "run_id")
     classes = store(classes.withColumn("shared", F.when(opens, F.col("remaining")).otherwise(F.col("lcp"))))
     runs = classes.groupBy("run_id").agg(
-        F.min("shared").alias("n_lines"), F.sum("size").alias("n_copies"), F.min("first").alias("first")
+        F.min("shared").alias("n_lines"),
+        F.sum("size").alias("n_copies"),
+        F.min("first").alias("first"),
+        F.count("*").alias("count"),
     )
-    run_of_class = classes.select("rank", "run_id").join(runs.where(F.col("n_copies") > 1), "run_id")
+    sizes = classes.select("rank", "run_id", F.col("size").alias("count"))
+    run_of_class = join_salted(sizes, runs.where(F.col("n_copies") > 1), ["run_id"], ["rank"])
+    starts = suffixes.withColumn("rank", F.when(F.col("needed").isNotNull(), F.col("rank")))
     is_first = (F.col("first.doc") == F.col("doc")) & (F.col("first.pos") == F.col("pos"))
-    return suffixes.join(run_of_class, "rank", "left").withColumn("is_first", is_first)
+    return join_salted(starts, run_of_class, ["rank"], ["doc", "pos"], "left").withColumn("is_first", is_first)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import let
 from gistmill.llm.rows import with_match
-from gistmill.operators.skew import broadcast_if_small, with_running_count
+from gistmill.llm.salting import join_salted
+from gistmill.operators.skew import fits_broadcast, with_running_count
 from gistmill.workspace import store
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -75,8 +76,7 @@ def _sizes(documents: DataFrame) -> DataFrame:
 def _decide(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """``key, source_size, target, copies`` for each distinct row."""
     sources = _source_targets(sizes, recipe)
-    units = sizes.groupBy("key").agg(F.sum("size").cast("double").alias("words"))
-    units = units.join(broadcast_if_small(sources), F.col("key.source").eqNullSafe(F.col("source")))
+    units = _with_source(sizes.groupBy("key").agg(F.sum("size").cast("double").alias("words")), sources)
     groups = F.ceil(F.col("n_rows") / recipe.fan_in)
     undecided = units.select(
         "key",
@@ -90,6 +90,15 @@ def _decide(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     return units.join(winners, "key", "left").select("key", "source_size", "target", copies.alias("copies"))
 
 
+def _with_source(units: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of each unit's source. The name is joined as a struct, within which null equals null."""
+    units = units.withColumn("source", F.struct(F.col("key.source").alias("name")))
+    sources = sources.withColumn("source", F.struct(F.col("source").alias("name")))
+    if fits_broadcast(sources):
+        return units.join(F.broadcast(sources), "source")
+    return join_salted(units, sources.withColumn("count", F.col("n_rows")), ["source"], ["key"])
+
+
 def _source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """``source, n_rows, source_size, target, rate``. Sources stay a table, since there may be one for every host."""
     sources = sizes.groupBy("key.source").agg(F.count("*").alias("n_rows"), F.sum("size").alias("source_size"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.llm.rows import text_function
+from gistmill.llm.salting import join_salted
 from gistmill.llm.shingles import Resemblance, merge_linked
 from gistmill.operators.components import component_ids
 from gistmill.operators.skew import broadcast_if_small, look_up
@@ -41,18 +42,18 @@ def near_duplicate_groups(
     describe = text_function(rule.describe, "n_shingles long, fingerprint binary, sketch array<long>")
     weight = F.greatest(F.octet_length("text"), F.lit(_MIN_WEIGHT)).alias("weight")
     sketches = store(texts.select("doc_id", weight, describe("text").alias("set")).select("doc_id", "weight", "set.*"))
-    originals = store(
-        sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-        .groupBy("fingerprint", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("weight").alias("weight"), F.first("sketch").alias("sketch"))
-    )
+    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    original = [F.min("doc_id").alias("doc_id"), F.max("weight").alias("weight"), F.first("sketch").alias("sketch")]
+    equal_sets = sketches.where(linkable).groupBy("fingerprint", "n_shingles")
+    originals = store(equal_sets.agg(*original, F.count("*").alias("count")))
     components = component_ids(_links(texts, _indexed_documents(originals, rule), rule, block_bytes))
     labelled = originals.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
+        "fingerprint", "count", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     verdict = {"component_id": component_id, "kept": component_id.eqNullSafe(F.col("doc_id"))}
-    rows = sketches.join(labelled, "fingerprint", "left")
+    rows = sketches.withColumn("fingerprint", F.when(linkable, F.col("fingerprint")))
+    rows = join_salted(rows, labelled, ["fingerprint"], ["doc_id"], "left")
     return rows.select("doc_id", "n_shingles", *[value.alias(name) for name, value in verdict.items()])
 
 

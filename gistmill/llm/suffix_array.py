@@ -5,7 +5,8 @@ and ends a *segment*; suffixes run to the end of their segment. Equal suffixes f
 the place in the suffix array where it begins.
 
 Suffixes are counted per class before anything is ordered, and running totals are taken in two levels of about the
-square root of their number each. So no task receives the suffixes of a frequent symbol, only those of one document.
+square root of their number each. The joins back to the suffixes are salted by those counts. So no task receives the
+suffixes of a frequent symbol, only those of one document.
 """
 
 import math
@@ -15,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gistmill.llm.salting import join_salted, pieces
 from gistmill.workspace import store
 
 _END_OF_SEGMENT = -1
@@ -28,7 +30,7 @@ def repeated_segments(symbols: DataFrame) -> DataFrame:
     """
     counts = symbols.groupBy("symbol").count().where(F.col("count") > 1)
     ranks = _with_offsets(counts, [], "symbol", F.pmod(F.xxhash64("symbol"), square_root(symbols)))
-    rows = symbols.join(ranks, "symbol").withColumn("symbol", F.col("offset")).drop("offset")
+    rows = join_salted(symbols, ranks, ["symbol"], ["doc", "pos"]).withColumn("symbol", F.col("offset")).drop("offset")
     rows = rows.repartition("doc").distinct().withColumn("segment", F.col("pos") - F.row_number().over(_text_order()))
     segment = Window.partitionBy("doc", "segment")
     return rows.withColumns(
@@ -102,17 +104,18 @@ def _double(suffixes: DataFrame, known: int, width: int) -> DataFrame:
     ahead = F.when(F.col("remaining") > known, F.lead("rank", known).over(_text_order()))
     paired = suffixes.withColumn("next", F.coalesce(ahead, F.lit(_END_OF_SEGMENT)))
     offsets = _with_offsets(paired.groupBy("rank", "next").count(), ["rank"], "next", F.floor(F.col("next") / width))
-    moved = paired.join(offsets.where(F.col("offset") > 0), ["rank", "next"], "left")
+    moves, is_hot = F.col("offset") > 0, pieces(suffixes.sparkSession) > 1
+    moved = join_salted(paired, offsets.where(moves | is_hot), ["rank", "next"], ["doc", "pos"], "left")
     return moved.withColumns(
         {
             "rank": F.col("rank") + F.coalesce("offset", F.lit(0)),
-            "split": F.when(F.col("offset").isNotNull(), known).otherwise(F.col("split")),
+            "split": F.when(moves, known).otherwise(F.col("split")),
         }
     ).drop("next", "offset")
 
 
 def _with_offsets(counts: DataFrame, keys: Sequence[str], value: str, bucket: Column) -> DataFrame:
-    """``keys, value, offset``: the total ``count`` of the key's earlier rows, ordered by ``bucket`` and ``value``."""
+    """Add ``offset``: the total ``count`` of the key's earlier rows, ordered by ``bucket`` and ``value``."""
 
     def earlier(group: Sequence[str], order: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
@@ -121,7 +124,7 @@ def _with_offsets(counts: DataFrame, keys: Sequence[str], value: str, bucket: Co
     totals = rows.groupBy(*bucket_keys).agg(F.sum("count").alias("count"))
     starts = totals.select(*bucket_keys, earlier(keys, "bucket").alias("start"))
     offset = F.col("start") + earlier(bucket_keys, value)
-    return rows.join(starts, bucket_keys).select(*keys, value, offset.alias("offset"))
+    return rows.join(starts, bucket_keys).select(*keys, value, "count", offset.alias("offset"))
 
 
 def _first_mismatches(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:

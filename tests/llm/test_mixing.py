@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gistmill.llm import queries
 from gistmill.llm.mixing import Recipe, mix_sources, plan_mix
+from gistmill.operators.skew import BROADCAST_BYTE_LIMIT, GROUP_ROW_LIMIT
 from tests.llm.support import ODD_ROWS, documents, sample_dir, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
 
@@ -45,6 +46,7 @@ def test_sample_corpus_meets_its_targets_without_python(spark):
 def test_a_deep_tree_is_unbiased_and_repeatable(spark, configure):
     chance = random.Random(1)
     rows = [(n, "w " * chance.choice([1, 40]), "en", "hot" if n % 3 else f"s{n % 20}") for n in range(9000)]
+    rows += [(n, "w w", "en", None) for n in range(9000, 9600)]
     recipe = Recipe(F.when(F.col("source") == "hot", 5).otherwise(1), fan_in=8)
     plan = plan_mix(documents(spark, rows), recipe)
     sources = by_source(plan)
@@ -53,7 +55,7 @@ def test_a_deep_tree_is_unbiased_and_repeatable(spark, configure):
         alike = [row for row in sources["hot"] if row.size == size]
         rate = alike[0].target / alike[0].source_size
         assert sum(row.copies for row in alike) / len(alike) == pytest.approx(rate, abs=0.03)
-    configure({"spark.sql.shuffle.partitions": 7, "spark.gistmill.broadcastByteLimit": 0})
+    configure({"spark.sql.shuffle.partitions": 7, BROADCAST_BYTE_LIMIT: 200, GROUP_ROW_LIMIT: 500})
     assert_same_rows(plan_mix(documents(spark, rows[::-1]).repartition(5), recipe), plan)
 
 
