@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from gistmill.functions.arrays import let
 from gistmill.llm.rows import with_match
 from gistmill.llm.salting import join_salted
-from gistmill.llm.suffix_array import rank_suffixes, repeated_segments, square_root, suffix_classes, with_intervals
+from gistmill.llm.suffix_array import (
+    has_hot_symbol,
+    rank_suffixes,
+    repeated_segments,
+    square_root,
+    suffix_classes,
+    with_intervals,
+)
 from gistmill.workspace import store
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
@@ -76,7 +83,7 @@ def _with_lines_needed(segments: DataFrame, min_lines: int, min_chars: int) -> D
 def _lines_with_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Every repeated line, with the run that starts there if there is one."""
     segments = store(_with_lines_needed(repeated_segments(store(_line_ids(documents))), min_lines, min_chars))
-    suffixes = rank_suffixes(segments)
+    suffixes, any_hot = rank_suffixes(segments), has_hot_symbol(segments)
     classes = store(suffix_classes(suffixes, "needed").where(F.col("needed").isNotNull()))
     opens = F.col("lcp") < F.col("needed")
     classes = with_intervals(classes, opens, square_root(segments)).withColumnRenamed("interval", "run_id")
@@ -88,10 +95,13 @@ def _lines_with_runs(documents: DataFrame, min_lines: int, min_chars: int) -> Da
         F.count("*").alias("count"),
     )
     sizes = classes.select("rank", "run_id", F.col("size").alias("count"))
-    run_of_class = join_salted(sizes, runs.where(F.col("n_copies") > 1), ["run_id"], ["rank"])
-    starts = suffixes.withColumn("rank", F.when(F.col("needed").isNotNull(), F.col("rank")))
+    run_of_class = join_salted(sizes, runs.where(F.col("n_copies") > 1), ["run_id"], ["rank"], "inner", any_hot)
+    if any_hot:
+        # A hot line that is too short to start a run has no class to salt it by.
+        suffixes = suffixes.withColumn("rank", F.when(F.col("needed").isNotNull(), F.col("rank")))
+    lines = join_salted(suffixes, run_of_class, ["rank"], ["doc", "pos"], "left", any_hot)
     is_first = (F.col("first.doc") == F.col("doc")) & (F.col("first.pos") == F.col("pos"))
-    return join_salted(starts, run_of_class, ["rank"], ["doc", "pos"], "left").withColumn("is_first", is_first)
+    return lines.withColumn("is_first", is_first)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -23,12 +23,20 @@ def pieces(spark: SparkSession) -> Column:
 
 
 def join_salted(
-    rows: DataFrame, totals: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    totals: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Inner or left join to ``totals``, which has one row per key and the ``count`` of the rows with that key.
 
-    ``count`` is not returned. Every hot key must have its row in ``totals``, or be made null in ``rows``.
+    ``count`` is not returned. Every hot key must have its row in ``totals``, or be made null in ``rows``. A caller
+    that knows no key ``may_be_hot`` gets the same rows without storing and searching the totals.
     """
+    if not may_be_hot:
+        return rows.join(totals.drop("count"), list(keys), how)
     totals = store(totals.withColumn(_PIECES, pieces(rows.sparkSession)).drop("count"))
     replicated = totals.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))).drop(_PIECES)
     hot = totals.where(F.col(_PIECES) > 1).select(*keys, _PIECES)

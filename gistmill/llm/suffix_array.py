@@ -26,10 +26,11 @@ def repeated_segments(symbols: DataFrame) -> DataFrame:
     """The rows of a stored table whose symbol repeats, ranked by that symbol alone.
 
     ``symbol`` becomes that rank. Adds ``segment``, its ``length``, the symbols ``remaining`` in it from this one on,
-    and the symbol ``before`` this one, which is null at the start of a segment.
+    the symbol ``before`` this one, which is null at the start of a segment, and whether the symbol is ``hot``.
     """
     counts = symbols.groupBy("symbol").count().where(F.col("count") > 1)
     ranks = _with_offsets(counts, [], "symbol", F.pmod(F.xxhash64("symbol"), square_root(symbols)))
+    ranks = ranks.withColumn("hot", pieces(symbols.sparkSession) > 1)
     rows = join_salted(symbols, ranks, ["symbol"], ["doc", "pos"]).withColumn("symbol", F.col("offset")).drop("offset")
     rows = rows.repartition("doc").distinct().withColumn("segment", F.col("pos") - F.row_number().over(_text_order()))
     segment = Window.partitionBy("doc", "segment")
@@ -48,11 +49,11 @@ def rank_suffixes(segments: DataFrame) -> DataFrame:
     Each pass orders the suffixes by twice as many symbols as the last, until one moves nothing. Segments shorter than
     that are final and take no further part. ``split`` is the prefix length known when a suffix last moved, or 0.
     """
-    width = square_root(segments)
+    width, any_hot = square_root(segments), has_hot_symbol(segments)
     active = segments.withColumns({"rank": F.col("symbol"), "split": F.lit(0)})
     final, known = [], 1
     while True:
-        active = store(_double(active, known, width))
+        active = store(_double(active, known, width, any_hot))
         if not active.where(F.col("split") == known).count():
             return reduce(DataFrame.unionByName, final, active)
         known *= 2
@@ -96,16 +97,21 @@ def square_root(rows: DataFrame) -> int:
     return math.isqrt(rows.count()) + 1
 
 
+def has_hot_symbol(segments: DataFrame) -> bool:
+    """Whether a symbol is too frequent for one task. If none is, neither is any set of suffixes that begin alike."""
+    return segments.where("hot").count() > 0
+
+
 def _text_order():
     return Window.partitionBy("doc").orderBy("pos")
 
 
-def _double(suffixes: DataFrame, known: int, width: int) -> DataFrame:
+def _double(suffixes: DataFrame, known: int, width: int, any_hot: bool) -> DataFrame:
     ahead = F.when(F.col("remaining") > known, F.lead("rank", known).over(_text_order()))
     paired = suffixes.withColumn("next", F.coalesce(ahead, F.lit(_END_OF_SEGMENT)))
     offsets = _with_offsets(paired.groupBy("rank", "next").count(), ["rank"], "next", F.floor(F.col("next") / width))
     moves, is_hot = F.col("offset") > 0, pieces(suffixes.sparkSession) > 1
-    moved = join_salted(paired, offsets.where(moves | is_hot), ["rank", "next"], ["doc", "pos"], "left")
+    moved = join_salted(paired, offsets.where(moves | is_hot), ["rank", "next"], ["doc", "pos"], "left", any_hot)
     return moved.withColumns(
         {
             "rank": F.col("rank") + F.coalesce("offset", F.lit(0)),
