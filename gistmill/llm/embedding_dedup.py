@@ -8,10 +8,14 @@ Equal vectors are represented by one, and the tight cores of large crowds are co
 order of the rest is cut into blocks, which meet in tiles of bounded size. Every vector carries its places in the
 earlier passes, so a tile counts a link only if no earlier pass has, and sends on just a count and a spanning link per
 vector. A loose crowd takes arithmetic quadratic in its size, spread over many tiles; its pairs never become rows.
+
+The passes move a 32-byte sketch of further signs in place of each vector. The vector itself goes only to the tiles in
+which its sketch first meets a similar one, so what a pass shuffles does not grow with the width of the embeddings.
 """
 
 import math
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,12 @@ from gistmill.operators.skew import look_up, with_running_count
 from gistmill.workspace import store
 
 _SIGNATURE_BITS = 63
+_SIGNATURES_PER_SKETCH = 4
 _WINDOWS_PER_BLOCK = 4
+_TILE = ("width", "pass", "low", "high")
+
+# The part of the miss probability that the sketches may use up; the passes get the rest.
+_SKETCH_MISS_SHARE = 0.001
 
 
 def embedding_groups(
@@ -54,9 +63,7 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"), F.first(vector).alias("vector"))
     )
     loose, found_in_cores = split_off_cores(distinct, min_cosine, _WINDOWS_PER_BLOCK * window)
-    prefix_bits, passes = plan_passes(loose.count(), min_cosine, window, miss_probability)
-    seats = _seats(loose, _sorted_places(loose, prefix_bits, passes, seed), window)
-    tiles = seats.groupBy("width", "pass", "low", "high")
+    tiles = _promising_seats(loose, min_cosine, window, miss_probability, seed).join(loose, "key").groupBy(*_TILE)
     found = tiles.applyInArrow(lambda tile: _compare(tile, min_cosine, window), FOUND_TYPE)
     found = store(reduce(DataFrame.union, found_in_cores, found))
     components = component_ids(found.where(F.col("src") != F.col("dst")))
@@ -83,23 +90,44 @@ def plan_passes(n_vectors: int, min_cosine: float, window: int, miss_probability
     return prefix_bits, math.ceil(math.log(miss_probability) / math.log1p(-same_run)) if same_run < 1 else 1
 
 
-def _signatures(vector: str, passes: int, seed: int) -> Column:
+def allowed_flips(bits: int, min_cosine: float, miss_probability: float) -> int:
+    """The number of differing signs that a pair at the threshold exceeds with at most ``miss_probability``."""
+    chance = math.acos(min_cosine) / math.pi
+    tail = accumulate(math.comb(bits, n) * chance**n * (1 - chance) ** (bits - n) for n in range(bits, 0, -1))
+    return bits - sum(total <= miss_probability for total in tail)
+
+
+def _promising_seats(
+    vectors: DataFrame, min_cosine: float, window: int, miss_probability: float, seed: int
+) -> DataFrame:
+    """The seats at which a vector first comes within reach of one that the sketches do not rule out."""
+    sketch_miss = _SKETCH_MISS_SHARE * miss_probability
+    max_flips = allowed_flips(_SIGNATURES_PER_SKETCH * _SIGNATURE_BITS, min_cosine, sketch_miss)
+    prefix_bits, passes = plan_passes(vectors.count(), min_cosine, window, miss_probability - sketch_miss)
+    signatures = _signatures("vector", passes + _SIGNATURES_PER_SKETCH, seed)
+    signed = store(vectors.select("key", F.size("vector").alias("width"), signatures.alias("all")))
+    entries = signed.select("key", "width", F.posexplode(F.slice("all", 1, passes)).alias("pass", "signature"))
+    sketches = signed.select("key", "width", F.slice("all", passes + 1, _SIGNATURES_PER_SKETCH).alias("sketch"))
+    seats = _seats(sketches, _sorted_places(entries, prefix_bits), window)
+    tiles = seats.groupBy(*_TILE)
+    return store(tiles.applyInArrow(lambda tile: _screen(tile, max_flips, window), seats.drop("sketch").schema))
+
+
+def _signatures(vector: str, count: int, seed: int) -> Column:
     def project(vectors: pa.Array) -> pa.Array:
-        signatures = np.zeros((len(vectors), passes), np.int64)
+        signatures = np.zeros((len(vectors), count), np.int64)
         for chosen, units in by_width(vectors):
             random = np.random.default_rng(seed)
-            for number in range(passes):
+            for number in range(count):
                 signs = units @ random.standard_normal((units.shape[1], _SIGNATURE_BITS)) > 0
                 signatures[chosen, number] = signs @ (1 << np.arange(_SIGNATURE_BITS))
-        return nest(signatures.ravel(), np.full(len(vectors), passes))
+        return nest(signatures.ravel(), np.full(len(vectors), count))
 
     return batch_function(project, ArrayType(LongType()))(vector)
 
 
-def _sorted_places(distinct: DataFrame, prefix_bits: int, passes: int, seed: int) -> DataFrame:
+def _sorted_places(entries: DataFrame, prefix_bits: int) -> DataFrame:
     """``key, places``: for each pass the vector's ``place`` in the sorted order, and the first and last of its run."""
-    signed = distinct.select("key", F.size("vector").alias("width"), _signatures("vector", passes, seed).alias("all"))
-    entries = store(signed).select("key", "width", F.posexplode("all").alias("pass", "signature"))
     ordered = with_running_count(entries, ["width", "pass"], ["signature", "key"], "place", "total")
     prefix = F.shiftright("signature", _SIGNATURE_BITS - prefix_bits).alias("prefix")
     ordered, run = store(ordered.select("key", "width", "pass", prefix, "place")), ["width", "pass", "prefix"]
@@ -108,18 +136,17 @@ def _sorted_places(distinct: DataFrame, prefix_bits: int, passes: int, seed: int
     return look_up(ordered, runs, run, ["place"]).groupBy("key").agg(places.alias("places"))
 
 
-def _seats(distinct: DataFrame, places: DataFrame, window: int) -> DataFrame:
+def _seats(sketches: DataFrame, places: DataFrame, window: int) -> DataFrame:
     """One row for each pass of a vector and each block within its reach, with its places up to that pass."""
 
     def block(place: Column) -> Column:
         return F.floor(F.greatest(place, F.lit(0)) / (_WINDOWS_PER_BLOCK * window))
 
-    rows = distinct.join(places, "key").select("*", F.size("vector").alias("width"), F.inline("places"))
+    rows = sketches.join(places, "key").select("*", F.inline("places"))
     place, so_far = F.col("place"), F.slice("places", 1, F.col("pass") + 1)
     reach = F.sequence(block(F.least(place - window, "run_first")), block(F.greatest(place + window, "run_last")))
     return rows.withColumn("other", F.explode(reach)).select(
-        *distinct.columns,
-        "width",
+        *sketches.columns,
         "pass",
         F.least(block(place), "other").alias("low"),
         F.greatest(block(place), "other").alias("high"),
@@ -129,11 +156,31 @@ def _seats(distinct: DataFrame, places: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _screen(tile: pa.Table, max_flips: int, window: int) -> pa.Table:
+    """The seats of a tile's new pairs whose sketches differ in at most ``max_flips`` signs."""
+    bits = np.unpackbits(flat(tile["sketch"].combine_chunks()).view(np.uint8)).reshape(len(tile), -1)
+    signs = 2 * bits.astype(np.float32) - 1
+    left, right = map(np.flatnonzero, _sides(tile))
+    alike = signs[left] @ signs[right].T >= signs.shape[1] - 2 * max_flips
+    rows, columns = np.divmod(np.flatnonzero(alike), max(len(right), 1))
+    paired = np.concatenate(_new_pairs(tile, left[rows], right[columns], window))
+    return tile.drop_columns("sketch").filter(np.bincount(paired, minlength=len(tile)) > 0)
+
+
 def _compare(tile: pa.Table, min_cosine: float, window: int) -> pa.Table:
     """The links between a tile's two blocks that first come within reach in its pass."""
+    src, dst = close_pairs(tile, *_sides(tile), min_cosine)
+    return found_rows(tile, *_new_pairs(tile, src, dst, window))
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
+    return block == low, block == high
+
+
+def _new_pairs(tile: pa.Table, src: np.ndarray, dst: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the given pairs, each in one direction, that are within reach in this pass and in no earlier one."""
     places, runs = (flat(tile[name].combine_chunks()).reshape(len(tile), -1).T for name in ("places", "runs"))
-    src, dst = close_pairs(tile, block == low, block == high, min_cosine)
 
     def within_reach(number: int) -> np.ndarray:
         return (np.abs(places[number][src] - places[number][dst]) <= window) | (runs[number][src] == runs[number][dst])
@@ -143,4 +190,4 @@ def _compare(tile: pa.Table, min_cosine: float, window: int) -> pa.Table:
     for earlier in range(len(places) - 1):
         new = ~within_reach(earlier)
         src, dst = src[new], dst[new]
-    return found_rows(tile, src, dst)
+    return src, dst

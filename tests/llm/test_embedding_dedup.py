@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gistmill.llm import embedding_dedup, queries
-from gistmill.llm.embedding_dedup import embedding_groups, plan_passes
+from gistmill.llm.embedding_dedup import allowed_flips, embedding_groups, plan_passes
 from tests.llm.support import sample_dir, smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, read_table
 
@@ -59,6 +59,21 @@ def test_tight_crowds_stay_out_of_the_passes_and_keep_every_link(spark, monkeypa
     assert sorted_counts[0] <= 210
 
 
+def test_a_vector_travels_only_to_the_tile_where_it_first_meets_its_partner(spark, monkeypatch):
+    chance, seat_counts, promising_seats = np.random.default_rng(3), [], embedding_dedup._promising_seats
+
+    def counted_seats(*arguments):
+        seats = promising_seats(*arguments)
+        seat_counts.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(embedding_dedup, "_promising_seats", counted_seats)
+    loners = chance.normal(size=(500, 256))
+    rows = list(enumerate(np.vstack([loners, loners[:40] + 0.32 * chance.normal(size=(40, 256))]).tolist()))
+    assert_same_rows(embedding_groups(embeddings(spark, rows), window=16), groups_by_all_pairs(rows))
+    assert seat_counts == [80]
+
+
 def test_sample_table_matches_all_pairs(spark):
     rows = [(row["vec_id"], row["embedding"]) for row in read_table(sample_dir(), "embeddings")]
     assert_same_rows(queries.embedding_duplicates(spark, sample_dir()), groups_by_all_pairs(rows))
@@ -81,3 +96,9 @@ def test_the_passes_meet_the_miss_probability_at_any_size(n_vectors):
     bits, passes = plan_passes(n_vectors, 0.95, 256, 1e-4)
     assert n_vectors / 2**bits <= 128
     assert (1 - (1 - math.acos(0.95) / math.pi) ** bits) ** passes <= 1e-4
+
+
+def test_allowed_flips_follow_the_binomial_tail():
+    # Orthogonal vectors differ in all of four signs with probability 1/16, and in three or more with 5/16.
+    assert [allowed_flips(4, 0.0, miss) for miss in (0.06, 0.07, 0.31, 0.32)] == [4, 3, 3, 2]
+    assert allowed_flips(252, 1.0, 1e-7) == 0
