@@ -14,6 +14,7 @@ from gistmill.functions.arrays import sparse_dot
 from gistmill.functions.ranking import settled
 from gistmill.functions.text import Analyzer
 from gistmill.operators.documents import sentence_rows
+from gistmill.operators.skew import task_count
 from gistmill.operators.tfidf import same_word, term_frequencies, with_tfidf, with_unit_weights
 from gistmill.settings import DOC_KEY
 from gistmill.workspace import materialize
@@ -138,7 +139,7 @@ def _meetings(cells: DataFrame, keys: Sequence[str], node: str, value: str, ever
     All meetings of two sentences happen in one tile, so they can be summed without a further shuffle.
     """
     # Adaptive execution sizes tasks by what they read, and would crowd the far larger output into too few.
-    n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_count(cells))
     tiled = (
         with_tiles(cells, keys, node, everywhere)
         .select(*keys, "tile", "word", F.struct(F.col(node).alias("node"), "block", "partner", value).alias("holder"))

@@ -5,6 +5,7 @@ Keys under the limit take the cheap route of windows and arrays; keys over it ar
 Both routes give the same rows. Key columns must not be null.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,8 @@ from gistmill.workspace import file_size, materialize
 
 GROUP_ROW_LIMIT = "spark.gistmill.groupRowLimit"
 BROADCAST_BYTE_LIMIT = "spark.gistmill.broadcastByteLimit"
-DEFAULT_LIMITS = {GROUP_ROW_LIMIT: 500_000, BROADCAST_BYTE_LIMIT: 64 * 1024 * 1024}
+TASK_BYTE_LIMIT = "spark.gistmill.taskByteLimit"
+DEFAULT_LIMITS = {GROUP_ROW_LIMIT: 500_000, BROADCAST_BYTE_LIMIT: 64 * 1024 * 1024, TASK_BYTE_LIMIT: 4 * 1024 * 1024}
 
 MAX_LISTED_KEYS = 100_000
 SALT = "_salt"
@@ -23,6 +25,7 @@ SALT = "_salt"
 _BYTES_PER_SPLIT = 128 * 1024 * 1024
 _HASH_ENTRY_BYTES = 48
 _LANES = 512
+_MEASURED_FILES = 256
 
 
 def configured_limit(spark: SparkSession, setting: str) -> int:
@@ -30,17 +33,40 @@ def configured_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks keep each one's share of the files behind ``rows`` within the task byte limit; 0 without files.
+
+    No data is read. The total size of very many files is estimated from evenly spaced ones.
+    """
+    spark, files = rows.sparkSession, [] if rows.isStreaming else sorted(rows.inputFiles())
+    if not files:
+        return 0
+    sizes = [file_size(spark, file) for file in files[:: math.ceil(len(files) / _MEASURED_FILES)]]
+    return math.ceil(sum(sizes) * len(files) / len(sizes) / configured_limit(spark, TASK_BYTE_LIMIT))
+
+
+def deal(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """Partition by ``keys`` into ``n_tasks`` or more, as many for every core. Spark sizes what one task could do."""
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(n_tasks / cores) * cores, *keys)
+
+
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` once, for all later groupings, windows and joins on them.
 
     The other columns cross the shuffle packed into one. Branches of the plan that need different columns then
     still read the same shuffle, instead of each scanning and shuffling the input. Select the columns first.
+
+    The number of partitions follows the size of the input. Adaptive execution would size them by their compressed
+    text, which takes dozens of times the memory once it is counted and sorted as terms.
     """
     others = [name for name in rows.columns if name not in keys]
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
     packed = rows.select(*keys, F.array(F.struct(*others)).alias("packed"))
-    return packed.repartition(*keys).select(*keys, F.inline("packed"))
+    return deal(packed, keys, task_count(rows)).select(*keys, F.inline("packed"))
 
 
 def spread_out(rows: DataFrame) -> DataFrame:

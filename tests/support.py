@@ -25,6 +25,14 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def widest_stage(spark, job_group):
+    """The most tasks that any stage of a group of finished jobs had."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def read_table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
