@@ -1,6 +1,7 @@
 """Between an Arrow batch of arrays and flat NumPy vectors, so that one NumPy call serves every row of the batch."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+SLICE_ELEMENTS = 100_000
+
 
 def batch_function(function: Callable[..., pa.Array], result_type: DataType) -> Callable[..., Column]:
     """Wrap a function of Arrow batches as a column function that runs once per row.
@@ -22,6 +25,22 @@ def lengths(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
 
 
+def in_slices(
+    function: Callable[..., pa.Array], sizes: Callable[[pa.Array], np.ndarray] = lengths
+) -> Callable[..., pa.Array]:
+    """Apply a function of Arrow batches to a few rows at a time, so that its memory does not follow the batch.
+
+    ``sizes`` tells each row's elements from the first column. A slice exceeds ``SLICE_ELEMENTS`` by one row at most.
+    """
+
+    def sliced(first: pa.Array, *others: pa.Array) -> pa.Array:
+        numbers = offsets(sizes(first))[:-1] // SLICE_ELEMENTS
+        cuts = pairwise([0, *(np.flatnonzero(np.diff(numbers)) + 1), len(first)])
+        return pa.concat_arrays([function(*(column[start:end] for column in (first, *others))) for start, end in cuts])
+
+    return sliced
+
+
 def offsets(sizes: np.ndarray) -> np.ndarray:
     """Where each row starts in the flat vector, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes)))

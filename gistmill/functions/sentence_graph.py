@@ -7,7 +7,7 @@ as reading the document once, however many of its sentences resemble each other.
 Results are arrays with one entry per sentence, null for sentences without a term.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import islice
 
@@ -16,7 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.types import ArrayType, DoubleType
 
-from gistmill.functions.batches import Groups, batch_function, flat, flat_indexes, lengths, nest, owners, ratio, sum_by
+from gistmill.functions.batches import (
+    Groups,
+    batch_function,
+    flat,
+    flat_indexes,
+    in_slices,
+    lengths,
+    nest,
+    owners,
+    ratio,
+    sum_by,
+)
 from gistmill.functions.ranking import settled_values
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
 
@@ -33,7 +44,7 @@ class GraphBatch:
         sentence, term = flat_indexes(positions, self.sizes), flat_indexes(term_numbers, lengths(term_numbers))
         weight = flat(weights)
         norm = np.sqrt(sum_by(sentence, weight * weight, len(self.document)))
-        self.is_node = norm > 0
+        self.norm, self.is_node = norm, norm > 0
         shared = np.bincount(term)[term] > 1
         self.sentence, self.term, self.weight = sentence[shared], term[shared], (weight / norm[sentence])[shared]
 
@@ -82,6 +93,31 @@ class GraphBatch:
         return nest(pa.array(values, mask=~self.is_node), self.sizes)
 
 
+class ExtendedGraphBatch(GraphBatch):
+    """A ``GraphBatch`` whose sentence vectors go on in ``width`` dense dimensions.
+
+    Each of the ``parts`` lists ``(sent_pos, vector)`` structs per document. The vectors of a sentence add up.
+    """
+
+    def __init__(self, graphs: pa.StructArray, parts: Sequence[pa.ListArray], width: int):
+        super().__init__(graphs)
+        self.dense = np.zeros((len(self.document), width))
+        for part in parts:
+            positions, vectors = part.flatten().flatten()
+            sentences = flat_indexes(nest(positions, lengths(part)), self.sizes)
+            self.dense[sentences] += flat(vectors).reshape(-1, width)
+        scale = ratio(1.0, np.hypot(self.norm, np.linalg.norm(self.dense, axis=1)))
+        self.dense *= scale[:, None]
+        self.weight *= (self.norm * scale)[self.sentence]
+        _, self._starts, self._owner = np.unique(self.document, return_index=True, return_inverse=True)
+
+    def weighted_sums(self, values: np.ndarray) -> np.ndarray:
+        own = self.dense * values[:, None]
+        others = np.add.reduceat(own, self._starts)[self._owner]
+        others -= own
+        return super().weighted_sums(values) + np.einsum("ij,ij->i", self.dense, others)
+
+
 def ranks(graph: Column | str, settings: RankSettings = DEFAULT_SETTINGS, preference: Column | None = None) -> Column:
     """Weighted TextRank (Mihalcea and Tarau, 2004) with cosine similarities as weights.
 
@@ -97,6 +133,19 @@ def ranks(graph: Column | str, settings: RankSettings = DEFAULT_SETTINGS, prefer
     return batch_function(sentence_ranks, PER_SENTENCE)(graph, *([] if preference is None else [preference]))
 
 
+def extended_ranks(graph: Column | str, parts: Sequence[str], width: int, settings: RankSettings) -> Column:
+    """``ranks`` by the cosines of the vectors of an ``ExtendedGraphBatch``."""
+
+    def sentence_ranks(graphs: pa.Array, *dense: pa.Array) -> pa.Array:
+        batch = ExtendedGraphBatch(graphs, dense, width)
+        return batch.per_sentence(next(islice(batch.rank_sequence(settings), settings.updates, None)))
+
+    def n_cells(graphs: pa.StructArray) -> np.ndarray:
+        return graphs.field("n_sentences").to_numpy().astype(np.int64) * width
+
+    return batch_function(in_slices(sentence_ranks, n_cells), PER_SENTENCE)(graph, *parts)
+
+
 def rank_history(graph: Column | str, settings: RankSettings) -> Column:
     """An array of the starting ranks and the ranks after every update."""
 

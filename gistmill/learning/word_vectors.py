@@ -12,11 +12,11 @@ from gistmill.functions import sentence_graph
 from gistmill.functions.text import Analyzer
 from gistmill.operators.documents import sentence_rows, split_documents
 from gistmill.operators.graphs import both_directions
-from gistmill.operators.skew import look_up, with_running_count
+from gistmill.operators.skew import deal, look_up, look_up_in_parts, task_count, with_running_count
 from gistmill.operators.textrank import with_graphs, with_summaries
-from gistmill.operators.tfidf import sentence_weights
+from gistmill.operators.tfidf import sentence_weights, term_occurrences
 from gistmill.settings import DEFAULT_SETTINGS, RankSettings
-from gistmill.workspace import materialize
+from gistmill.workspace import materialize, store
 
 
 def learn_word_vectors(documents: DataFrame, analyzer: Analyzer, dimensions: int = 64, window: int = 2) -> DataFrame:
@@ -25,7 +25,7 @@ def learn_word_vectors(documents: DataFrame, analyzer: Analyzer, dimensions: int
     Contexts are the terms at most ``window`` terms away in a sentence. They are dealt to the ``dimensions`` in turn, by
     frequency, so that each dimension carries about the same load and no context is left out.
     """
-    counts = both_directions(materialize(_neighbour_counts(documents, analyzer, window)))
+    counts = both_directions(store(_neighbour_counts(documents, analyzer, window)))
     totals = materialize(counts.groupBy("src").agg(F.sum("together").alias("total")))
     n_pairs = float(totals.agg(F.sum("total")).first()[0] or 0)
     contexts = with_running_count(totals.toDF("dst", "dst_total"), [], [F.desc("dst_total"), "dst"], "place", "n_words")
@@ -43,19 +43,32 @@ def summarize_by_meaning(
     documents: DataFrame, vectors: DataFrame, analyzer: Analyzer, settings: RankSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Like ``textrank.summarize``, but each term stands for itself and its vector, so paraphrases are linked too."""
+    vectors = store(vectors)
+    width = (vectors.agg(F.max("dimension")).first()[0] or 0) + 1
     split = split_documents(documents)
-    # No term holds a blank, so the name of a dimension is never that of a term.
-    entry = F.struct(F.concat(F.lit(" "), "dimension").alias("context"), "strength")
-    meanings = vectors.groupBy("word").agg(F.collect_list(entry).alias("meaning"))
-    itself = F.array(F.struct(F.col("word").alias("context"), F.lit(1.0).alias("strength")))
-    senses = F.coalesce(F.concat(itself, "meaning"), itself)
-    weights = (
-        look_up(sentence_weights(split, analyzer), meanings, ["word"], ["doc_id"], "left")
-        .select("doc_id", "n_sentences", "sent_pos", "tf_idf", F.inline(senses))
-        .groupBy("doc_id", "n_sentences", "sent_pos", F.col("context").alias("word"))
-        .agg(F.sum(F.col("tf_idf") * F.col("strength")).alias("tf_idf"))
-    )
-    return with_summaries(with_graphs(split, weights), sentence_graph.ranks("graph", settings))
+    uses = term_occurrences(split.select("text"), analyzer, "text").groupBy("word").agg(F.count("*").alias("n_uses"))
+    entries = F.map_from_entries(F.collect_list(F.struct("dimension", "strength")))
+    used = vectors.groupBy("word").agg(entries.alias("entries")).join(uses.hint("merge"), "word")
+    meaning = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.col("entries")[i], F.lit(0.0)))
+    meanings = store(used.select("word", "n_uses", meaning.alias("meaning")))
+
+    weights = sentence_weights(split, analyzer)
+    common, *rare = look_up_in_parts(weights, meanings, ["word"], ["doc_id"], "n_uses")
+    parts = {"common_meanings": common}
+    if rare:
+        moved = rare[0].select("doc_id", "sent_pos", "tf_idf", "meaning")
+        parts["rare_meanings"] = deal(moved, ["doc_id"], task_count(documents))
+    graphs = with_graphs(split, weights)
+    for name, terms in parts.items():
+        graphs = graphs.join(_sentence_meanings(terms, width).toDF("doc_id", name).hint("merge"), "doc_id", "left")
+    return with_summaries(graphs, sentence_graph.extended_ranks("graph", list(parts), width, settings)).drop(*parts)
+
+
+def _sentence_meanings(terms: DataFrame, width: int) -> DataFrame:
+    """Per document, an array of ``(sent_pos, vector)``: the weighted sum of the meanings of each sentence's terms."""
+    vector = F.array(*[F.sum(F.col("tf_idf") * F.col("meaning")[i]) for i in range(width)])
+    sentences = terms.groupBy("doc_id", "sent_pos").agg(vector.alias("vector"))
+    return sentences.groupBy("doc_id").agg(F.collect_list(F.struct("sent_pos", "vector")))
 
 
 def _neighbour_counts(documents: DataFrame, analyzer: Analyzer, window: int) -> DataFrame:

@@ -180,6 +180,27 @@ def look_up(
     return hot.join(rows, table, spread_by, how)
 
 
+def look_up_in_parts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], demand: str, how: str = "inner"
+) -> list[DataFrame]:
+    """The rows of ``look_up`` in one or two parts, for a stored table of which few keys meet most of the ``demand``.
+
+    As many of the most wanted keys as fit are broadcast, and their rows, the first part, stay where they are. Only
+    the rows of the remaining keys are shuffled.
+    """
+    level = F.floor(4 * F.log2(F.col(demand) + 1))
+    size = F.sum(_value_bytes(F.struct("*"), table.schema) + _HASH_ENTRY_BYTES)
+    room = configured_limit(table.sparkSession, BROADCAST_BYTE_LIMIT)
+    for number, n_bytes in sorted(table.groupBy(level).agg(size).collect(), reverse=True):
+        room -= n_bytes
+        if room < 0:
+            common, rare = F.broadcast(table.where(level > number)), table.where(level <= number)
+            others = rows.join(common, list(keys), "left_anti")
+            hot = HotKeys(rare, keys, F.col(demand))
+            return [rows.join(common, list(keys)), hot.join(others, rare.hint("merge"), spread_by, how)]
+    return [rows.join(F.broadcast(table), list(keys), how)]
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column) -> DataFrame:
     """Give each row aggregates of its group, as a window would, but for groups of any size."""
     rows = materialize(rows)
