@@ -1,30 +1,48 @@
 """Each document's nearest neighbours in the corpus, by the cosine of their corpus-wide TF-IDF vectors.
 
 In each pass every document draws a few of its terms by weighted hashing, so that similar documents tend to draw the
-same ones. Sorted by their draws, the documents are cut into blocks of one size, and each block is searched exactly.
-A pass is linear in the corpus, however common a term is.
+same ones. Sorted by their draws, the documents are cut into blocks, and each block is searched exactly. A pass is one
+shuffle of the packed vectors, and linear in the corpus however common a term is.
 
 How many passes a corpus needs depends on the corpus. So a random set of probes is searched exactly against all
 documents, and passes are added until they have found nearly all the neighbours of the probes.
 """
 
+import math
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import BinaryType, StructType
 
-from gistmill.functions.batches import batch_function, flat, lengths, nest, offsets, owners
+from gistmill.functions.batches import batch_function, in_slices, offsets, owners
+from gistmill.functions.packed_vectors import Rarities, pack, unpack
 from gistmill.functions.ranking import settled, settled_values
+from gistmill.functions.scores import smoothed_idf
 from gistmill.functions.text import Analyzer
-from gistmill.operators.skew import broadcast_if_small, first_per_group, look_up, with_running_count
-from gistmill.operators.tfidf import document_weights
-from gistmill.workspace import materialize, store
+from gistmill.operators.skew import colocate, deal, first_per_group, look_up, look_up_in_parts, with_running_count
+from gistmill.operators.tfidf import term_frequencies
+from gistmill.workspace import store
 
 BLOCK_SIZE = 256
 FIRST_PASSES = 8
 
-_DRAWS_PER_PASS = 3
+# In a larger corpus more documents draw the same terms. Blocks widen to keep them together, which spares passes.
+DOCUMENTS_PER_WIDENING = 60_000
+MAX_WIDENING = 8
+
+# The bits of a sort key that stand for each of the draws of a pass, and those that shuffle equal draws.
+_DRAW_BITS = (20, 14, 10)
+_TIE_BITS = 19
+_BLOCKS_PER_RANGE = 16
+_DOCUMENTS_PER_TASK = 20_000
+_PROBED_AT_ONCE = 512
+
+_PACKED = StructType().add("gaps", BinaryType()).add("repeats", BinaryType())
+_PAIRS = "doc_id bigint, related_id bigint, similarity double"
 
 
 def related_documents(
@@ -39,17 +57,18 @@ def related_documents(
 
     The search goes on until it has found ``min_recall`` of the true neighbours of ``probes`` random documents.
     """
-    vectors = materialize(_shared_term_vectors(documents, analyzer))
+    vectors, rarities = _shared_term_vectors(documents, analyzer)
     # Copies are interchangeable: a few of them take part in the search, and the rest adopt the first one's result.
     searching = store(first_per_group(vectors, ["fingerprint"], ["doc_id"], count + 1).drop("place"))
-    targets = store(_best(_probe(searching, probes, min_similarity), count))
+    search = _Search(searching, rarities, count, min_similarity)
+    targets = store(_best(search.probe(probes), count))
     allowed_misses, passes, best = (1 - min_recall) * targets.count(), range(FIRST_PASSES), targets.limit(0)
     while True:
-        found = _search(searching, passes, count, min_similarity).union(best.drop("place"))
+        found = search.run(passes).union(best.drop("place"))
         best = store(_best(found.groupBy("doc_id", "related_id").agg(F.max("similarity").alias("similarity")), count))
         if _misses(best, targets) <= allowed_misses:
             break
-        passes = range(passes.stop, 2 * passes.stop)
+        passes = range(passes.stop, passes.stop + max(FIRST_PASSES, passes.stop // 2))
 
     copies = searching.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     members = look_up(vectors.select("doc_id", "fingerprint"), copies, ["fingerprint"], ["doc_id"])
@@ -58,34 +77,32 @@ def related_documents(
     return look_up(members.select("doc_id", source.alias("source")), results, ["source"], ["doc_id"]).drop("source")
 
 
-def _shared_term_vectors(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Each document's weights for the terms that some other document has too."""
-    cell = F.struct(F.xxhash64("word").alias("term"), "weight")
-    rounded = F.transform("cells.weight", lambda weight: F.rint(weight * 1e13))
-    fingerprint = F.struct(F.xxhash64(rounded), F.xxhash64("cells.term"))
-    return (
-        document_weights(documents, analyzer)
-        .where(F.col("df") > 1)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        .select("doc_id", "cells.term", "cells.weight", fingerprint.alias("fingerprint"))
+def _shared_term_vectors(documents: DataFrame, analyzer: Analyzer) -> tuple[DataFrame, Rarities]:
+    """Each document's packed weights for the terms that some other document has too. All terms count for its norm."""
+    frequencies = store(term_frequencies(colocate(documents.select("doc_id", "text"), ["doc_id"]), analyzer, "text"))
+    shared = store(frequencies.groupBy("word").agg(F.count("*").alias("df")).where(F.col("df") > 1))
+    vocabulary = store(with_running_count(shared, [], [F.desc("df"), "word"], "term", "n_terms").drop("n_terms"))
+    idf = smoothed_idf(F.lit(documents.count()).cast("bigint"), F.coalesce("df", F.lit(1)))
+    runs = vocabulary.groupBy("df").agg(F.min("term").alias("first"), idf.alias("idf")).toArrow().sort_by("first")
+
+    terms = reduce(DataFrame.unionByName, look_up_in_parts(frequencies, vocabulary, ["word"], ["doc_id"], "df", "left"))
+    cells = F.sort_array(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "tf"))))
+    fingerprint = F.struct(F.xxhash64("gaps"), F.xxhash64("repeats", "gaps", F.rint(F.col("norm") * 1e10)))
+    vectors = (
+        terms.groupBy("doc_id")
+        .agg(cells.alias("cells"), F.sqrt(F.sum((F.col("tf") * idf) ** 2)).alias("norm"))
+        .where(F.size("cells") > 0)
+        .withColumn("packed", batch_function(in_slices(pack), _PACKED)("cells.term", "cells.tf"))
+        .select("doc_id", "packed.*", "norm")
+        .withColumn("fingerprint", fingerprint)
     )
+    return store(vectors), Rarities(runs["first"].to_numpy(), runs["idf"].to_numpy())
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     return first_per_group(pairs, ["doc_id"], [settled("similarity").desc(), "related_id"], count)
 
 
-def _probe(vectors: DataFrame, probes: int, min_similarity: float) -> DataFrame:
-    """Every close enough pair of a probe and another document."""
-    cells = F.inline(F.arrays_zip("term", "weight"))
-    asking = store(vectors.orderBy(F.xxhash64("doc_id")).limit(probes).select("doc_id", cells))
-    others = vectors.repartition("doc_id").select("doc_id", cells).toDF("related_id", "term", "other_weight")
-    products = others.join(broadcast_if_small(asking), "term").where(F.col("doc_id") != F.col("related_id"))
-    cosine = F.sum(F.col("weight") * F.col("other_weight")).alias("similarity")
-    return products.groupBy("doc_id", "related_id").agg(cosine).where(settled("similarity") >= min_similarity)
-
-
 def _misses(found: DataFrame, targets: DataFrame) -> int:
     """How many of the probes' targets lack a found neighbour that is as close."""
     wanted = targets.groupBy("doc_id").agg(F.min("similarity").alias("least"))
@@ -93,56 +110,97 @@ def _misses(found: DataFrame, targets: DataFrame) -> int:
     return targets.count() - hits.count()
 
 
-def _search(vectors: DataFrame, passes: range, count: int, min_similarity: float) -> DataFrame:
-    def block_neighbours(blocks: pa.Array) -> pa.Array:
-        found = [_nearest(*block.values.flatten(), count, min_similarity) for block in blocks]
-        columns = [np.concatenate(column) for column in zip(*found)]
-        return nest(pa.StructArray.from_arrays(columns, neighbour.names), [len(ids) for ids, _, _ in found])
-
-    neighbour = StructType().add("doc_id", LongType()).add("related_id", LongType()).add("similarity", DoubleType())
-    drawn = store(vectors.select("doc_id", _draws(passes).alias("draws")))
-    entries = drawn.select("doc_id", F.posexplode("draws").alias("pass", "terms"))
-    order = ["terms", F.xxhash64("doc_id", F.col("pass") + passes.start), "doc_id"]
-    placed = with_running_count(entries, ["pass"], order, "place", "n_documents")
-    return (
-        placed.join(vectors.hint("merge"), "doc_id")
-        .withColumn("block", F.floor((F.col("place") - 1) / BLOCK_SIZE))
-        .repartition("pass", "block")
-        .groupBy("pass", "block")
-        .agg(F.collect_list(F.struct("doc_id", "term", "weight")).alias("members"))
-        .select(batch_function(block_neighbours, ArrayType(neighbour))("members").alias("found"))
-        .select(F.inline("found"))
-    )
-
-
-def _draws(passes: range) -> Column:
-    """The terms a vector draws in each pass. Each wins with its squared weight, in a race that all vectors share."""
-
-    def draw(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        vocabulary, numbers = np.unique(flat(terms), return_inverse=True)
-        starts, owner, speeds = offsets(lengths(terms))[:-1], owners(lengths(terms)), flat(weights) ** 2
-        winners = []
-        for race in range(passes.start * _DRAWS_PER_PASS, passes.stop * _DRAWS_PER_PASS):
-            scramble = np.random.default_rng(race).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
-            times = -np.log((vocabulary.view(np.uint64) * scramble + 0.5) / 2.0**64)[numbers] / speeds
+class _Search:
+    """Finds ``doc_id, related_id, similarity`` in a stored table of packed vectors. A pair may be found repeatedly."""
+
+    def __init__(self, vectors: DataFrame, rarities: Rarities, count: int, min_similarity: float):
+        self.vectors = vectors.select(F.col("doc_id").cast("bigint"), "gaps", "repeats", "norm")
+        self.rarities = rarities
+        self.wanted = count, min_similarity
+        n_documents = max(vectors.count(), 1)
+        self.n_tasks = math.ceil(n_documents / _DOCUMENTS_PER_TASK)
+        self.block_size = BLOCK_SIZE * min(math.ceil(n_documents / DOCUMENTS_PER_WIDENING), MAX_WIDENING)
+        # One document per block shows where to cut a pass into ranges, at the same keys on every run.
+        self.landmarks = self.vectors.where(F.pmod(F.xxhash64("doc_id"), self.block_size) == 0).toArrow()
+
+    def probe(self, probes: int) -> DataFrame:
+        """Pairs that include the true neighbours of ``probes`` random documents."""
+        asking = self.vectors.orderBy(F.xxhash64("doc_id")).limit(probes).toArrow()
+        rarities, wanted, size = self.rarities, self.wanted, len(asking)
+
+        def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for others in _blocks(pa.table(batch).cast(asking.schema), _PROBED_AT_ONCE):
+                    cosines = unpack(pa.concat_tables([asking, others]), rarities).dot_products()[:size, size:]
+                    yield _nearest(np.where(cosines > 0, cosines, -np.inf), asking, others, *wanted)
+
+        return deal(self.vectors, ["doc_id"], self.n_tasks).mapInArrow(neighbours, _PAIRS)
+
+    def run(self, passes: range) -> DataFrame:
+        """Each document's neighbours within its block, in each of the ``passes``."""
+        rarities, wanted, block_size = self.rarities, self.wanted, self.block_size
+        bounds = np.zeros((len(passes), 0), dtype=np.int64)
+        if len(self.landmarks):
+            bounds = np.sort(_draws(self.landmarks, rarities, passes))[:, _BLOCKS_PER_RANGE::_BLOCKS_PER_RANGE]
+
+        def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, keys in enumerate(_draws(batch, rarities, passes)):
+                    ranges = np.searchsorted(bounds[number], keys) * len(passes) + number
+                    yield batch.append_column("key", pa.array(keys)).append_column("range", pa.array(ranges))
+
+        def neighbours(seated: pa.Table) -> pa.Table:
+            blocks = _blocks(seated.sort_by([("key", "ascending"), ("doc_id", "ascending")]), block_size)
+            return pa.Table.from_batches(
+                [_nearest(unpack(block, rarities).dot_products(), block, block, *wanted) for block in blocks]
+            )
+
+        schema = f"{self.vectors.schema.toDDL()}, key bigint, range bigint"
+        seated = deal(self.vectors, ["doc_id"], self.n_tasks).mapInArrow(seats, schema)
+        return deal(seated, ["range"], self.n_tasks * len(passes)).groupBy("range").applyInArrow(neighbours, _PAIRS)
+
+
+def _blocks(rows: pa.Table, size: int) -> Iterator[pa.Table]:
+    """Runs of ``size`` rows, each in the order of its ids."""
+    return (rows.slice(start, size).sort_by("doc_id") for start in range(0, len(rows), size))
+
+
+def _draws(rows: pa.Table | pa.RecordBatch, rarities: Rarities, passes: range) -> np.ndarray:
+    """Per pass, each row's sort key, made of the terms that win with their squared weight in races that all share."""
+    vectors = unpack(rows, rarities)
+    vocabulary, numbers = np.unique(vectors.term, return_inverse=True)
+    starts, owner, speeds = offsets(vectors.sizes)[:-1], owners(vectors.sizes), vectors.weight**2
+    keys = np.zeros((len(passes), len(rows)), dtype=np.int64)
+    for key, number in zip(keys, passes):
+        chance = np.random.default_rng(number)
+        for bits in _DRAW_BITS:
+            times = -np.log((_hashed(vocabulary, 52, chance) + 0.5) / 2.0**52)[numbers] / speeds
             is_first = times == np.minimum.reduceat(times, starts)[owner]
-            winners.append(vocabulary[np.maximum.reduceat(np.where(is_first, numbers, 0), starts)])
-        by_pass = nest(np.column_stack(winners).ravel(), np.full(len(terms) * len(passes), _DRAWS_PER_PASS))
-        return nest(by_pass, np.full(len(terms), len(passes)))
+            winners = np.maximum.reduceat(np.where(is_first, vectors.term, 0), starts)
+            key[:] = key << bits | _hashed(winners, bits, chance)
+        key[:] = key << _TIE_BITS | _hashed(rows["doc_id"].to_numpy(), _TIE_BITS, chance)
+    return keys
+
 
-    return batch_function(draw, ArrayType(ArrayType(LongType())))("term", "weight")
+def _hashed(values: np.ndarray, bits: int, chance: np.random.Generator) -> np.ndarray:
+    """``bits`` bits of each value, under the next hash function that ``chance`` draws."""
+    mixed = values.astype(np.uint64)
+    for factor in chance.integers(1 << 64, size=3, dtype=np.uint64) | np.uint64(1):
+        mixed = (mixed ^ mixed >> np.uint64(32)) * factor
+    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _nearest(
-    ids: pa.Array, terms: pa.ListArray, weights: pa.ListArray, count: int, min_similarity: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    _, term, n_holders = np.unique(flat(terms), return_inverse=True, return_counts=True)
-    column, shared = np.cumsum(n_holders > 1), n_holders[term] > 1
-    matrix = np.zeros((len(ids), column[-1]))
-    matrix[owners(lengths(terms))[shared], column[term[shared]] - 1] = flat(weights)[shared]
-    cosines = np.minimum(matrix @ matrix.T, 1.0)
-    np.fill_diagonal(cosines, -1.0)
-    nearest = np.argpartition(-cosines, min(count, len(ids) - 1), axis=1)[:, :count]
-    best = np.take_along_axis(cosines, nearest, axis=1)
-    close = settled_values(best) >= min_similarity
-    return ids.to_numpy()[np.nonzero(close)[0]], ids.to_numpy()[nearest[close]], best[close]
+    cosines: np.ndarray, rows: pa.Table, columns: pa.Table, count: int, min_similarity: float
+) -> pa.RecordBatch:
+    """Each row's ``count`` closest other documents among the columns, ties to the earlier one. Uses up ``cosines``."""
+    ids, related_ids = rows["doc_id"].to_numpy(), columns["doc_id"].to_numpy()
+    cosines[ids[:, None] == related_ids] = -np.inf
+    every_row, found = np.arange(len(ids)), [(ids[:0], ids[:0], np.zeros(0))]
+    for _ in range(min(count, len(related_ids))):
+        nearest = np.argmax(cosines >= cosines.max(axis=1, keepdims=True) - 1e-12, axis=1)
+        best = np.minimum(cosines[every_row, nearest], 1.0)
+        cosines[every_row, nearest] = -np.inf
+        close = settled_values(best) >= min_similarity
+        found.append((ids[close], related_ids[nearest[close]], best[close]))
+    return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["doc_id", "related_id", "similarity"])
