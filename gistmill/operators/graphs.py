@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from gistmill.functions.batches import batch_function, flat, sum_by
+from gistmill.functions.batches import batch_function, flat, in_slices, sum_by
 from gistmill.functions.edge_graph import WeightedEdgeBatch, node_list
 from gistmill.functions.ranking import settled
 from gistmill.operators.propagation import ROUNDING_ERROR, Links, propagate, propagate_until_settled
@@ -119,7 +119,7 @@ def converged_ranks(
         return batch.per_node(rank=ranks)
 
     def within_tasks(small: DataFrame) -> DataFrame:
-        nodes = batch_function(settled_ranks, node_list(small.schema["src"].dataType, rank=DoubleType()))
+        nodes = batch_function(in_slices(settled_ranks), node_list(small.schema["src"].dataType, rank=DoubleType()))
         ranked = pack_edges(small, keys).withColumn("nodes", nodes("src", "dst", "weight"))
         return ranked.select(*keys, F.inline("nodes"))
 
@@ -153,7 +153,7 @@ def rank_packed(
 
     result_type = node_list(graphs.schema["src"].dataType.elementType, out_weight=DoubleType(), rank=DoubleType())
     arrays = [name for name in ("src", "dst", "weight", "copies") if name in graphs.columns]
-    ranked = graphs.withColumn("nodes", batch_function(node_ranks, result_type)(*arrays))
+    ranked = graphs.withColumn("nodes", batch_function(in_slices(node_ranks), result_type)(*arrays))
     ranked = ranked.withColumn("n_nodes", F.size("nodes").cast("bigint"))
     in_order = F.sort_array(F.transform("nodes", lambda node: F.struct(-settled(node["rank"]), node.alias("ranked"))))
     placed = ranked.select(*keys, "n_nodes", F.posexplode(in_order["ranked"]).alias("place", "ranked"))
