@@ -50,10 +50,16 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``parse_files`` for files, folders or globs; ``file`` is the URI of each record's file."""
+    return _read_records(spark, path, path)
+
+
+def _read_records(spark: SparkSession, path: str | list[str], maybe_large: str | list[str]) -> DataFrame:
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
     texts = spark.read.text(path, wholetext=True)
     small = parse_files(texts.where(is_small).select("_metadata.file_path", "value").toDF("file", "content"))
-    lines = spark.read.text(path, lineSep="\n").where(~is_small)
+    if not maybe_large:
+        return small
+    lines = spark.read.text(maybe_large, lineSep="\n").where(~is_small)
     if lines.isEmpty():
         return small
     records = numbered_records(lines)
@@ -62,16 +68,41 @@ def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return small.unionByName(_with_fields(look_up(records, headers, ["file"], ["record_no"]), ["file"]))
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """The Spark settings under which very many small files take few tasks.
+
+    By default each is listed in a task of its own, and few are read per task. Every task reports kilobytes of metrics
+    back, which can outweigh the files themselves.
+    """
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "32k",
+    }
+
+
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The ``path`` of each file that arrives in ``folder``, as a stream. ``read_arrivals`` parses a batch of it."""
-    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    """A stream of the ``path, length`` of each file that arrives in ``folder``. ``read_arrivals`` parses a batch."""
+    # For as long as it runs, a file source follows the settings of the session that made it. So it gets its own.
+    watcher = spark.newSession()
+    for name, value in (small_file_settings(spark) | spark.conf.getAll).items():
+        if watcher.conf.get(name, None) != value:
+            watcher.conf.set(name, value)
+    reader = watcher.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
     schema = "path string, modificationTime timestamp, length long, content binary"
-    return reader.schema(schema).load(verbatim(folder)).select("path")
+    view = f"arrivals_{uuid.uuid4().hex}"
+    reader.schema(schema).load(verbatim(folder)).createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return spark.readStream.table(f"{database}.{view}").select("path", "length")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def read_arrivals(batch: DataFrame) -> DataFrame:
     """``read_records`` for the files in one micro-batch of ``stream_files``."""
-    return read_records(batch.sparkSession, [verbatim(row.path) for row in batch.collect()])
+    files = {verbatim(row.path): row.length for row in batch.collect()}
+    large = [path for path, length in files.items() if length > WHOLE_FILE_BYTES]
+    return _read_records(batch.sparkSession, list(files), large)
 
 
 def store_records(records: DataFrame) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from gistmill.jobs.summary_table import SummaryTable
 from gistmill.operators.evaluation import with_recall
 from gistmill.operators.summarizers import summarize_any_length, summarize_stories
-from gistmill.sources.article_csv import RECORD_KEY, accepted_records, read_arrivals, rejected_records, store_records
+from gistmill.sources.article_csv import (
+    RECORD_KEY,
+    accepted_records,
+    read_arrivals,
+    rejected_records,
+    small_file_settings,
+    store_records,
+)
 from gistmill.sources.tables import AppendTable, KeyedTable
 from gistmill.streaming.job import StreamJob
 
@@ -25,6 +32,9 @@ class CsvSummaries(StreamJob):
     def rejected(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/rejected", "file string, record_no int, record string")
 
+    def session_defaults(self) -> dict[str, str]:
+        return super().session_defaults() | small_file_settings(self.spark)
+
     def apply(self, batch: DataFrame, step: int) -> None:
         records = store_records(read_arrivals(batch))
         self.rejected.append(step, rejected_records(records))

@@ -51,6 +51,10 @@ class StreamJob(ABC):
         (stream,) = streams
         return stream
 
+    def session_defaults(self) -> dict[str, str]:
+        """The Spark settings that the job runs with, unless the session has its own."""
+        return STATE_SETTINGS
+
     @abstractmethod
     def apply(self, batch: DataFrame, step: int) -> None:
         """Store the effect of one micro-batch of the prepared stream."""
@@ -65,11 +69,11 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         session = self.spark.conf
         usual = session.get(SHUFFLE_PARTITIONS)
-        unset = [name for name in STATE_SETTINGS if session.get(name, None) is None]
+        unset = {name: value for name, value in self.session_defaults().items() if session.get(name, None) is None}
         # A stream copies the session's settings as it starts.
         session.set(SHUFFLE_PARTITIONS, self.partitions or usual)
-        for name in unset:
-            session.set(name, STATE_SETTINGS[name])
+        for name, value in unset.items():
+            session.set(name, value)
         try:
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
