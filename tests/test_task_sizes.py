@@ -14,6 +14,7 @@ N_TASKS = 8
 # Each query, and the table whose texts it turns into terms.
 TEXT_QUERIES = {
     "sentence_similarity": "articles",
+    "threshold_ranks": "articles",
 }
 
 
