@@ -14,10 +14,10 @@ from gistmill.functions.arrays import sparse_dot
 from gistmill.functions.ranking import settled
 from gistmill.functions.text import Analyzer
 from gistmill.operators.documents import sentence_rows
-from gistmill.operators.skew import task_count
+from gistmill.operators.skew import deal, task_count
 from gistmill.operators.tfidf import same_word, term_frequencies, with_tfidf, with_unit_weights
 from gistmill.settings import DOC_KEY
-from gistmill.workspace import materialize
+from gistmill.workspace import store
 
 TILE_SIDE = 256
 
@@ -91,7 +91,7 @@ def strong_pairs(weights: DataFrame, threshold: float, keys: Sequence[str] = DOC
         "reach": F.sqrt(F.sum(square).over(common_first)) / length,
         "shared_reach": F.sqrt(F.sum(F.when(is_shared, square)).over(whole)) / length,
     }
-    vectors = materialize(
+    vectors = store(
         weights.withColumns(measures)
         .where(is_shared & (F.col("shared_reach") >= bound))
         .groupBy(*keys, node)
@@ -107,9 +107,12 @@ def strong_pairs(weights: DataFrame, threshold: float, keys: Sequence[str] = DOC
         .select(*keys, "tile", "src", "dst")
         .distinct()
     )
+    # A hash table cannot spill, so the number of tasks follows the size of the vectors.
+    n_tasks = task_count(vectors)
     for end in ("src", "dst"):
         vector = vectors.select(*keys, F.col(node).alias(end), F.col("vector").alias(f"{end}_vector"))
-        candidates = candidates.join(vector.hint("shuffle_hash"), [*keys, end])
+        on = [*keys, end]
+        candidates = deal(candidates, on, n_tasks).join(deal(vector, on, n_tasks).hint("shuffle_hash"), on)
     similarity = F.least(sparse_dot(F.col("src_vector"), F.col("dst_vector")), F.lit(1.0))
     # Filtering inside the array computes the product once; a plain filter on the column would compute it twice.
     strong = F.filter(F.array(similarity), lambda value: settled(value) >= threshold)

@@ -15,6 +15,7 @@ N_TASKS = 8
 TEXT_QUERIES = {
     "sentence_similarity": "articles",
     "threshold_ranks": "articles",
+    "approx_strong_edges": "documents",
 }
 
 
