@@ -16,6 +16,7 @@ TEXT_QUERIES = {
     "sentence_similarity": "articles",
     "threshold_ranks": "articles",
     "approx_strong_edges": "documents",
+    "approx_similarity_quantiles": "articles",
 }
 
 
