@@ -17,6 +17,7 @@ TEXT_QUERIES = {
     "threshold_ranks": "articles",
     "approx_strong_edges": "documents",
     "approx_similarity_quantiles": "articles",
+    "corpus_vocabulary": "articles",
 }
 
 
