@@ -18,6 +18,7 @@ TEXT_QUERIES = {
     "approx_strong_edges": "documents",
     "approx_similarity_quantiles": "articles",
     "corpus_vocabulary": "articles",
+    "term_rarity": "articles",
 }
 
 
