@@ -19,6 +19,7 @@ TEXT_QUERIES = {
     "approx_similarity_quantiles": "articles",
     "corpus_vocabulary": "articles",
     "term_rarity": "articles",
+    "sentence_frequency": "articles",
 }
 
 
