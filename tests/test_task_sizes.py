@@ -20,6 +20,7 @@ TEXT_QUERIES = {
     "corpus_vocabulary": "articles",
     "term_rarity": "articles",
     "sentence_frequency": "articles",
+    "sentence_tfidf": "articles",
 }
 
 
