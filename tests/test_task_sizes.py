@@ -21,6 +21,7 @@ TEXT_QUERIES = {
     "term_rarity": "articles",
     "sentence_frequency": "articles",
     "sentence_tfidf": "articles",
+    "tfidf_vectors": "articles",
 }
 
 
