@@ -22,6 +22,7 @@ TEXT_QUERIES = {
     "sentence_frequency": "articles",
     "sentence_tfidf": "articles",
     "tfidf_vectors": "articles",
+    "tfidf_wide_matrix": "articles",
 }
 
 
