@@ -23,6 +23,7 @@ TEXT_QUERIES = {
     "sentence_tfidf": "articles",
     "tfidf_vectors": "articles",
     "tfidf_wide_matrix": "articles",
+    "summarize_corpus_idf": "articles",
 }
 
 
