@@ -24,6 +24,7 @@ TEXT_QUERIES = {
     "tfidf_vectors": "articles",
     "tfidf_wide_matrix": "articles",
     "summarize_corpus_idf": "articles",
+    "summarize_with_restart": "articles",
 }
 
 
