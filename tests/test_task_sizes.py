@@ -25,6 +25,7 @@ TEXT_QUERIES = {
     "tfidf_wide_matrix": "articles",
     "summarize_corpus_idf": "articles",
     "summarize_with_restart": "articles",
+    "term_frequency": "articles",
 }
 
 
