@@ -26,6 +26,7 @@ TEXT_QUERIES = {
     "summarize_corpus_idf": "articles",
     "summarize_with_restart": "articles",
     "term_frequency": "articles",
+    "missed_headline_terms": "articles",
 }
 
 
