@@ -27,6 +27,7 @@ TEXT_QUERIES = {
     "summarize_with_restart": "articles",
     "term_frequency": "articles",
     "missed_headline_terms": "articles",
+    "quality_by_length": "articles",
 }
 
 
