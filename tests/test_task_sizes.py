@@ -28,6 +28,7 @@ TEXT_QUERIES = {
     "term_frequency": "articles",
     "missed_headline_terms": "articles",
     "quality_by_length": "articles",
+    "approx_frequent_terms": "articles",
 }
 
 
