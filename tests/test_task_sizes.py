@@ -29,6 +29,7 @@ TEXT_QUERIES = {
     "missed_headline_terms": "articles",
     "quality_by_length": "articles",
     "approx_frequent_terms": "articles",
+    "approx_vocabulary_sizes": "articles",
 }
 
 
