@@ -19,7 +19,7 @@ from gistmill.functions.batches import batch_function, flat, in_slices, sum_by
 from gistmill.functions.edge_graph import WeightedEdgeBatch, node_list
 from gistmill.functions.ranking import settled
 from gistmill.operators.propagation import ROUNDING_ERROR, Links, propagate, propagate_until_settled
-from gistmill.operators.skew import HotKeys, with_group_totals, with_running_count
+from gistmill.operators.skew import HotKeys, deal, task_count, with_group_totals, with_running_count
 from gistmill.settings import DEFAULT_SETTINGS, DOC_KEY, RankSettings
 from gistmill.workspace import materialize
 
@@ -81,7 +81,7 @@ def rank_graphs(
     """
 
     def within_tasks(small: DataFrame) -> DataFrame:
-        return rank_packed(pack_edges(small, keys), settings, keys)
+        return rank_packed(_gather_graphs(small, keys), settings, keys)
 
     def by_joins(large: DataFrame) -> DataFrame:
         if "copies" not in large.columns:
@@ -120,7 +120,7 @@ def converged_ranks(
 
     def within_tasks(small: DataFrame) -> DataFrame:
         nodes = batch_function(in_slices(settled_ranks), node_list(small.schema["src"].dataType, rank=DoubleType()))
-        ranked = pack_edges(small, keys).withColumn("nodes", nodes("src", "dst", "weight"))
+        ranked = _gather_graphs(small, keys).withColumn("nodes", nodes("src", "dst", "weight"))
         return ranked.select(*keys, F.inline("nodes"))
 
     def by_joins(large: DataFrame) -> DataFrame:
@@ -160,6 +160,11 @@ def rank_packed(
     return placed.select(*keys, "n_nodes", "ranked.*", (F.col("place") + 1).cast("bigint").alias("rank_pos"))
 
 
+def _gather_graphs(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``pack_edges`` in as many tasks as the files behind the edges call for, since a task sorts all that it packs."""
+    return pack_edges(deal(edges, keys, task_count(edges)), keys)
+
+
 def _ends(edges: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
     """Both ends of every edge, grouped by ``node``. The edge's ``weight`` and ``columns`` are null at its target."""
     ends = edges.select("*", F.posexplode(F.array("src", "dst")).alias("side", "node"))

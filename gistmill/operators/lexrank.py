@@ -9,9 +9,10 @@ from gistmill.functions.text import Analyzer
 from gistmill.operators.documents import split_documents
 from gistmill.operators.graphs import both_directions, rank_graphs
 from gistmill.operators.similarity import distinct_cosine_pairs, distinct_sentences
+from gistmill.operators.skew import deal, task_count
 from gistmill.operators.textrank import MIN_NODES
 from gistmill.settings import DEFAULT_SETTINGS, DOC_KEY, RankSettings
-from gistmill.workspace import materialize
+from gistmill.workspace import store
 
 
 def threshold_ranks(
@@ -26,7 +27,8 @@ def threshold_ranks(
     The copies of a sentence all have the same neighbours, so they are ranked as one node and never paired up.
     """
     distinct = distinct_sentences(split_documents(documents.select(*keys, "text"), keys), keys)
-    pairs = materialize(distinct_cosine_pairs(distinct, analyzer, keys, min_similarity).drop("similarity"))
+    # Kept as files, whose size tells how many tasks the ranking needs.
+    pairs = store(distinct_cosine_pairs(distinct, analyzer, keys, min_similarity).drop("similarity"))
     # A node's row with itself appears twice here, each time for half of its other copies.
     n_reached = F.when(F.col("src") == F.col("dst"), (F.col("dst.copies") - 1) / 2).otherwise(F.col("dst.copies"))
     edges = both_directions(pairs).select(
@@ -37,9 +39,10 @@ def threshold_ranks(
         "src.copies",
     )
     ranked = rank_graphs(edges, settings, keys)
+    on, n_tasks = [*keys, "node"], task_count(documents)
     return (
-        distinct.withColumn("node", F.col("node.first"))
-        .join(ranked.hint("merge"), [*keys, "node"])
+        deal(distinct.withColumn("node", F.col("node.first")), on, n_tasks)
+        .join(deal(ranked, on, n_tasks).hint("merge"), on)
         .where((F.col("n_nodes") >= MIN_NODES) | (F.size("positions") >= MIN_NODES))
         .withColumns({"degree": F.col("out_weight").cast("int"), "rank": F.col("rank") / F.size("positions")})
         .select(*keys, F.explode("positions").alias("sent_pos"), "degree", "rank")

@@ -1,5 +1,6 @@
 """More text means more tasks, not larger ones, whatever the session's number of shuffle partitions."""
 
+import re
 import uuid
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from gistmill.operators import skew
 from gistmill.workspace import folder_size
 from tests.queries import QUERIES, STATEMENTS, assert_matches_sql
-from tests.support import widest_stage
+from tests.support import physical_plan, widest_stage
 
 N_TASKS = 8
 
@@ -56,3 +57,15 @@ def test_the_rows_of_a_task_do_not_grow_with_the_table(spark, tmp_path, configur
 
     configure({skew.TASK_BYTE_LIMIT: 50_000})
     assert largest_task(30_000) < 1.5 * largest_task(5000)
+
+
+def shuffle_widths(result):
+    """The number of partitions of each shuffle by key that computing ``result`` takes."""
+    result.toArrow()
+    return [int(width) for width in re.findall(r"- Exchange hashpartitioning\(.*, (\d+)\)", physical_plan(result))]
+
+
+@pytest.mark.parametrize("name", ["threshold_ranks", "choose_from_edge_lists", "converged_edge_ranks"])
+def test_edges_and_ranks_are_divided_by_the_task_byte_limit(spark, corpus_dir, configure, name):
+    configure({skew.TASK_BYTE_LIMIT: 3000})
+    assert min(shuffle_widths(QUERIES[name](spark, corpus_dir))) >= N_TASKS
