@@ -120,13 +120,25 @@ class HotKeys:
         return self._salted(rows, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
 
     def join(
-        self, many: DataFrame, few: DataFrame, spread_by: Sequence[str], how: str = "inner", also_on: Sequence[str] = ()
+        self,
+        many: DataFrame,
+        few: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "inner",
+        also_on: Sequence[str] = (),
+        n_tasks: int = 0,
     ) -> DataFrame:
-        """Inner or left join on the keys, where ``many`` holds the hot keys and ``few`` has few rows for each."""
+        """Inner or left join on the keys, where ``many`` holds the hot keys and ``few`` has few rows for each.
+
+        Without ``n_tasks``, Spark decides how many tasks share the join.
+        """
         on = [*self.keys, *also_on]
-        if not self.any:
-            return many.join(few, on, how)
-        return self.scatter(many, spread_by).join(self.replicate(few), [*on, SALT], how).drop(SALT)
+        if self.any:
+            many, few, on = self.scatter(many, spread_by), self.replicate(few), [*on, SALT]
+        if n_tasks > 1:
+            many, few = deal(many, on, n_tasks), deal(few, on, n_tasks)
+        joined = many.join(few, on, how)
+        return joined.drop(SALT) if self.any else joined
 
     def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if not self.any:
@@ -168,16 +180,18 @@ def look_up(
     spread_by: Sequence[str],
     how: str = "inner",
     demand: str | None = None,
+    n_tasks: int = 0,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key: by broadcast if it measures small, else by salted shuffle.
 
-    If the table's column ``demand`` says how many rows have each key, that saves a pass over them.
+    If the table's column ``demand`` says how many rows have each key, that saves a pass over them. The shuffle
+    takes ``n_tasks`` or more, if that is given.
     """
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = HotKeys(table, keys, F.col(demand)) if demand else HotKeys(rows, keys)
-    return hot.join(rows, table, spread_by, how)
+    return hot.join(rows, table, spread_by, how, n_tasks=n_tasks)
 
 
 def look_up_in_parts(

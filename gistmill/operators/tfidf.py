@@ -9,9 +9,9 @@ from gistmill.functions.arrays import array_sum
 from gistmill.functions.scores import smoothed_idf
 from gistmill.functions.text import Analyzer
 from gistmill.operators.documents import sentence_rows
-from gistmill.operators.skew import colocate, look_up
+from gistmill.operators.skew import colocate, deal, look_up, task_count
 from gistmill.settings import DOC_KEY
-from gistmill.workspace import materialize
+from gistmill.workspace import store
 
 
 def term_occurrences(rows: DataFrame, analyzer: Analyzer, text: str = "sentence") -> DataFrame:
@@ -53,20 +53,26 @@ def sentence_weights(documents: DataFrame, analyzer: Analyzer, keys: Sequence[st
 
 
 def corpus_weights(frequencies: DataFrame, n_documents: int, keys: Sequence[str] = DOC_KEY) -> DataFrame:
-    """Weight terms by their rarity in the whole corpus: here ``df`` counts the documents that hold the term."""
+    """Weight terms by their rarity in the whole corpus: here ``df`` counts the documents that hold the term.
+
+    The result is partitioned by document, into as many tasks as the files behind ``frequencies`` call for.
+    """
     vocabulary = (
         frequencies.groupBy(*keys, "word")
         .agg(F.count("*").alias("n_rows"))
         .groupBy("word")
         .agg(F.count("*").alias("df"), F.sum("n_rows").alias("n_rows"))
     )
-    counted = look_up(frequencies, vocabulary, ["word"], spread_by=keys, demand="n_rows").drop("n_rows")
+    n_tasks = task_count(frequencies)
+    counted = look_up(frequencies, vocabulary, ["word"], spread_by=keys, demand="n_rows", n_tasks=n_tasks)
+    # A vocabulary too large to broadcast scatters the rows by word. Spark skips this shuffle if they stayed in place.
+    counted = deal(counted.drop("n_rows"), keys, n_tasks)
     return with_tfidf(counted.withColumn("n_documents", F.lit(n_documents).cast("bigint")), "n_documents")
 
 
 def document_weights(documents: DataFrame, analyzer: Analyzer, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """One vector of length 1 per document, under ``corpus_weights``: ``keys, word, df, weight``."""
-    frequencies = materialize(term_frequencies(colocate(documents.select(*keys, "text"), keys), analyzer, "text"))
+    frequencies = store(term_frequencies(colocate(documents.select(*keys, "text"), keys), analyzer, "text"))
     weights = corpus_weights(frequencies, documents.count(), keys)
     return with_unit_weights(weights, keys).select(*keys, "word", "df", "weight")
 

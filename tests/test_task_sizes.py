@@ -69,3 +69,17 @@ def shuffle_widths(result):
 def test_edges_and_ranks_are_divided_by_the_task_byte_limit(spark, corpus_dir, configure, name):
     configure({skew.TASK_BYTE_LIMIT: 3000})
     assert min(shuffle_widths(QUERIES[name](spark, corpus_dir))) >= N_TASKS
+
+
+@pytest.mark.parametrize(
+    ("limits", "n_shuffles"),
+    [({}, 1), ({skew.BROADCAST_BYTE_LIMIT: 5000}, 4), ({skew.BROADCAST_BYTE_LIMIT: 5000, skew.GROUP_ROW_LIMIT: 50}, 4)],
+    ids=["broadcast", "shuffled", "salted"],
+)
+def test_terms_stay_divided_with_a_vocabulary_of_any_size(spark, corpus_dir, configure, limits, n_shuffles):
+    task_bytes = folder_size(spark, f"{corpus_dir}/articles.parquet") // N_TASKS - 1
+    configure({**limits, skew.TASK_BYTE_LIMIT: task_bytes, "spark.sql.autoBroadcastJoinThreshold": -1})
+    widths = shuffle_widths(QUERIES["summarize_corpus_idf"](spark, corpus_dir))
+    assert min(widths) > N_TASKS
+    assert len(widths) == n_shuffles
+    assert_matches_sql(spark, corpus_dir, "summarize_corpus_idf")
