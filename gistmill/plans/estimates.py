@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gistmill.operators.documents import split_documents
 from gistmill.operators.related import related_documents
 from gistmill.operators.similarity import distinct_cosine_pairs, distinct_sentences, strong_pairs
-from gistmill.operators.skew import spread_out, with_lanes
+from gistmill.operators.skew import deal, spread_out, task_count, with_lanes
 from gistmill.operators.statistics import approx_weighted_percentiles
 from gistmill.operators.textrank import summarize
 from gistmill.operators.tfidf import sentence_weights, term_occurrences
@@ -30,11 +30,14 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         sketches = terms.groupBy("outlet", "lane").agg(F.hll_sketch_agg("word", _SKETCH_BITS).alias("sketch"))
         return sketches.groupBy("outlet").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"{column}_terms"))
 
+    # With many outlets a task sorts all its terms before it sketches them, so a whole file split is too much for one.
+    n_tasks, cores = task_count(articles), spark.sparkContext.defaultParallelism
+    dealt = deal(articles, ["doc_id"], n_tasks) if n_tasks > cores else spread_out(articles)
     # A union rather than joins, which would not match the null outlet.
     figures = (
         articles.groupBy("outlet")
         .agg(F.count("*").alias("n_articles"))
-        .unionByName(estimate(spread_out(articles), "text"), allowMissingColumns=True)
+        .unionByName(estimate(dealt, "text"), allowMissingColumns=True)
         .unionByName(estimate(summarize(articles, corpus.analyzer), "summary"), allowMissingColumns=True)
     )
     return figures.groupBy("outlet").agg(*[F.max(name).alias(name) for name in figures.columns[1:]]).fillna(0)

@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from gistmill.operators import skew
+from gistmill.plans import estimates
 from gistmill.workspace import folder_size
 from tests.queries import QUERIES, STATEMENTS, assert_matches_sql
 from tests.support import physical_plan, widest_stage
@@ -83,3 +84,11 @@ def test_terms_stay_divided_with_a_vocabulary_of_any_size(spark, corpus_dir, con
     assert min(widths) > N_TASKS
     assert len(widths) == n_shuffles
     assert_matches_sql(spark, corpus_dir, "summarize_corpus_idf")
+
+
+def test_vocabulary_sketches_are_divided_by_the_task_byte_limit(spark, corpus_dir, configure, monkeypatch):
+    sketched = []
+    monkeypatch.setattr(estimates, "with_lanes", lambda terms: sketched.append(terms) or skew.with_lanes(terms))
+    configure({skew.TASK_BYTE_LIMIT: folder_size(spark, f"{corpus_dir}/articles.parquet") // N_TASKS - 1})
+    estimates.approx_vocabulary_sizes(spark, corpus_dir)
+    assert [terms.rdd.getNumPartitions() > N_TASKS for terms in sketched] == [True, True]
