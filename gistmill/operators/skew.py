@@ -6,13 +6,19 @@ Both routes give the same rows. Key columns must not be null.
 """
 
 import math
+import posixpath
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from itertools import groupby
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from gistmill.workspace import file_size, materialize
+from gistmill.workspace import file_size, materialize, verbatim
 
 GROUP_ROW_LIMIT = "spark.gistmill.groupRowLimit"
 BROADCAST_BYTE_LIMIT = "spark.gistmill.broadcastByteLimit"
@@ -26,6 +32,8 @@ _BYTES_PER_SPLIT = 128 * 1024 * 1024
 _HASH_ENTRY_BYTES = 48
 _LANES = 512
 _MEASURED_FILES = 256
+_OPENED_FILES = 8
+_USUAL_COMPRESSION = 2
 
 
 def configured_limit(spark: SparkSession, setting: str) -> int:
@@ -36,13 +44,36 @@ def configured_limit(spark: SparkSession, setting: str) -> int:
 def task_count(rows: DataFrame) -> int:
     """How many tasks keep each one's share of the files behind ``rows`` within the task byte limit; 0 without files.
 
-    No data is read. The total size of very many files is estimated from evenly spaced ones.
+    Copies and boilerplate take next to no room in a file, but as much as any text in a task. So Parquet files count
+    as half their decoded text at least, which is measured on a few of them unless all fit one task. The plan of
+    ``rows`` is never run. The total size of very many files is estimated from evenly spaced ones.
     """
     spark, files = rows.sparkSession, [] if rows.isStreaming else sorted(rows.inputFiles())
     if not files:
         return 0
-    sizes = [file_size(spark, file) for file in files[:: math.ceil(len(files) / _MEASURED_FILES)]]
-    return math.ceil(sum(sizes) * len(files) / len(sizes) / configured_limit(spark, TASK_BYTE_LIMIT))
+    sizes = {file: file_size(spark, file) for file in _evenly_spaced(files, _MEASURED_FILES)}
+    n_tasks = sum(sizes.values()) * len(files) / len(sizes) / configured_limit(spark, TASK_BYTE_LIMIT)
+    opened = _evenly_spaced(sorted(sizes, key=sizes.get, reverse=True), _OPENED_FILES)
+    if n_tasks > 1:
+        n_tasks *= max(1, _text_bytes(spark, opened) / sum(map(sizes.get, opened)) / _USUAL_COMPRESSION)
+    return math.ceil(n_tasks)
+
+
+def _evenly_spaced(files: Sequence[str], most: int) -> Sequence[str]:
+    return files[:: math.ceil(len(files) / most)]
+
+
+def _text_bytes(spark: SparkSession, files: Sequence[str]) -> int:
+    """The decoded bytes in the string columns of the Parquet files among ``files``, which may be of several tables."""
+    total = 0
+    for _, siblings in groupby(sorted(file for file in files if file.endswith(".parquet")), posixpath.dirname):
+        # A column that Spark cannot read must not fail a job that leaves it out.
+        with suppress(PySparkException, Py4JJavaError):
+            table = spark.read.parquet(*[verbatim(unquote(file)) for file in siblings])
+            texts = [F.struct("*")[field.name] for field in table.schema if isinstance(field.dataType, StringType)]
+            if texts:
+                total += sum(size or 0 for size in table.agg(*[F.sum(F.octet_length(text)) for text in texts]).first())
+    return total
 
 
 def deal(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
