@@ -7,15 +7,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gistmill.functions.batches import batch_function
+from gistmill.functions.batches import batch_function, offsets
 from gistmill.operators.skew import broadcast_if_small, first_per_group
 from gistmill.workspace import store
 
+BATCH_BYTE_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Spark trims a group before the shuffle only if at most so many of its rows are wanted.
 _LANE_ROWS = 1000
 _CHUNK_BYTES = 1 << 20
@@ -31,17 +33,20 @@ def texts_function(function: Callable[..., list], result_ddl: str) -> Callable[.
 
     Rows travel in Arrow batches, and become Python objects about a megabyte of text at a time. A null text arrives as
     an empty one, and bytes that are no UTF-8 as replacement characters.
+
+    Unless the active session has set ``BATCH_BYTE_LIMIT``, using the function sets it to that megabyte too.
     """
     result_type = DataType.fromDDL(result_ddl)
     arrow_type = to_arrow_type(result_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        chunks = np.cumsum(pc.binary_length(columns[0]).to_numpy()) // _CHUNK_BYTES
+        chunks = offsets(pc.binary_length(columns[0]).to_numpy())[:-1] // _CHUNK_BYTES
         cuts = [0, *np.flatnonzero(np.diff(chunks)) + 1, len(chunks)]
         results = (function(*(column[start:end].to_pylist() for column in columns)) for start, end in pairwise(cuts))
         return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
 
     def call(text: Column | str, *others: Column | str) -> Column:
+        _limit_batches(SparkSession.active())
         return batch_function(on_batch, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
 
     return call
@@ -82,6 +87,15 @@ def bounded_sample(
     return drawn.join(broadcast_if_small(chosen), "draw", "left_semi").distinct()
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's own limit is 64 MB. A batch is copied several times outside the heap, and reused workers keep that room.
+
+    Spark reads the setting only when a query runs, so it has to stay for the session.
+    """
+    if spark.conf.get(BATCH_BYTE_LIMIT, None) is None:
+        spark.conf.set(BATCH_BYTE_LIMIT, _CHUNK_BYTES)
+
+
 def _unused_name(rows: DataFrame) -> str:
     name = "_record"
     while name in map(str.lower, rows.columns):
