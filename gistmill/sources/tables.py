@@ -75,9 +75,16 @@ class AppendTable:
         while _is_due(parts):
             parts[-FAN_IN:] = [self._rewrite(parts[-FAN_IN:])]
 
-    def history_of(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``, each with the number of the step that wrote it."""
-        parts, key = self.parts(), self.schema[0]
+    def as_stored(self, step: int, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns and types that ``append`` gives them, which saves reading them back."""
+        return self._typed(rows.withColumn(STEP, F.lit(step)))
+
+    def history_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows whose key occurs in ``wanted``, each with the number of the step that wrote it.
+
+        With ``before``, only the rows of earlier steps than that.
+        """
+        parts, key = [part for part in self.parts() if before is None or part.first < before], self.schema[0]
         keys = wanted.select(F.col(key.name).cast(key.dataType)).distinct()
         folders = [part.folder for part in parts if not part.buckets]
         if finest := max((part.buckets for part in parts), default=0):
@@ -85,7 +92,8 @@ class AppendTable:
             for part in filter(lambda part: part.buckets, parts):
                 names = tuple({f"/bucket={bucket % part.buckets}" for bucket in touched})
                 folders += [folder for folder in glob(self.spark, part.folder, "bucket=*") if folder.endswith(names)]
-        return self._scan(folders).join(keys, key.name, "left_semi")
+        rows = self._scan(folders)
+        return (rows if before is None else rows.where(F.col(STEP) < before)).join(keys, key.name, "left_semi")
 
     def read(self) -> DataFrame:
         return self._current(self.parts()).drop(STEP)
@@ -126,8 +134,11 @@ class AppendTable:
         buckets = 1 << (sum(folder_size(self.spark, part.folder) for part in parts) // BUCKET_BYTES).bit_length()
         return self._write(self._current(parts), parts[-1].last, parts[0].generation + 1, parts[0].first, buckets)
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+
     def _write(self, rows: DataFrame, last: int, generation: int, first: int, buckets: int) -> Part:
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed = self._typed(rows)
         writer = typed.write
         if buckets:
             writer = typed.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket").write

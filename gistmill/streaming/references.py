@@ -11,6 +11,7 @@ from gistmill.operators.skew import HotKeys
 from gistmill.operators.summarizers import summarize_any_length
 from gistmill.sources.tables import STEP, AppendTable
 from gistmill.streaming.job import StreamJob
+from gistmill.workspace import materialize
 
 
 class ReferenceScores(StreamJob):
@@ -50,8 +51,12 @@ class ReferenceScores(StreamJob):
         self.summaries.append(step, summarize_any_length(articles, self.analyzer, self.settings))
         self.pairs.append(step, batch.where(is_pair))
 
+        # Only a new article can give an earlier pair a new match. Those pairs are looked up once, for both the search
+        # for hot keys and the join.
+        waiting = materialize(self.pairs.history_of(articles, before=step))
+        pairs = waiting.unionByName(self.pairs.as_stored(step, batch.where(is_pair)))
+        pairs = pairs.withColumn("new_pair", is_new).drop(STEP)
         summaries = self.summaries.history_of(batch).withColumn("new_summary", is_new).drop(STEP)
-        pairs = self.pairs.history_of(batch).withColumn("new_pair", is_new).drop(STEP)
         deadline = F.col("published_at") + F.expr(f"INTERVAL {self.within}")
         matched = (
             HotKeys(pairs, ["doc_id"], size=F.octet_length("true_summary"))
