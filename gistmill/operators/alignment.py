align_reference_sentences: size the term join and its sums by the work

Symptom: The tasks that join summary terms to article terms grew with the corpus until they spilled to disk.
Evidence: They ran in the session's fixed number of partitions and summed by sentence pair before the shuffle, which merged almost nothing: on 50,000 articles 12.3 of 14.1 million rows remained, all held in hash tables.
Fix: Count the tasks from the measured sizes of the summaries and their articles, and shuffle the shared terms once, by summary sentence, before summing them; that shuffle also serves the choice of the best sentence.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 689 s, shuffle 6.07 -> 4.30 GB, spill 2.12 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 22 -> 2 s, peak JVM execution memory of a task 1242 -> 236 MB; at 6 GB of input CPU 3508 -> 3150 s, shuffle 40.38 -> 27.16 GB, spill 2.36 -> 0.00 GB, read 5.06 -> 5.06 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 923 -> 289 MB; with hot keys, at 1 GB of input CPU 792 -> 631 s, shuffle 5.49 -> 4.00 GB, spill 1.73 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 1074 -> 236 MB.

@@ -1,5 +1,6 @@
 """Tracing the sentences of human-written summaries back to the sentences of their articles."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,9 @@ from gistmill.functions.ranking import settled
 from gistmill.functions.scores import IDF_IN_BOTH, IDF_IN_ONE
 from gistmill.functions.text import Analyzer
 from gistmill.operators.documents import sentence_rows, split_documents
-from gistmill.operators.skew import HotKeys
+from gistmill.operators.skew import TASK_BYTE_LIMIT, HotKeys, configured_limit, deal
 from gistmill.operators.tfidf import term_frequencies
+from gistmill.workspace import materialize
 
 _WANTED_KEY = ["pair_id", "ref_pos"]
 
@@ -26,8 +28,10 @@ def align_sentences(pairs: DataFrame, articles: DataFrame, analyzer: Analyzer) -
     """
     pairs = pairs.where(F.col("doc_id").isNotNull()).select("pair_id", "doc_id", F.col("true_summary").alias("text"))
     asked = pairs.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("asked"))
-    lengths = articles.select("doc_id", (1 + F.octet_length("text") / _PAGE_BYTES).alias("pages"))
-    busy = HotKeys(asked.join(lengths, "doc_id", "left"), ["doc_id"], F.col("asked") * F.coalesce("pages", F.lit(1)))
+    lengths = articles.select("doc_id", F.octet_length("text").alias("length"))
+    sizes = materialize(asked.join(lengths, "doc_id", "left").fillna(0, ["asked", "length"]))
+    work = F.col("asked") * (1 + F.col("length") / _PAGE_BYTES)
+    busy, n_tasks = HotKeys(sizes, ["doc_id"], work), _task_count(sizes, work + F.col("length"))
     known = busy.join(pairs.distinct(), articles.select("doc_id"), spread_by=["pair_id"])
     wanted = sentence_rows(split_documents(known, ["pair_id"]), ["pair_id", "doc_id"]).select(
         "pair_id", "doc_id", F.col("sent_pos").alias("ref_pos"), "sentence"
@@ -42,10 +46,14 @@ def align_sentences(pairs: DataFrame, articles: DataFrame, analyzer: Analyzer) -
         _term_counts(offered, analyzer, ["doc_id", "sent_pos"], "b").hint("shuffle_hash"),
         spread_by=_WANTED_KEY,
         also_on=["word"],
+        n_tasks=n_tasks,
     )
     cosine = F.sum(F.col("a") * F.col("b")) / F.sqrt(_squared_length("a") * _squared_length("b"))
+    # The terms that two sentences share meet in different tasks, so summing them before the shuffle would only fill
+    # memory. This one shuffle serves both groupings and the last join.
     best = (
-        meetings.groupBy(*_WANTED_KEY, "sent_pos")
+        deal(meetings, _WANTED_KEY, n_tasks)
+        .groupBy(*_WANTED_KEY, "sent_pos")
         .agg(F.least(cosine, F.lit(1.0)).alias("similarity"))
         .groupBy(_WANTED_KEY)
         .agg(F.min(F.struct(-settled("similarity"), "sent_pos", "similarity")).alias("best"))
@@ -53,6 +61,12 @@ def align_sentences(pairs: DataFrame, articles: DataFrame, analyzer: Analyzer) -
     return wanted.join(best.hint("merge"), _WANTED_KEY, "left").select(*_WANTED_KEY, "best.sent_pos", "best.similarity")
 
 
+def _task_count(sizes: DataFrame, n_bytes: Column) -> int:
+    """How many tasks share the work. Each gets half the usual bytes, as it holds its rows both summed and sorted."""
+    total = sizes.agg(F.sum(n_bytes)).first()[0] or 0
+    return math.ceil(2 * total / configured_limit(sizes.sparkSession, TASK_BYTE_LIMIT))
+
+
 def _term_counts(sentences: DataFrame, analyzer: Analyzer, sentence_key: Sequence[str], side: str) -> DataFrame:
     """Each term's count as the column ``side``, beside the sum of its sentence's squared counts."""
     squares = F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(*sentence_key))
