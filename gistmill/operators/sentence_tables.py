stream_story_summaries: measure and fetch a batch's stories once each

Symptom: Every micro-batch went back to the stored articles four times, to find long stories, size the tasks, count the articles and pool the sentences, and shuffled their text twice.
Evidence: On 50,000 articles the job read 601,993 rows in 85 stages; 326,811 of them came from 15 scans of the stored articles, and each batch worked out its story ids four times.
Fix: One pass, summed up before any shuffle, gives each touched story's articles and bytes; the long stories, the task count and n_articles all come from it, in summarize_stories as well. Both branches of the ranking now share one lookup of the stories.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 939 -> 816 s, shuffle 3.69 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 6.47 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 3234 -> 2684 s, shuffle 22.00 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 53.10 -> 38.80 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 444 -> 444 MB; with hot keys, at 1 GB of input CPU 3049 -> 2850 s, shuffle 15.98 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 10.79 -> 7.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 272 -> 272 MB.

@@ -38,9 +38,12 @@ def feed_sentences(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("sentence").isNotNull()).select("doc_id", *TEXT_ORDER, "sentence")
 
 
-def long_documents(rows: DataFrame, keys: Sequence[str] = DOC_KEY, text: str = "sentence") -> HotKeys:
-    """Find the documents with too much text for one task."""
-    return HotKeys(rows, keys, size=1 + F.octet_length(text) / _BYTES_PER_TERM)
+def long_documents(
+    rows: DataFrame, keys: Sequence[str] = DOC_KEY, text: str = "sentence", length: str | None = None
+) -> HotKeys:
+    """Find the documents with too much text for one task. A column ``length``, in bytes, may stand in for the text."""
+    n_bytes = F.col(length) if length else F.octet_length(text)
+    return HotKeys(rows, keys, size=1 + n_bytes / _BYTES_PER_TERM)
 
 
 def is_long(spark: SparkSession, text: str) -> Column:
@@ -89,6 +92,7 @@ def rank_sentences(
     keys: Sequence[str] = DOC_KEY,
     order: Sequence[str] = TEXT_ORDER,
     long: HotKeys | None = None,
+    text_bytes: int | None = None,
 ) -> DataFrame:
     """Rank every sentence within its document. ``order`` must tell a document's sentences apart.
 
@@ -97,11 +101,12 @@ def rank_sentences(
     with fewer than two ranked sentences.
 
     ``long`` may be taken by ``long_documents`` from a cheaper table that holds at least the same text.
+    ``text_bytes``, the size of that text if it is known, saves measuring the files behind the sentences.
     """
     long = long or long_documents(sentences, keys)
     ranked = long.route(
         sentences,
-        lambda short: _rank_within_tasks(short, analyzer, settings, keys, order),
+        lambda short: _rank_within_tasks(short, analyzer, settings, keys, order, text_bytes),
         lambda rows: _rank_by_joins(rows, analyzer, settings, keys, order),
     )
     chosen = (F.col("n_nodes") >= MIN_NODES) & (F.col("rank_pos") <= summary_size(F.col("n_nodes")))
@@ -114,11 +119,16 @@ def rank_feed(feed: DataFrame, analyzer: Analyzer, settings: RankSettings = DEFA
 
 
 def _rank_within_tasks(
-    sentences: DataFrame, analyzer: Analyzer, settings: RankSettings, keys: Sequence[str], order: Sequence[str]
+    sentences: DataFrame,
+    analyzer: Analyzer,
+    settings: RankSettings,
+    keys: Sequence[str],
+    order: Sequence[str],
+    text_bytes: int | None,
 ) -> DataFrame:
     others = [name for name in sentences.columns if name not in (*keys, *order)]
     documents = (
-        colocate(sentences, keys)
+        colocate(sentences, keys, text_bytes)
         .groupBy(*keys, *analyzer.context)
         .agg(F.sort_array(F.collect_set(F.struct(*order, *others))).alias("members"))
         .withColumn("sentences", F.col("members.sentence"))

@@ -41,13 +41,17 @@ def configured_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, text_bytes: int | None = None) -> int:
     """How many tasks keep each one's share of the files behind ``rows`` within the task byte limit; 0 without files.
 
     Copies and boilerplate take next to no room in a file, but as much as any text in a task. So Parquet files count
     as half their decoded text at least, which is measured on a few of them unless all fit one task. The plan of
     ``rows`` is never run. The total size of very many files is estimated from evenly spaced ones.
+
+    If the ``text_bytes`` in the rows are known, they count instead, in full, and no file is opened.
     """
+    if text_bytes is not None:
+        return math.ceil(text_bytes / configured_limit(rows.sparkSession, TASK_BYTE_LIMIT))
     spark, files = rows.sparkSession, [] if rows.isStreaming else sorted(rows.inputFiles())
     if not files:
         return 0
@@ -84,7 +88,7 @@ def deal(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
     return rows.repartition(math.ceil(n_tasks / cores) * cores, *keys)
 
 
-def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def colocate(rows: DataFrame, keys: Sequence[str], text_bytes: int | None = None) -> DataFrame:
     """Partition by ``keys`` once, for all later groupings, windows and joins on them.
 
     The other columns cross the shuffle packed into one. Branches of the plan that need different columns then
@@ -97,7 +101,7 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
     packed = rows.select(*keys, F.array(F.struct(*others)).alias("packed"))
-    return deal(packed, keys, task_count(rows)).select(*keys, F.inline("packed"))
+    return deal(packed, keys, task_count(rows, text_bytes)).select(*keys, F.inline("packed"))
 
 
 def spread_out(rows: DataFrame) -> DataFrame:

@@ -136,29 +136,43 @@ def summarize_repeatedly(
     return reduce(DataFrame.union, finished).select(*keys, "n_rounds", summary)
 
 
+def story_sizes(articles: DataFrame) -> DataFrame:
+    """``story_id``, ``n_articles`` and the ``n_bytes`` of their texts."""
+    n_bytes = F.sum(F.octet_length("text"))
+    return articles.groupBy("story_id").agg(F.count("*").alias("n_articles"), n_bytes.alias("n_bytes"))
+
+
 def summarize_stories(
-    articles: DataFrame, analyzer: Analyzer, n_sentences: int = 5, settings: RankSettings = DEFAULT_SETTINGS
+    articles: DataFrame,
+    analyzer: Analyzer,
+    n_sentences: int = 5,
+    settings: RankSettings = DEFAULT_SETTINGS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One summary for all articles with the same ``story_id``: ``story_id, n_articles, n_nodes, summary``.
 
     A story's sentences are pooled by ``published_at`` (undated last), ``doc_id`` and position. A sentence that
     several articles repeat counts once, at its first place.
+
+    One pass measures the stories, to count their articles, find the long ones and size the tasks. ``sizes`` replaces
+    it where the ``story_sizes`` of these articles can be had more cheaply.
     """
     story = ["story_id"]
     articles = articles.where(F.col("story_id").isNotNull())
+    sizes = materialize(story_sizes(articles) if sizes is None else sizes)
+    long, text_bytes = long_documents(sizes, story, length="n_bytes"), sizes.agg(F.sum("n_bytes")).first()[0] or 0
     place = F.struct(F.col("published_at").isNull().alias("undated"), "published_at", "doc_id", "sent_pos")
     pool = (
         sentence_rows(with_sentences(articles), ["story_id", "published_at", "doc_id"])
         .groupBy("story_id", "sentence")
         .agg(F.min(place).alias("first_place"))
     )
-    ranked = rank_sentences(pool, analyzer, settings, story, ["first_place"], long_documents(articles, story, "text"))
+    ranked = rank_sentences(pool, analyzer, settings, story, ["first_place"], long, text_bytes)
     summaries = (
         ranked.where((F.col("n_nodes") >= MIN_NODES) & (F.col("rank_pos") <= n_sentences))
-        .groupBy("story_id", "n_nodes")
-        .agg(assembled_summary().alias("summary"))
+        .groupBy("story_id")
+        .agg(F.max("n_nodes").alias("n_nodes"), assembled_summary().alias("summary"))
     )
-    sizes = articles.groupBy("story_id").agg(F.count("*").alias("n_articles"))
     return summaries.join(sizes, story).select("story_id", "n_articles", F.col("n_nodes").cast("int"), "summary")
 
 

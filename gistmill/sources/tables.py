@@ -84,8 +84,11 @@ class AppendTable:
 
         With ``before``, only the rows of earlier steps than that.
         """
-        parts, key = [part for part in self.parts() if before is None or part.first < before], self.schema[0]
-        keys = wanted.select(F.col(key.name).cast(key.dataType)).distinct()
+        return self.buckets_of(wanted, before).join(self._keys(wanted), self.schema[0].name, "left_semi")
+
+    def buckets_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """What ``history_of`` reads: its rows and those of the other keys stored beside them, without a join."""
+        parts, keys = [part for part in self.parts() if before is None or part.first < before], self._keys(wanted)
         folders = [part.folder for part in parts if not part.buckets]
         if finest := max((part.buckets for part in parts), default=0):
             touched = [row[0] for row in keys.select(self._bucket(finest)).distinct().collect()]
@@ -93,7 +96,7 @@ class AppendTable:
                 names = tuple({f"/bucket={bucket % part.buckets}" for bucket in touched})
                 folders += [folder for folder in glob(self.spark, part.folder, "bucket=*") if folder.endswith(names)]
         rows = self._scan(folders)
-        return (rows if before is None else rows.where(F.col(STEP) < before)).join(keys, key.name, "left_semi")
+        return rows if before is None else rows.where(F.col(STEP) < before)
 
     def read(self) -> DataFrame:
         return self._current(self.parts()).drop(STEP)
@@ -119,6 +122,10 @@ class AppendTable:
     def _subfolders(self) -> list[str]:
         return glob(self.spark, self.folder, "step-*")
 
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        key = self.schema[0]
+        return rows.select(F.col(key.name).cast(key.dataType)).distinct()
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.schema[0].name), buckets)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gistmill.jobs.summary_table import SummaryTable
 from gistmill.operators.evaluation import with_recall
-from gistmill.operators.summarizers import summarize_any_length, summarize_stories
+from gistmill.operators.summarizers import story_sizes, summarize_any_length, summarize_stories
 from gistmill.sources.article_csv import (
     RECORD_KEY,
     accepted_records,
@@ -18,6 +18,7 @@ from gistmill.sources.article_csv import (
 )
 from gistmill.sources.tables import AppendTable, KeyedTable
 from gistmill.streaming.job import StreamJob
+from gistmill.workspace import materialize
 
 
 class CsvSummaries(StreamJob):
@@ -78,9 +79,14 @@ class StorySummaries(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.articles.append(step, batch)
-        touched = self.articles.history_of(batch)
+        # Spark reuses no shuffle that depends on the cached batch: each branch of the ranking would pool the stories.
+        stories = materialize(batch.select("story_id"))
+        touched = self.articles.history_of(stories)
+        # Summed up before the join, so that measuring the stories shuffles none of their text.
+        seen = self.articles.buckets_of(stories, before=step).union(self.articles.as_stored(step, batch))
+        sizes = story_sizes(seen).join(stories.distinct(), "story_id", "left_semi")
         # A story only ever gains sentences, so it never loses its summary.
-        self.summaries.merge(step, summarize_stories(touched, self.analyzer, settings=self.settings))
+        self.summaries.merge(step, summarize_stories(touched, self.analyzer, settings=self.settings, sizes=sizes))
 
     def result(self) -> DataFrame:
         return self.summaries.read()

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gistmill.operators import skew
+from gistmill.settings import RankSettings
 from gistmill.sources import tables
 from gistmill.sources.tables import AppendTable
+from gistmill.streaming.articles import StorySummaries
 from gistmill.streaming.references import ReferenceScores
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 OIL, CATS = "Oil fell. Oil rose.", "Cats nap. Cats run."
 
@@ -66,3 +68,35 @@ def test_matches_of_null_repeated_and_late_rows(spark, analyzer, tmp_path, confi
     deliver(job, 2, [], [(13, 2, hour(5), "", CATS)])
     expected = [(10, 1, 1.0, None), (10, 1, 0.0, None), (12, 2, None, None), (13, 2, 1.0, None)]
     assert_same_rows(job.result(), expected)
+
+
+def deliver_stories(job, step, *articles):
+    schema = "story_id bigint, doc_id bigint, published_at timestamp_ntz, text string"
+    job._apply_once(job.prepare(job.spark.createDataFrame(list(articles), schema)), step)
+
+
+def test_a_batch_fetches_and_splits_its_stories_once(spark, analyzer, tmp_path, configure, monkeypatch):
+    configure({skew.TASK_BYTE_LIMIT: 5, "spark.sql.autoBroadcastJoinThreshold": -1})
+    job, merged, measured = StorySummaries(spark, str(tmp_path), analyzer), [], []
+    monkeypatch.setattr(job.summaries, "merge", lambda _, rows: merged.append((rows.collect(), physical_plan(rows))))
+    monkeypatch.setattr(skew, "file_size", lambda _, file: measured.append(file) or 1)
+    deliver_stories(job, 0, (1, 1, hour(0), OIL), (2, 2, hour(0), CATS * 3))
+    deliver_stories(job, 1, (1, 3, hour(1), OIL))
+    rows, plan = merged[-1]
+    assert_same_rows(rows, [(1, 2, 2, "oil fell.. oil rose.")])
+    assert plan.count("FileScan") == 1
+    # The tasks follow the text of the touched story, not the files of all stories.
+    assert not measured
+    assert ", 8), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("limit", [7, 500_000], ids=["by joins", "within tasks"])
+def test_stories_of_null_repeated_and_late_articles(spark, analyzer, tmp_path, configure, limit):
+    configure({skew.GROUP_ROW_LIMIT: limit})
+    job = StorySummaries(spark, str(tmp_path), analyzer, RankSettings(iterations=0))
+    deliver_stories(job, 0, (1, 1, hour(0), None), (3, 2, None, None), (None, 3, hour(0), OIL))
+    deliver_stories(job, 1, *[(1, 4, None, OIL)] * 2, (2, 5, hour(0), CATS), (3, 6, None, ""), (4, 7, None, "Oil."))
+    for _ in range(2):
+        deliver_stories(job, 2, (1, 8, hour(9), CATS), (2, 5, None, None), (4, 9, None, "Oil."))
+    expected = [(1, 4, "cats nap.. cats run.. oil fell.. oil rose."), (2, 2, "cats nap.. cats run.")]
+    assert_same_rows(job.result(), expected)
